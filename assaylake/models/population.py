@@ -1,0 +1,309 @@
+"""One nonlinear mixed-effects model of plasma and tissue kinetics over all studies.
+
+    plasma(t) = fast_amount * exp(-fast_rate * t) + slow_amount * exp(-slow_rate * t)
+    tissue(t) = plasma(t) * partition * (1 - exp(-uptake_rate * t))
+
+The logarithm of every parameter is a population value plus a random effect of the protein. For the
+slow rate and the partitions it also depends linearly on the protein's standardized properties. Each
+mouse scales all its readings by a random factor, and each reading has a log-normal error.
+
+Mice that got the same protein and gave the same tissues at the same time form a cohort. Its size
+and mean readings say all that the likelihood needs, so even the control protein is a short list.
+The scatter within cohorts gives the mouse and reading variances. The rest is fitted by the
+alternating algorithm of Lindstrom and Bates (1990): tasks find each protein's most probable
+parameters, and the sums of their scores and information give a Newton step for the population.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assaylake.functions.numbers import is_positive
+from assaylake.functions.text import uniform_tissue
+from assaylake.jobs import job
+from assaylake.kinetics.curves import timed_readings
+from assaylake.models.features import PROPERTIES, protein_properties, standardized
+from assaylake.operators.frames import spread, with_columns_once
+from assaylake.schemas import CONCENTRATION, NUMBER, TEXT, struct_of
+from assaylake.session import bookkeeping_frame, run_together
+from assaylake.sources.scratch import Materialized, materialize
+from assaylake.sources.tables import read_tables
+
+log = logging.getLogger(__name__)
+
+# Starting values: rates per hour, and amounts relative to the typical plasma level.
+PLASMA_PARAMETERS = {"fast_amount": 2.0, "fast_rate": 0.2, "slow_amount": 2.0, "slow_rate": 0.01}
+TISSUE_PARAMETERS = {"partition": 0.3, "uptake_rate": 0.2}
+WITH_COVARIATES = ("slow_rate", "partition")
+
+# The most sampled tissues get parameters of their own; all further ones share one set.
+OWN_TISSUES, OTHER_TISSUES = 12, "(other)"
+
+# A weak prior on the population values keeps the fit defined where the studies say nothing.
+PRIOR_PRECISION = 0.1
+SMALLEST_VARIANCE = 1e-4
+MAX_ITERATIONS, MAX_PROTEIN_STEPS = 50, 20
+
+# `log_std_error` is the standard error of the estimate's logarithm.
+ESTIMATE = struct_of(
+    kind=TEXT, protein_id=TEXT, parameter=TEXT, tissue=TEXT, term=TEXT, estimate=NUMBER, log_std_error=NUMBER
+)
+
+
+@dataclass(frozen=True)
+class PopulationModel:
+    """`effects` has one row per log parameter: its population value, then one slope per property."""
+
+    tissues: Sequence[str]
+    effects: np.ndarray
+    protein_variances: np.ndarray
+    mouse_variance: float
+    reading_variance: float
+
+    @property
+    def parameters(self) -> list[tuple[str, str]]:
+        """The name and tissue of each parameter."""
+        in_tissues = [(name, tissue) for name in TISSUE_PARAMETERS for tissue in self.tissues]
+        return [(name, "plasma") for name in PLASMA_PARAMETERS] + in_tissues
+
+    def deviations(self, covariates: np.ndarray, cohorts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One protein's most probable random effects and their covariance, by Gauss-Newton steps.
+
+        A cohort is a row of hours, number of mice and the mean log level per tissue, NaN where unmeasured.
+        """
+        hours, n_mice, levels = cohorts[:, :1], cohorts[:, 1:2], cohorts[:, 2:]
+        seen = ~np.isnan(levels)
+        # The inverse covariance of a cohort's means is a multiple of the identity, less a shared part.
+        weights = seen * n_mice / self.reading_variance
+        shared = self.mouse_variance / (self.reading_variance + seen.sum(axis=1) * self.mouse_variance)
+        expected, deviation = self.effects @ covariates, np.zeros(len(self.effects))
+        for _ in range(MAX_PROTEIN_STEPS):
+            fitted, slopes = _log_curves(expected + deviation, hours)
+            slopes *= seen[:, :, None]
+            weighted = weights[:, :, None] * (slopes - shared[:, None, None] * slopes.sum(axis=1, keepdims=True))
+            weighted = weighted.reshape(-1, len(deviation)).T
+            precision = weighted @ slopes.reshape(-1, len(deviation)) + np.diag(1 / self.protein_variances)
+            score = weighted @ np.where(seen, levels - fitted, 0).ravel() - deviation / self.protein_variances
+            step = np.linalg.solve(precision, score)
+            longest = np.abs(step).max()
+            deviation += step / max(1.0, longest)
+            if longest < 0.01:
+                break
+        return deviation, np.linalg.inv(precision)
+
+
+def _log_curves(log_parameters: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log concentrations by time and tissue, plasma first, and their derivatives by each log parameter."""
+    n_tissues = (len(log_parameters) - len(PLASMA_PARAMETERS)) // 2
+    log_partitions, log_uptake_rates = log_parameters[len(PLASMA_PARAMETERS) :].reshape(2, n_tissues)
+    decay = hours * np.exp(log_parameters[1:4:2])
+    phases = log_parameters[0:4:2] - decay
+    plasma = np.logaddexp(phases[:, :1], phases[:, 1:])
+    shares = np.exp(phases - plasma)
+    uptake = np.maximum(hours * np.exp(log_uptake_rates), 1e-12)
+    filled = -np.expm1(-uptake)
+
+    slopes = np.zeros((len(hours), 1 + n_tissues, len(log_parameters)))
+    slopes[:, :, 0:4:2], slopes[:, :, 1:4:2] = shares[:, None], -(shares * decay)[:, None]
+    tissue = np.arange(n_tissues)
+    slopes[:, 1 + tissue, len(PLASMA_PARAMETERS) + tissue] = 1
+    slopes[:, 1 + tissue, len(PLASMA_PARAMETERS) + n_tissues + tissue] = uptake * (1 - filled) / filled
+    return np.hstack([plasma, plasma + log_partitions + np.log(filled)]), slopes
+
+
+@dataclass(frozen=True)
+class PopulationFit:
+    """A fitted model with the standard errors of its `effects`, and the proteins it was fitted to."""
+
+    model: PopulationModel
+    std_errors: np.ndarray
+    proteins: DataFrame
+
+    def population_estimates(self) -> DataFrame:
+        """Typical values, the factor per deviation of each property, and the log-scale deviations."""
+        model, terms = self.model, ("typical_value", *PROPERTIES)
+        rows = [
+            ("deviation", None, None, None, "between_mice", model.mouse_variance**0.5, None),
+            ("deviation", None, None, None, "between_readings", model.reading_variance**0.5, None),
+        ]
+        for (name, tissue), effects, errors, variance in zip(model.parameters, model.effects, self.std_errors, model.protein_variances):
+            rows.append(("deviation", None, name, tissue, "between_proteins", variance**0.5, None))
+            estimated = zip(terms if name in WITH_COVARIATES else terms[:1], np.exp(effects), errors)
+            rows.extend(("population", None, name, tissue, *estimate) for estimate in estimated)
+        return bookkeeping_frame(self.proteins.sparkSession, rows, ESTIMATE)
+
+    def protein_estimates(self) -> DataFrame:
+        """Each protein's own parameters, drawn towards the population where its data is thin."""
+        return self.proteins.mapInArrow(partial(_protein_estimates, self.model), ESTIMATE)
+
+
+def fit_population(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01) -> PopulationFit:
+    """Fit the model to all positive readings, until no log-scale estimate moves by more than `tolerance`.
+
+    Readings below the assay's limit have no logarithm and are left out, as are tissue readings at
+    the moment of the dose, for which the model says 0.
+    """
+    readings = timed_readings(measurements.where(is_positive(CONCENTRATION)), ["protein_id", "mouse_id", "tissue"])
+    readings = with_columns_once(readings, organ=uniform_tissue("tissue"), level=F.log(CONCENTRATION))
+    readings = readings.where((F.col("organ") == "plasma") | (F.col("timepoint") > 0))
+    properties = protein_properties(catalog, metrics).withColumn("molecular_weight_da", F.log("molecular_weight_da"))
+    tissues, covariates = run_together(
+        measurements.sparkSession, partial(_modelled_tissues, readings), partial(standardized, properties, PROPERTIES, 3.0)
+    )
+    proteins = _proteins(_cohorts(readings, tissues), covariates)
+    if not proteins.n_rows:
+        raise ValueError("There is no positive concentration to fit a population model to")
+
+    model = start = _starting_model(tissues, proteins.totals)
+    for _ in range(MAX_ITERATIONS):
+        previous, (model, std_errors) = model, _improved(model, start, proteins.frame)
+        moves = (model.effects - previous.effects, model.protein_variances**0.5 - previous.protein_variances**0.5)
+        if max(np.abs(move).max() for move in moves) < tolerance:
+            break
+    else:
+        log.warning("The population model was still moving after %d iterations", MAX_ITERATIONS)
+    return PopulationFit(model, std_errors, proteins.frame)
+
+
+def _modelled_tissues(readings: DataFrame) -> list[str]:
+    counts = readings.where(F.col("organ") != "plasma").groupBy("organ").count()
+    names = [row.organ for row in counts.orderBy(F.desc("count"), "organ").take(OWN_TISSUES + 1)]
+    return names if len(names) <= OWN_TISSUES else [*names[:OWN_TISSUES], OTHER_TISSUES]
+
+
+def _cohorts(readings: DataFrame, tissues: Sequence[str]) -> DataFrame:
+    """One row per cohort, with its mean `levels` and its sums of squares in all and between mice."""
+    organs = ["plasma", *tissues]
+    columns = [f"level_{number}" for number in range(len(organs))]
+    organ = F.when(F.col("organ").isin(organs), F.col("organ")).otherwise(OTHER_TISSUES)
+    mice = readings.groupBy("protein_id", "mouse_id", "timepoint").agg(
+        *(F.avg(F.when(organ == name, F.col("level"))).alias(column) for name, column in zip(organs, columns))
+    )
+    given = sum(F.col(column).isNotNull().cast("int") * 2**number for number, column in enumerate(columns))
+    n_mice, n_organs = F.count("*"), F.bit_count("given")
+    return (
+        mice.withColumn("given", given)
+        .groupBy("protein_id", "timepoint", "given")
+        .agg(
+            n_mice.alias("n_mice"),
+            n_organs.alias("n_organs"),
+            F.array(*(F.coalesce(F.avg(column), F.lit(np.nan)) for column in columns)).alias("levels"),
+            (n_mice * sum(F.zeroifnull(F.var_pop(column)) for column in columns)).alias("squares"),
+            (n_mice * F.var_pop(sum(F.zeroifnull(column) for column in columns)) / n_organs).alias("mouse_squares"),
+        )
+    )
+
+
+def _proteins(cohorts: DataFrame, covariates: DataFrame) -> Materialized:
+    """One row per protein with its `covariates` and flattened `cohorts`, and the analysis of variance as totals."""
+    spare_mice, n_organs = F.col("n_mice") - 1, F.col("n_organs")
+    sums = {
+        "reading_squares": F.col("squares") - F.col("mouse_squares"),
+        "reading_freedom": spare_mice * (n_organs - 1),
+        "mouse_squares": F.col("mouse_squares"),
+        "mouse_freedom": spare_mice,
+        "mouse_readings": spare_mice * n_organs,
+    }
+    cohort = F.concat(F.array(F.col("timepoint").cast("double"), F.col("n_mice").cast("double")), "levels")
+    proteins = (
+        spread(cohorts, "protein_id")
+        .groupBy("protein_id")
+        .agg(
+            F.flatten(F.collect_list(cohort)).alias("cohorts"),
+            F.avg(F.nanvl(F.col("levels")[0], F.lit(None))).alias("plasma_level"),
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+        )
+        .join(covariates, "protein_id", "left")
+        .withColumn("covariates", F.array(F.lit(1.0), *map(F.zeroifnull, PROPERTIES)))
+    )
+    return materialize(proteins, plasma_level=F.avg("plasma_level"), **{name: F.sum(name) for name in sums})
+
+
+def _starting_model(tissues: Sequence[str], totals: dict) -> PopulationModel:
+    reading_variance = totals["reading_squares"] / totals["reading_freedom"] if totals["reading_freedom"] else 0.1
+    mouse_variance = (totals["mouse_squares"] - totals["mouse_freedom"] * reading_variance) / max(totals["mouse_readings"], 1)
+    values = [*PLASMA_PARAMETERS.values(), *(value for value in TISSUE_PARAMETERS.values() for _ in tissues)]
+    effects = np.zeros((len(values), 1 + len(PROPERTIES)))
+    effects[:, 0] = np.log(values)
+    effects[0:4:2, 0] += totals["plasma_level"] or 0.0
+    return PopulationModel(
+        tissues, effects, np.full(len(values), 0.25), max(mouse_variance, 0.0), max(reading_variance, SMALLEST_VARIANCE)
+    )
+
+
+def _improved(model: PopulationModel, start: PopulationModel, proteins: DataFrame) -> tuple[PopulationModel, np.ndarray]:
+    """One pass over the proteins, and the better model and standard errors that their sums lead to."""
+    partial_sums = proteins.select("covariates", "cohorts").mapInArrow(partial(_sums_of_task, model), "place int, value double")
+    sums = partial_sums.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    free = _free_effects(model)
+    n_parameters, n_free = len(model.effects), free.sum()
+    squares, learned, score, information = np.split(sums, np.cumsum([n_parameters, n_parameters, n_free]))
+
+    covariance = np.linalg.inv(information.reshape(n_free, n_free) + PRIOR_PRECISION * np.eye(n_free))
+    effects, std_errors = model.effects.copy(), np.zeros(free.shape)
+    effects[free] += np.clip(covariance @ (score - PRIOR_PRECISION * (model.effects - start.effects)[free]), -2, 2)
+    std_errors[free] = np.sqrt(np.diag(covariance))
+    # MacKay's form of the variance update: squared effects over the number that the data determined.
+    variances = np.clip((squares + SMALLEST_VARIANCE) / (learned + 1), SMALLEST_VARIANCE, 4.0)
+    return replace(model, effects=effects, protein_variances=variances), std_errors
+
+
+def _free_effects(model: PopulationModel) -> np.ndarray:
+    return np.array([[True, *[name in WITH_COVARIATES] * len(PROPERTIES)] for name, _ in model.parameters])
+
+
+def _fitted_proteins(model: PopulationModel, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The covariates, random effects and their covariances of a batch of proteins."""
+    covariates = np.stack(batch["covariates"].to_numpy(zero_copy_only=False))
+    cohorts = (flat.reshape(-1, 3 + len(model.tissues)) for flat in batch["cohorts"].to_numpy(zero_copy_only=False))
+    return covariates, *map(np.stack, zip(*map(model.deviations, covariates, cohorts)))
+
+
+def _sums_of_task(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free, precisions = _free_effects(model).ravel(), 1 / model.protein_variances
+    for batch in batches:
+        covariates, deviations, covariances = _fitted_proteins(model, batch)
+        marginal = np.diag(precisions) - covariances * np.outer(precisions, precisions)
+        information = np.einsum("npq,na,nb->paqb", marginal, covariates, covariates, optimize=True)
+        sums = np.concatenate(
+            [
+                (deviations**2).sum(axis=0),
+                (1 - np.einsum("npp->np", covariances) * precisions).sum(axis=0),
+                ((deviations * precisions).T @ covariates).ravel()[free],
+                information.reshape(len(free), len(free))[np.ix_(free, free)].ravel(),
+            ]
+        )
+        yield pa.record_batch({"place": np.arange(len(sums), dtype=np.int32), "value": sums})
+
+
+def _protein_estimates(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, tissues = map(pa.array, zip(*model.parameters))
+    for batch in batches:
+        covariates, deviations, covariances = _fitted_proteins(model, batch)
+        protein, parameter = np.indices(deviations.shape).reshape(2, -1)
+        columns = [
+            pa.repeat("protein", len(protein)),
+            batch["protein_id"].take(protein),
+            names.take(parameter),
+            tissues.take(parameter),
+            pa.repeat("own_value", len(protein)),
+            np.exp(covariates @ model.effects.T + deviations).ravel(),
+            np.sqrt(np.einsum("npp->np", covariances)).ravel(),
+        ]
+        yield pa.record_batch(columns, names=ESTIMATE.names)
+
+
+@job
+def population_pk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one mixed-effects model of plasma and tissue kinetics, and return population and protein estimates."""
+    names = ("in_vivo_measurements", "protein_info", "protein_developability_metrics")
+    fit = fit_population(*read_tables(spark, data_dir, *names))
+    return fit.population_estimates().unionByName(fit.protein_estimates())
