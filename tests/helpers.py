@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -86,6 +87,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Override session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was really run."""
     rows.collect()
