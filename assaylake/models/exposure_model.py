@@ -13,10 +13,9 @@ from assaylake.functions.numbers import is_positive
 from assaylake.functions.text import uniform_tissue
 from assaylake.jobs import job
 from assaylake.kinetics.curves import timed_readings
-from assaylake.models.features import PROPERTIES, is_held_out, protein_properties, standardized, structure_types
+from assaylake.models.features import PROPERTIES, examples, protein_properties, standardized, structure_types
 from assaylake.operators.frames import spread
 from assaylake.schemas import CONCENTRATION
-from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_tables
 
 TRAITS = (*PROPERTIES, "log_affinity")
@@ -37,16 +36,15 @@ def concentration_predictions(measurements: DataFrame, catalog: DataFrame, metri
     organ = F.concat(F.lit("in "), uniform_tissue("tissue"))
     described = observed.join(_traits(catalog, metrics, experiments), "protein_id").withColumns(
         {
-            "held_out": is_held_out(),
             "organ": organ,
             "phase": F.concat_ws(" at ", organ, F.floor(4 * F.log1p("timepoint"))),
             "weeks": F.col("timepoint") / HOURS_PER_WEEK,
             "log_hours": F.log1p("timepoint"),
         }
     )
-    rows = materialize(spread(described, "protein_id")).frame
-    model = _pipeline().fit(rows.where(~F.col("held_out")))
-    return model.transform(rows).select("protein_id", "tissue", "timepoint", "held_out", "observed_log", "predicted_log")
+    everyone, training = examples(spread(described, "protein_id"), "observed_log", "a positive concentration")
+    predicted = _pipeline().fit(training).transform(everyone)
+    return predicted.select("protein_id", "tissue", "timepoint", "held_out", "observed_log", "predicted_log")
 
 
 def _traits(catalog: DataFrame, metrics: DataFrame, experiments: DataFrame) -> DataFrame:

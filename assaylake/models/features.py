@@ -21,6 +21,15 @@ def is_held_out() -> Column:
     return F.col("protein_id").endswith("0") | F.col("protein_id").endswith("5")
 
 
+def examples(rows: DataFrame, label: str, subject: str) -> tuple[DataFrame, DataFrame]:
+    """All `rows`, computed once and marked `held_out`, and those of them with a `label` to learn from."""
+    can_teach = ~F.col("held_out") & F.col(label).isNotNull()
+    stored = materialize(rows.withColumn("held_out", is_held_out()), n_training=F.count_if(can_teach))
+    if not stored.totals["n_training"]:
+        raise ValueError(f"No protein outside the held-out set has {subject} to learn from")
+    return stored.frame, stored.frame.where(can_teach)
+
+
 def protein_properties(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per catalog protein with the mean of the valid values of each of its `PROPERTIES`."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -39,10 +40,25 @@ def biodistribution_clusters(measurements: DataFrame, n_clusters: int = 4, timep
     if not proteins.n_rows:
         return proteins.frame.withColumn("cluster", F.lit(0))
 
-    points = proteins.frame.withColumn("features", array_to_vector(F.array(*map(F.log, ratios))))
-    starts = (KMeans(k=n_clusters, seed=seed, tol=0.005, maxIter=50, predictionCol="cluster") for seed in range(n_starts))
-    models = run_together(measurements.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    points = proteins.frame.withColumn("point", F.array(*map(F.log, ratios)))
+    points = points.withColumn("features", array_to_vector("point"))
+    kmeans = partial(KMeans, k=n_clusters, tol=0.005, maxIter=50, predictionCol="cluster")
+    fits = (partial(kmeans(seed=seed).fit, points) for seed in range(n_starts))
+    best = min(run_together(measurements.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return _with_all_clusters_used(best.transform(points), n_clusters).drop("point", "features")
+
+
+def _with_all_clusters_used(points: DataFrame, n_clusters: int) -> DataFrame:
+    """Give each cluster that k-means left empty a point from one that has several, which lowers the cost."""
+    while True:
+        clusters = points.groupBy("cluster").agg(F.min("point").alias("low"), F.max("point").alias("high"))
+        extents = sorted(clusters.take(n_clusters))
+        unused = set(range(n_clusters)) - {extent.cluster for extent in extents}
+        widest = max(extents, key=lambda extent: math.dist(extent.low, extent.high))
+        if not unused or widest.low == widest.high:
+            return points
+        moved = F.when(F.col("point") == F.lit(widest.high), min(unused))
+        points = points.withColumn("cluster", moved.otherwise(F.col("cluster")))
 
 
 def principal_components(catalog: DataFrame, metrics: DataFrame, n_components: int = 2) -> DataFrame:

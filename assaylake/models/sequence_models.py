@@ -12,24 +12,14 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.properties import AMINO_ACIDS, if_valid
 from assaylake.jobs import job
-from assaylake.models.features import clamp, is_held_out, structure_types
+from assaylake.models.features import clamp, examples, structure_types
 from assaylake.operators.frames import spread
 from assaylake.sequences.variants import protein_sequences
-from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, read_tables
 
 RESULT = ("protein_id", "held_out", "observed", "predicted")
 
 
-def _examples(proteins: DataFrame, subject: str) -> tuple[DataFrame, DataFrame]:
-    """All `proteins`, computed once and marked `held_out`, and those of them to learn from."""
-    can_teach = ~F.col("held_out") & F.col("observed").isNotNull()
-    stored = materialize(proteins.withColumn("held_out", is_held_out()), n_training=F.count_if(can_teach))
-    if not stored.totals["n_training"]:
-        raise ValueError(f"No protein outside the held-out set has {subject} to learn from")
-    return stored.frame, stored.frame.where(can_teach)
-
-
 def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each protein's observed aggregation score beside one predicted from its amino acid composition.
 
@@ -41,7 +31,8 @@ def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame
     shares = F.array(*(1 - F.octet_length(F.replace("sequence", F.lit(letter))) / length for letter in AMINO_ACIDS))
     proteins = protein_sequences(catalog).select("protein_id", shares.alias("shares")).join(scores, "protein_id", "left")
     everyone, training = (
-        rows.withColumn("features", array_to_vector("shares")) for rows in _examples(proteins, "an aggregation score")
+        rows.withColumn("features", array_to_vector("shares"))
+        for rows in examples(proteins, "observed", "an aggregation score")
     )
     model = LinearRegression(labelCol="observed", regParam=0.001, solver="normal").fit(training)
     return model.transform(everyone).withColumn("predicted", clamp(F.col("prediction"), 0.0, 1.0)).select(*RESULT)
@@ -54,7 +45,8 @@ def structure_predictions(catalog: DataFrame) -> DataFrame:
     residues picks up. Training is a single count, however large the catalog.
     """
     types = structure_types(catalog).withColumnRenamed("structure_type", "observed")
-    everyone, training = _examples(spread(protein_sequences(catalog).join(types, "protein_id")), "a structure type")
+    proteins = spread(protein_sequences(catalog).join(types, "protein_id"))
+    everyone, training = examples(proteins, "observed", "a structure type")
     counter = HashingTF(inputCol="triples", outputCol="features", numFeatures=2**15)
     triples = F.regexp_extract_all("sequence", F.lit("(?=(...))"), 1)
 

@@ -1,4 +1,4 @@
-"""Exposure over all studies: subtotals, typical ranges, outlier-proof means and study coverage."""
+"""Exposure over all studies: typical ranges, outlier-proof means and study coverage."""
 
 from __future__ import annotations
 
@@ -6,66 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.nulls import all_present
-from assaylake.functions.numbers import is_finite, is_non_negative, is_positive
+from assaylake.functions.numbers import is_non_negative, is_positive
 from assaylake.jobs import job
-from assaylake.operators.aggregates import side_by_side
 from assaylake.operators.clipping import sigma_clip
-from assaylake.operators.medians import exact_medians
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.tables import read_table
 
-SUBTOTAL_LEVELS = {"tissue_payload": ("tissue", "payload"), "tissue": ("tissue",), "payload": ("payload",), "total": ()}
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # 2^14 registers per sketch give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
 
-def subtotals(measurements: DataFrame) -> DataFrame:
-    """Exact counts, mean and median of finite concentrations at each of the `SUBTOTAL_LEVELS`.
-
-    Every figure is first reduced at the finest level, and only that result is copied to the others.
-    """
-    keys = ["level", "tissue", "payload"]
-    rows = measurements.withColumn("value", F.when(is_finite(CONCENTRATION), F.col(CONCENTRATION)))
-    sums = rows.groupBy("tissue", "payload").agg(
-        F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total")
-    )
-    means = (
-        _at_all_levels(sums)
-        .groupBy(*keys)
-        .agg(F.sum("n_rows").alias("n_observations"), F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"))
-    )
-    distinct_counts = (
-        _at_all_levels(rows.select("tissue", "payload", column).distinct())
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias(name))
-        for name, column in {"n_proteins": "protein_id", "n_mice": "mouse_id"}.items()
-    )
-    medians = exact_medians(_at_all_levels(rows.groupBy("tissue", "payload", "value").count()), keys, "value", "count")
-    return side_by_side(keys, means, *distinct_counts, medians).select(
-        *keys,
-        "n_observations",
-        "n_proteins",
-        "n_mice",
-        F.col("mean").alias("mean_concentration"),
-        F.col("median").alias("median_concentration"),
-    )
-
-
-def _at_all_levels(rows: DataFrame) -> DataFrame:
-    """Each row once per level, with null in the columns that the level does not group by."""
-    dimensions = SUBTOTAL_LEVELS["tissue_payload"]
-    levels = (
-        F.struct(
-            F.lit(level).alias("level"),
-            *((F.col(name) if name in kept else F.lit(None).cast("string")).alias(name) for name in dimensions),
-        )
-        for level, kept in SUBTOTAL_LEVELS.items()
-    )
-    return rows.select(F.inline(F.array(*levels)), *(name for name in rows.columns if name not in dimensions))
-
-
 def typical_ranges(measurements: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """`PERCENTILES` of usable concentrations per tissue and timepoint, each within n/`accuracy` ranks."""
     estimates = F.percentile_approx(CONCENTRATION, list(PERCENTILES.values()), accuracy)
@@ -112,12 +64,6 @@ def _estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-@job
-def exposure_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report exposure by tissue and payload with subtotals and a grand total, all exact."""
-    return subtotals(read_table(spark, data_dir, "in_vivo_measurements"))
-
-
 @job
 def approx_exposure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual range of concentrations per tissue and timepoint."""

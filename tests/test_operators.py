@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assaylake.operators.clipping import sigma_clip
 from assaylake.operators.components import connected_components
 from assaylake.operators.joins import as_of_join
-from assaylake.operators.medians import exact_medians
+from assaylake.operators.medians import COARSE, FINE, exact_medians
 from assaylake.operators.ordering import rank_correlation, sliced, with_neighbours, with_running_total
 from assaylake.operators.skyline import pareto_front
 from tests.brute_force import clip_repeatedly, components_of
@@ -27,25 +27,21 @@ def grouped(spark, groups: dict):
     return spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "key string, value double")
 
 
-def test_medians_are_exact_however_close_the_values_lie(spark, rng):
+@pytest.mark.parametrize("resolution", [FINE, COARSE])
+def test_medians_are_exact_however_close_the_values_lie(spark, rng, resolution):
     groups = {
         "crowded": [1 + rng.random() ** 8 * 1e-6 for _ in range(3000)] + [1.00005],
         "neighbours": [1 + step * 2**-52 for step in range(9)],
         "signs": [-1e308, -2.0, -1e-320, -0.0, 0.0, 5e-324, 1e308],
         "negative": [-3 - rng.random() * 1e-9 for _ in range(100)],
         "even": [10.0, 20.0, 30.0, 40.0],
+        "repeated": [1.0] * 2 + [2.0] * 3 + [9.0] * 6,
         None: [7.0],
     }
     rows = grouped(spark, {**groups, "no values": [None]})
     expected = [(key, len(values), statistics.median_low(values)) for key, values in groups.items()]
-    assert sorted(exact_medians(rows, ["key"], "value").collect(), key=lambda row: str(row[0])) == sorted(
-        expected, key=lambda row: str(row[0])
-    )
-
-
-def test_medians_count_weights(spark):
-    rows = spark.createDataFrame([("a", 1.0, 2), ("a", 2.0, 3), ("a", 9.0, 6)], "key string, value double, n long")
-    assert exact_medians(rows, ["key"], "value", weight="n").collect() == [("a", 11, 9.0)]
+    found = exact_medians(rows, ["key"], "value", resolution).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
 def test_running_totals_and_neighbours_reach_across_slices(spark, rng):

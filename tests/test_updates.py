@@ -3,6 +3,7 @@
 import statistics
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ def test_merging_a_delivery_again_changes_nothing(spark, warehouse, awkward_lab)
 def test_a_failed_merge_leaves_the_earlier_table(spark, warehouse, small_lab, merge, table, source, column):
     adopt_table(warehouse, small_lab, table)
     failing = read_table(spark, small_lab, source).withColumn(column, F.raise_error("stop").cast("string"))
-    with pytest.raises(PySparkException):
+    # When several stages fail at once, Spark reports them together as a plain JVM error.
+    with pytest.raises((PySparkException, Py4JJavaError), match="USER_RAISED_EXCEPTION"):
         merge(warehouse, failing, 5)
     assert_same_rows(warehouse.read(table), read_table(spark, small_lab, table))
 
