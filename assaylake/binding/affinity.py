@@ -1,8 +1,8 @@
-"""Affinity per protein: overall, against pH, over time, and as it stood when mice were sampled."""
+"""Affinity per protein: overall, against pH, and as it stood when mice were sampled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.buffers import buffer_ph
@@ -57,9 +57,10 @@ def summarize_binding(catalog: DataFrame, experiments: DataFrame, threshold: flo
 
 def ph_sensitivity(experiments: DataFrame, min_ph_values: int = 3) -> DataFrame:
     """A line of log affinity against buffer pH for each protein that was measured at enough pH values."""
-    rows = with_columns_once(with_affinity(experiments), ph=buffer_ph("buffer_conditions")).where(F.col("ph") <= HIGHEST_PH)
+    rows = with_columns_once(with_affinity(experiments), ph=buffer_ph("buffer_conditions"))
     log_affinity, from_neutral = F.log("affinity"), F.col("ph") - NEUTRAL_PH
-    fits = rows.groupBy("protein_id").agg(
+    proteins = rows.where(F.col("ph") <= HIGHEST_PH).groupBy("protein_id")
+    fits = proteins.agg(
         F.count_distinct("ph").alias("n_ph_values"),
         F.count("*").alias("n_experiments"),
         F.min("ph").alias("min_ph"),
@@ -70,29 +71,12 @@ def ph_sensitivity(experiments: DataFrame, min_ph_values: int = 3) -> DataFrame:
     return fits.where(F.col("n_ph_values") >= min_ph_values).drop("n_ph_values")
 
 
-def _by_experiment_day(experiments: DataFrame):
+def by_experiment_day(experiments: DataFrame) -> GroupedData:
+    """The usable experiments that have a real date, grouped by protein and `experiment_day`."""
     dated = with_columns_once(with_affinity(experiments), experiment_day=short_us_date(F.col("experiment_date")))
     return dated.where(all_present("experiment_day")).groupBy("protein_id", "experiment_day")
 
 
-def control_chart(experiments: DataFrame, baseline_days: int = 90) -> DataFrame:
-    """Each protein's daily geometric mean affinity beside that of its preceding `baseline_days`.
-
-    The window runs over daily sums, so even the control protein brings only one row per calendar day.
-    """
-    days = _by_experiment_day(experiments).agg(F.count("*").alias("n_experiments"), F.sum(F.log("affinity")).alias("logs"))
-    baseline = Window.partitionBy("protein_id").orderBy(F.unix_date("experiment_day")).rangeBetween(-baseline_days, -1)
-    sums = days.withColumns({"n_before": F.sum("n_experiments").over(baseline), "logs_before": F.sum("logs").over(baseline)})
-    return sums.select(
-        "protein_id",
-        "experiment_day",
-        "n_experiments",
-        F.exp(F.col("logs") / F.col("n_experiments")).alias("day_affinity"),
-        F.zeroifnull("n_before").alias("n_baseline"),
-        F.exp(F.col("logs_before") / F.col("n_before")).alias("baseline_affinity"),
-    ).withColumn("fold_change", F.try_divide("day_affinity", "baseline_affinity"))
-
-
 def affinity_when_sampled(measurements: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each day's mean concentration per protein and tissue, with the protein's latest binding result by then."""
     samples = (
@@ -104,7 +88,7 @@ def affinity_when_sampled(measurements: DataFrame, experiments: DataFrame) -> Da
     dated = with_columns_once(samples, sample_date=long_us_date(F.col("date"))).where(all_present("sample_date"))
     joined = as_of_join(
         dated.select("protein_id", "sample_date", "tissue", "mean_concentration"),
-        _by_experiment_day(experiments).agg(F.avg("affinity").alias("affinity")),
+        by_experiment_day(experiments).agg(F.avg("affinity").alias("affinity")),
         ["protein_id"],
         at="sample_date",
         since="experiment_day",
@@ -124,12 +108,6 @@ def binding_ph_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph_sensitivity(read_table(spark, data_dir, "protein_binding"))
 
 
-@job
-def binding_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch assay drift by comparing each protein's daily affinity with its own preceding 90 days."""
-    return control_chart(read_table(spark, data_dir, "protein_binding"))
-
-
 @job
 def affinity_at_sampling_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each day's in vivo samples the protein's most recent binding result."""

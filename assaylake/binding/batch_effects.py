@@ -27,20 +27,24 @@ def batch_corrected(experiments: DataFrame, tolerance: float = 0.002) -> DataFra
     n, logs = F.col("n"), F.col("logs")
     pairs = with_affinity(experiments).where(all_present("batch")).groupBy("protein_id", "batch")
     stored = materialize(
-        pairs.agg(F.count("*").alias("n"), F.sum(F.log("affinity")).alias("logs")), mean=F.try_divide(F.sum(logs), F.sum(n))
+        pairs.agg(F.count("*").alias("n"), F.sum(F.log("affinity")).alias("logs")),
+        mean=F.try_divide(F.sum(logs), F.sum(n)),
     )
     mean = stored.totals["mean"] or 0.0
     cells = stored.frame.withColumn("logs", logs - n * mean)
 
     batches = _solve_batches(cells, tolerance)
+    shrunken_mean = F.sum(logs - n * F.col("effect")) / (F.sum(n) + 1)
     proteins = (
         skew_safe_join(cells, batches.select("batch", "effect"), ["batch"])
         .groupBy("protein_id")
-        .agg(F.sum(n).alias("n_experiments"), (mean + F.sum(logs - n * F.col("effect")) / (F.sum(n) + 1)).alias("effect"))
+        .agg(F.sum(n).alias("n_experiments"), (mean + shrunken_mean).alias("effect"))
     )
 
     def estimates(rows: DataFrame, kind: str, name: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), "n_experiments", F.exp("effect").alias("estimate"))
+        return rows.select(
+            F.lit(kind).alias("kind"), F.col(name).alias("name"), "n_experiments", F.exp("effect").alias("estimate")
+        )
 
     return estimates(proteins, "protein", "protein_id").unionByName(estimates(batches, "batch", "batch"))
 
@@ -107,7 +111,11 @@ def _with_image(cells: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy("protein_id")
         .agg((F.sum(n * F.col("guess")) / (F.sum(n) + 1)).alias("absorbed"))
     )
-    returned = skew_safe_join(cells, absorbed, ["protein_id"]).groupBy("batch").agg(F.sum(n * F.col("absorbed")).alias("returned"))
+    returned = (
+        skew_safe_join(cells, absorbed, ["protein_id"])
+        .groupBy("batch")
+        .agg(F.sum(n * F.col("absorbed")).alias("returned"))
+    )
     image = (F.col("n_experiments") + 1) * F.col("guess") - F.col("returned")
     return returned.join(batches, "batch").select(*batches.columns, image.alias("image"))
 

@@ -28,13 +28,15 @@ def _under_targets(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     return entries.join(proteins, "protein_id")
 
 
-def tightest_binders(experiments: DataFrame, catalog: DataFrame, count: int = 10, min_experiments: int = 2) -> DataFrame:
+def tightest_binders(
+    experiments: DataFrame, catalog: DataFrame, count: int = 10, min_experiments: int = 2
+) -> DataFrame:
     """The `count` proteins with the lowest median affinity per target."""
     medians = exact_medians(with_affinity(experiments), ["protein_id"], "affinity")
     entries = _under_targets(catalog, medians.where(F.col("n_values") >= min_experiments))
-    return top_per_group(entries, ["target"], ["median", "protein_id"], count).select(
-        "target", "protein_id", "place", F.col("median").alias("median_affinity"), F.col("n_values").alias("n_experiments")
-    )
+    best = top_per_group(entries, ["target"], ["median", "protein_id"], count)
+    named = best.withColumnsRenamed({"median": "median_affinity", "n_values": "n_experiments"})
+    return named.select("target", "protein_id", "place", "median_affinity", "n_experiments")
 
 
 def most_tumor_selective(measurements: DataFrame, catalog: DataFrame, count: int = 5) -> DataFrame:

@@ -43,6 +43,11 @@ def breaks(name: str, rule: Column) -> Column:
     return F.isnan(name) | ~rule
 
 
+def is_unusable(name: str) -> Column:
+    """The number is missing, NaN, infinite or negative."""
+    return F.col(name).isNull() | breaks(name, is_non_negative(name))
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number with optional sign, exponent and surrounding spaces; null for other text."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.cast("double"))

@@ -1,4 +1,4 @@
-"""The values that each laboratory property of a protein can physically take."""
+"""Laboratory properties of a protein: the values each can physically take, and those that follow from others."""
 
 from __future__ import annotations
 
@@ -7,8 +7,33 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_non_negative, is_positive
 
-# One-letter codes of the twenty standard amino acids.
-AMINO_ACIDS = "ACDEFGHIKLMNPQRSTVWY"
+# Average masses in daltons of the twenty standard amino acid residues, by one-letter code, and of water.
+RESIDUE_MASSES = {
+    "A": 71.0788,
+    "C": 103.1388,
+    "D": 115.0886,
+    "E": 129.1155,
+    "F": 147.1766,
+    "G": 57.0519,
+    "H": 137.1411,
+    "I": 113.1594,
+    "K": 128.1741,
+    "L": 113.1594,
+    "M": 131.1926,
+    "N": 114.1038,
+    "P": 97.1167,
+    "Q": 128.1307,
+    "R": 156.1875,
+    "S": 87.0782,
+    "T": 101.1051,
+    "V": 99.1326,
+    "W": 186.2132,
+    "Y": 163.1760,
+}
+WATER_MASS = 18.0153
+AMINO_ACIDS = "".join(RESIDUE_MASSES)
+
+NANOMOLAR_PER_MOLAR = 1e9
 
 _RULES = {
     "sequence": lambda name: F.col(name).rlike(rf"\A[{AMINO_ACIDS}]++\z"),
@@ -29,3 +54,19 @@ def is_valid(name: str) -> Column:
 def if_valid(name: str) -> Column:
     """The property's value where it is possible, else null."""
     return F.when(is_valid(name), F.col(name))
+
+
+def residue_count(letter: str) -> Column:
+    """How often an amino acid occurs in `sequence`."""
+    return F.octet_length("sequence") - F.octet_length(F.replace("sequence", F.lit(letter)))
+
+
+def chain_mass() -> Column:
+    """The mass in daltons of a valid `sequence`, without any modification."""
+    return sum((mass * residue_count(letter) for letter, mass in RESIDUE_MASSES.items()), F.lit(WATER_MASS))
+
+
+def kinetic_affinity() -> Column:
+    """The dissociation constant in nM that an experiment's two rates imply; null unless both are usable."""
+    has_rates = is_positive("association_rate") & is_positive("disassociation_rate")
+    return F.when(has_rates, F.col("disassociation_rate") / F.col("association_rate") * NANOMOLAR_PER_MOLAR)

@@ -1,4 +1,4 @@
-"""Concentration curves: peak, area and half-life.
+"""Concentration curves: peak, area, half-life and residence time.
 
 A curve is the mean concentration at each timepoint. Rows are reduced to those means before any
 window runs, so a window holds one row per sampling time however many mice were measured.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.functions.nulls import all_present
@@ -38,16 +38,22 @@ def mean_curves(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
     return timed_readings(measurements, keys).groupBy(*keys, "timepoint").agg(F.avg(CONCENTRATION).alias("mean"))
 
 
+def _in_time(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("timepoint")
+
+
 def trapezoid(keys: Sequence[str], level: str) -> Column:
     """The area between a curve's previous point and this one; null for its first point."""
-    in_time = Window.partitionBy(*keys).orderBy("timepoint")
+    in_time = _in_time(keys)
     return (F.col("timepoint") - F.lag("timepoint").over(in_time)) * (F.col(level) + F.lag(level).over(in_time)) / 2
 
 
 def curve_parameters(measurements: DataFrame) -> DataFrame:
     """Peak, time of peak, last point and trapezoid area of each molecule's curve in each tissue."""
-    whole_curve = Window.partitionBy(*CURVE).orderBy("timepoint").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    points = mean_curves(measurements, CURVE).withColumns({"area": trapezoid(CURVE, "mean"), "peak": F.max("mean").over(whole_curve)})
+    whole_curve = _in_time(CURVE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    points = mean_curves(measurements, CURVE).withColumns(
+        {"area": trapezoid(CURVE, "mean"), "peak": F.max("mean").over(whole_curve)}
+    )
     at_peak = F.col("mean") >= F.col("peak") * (1 - PEAK_TOLERANCE)
     return points.groupBy(*CURVE).agg(
         F.count("*").alias("n_timepoints"),
@@ -79,6 +85,44 @@ def half_lives(measurements: DataFrame, n_points: int = 3) -> DataFrame:
     )
 
 
+def extrapolated_exposure(measurements: DataFrame, n_points: int = 3) -> DataFrame:
+    """Noncompartmental analysis of each curve of positive means whose last `n_points` decline.
+
+    The decline is continued for ever, which completes the area and gives the mean residence time.
+    Where `extrapolated_share` is above about a fifth, the study ended too early to trust either.
+    """
+    time, mean = F.col("timepoint"), F.col("mean")
+    points = (
+        mean_curves(measurements.where(is_positive(CONCENTRATION)), CURVE)
+        .withColumn("moment", time * mean)
+        .withColumns(
+            {
+                "area": trapezoid(CURVE, "mean"),
+                "moment_area": trapezoid(CURVE, "moment"),
+                "final_log": F.when(F.lead(time, n_points).over(_in_time(CURVE)).isNull(), F.log(mean)),
+            }
+        )
+    )
+    curves = points.groupBy(*CURVE).agg(
+        F.count("*").alias("n_timepoints"),
+        F.sum("area").alias("auc_last"),
+        F.sum("moment_area").alias("moment_last"),
+        F.max(time).alias("t_last"),
+        F.max_by(mean, time).alias("c_last"),
+        (-F.regr_slope("final_log", time)).alias("rate"),
+    )
+    rate = F.col("rate")
+    tail = F.col("c_last") / rate
+    total = F.col("auc_last") + tail
+    return curves.where((F.col("n_timepoints") >= n_points) & (-rate < FLATTEST_DECLINE)).select(
+        *CURVE,
+        "auc_last",
+        total.alias("auc_infinity"),
+        (tail / total).alias("extrapolated_share"),
+        ((F.col("moment_last") + tail * (F.col("t_last") + 1 / rate)) / total).alias("mean_residence_h"),
+    )
+
+
 @job
 def pk_curve_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive peak concentration, time of peak and area under the curve per molecule and tissue."""
@@ -89,3 +133,9 @@ def pk_curve_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how fast each molecule leaves each tissue, from the end of its curve."""
     return half_lives(read_table(spark, data_dir, "in_vivo_measurements"))
+
+
+@job
+def total_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend each curve beyond its last sample, for the whole area under it and the mean residence time."""
+    return extrapolated_exposure(read_table(spark, data_dir, "in_vivo_measurements"))

@@ -9,7 +9,7 @@ from assaylake.functions.dates import long_us_date
 from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_non_negative
 from assaylake.jobs import job
-from assaylake.operators.frames import with_columns_once
+from assaylake.operators.frames import with_columns_once, with_suffix
 from assaylake.operators.joins import skew_safe_join
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.tables import read_table
@@ -19,7 +19,8 @@ CONTROL_PROTEIN = "PX-00000001"
 
 
 def _usable(measurements: DataFrame, *also_required: str) -> DataFrame:
-    return measurements.where(all_present("protein_id", "tissue", "timepoint", *also_required) & is_non_negative(CONCENTRATION))
+    is_placed = all_present("protein_id", "tissue", "timepoint", *also_required)
+    return measurements.where(is_placed & is_non_negative(CONCENTRATION))
 
 
 def plasma_ratios(measurements: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def plasma_ratios(measurements: DataFrame) -> DataFrame:
 
 def tissue_matrix(measurements: DataFrame) -> DataFrame:
     """Mean concentrations with one column per main tissue and one for all others; null where nothing was measured."""
-    tissue = F.col("tissue")
+    tissue = F.col("organ")
     columns = {**{name: tissue == name for name in MAIN_TISSUES}, "other_tissues": ~tissue.isin(*MAIN_TISSUES)}
     return (
-        with_columns_once(_usable(measurements).withColumnRenamed("tissue", "spelling"), tissue=F.lower(F.trim("spelling")))
+        with_columns_once(_usable(measurements), organ=F.lower(F.trim("tissue")))
         .groupBy("protein_id", "payload", "timepoint")
         .agg(
             *(F.avg(F.when(belongs, F.col(CONCENTRATION))).alias(name) for name, belongs in columns.items()),
@@ -64,8 +65,9 @@ def relative_to_control(measurements: DataFrame, control: str = CONTROL_PROTEIN)
     dated = with_columns_once(_usable(measurements), quarter_start=F.trunc(long_us_date(F.col("date")), "quarter"))
     dated = dated.where(all_present("quarter_start"))
     is_control = F.col("protein_id") == control
-    proteins = dated.where(~is_control).groupBy("protein_id", *cell).agg(F.avg(CONCENTRATION).alias("mean_concentration"))
-    controls = dated.where(is_control).groupBy(*cell).agg(F.avg(CONCENTRATION).alias("control_mean"), F.count("*").alias("n_control"))
+    mean, size = F.avg(CONCENTRATION), F.count("*")
+    proteins = dated.where(~is_control).groupBy("protein_id", *cell).agg(mean.alias("mean_concentration"))
+    controls = dated.where(is_control).groupBy(*cell).agg(mean.alias("control_mean"), size.alias("n_control"))
     return (
         skew_safe_join(proteins, controls, cell, "left")
         .fillna({"n_control": 0})
@@ -87,7 +89,7 @@ def compare_payloads(measurements: DataFrame, min_rows: int = 3) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg(CONCENTRATION).alias("mean"), (variance / F.count("*")).alias("error"))
         .where(F.col("n") >= min_rows)
     )
-    a, b = (arms.withColumnsRenamed({name: f"{name}_{side}" for name in ("payload", "n", "mean", "error")}) for side in "ab")
+    a, b = (with_suffix(arms, side, but=cell) for side in "ab")
 
     error = F.col("error_a") + F.col("error_b")
     share_a, share_b = (F.try_divide(F.col(f"error_{side}"), error) ** 2 / (F.col(f"n_{side}") - 1) for side in "ab")

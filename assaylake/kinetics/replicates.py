@@ -25,7 +25,8 @@ def outlying_readings(measurements: DataFrame, factor: float = 4.0, min_replicat
     finds those few cells, and medians are computed for them alone.
     """
     reading, median = F.col(CONCENTRATION), F.col("median")
-    readings = measurements.where(all_present(*CELL) & is_non_negative(CONCENTRATION)).select(*CELL, "mouse_id", reading)
+    usable = measurements.where(all_present(*CELL) & is_non_negative(CONCENTRATION))
+    readings = usable.select(*CELL, "mouse_id", reading)
     is_wide = (F.count("*") >= min_replicates) & (F.max(reading) > factor * F.min(reading))
     wide_cells = materialize(readings.groupBy(*CELL).agg(is_wide.alias("is_wide")).where("is_wide")).frame
     suspects = materialize(skew_safe_join(readings, wide_cells, CELL, "left_semi")).frame

@@ -22,7 +22,9 @@ TRAITS = (*PROPERTIES, "log_affinity")
 HOURS_PER_WEEK = 168
 
 
-def concentration_predictions(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, experiments: DataFrame) -> DataFrame:
+def concentration_predictions(
+    measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, experiments: DataFrame
+) -> DataFrame:
     """The observed and the predicted mean log concentration per catalog protein, tissue and timepoint.
 
     The model is a ridge regression with three kinds of term: a typical level for each tissue and band
@@ -49,7 +51,9 @@ def concentration_predictions(measurements: DataFrame, catalog: DataFrame, metri
 
 def _traits(catalog: DataFrame, metrics: DataFrame, experiments: DataFrame) -> DataFrame:
     affinities = with_affinity(experiments).groupBy("protein_id").agg(F.avg(F.log("affinity")).alias("log_affinity"))
-    formats = structure_types(catalog).select("protein_id", F.concat_ws(" ", F.lit("as"), "structure_type").alias("format"))
+    # Categories get a prefix, here and for organs, because the encoder refuses an empty name.
+    label = F.concat_ws(" ", F.lit("as"), "structure_type")
+    formats = structure_types(catalog).select("protein_id", label.alias("format"))
     traits = protein_properties(catalog, metrics).join(formats, "protein_id").join(affinities, "protein_id", "left")
     return standardized(traits.withColumn("molecular_weight_da", F.log("molecular_weight_da")), TRAITS, limit=3.0)
 
@@ -59,7 +63,9 @@ def _pipeline() -> Pipeline:
     numbers, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("number", "flags"))
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(
+                inputCols=categories, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"
+            ),
             OneHotEncoder(inputCols=numbers, outputCols=flags),
             VectorAssembler(inputCols=[*TRAITS, "format_flags"], outputCol="traits"),
             VectorAssembler(inputCols=["organ_flags", "weeks", "log_hours"], outputCol="setting"),

@@ -23,7 +23,9 @@ from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, read_tables
 
 
-def biodistribution_clusters(measurements: DataFrame, n_clusters: int = 4, timepoint: int = 24, n_starts: int = 3) -> DataFrame:
+def biodistribution_clusters(
+    measurements: DataFrame, n_clusters: int = 4, timepoint: int = 24, n_starts: int = 3
+) -> DataFrame:
     """Each protein's tissue to plasma ratios, and its k-means cluster by their logarithms.
 
     k-means can settle in a poor split, so several starts run side by side and the cheapest wins.

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.functions.properties import AMINO_ACIDS, if_valid
+from assaylake.functions.properties import AMINO_ACIDS, if_valid, residue_count
 from assaylake.jobs import job
 from assaylake.models.features import clamp, examples, structure_types
 from assaylake.operators.frames import spread
@@ -27,9 +27,9 @@ def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame
     twenty shares captures in one pass over the proteins.
     """
     scores = metrics.groupBy("protein_id").agg(F.avg(if_valid("aggregation_score")).alias("observed"))
-    length = F.octet_length("sequence")
-    shares = F.array(*(1 - F.octet_length(F.replace("sequence", F.lit(letter))) / length for letter in AMINO_ACIDS))
-    proteins = protein_sequences(catalog).select("protein_id", shares.alias("shares")).join(scores, "protein_id", "left")
+    shares = F.array(*(residue_count(letter) / F.octet_length("sequence") for letter in AMINO_ACIDS))
+    compositions = protein_sequences(catalog).select("protein_id", shares.alias("shares"))
+    proteins = compositions.join(scores, "protein_id", "left")
     everyone, training = (
         rows.withColumn("features", array_to_vector("shares"))
         for rows in examples(proteins, "observed", "an aggregation score")
@@ -47,13 +47,16 @@ def structure_predictions(catalog: DataFrame) -> DataFrame:
     types = structure_types(catalog).withColumnRenamed("structure_type", "observed")
     proteins = spread(protein_sequences(catalog).join(types, "protein_id"))
     everyone, training = examples(proteins, "observed", "a structure type")
-    counter = HashingTF(inputCol="triples", outputCol="features", numFeatures=2**15)
     triples = F.regexp_extract_all("sequence", F.lit("(?=(...))"), 1)
+    everyone, training = (rows.withColumn("triples", triples) for rows in (everyone, training))
 
     labels = StringIndexer(inputCol="observed", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.05)]).fit(labels.transform(training).withColumn("triples", triples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return naming.transform(model.transform(everyone.withColumn("triples", triples))).select(*RESULT)
+    stages = [
+        HashingTF(inputCol="triples", outputCol="features", numFeatures=2**15),
+        NaiveBayes(smoothing=0.05),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(training)).transform(everyone).select(*RESULT)
 
 
 @job

@@ -40,7 +40,10 @@ def two_phase_fits(measurements: DataFrame, min_timepoints: int = 5) -> DataFram
     curves = (
         spread(mean_curves(plasma, ["molecule"]), "molecule")
         .groupBy("molecule")
-        .agg(F.count("*").alias("n_timepoints"), F.sort_array(F.collect_list(F.struct("timepoint", "mean"))).alias("curve"))
+        .agg(
+            F.count("*").alias("n_timepoints"),
+            F.sort_array(F.collect_list(F.struct("timepoint", "mean"))).alias("curve"),
+        )
         .where(F.col("n_timepoints") >= min_timepoints)
     )
     return curves.withColumn("fit", fit("curve.timepoint", "curve.mean")).select("molecule", "n_timepoints", "fit.*")

@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 def _moved(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by the node they moved to, if they moved."""
     targets = move.select(F.col("node").alias(column), F.col("component").alias("target"))
-    return skew_safe_join(rows, targets, [column], "left").withColumn(column, F.coalesce("target", column)).drop("target")
+    joined = skew_safe_join(rows, targets, [column], "left")
+    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch], local_edges: int) -> Iterator[pa.RecordBatch]:

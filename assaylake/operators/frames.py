@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_suffix(rows: DataFrame, suffix: str, but: Collection[str] = ()) -> DataFrame:
+    """Rename each column to `<name>_<suffix>`, except those in `but`, so that a table can be joined twice."""
+    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in but})
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns so that each is computed once per row.
 
@@ -25,6 +31,19 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another row of the same Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` shuffles every row, and so sends all copies of one to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition `rows` by `keys` over the whole cluster, ahead of work that is heavy for its size.
 

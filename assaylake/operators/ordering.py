@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import skew_safe_join
@@ -21,12 +21,15 @@ from assaylake.sources.scratch import materialize
 SLICE = "slice"
 SLICES_PER_TASK = 4
 
+# Keeps the sketch that each task reports for the cut points below a megabyte.
+MAX_SLICES = 4_096
 
-def cut_points(spark: SparkSession, number: Column, slices_per_task: int = SLICES_PER_TASK) -> Column:
+
+def cut_points(spark: SparkSession, number: Column, max_slices: int = MAX_SLICES) -> Column:
     """Aggregate: values that cut `number` into even slices. They affect balance, never results."""
-    n_slices = slices_per_task * task_count(spark)
+    n_slices = min(SLICES_PER_TASK * task_count(spark), max_slices)
     shares = F.expr(f"array({', '.join(f'{step / n_slices}d' for step in range(n_slices))})")
-    return F.percentile_approx(number.cast("double"), shares, 10 * n_slices)
+    return F.percentile_approx(number.cast("double"), shares, 4 * n_slices)
 
 
 def with_slice(rows: DataFrame, number: Column, cuts: Sequence[float] | None, name: str = SLICE) -> DataFrame:
@@ -108,7 +111,10 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranked = with_running_total(sliced(counts, F.col(value)), keys, value, "n_tied")
     below, tied = F.col("total_before"), F.col("n_tied")
     return ranked.select(
-        *keys, value, (below + (tied + 1) / 2).alias("mean_rank"), ((below + tied) / F.col("group_total")).alias("share")
+        *keys,
+        value,
+        (below + (tied + 1) / 2).alias("mean_rank"),
+        ((below + tied) / F.col("group_total")).alias("share"),
     )
 
 
@@ -117,8 +123,9 @@ def rank_correlation(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> D
     ranks = value_ranks(pairs.unpivot(list(keys), [x, y], "side", "value"), [*keys, "side"], "value")
     ranks = materialize(ranks.drop("share")).frame
     for side in (x, y):
-        of_side = ranks.where(F.col("side") == side).drop("side")
-        pairs = skew_safe_join(pairs, of_side.withColumnsRenamed({"value": side, "mean_rank": f"{side}_rank"}), [*keys, side])
+        names = {"value": side, "mean_rank": f"{side}_rank"}
+        of_side = ranks.where(F.col("side") == side).drop("side").withColumnsRenamed(names)
+        pairs = skew_safe_join(pairs, of_side, [*keys, side])
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     spread = F.stddev_pop(f"{x}_rank") * F.stddev_pop(f"{y}_rank")
     correlation = F.try_divide(F.covar_pop(f"{x}_rank", f"{y}_rank"), spread)
@@ -134,5 +141,5 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

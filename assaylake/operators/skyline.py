@@ -1,60 +1,79 @@
 """The Pareto front of three criteria per group, without comparing all pairs.
 
-The first two criteria are cut into slices. A point that is beaten at all is beaten by a point of
-the front, and that point lies in the same slice of the first criterion, in the same slice of the
-second, or in lower slices of both. Two sweeps, each over one slice at a time, settle the first two
-cases. For the last it is enough to know the best third criterion in every cell of the grid.
+A point that is beaten at all is beaten by a point of the front, so any subset may drop its own
+beaten points. Each task does that first, which usually leaves few enough to sweep group by group.
+
+If the criteria conflict and many points remain, the first two are cut into slices. The point that
+beats another then lies in the same slice of the first criterion, in the same slice of the second,
+or in lower slices of both. Two sweeps, each over one slice at a time, settle the first two cases.
+For the last it is enough to know the best third criterion in every cell of the grid.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.ordering import cut_points, with_slice
-from assaylake.sources.scratch import materialize
+from assaylake.sources.scratch import Materialized, materialize
+
+POINTS_PER_TASK = 200_000
 
+# Slices per axis. A group's grid has at most the square of this many cells.
+GRID_SIZE = 64
 
-def pareto_front(rows: DataFrame, group: str, costs: Sequence[Column]) -> DataFrame:
+
+def pareto_front(
+    rows: DataFrame, group: str, costs: Sequence[Column], points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
     """The rows that no row of their group beats on three finite `costs`, of which lower is better.
 
     One row beats another if it is no worse in all three and better in at least one.
     """
-    spark = rows.sparkSession
-    stored = materialize(
-        rows.withColumns(dict(zip("xyz", costs, strict=True))),
-        x_cuts=cut_points(spark, F.col("x"), slices_per_task=1),
-        y_cuts=cut_points(spark, F.col("y"), slices_per_task=1),
+    point = [group, "x", "y", "z"]
+    stored = materialize(rows.withColumns(dict(zip("xyz", costs, strict=True)))).frame
+    survivors = materialize(
+        _swept(stored.select(*point).distinct(), group),
+        **{f"{axis}_cuts": cut_points(rows.sparkSession, F.col(axis), GRID_SIZE) for axis in "xy"},
     )
-    points = stored.frame.select(group, "x", "y", "z").distinct()
+    if survivors.n_rows <= points_per_task:
+        front = _swept(survivors.frame.repartition(group), group)
+    else:
+        front = _front_by_slices(survivors, group)
+    return skew_safe_join(stored, front.select(*point), point, "left_semi").select(*rows.columns)
+
+
+def _front_by_slices(survivors: Materialized, group: str) -> DataFrame:
+    points = survivors.frame
     for axis in "xy":
-        points = with_slice(points, F.col(axis), stored.totals[f"{axis}_cuts"], f"{axis}_slice")
-        in_order = points.repartition(group, f"{axis}_slice").sortWithinPartitions(group, "x", "y", "z")
-        points = in_order.mapInArrow(lambda batches: _sweep(batches, group), in_order.schema)
+        points = with_slice(points, F.col(axis), survivors.totals[f"{axis}_cuts"], f"{axis}_slice")
+        points = _swept(points.repartition(group, f"{axis}_slice"), group)
     points = materialize(points).frame
-
     rivals = skew_safe_join(points, _best_of_lower_cells(points, group), [group, "x_slice", "y_slice"], "left")
-    front = rivals.where(F.col("best_z").isNull() | (F.col("z") < F.col("best_z"))).select(group, "x", "y", "z")
-    return skew_safe_join(stored.frame, front, [group, "x", "y", "z"], "left_semi").select(*rows.columns)
+    return rivals.where(F.col("best_z").isNull() | (F.col("z") < F.col("best_z")))
 
 
 def _best_of_lower_cells(points: DataFrame, group: str) -> DataFrame:
     """For grid cells, `best_z`: the lowest third cost in cells that are lower on both other axes."""
     cells = points.groupBy(group, "x_slice", "y_slice").agg(F.min("z").alias("z"))
     # Each grid row is filled out to the group's width, so that a minimum can run down every column.
-    grid_rows = (
+    grid = (
         cells.withColumn("y_slices", F.collect_set("y_slice").over(Window.partitionBy(group)))
         .groupBy(group, "x_slice")
-        .agg(F.first("y_slices").alias("y_slices"), F.map_from_entries(F.collect_list(F.struct("y_slice", "z"))).alias("zs"))
+        .agg(
+            F.first("y_slices").alias("y_slices"),
+            F.map_from_entries(F.collect_list(F.struct("y_slice", "z"))).alias("zs"),
+        )
+        .select(group, "x_slice", "zs", F.explode("y_slices").alias("y_slice"))
     )
-    grid = grid_rows.select(group, "x_slice", "zs", F.explode("y_slices").alias("y_slice"))
 
-    def before(fixed: str, moving: str):
+    def before(fixed: str, moving: str) -> WindowSpec:
         return Window.partitionBy(group, fixed).orderBy(moving).rowsBetween(Window.unboundedPreceding, -1)
 
     in_row = F.min(F.try_element_at("zs", F.col("y_slice"))).over(before("x_slice", "y_slice"))
@@ -62,11 +81,13 @@ def _best_of_lower_cells(points: DataFrame, group: str) -> DataFrame:
     return by_row.withColumn("best_z", F.min("best_z").over(before("y_slice", "x_slice")))
 
 
-def _sweep(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
-    """Drop the beaten ones among distinct points that arrive sorted by group, x, y and z.
+def _swept(points: DataFrame, group: str) -> DataFrame:
+    """Distinct `points` without those that are beaten within their own partition."""
+    return points.sortWithinPartitions(group, "x", "y", "z").mapInArrow(partial(_sweep, group), points.schema)
 
-    Only a staircase is remembered: the best z so far for each y, with z falling as y rises.
-    """
+
+def _sweep(group: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only a staircase is remembered: the best z so far for each y, with z falling as y rises."""
     current, ys, zs = object(), [], []
     for batch in batches:
         unbeaten = []

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.buffers import buffer_name, buffer_ph
 from assaylake.functions.dates import iso_date, long_us_date, short_us_date
-from assaylake.functions.numbers import is_non_negative, is_positive
+from assaylake.functions.numbers import is_non_negative
+from assaylake.functions.properties import kinetic_affinity
 from assaylake.functions.text import empty_to_null, uniform_id, uniform_tissue, unpadded
 from assaylake.jobs import job
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.tables import read_table
 from assaylake.sources.warehouse import output_warehouse
 
-NANOMOLAR_PER_MOLAR = 1e9
-
 
 def formatted_experiments(experiments: DataFrame) -> DataFrame:
     """Binding rows with a real date, the buffer's name and pH, and the KD that the two rates imply."""
     date = F.col("experiment_date")
-    has_rates = is_positive("association_rate") & is_positive("disassociation_rate")
     return experiments.select(
         "run_id",
         "index",
@@ -29,7 +27,7 @@ def formatted_experiments(experiments: DataFrame) -> DataFrame:
         buffer_name("buffer_conditions").alias("buffer_name"),
         buffer_ph("buffer_conditions").alias("ph"),
         "affinity",
-        F.when(has_rates, F.col("disassociation_rate") / F.col("association_rate") * NANOMOLAR_PER_MOLAR).alias("kd_nm"),
+        kinetic_affinity().alias("kd_nm"),
     )
 
 

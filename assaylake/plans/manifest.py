@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ def write_manifest(
     """Replace one run's manifest rows and return them. Those of other runs stay."""
     left_out = left_out or {}
     entries = (
-        (t.table_name, run_id, version.de_version, version.git_commit_hash, t.path, t.row_count, left_out.get(t.table_name, 0))
-        for t in tables
+        (table.table_name, run_id, *astuple(version), table.path, table.row_count, left_out.get(table.table_name, 0))
+        for table in tables
     )
     manifest = warehouse.table(MANIFEST)
     manifest.replace_partition(bookkeeping_frame(warehouse.spark, entries, MANIFEST_ENTRY), "run_id", run_id)

@@ -17,10 +17,16 @@ from assaylake.summaries.analytical import build_protein_master, summarize_pk, s
 RESHAPE_INPUTS = ("protein_info", "protein_developability_metrics", "in_vivo_measurements")
 
 # The column of each analytical table whose sum can be reconciled with the staged rows.
-CONTROL_COLUMNS = {"pk_summary": "n_observations", "protein_master": "n_mice_tested", "tissue_exposure_summary": "n_mice"}
+CONTROL_COLUMNS = {
+    "pk_summary": "n_observations",
+    "protein_master": "n_mice_tested",
+    "tissue_exposure_summary": "n_mice",
+}
 
 
-def reshape(store: TableStore, run_id: int, catalog: DataFrame, metrics: DataFrame, measurements: DataFrame) -> list[Written]:
+def reshape(
+    store: TableStore, run_id: int, catalog: DataFrame, metrics: DataFrame, measurements: DataFrame
+) -> list[Written]:
     """Replace the three analytical tables by summaries of the rows that run `run_id` staged."""
     catalog, metrics, measurements = (of_run(rows, run_id) for rows in (catalog, metrics, measurements))
     tables = {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.dates import long_us_date, short_us_date
 from assaylake.functions.nulls import all_present
-from assaylake.functions.numbers import breaks, is_non_negative, is_positive
+from assaylake.functions.numbers import breaks, is_positive, is_unusable
 from assaylake.functions.properties import is_valid
 from assaylake.jobs import job
 from assaylake.operators.frames import union_all
@@ -53,7 +53,7 @@ def measurement_findings(measurements: DataFrame) -> DataFrame:
         "missing_key": ~all_present(*schemas.SAMPLE_KEY, "protein_id"),
         "bad_date": long_us_date(F.col("date")).isNull(),
         "negative_timepoint": F.col("timepoint") < 0,
-        "bad_concentration": F.col(CONCENTRATION).isNull() | breaks(CONCENTRATION, is_non_negative(CONCENTRATION)),
+        "bad_concentration": is_unusable(CONCENTRATION),
         "molecule_mismatch": F.col("protein_id").isNotNull() & (F.col("molecule") != molecule_by_parts),
     }
     return _as_findings(_failing_rows(measurements, "in_vivo_measurements", checks), "in_vivo")
@@ -88,7 +88,8 @@ def foreign_key_findings(staged: Mapping[str, DataFrame]) -> DataFrame:
     window that looks at a protein's other runs sees one row per run.
     """
     mentions = union_all(
-        rows.select("protein_id", "run_id", F.lit(number).alias("table_no")) for number, rows in enumerate(staged.values())
+        rows.select("protein_id", "run_id", F.lit(number).alias("table_no"))
+        for number, rows in enumerate(staged.values())
     )
     counts = (
         mentions.where(F.col("protein_id").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -17,25 +17,35 @@ from assaylake.sources.csv_files import CsvFiles, csv_from_table
 from assaylake.sources.json_files import parse_documents
 from assaylake.sources.tables import read_table
 
+# From narrowest to widest: a column has the widest type of any of its values.
+CSV_TYPES = ["bigint", "double", "string"]
+
 
 def infer_csv_types(csv: CsvFiles) -> DataFrame:
     """One type per column name over all files, with the values and files that keep it from being numeric."""
-    value = F.col("value")
-    # 0, 1 and 2 stand for bigint, double and string, so that the widest type is the maximum.
-    width = F.when(~value.rlike(DECIMAL_NUMBER), 2).when(value.rlike(WHOLE_NUMBER), 0).when(value.isNotNull(), 1)
+    value, widest = F.col("value"), F.max("width")
+    width = (
+        F.when(value.rlike(WHOLE_NUMBER), CSV_TYPES.index("bigint"))
+        .when(value.rlike(DECIMAL_NUMBER), CSV_TYPES.index("double"))
+        .when(value.isNotNull(), CSV_TYPES.index("string"))
+    )
     cells = csv.cells().select("file_id", "column_name", width.alias("width"))
     headers = csv.files.select("file_id", F.explode("header").alias("column_name"))
     per_file = (
         union_all([cells, headers])
         .groupBy("file_id", "column_name")
-        .agg(F.count("width").alias("n_values"), F.count_if(F.col("width") == 2).alias("n_text"), F.max("width").alias("width"))
+        .agg(
+            F.count("width").alias("n_values"),
+            F.count_if(F.col("width") == CSV_TYPES.index("string")).alias("n_text"),
+            widest.alias("width"),
+        )
     )
     return per_file.groupBy("column_name").agg(
         F.count("*").alias("n_files"),
         F.sum("n_values").alias("n_values"),
         F.sum("n_text").alias("n_not_numeric"),
         F.count_if(F.col("n_text") > 0).alias("n_files_not_numeric"),
-        F.when(F.max("width") == 0, "bigint").when(F.max("width") == 1, "double").otherwise("string").alias("inferred_type"),
+        F.coalesce(F.get(F.lit(CSV_TYPES), widest), F.lit("string")).alias("inferred_type"),
     )
 
 
@@ -51,17 +61,23 @@ def json_field_usage(documents: DataFrame) -> DataFrame:
     prefix = F.when(F.col("place") > 0, NESTED_METRICS)
     return (
         fields.groupBy(
-            F.concat_ws(".", prefix, "field.key").alias("field_name"), json_type(F.col("field.value")).alias("json_type"), *files
+            F.concat_ws(".", prefix, "field.key").alias("field_name"),
+            json_type(F.col("field.value")).alias("json_type"),
+            *files,
         )
         .count()
         .groupBy("field_name", "json_type")
-        .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_files"), F.min("delivered_at").alias("first_seen"))
+        .agg(
+            F.sum("count").alias("n_records"), F.count("*").alias("n_files"), F.min("delivered_at").alias("first_seen")
+        )
     )
 
 
 def profile_columns(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and the rows of the commonest value."""
-    return union_all(_profile(rows, columns).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return union_all(
+        _profile(rows, columns).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
 
 
 def _profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +85,7 @@ def _profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = rows.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("n"))
     n_rows = F.coalesce(F.expr(f"sum(n) div {len(columns)}"), F.lit(0))
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         n_of_value = F.when(F.col(name).isNotNull(), F.col("n"))
         return F.struct(
             F.lit(name).alias("column_name"),

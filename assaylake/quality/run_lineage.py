@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.dates import long_us_date
@@ -30,9 +30,9 @@ def trace_runs(registry: DataFrame, staged: Mapping[str, DataFrame], late_after_
         for name, table in staged.items()
     )
     daily = rows.groupBy("run_id", "counted_as", "date").count().withColumn("day", long_us_date(F.col("date")))
-    runs = registry.select(F.col("id").alias("run_id"), F.lit(True).alias("registered"), "de_version", "start_date_time")
+    runs = registry.withColumnRenamed("id", "run_id").withColumn("registered", F.lit(True))
 
-    def count_where(condition):
+    def count_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     return (

@@ -47,7 +47,9 @@ def require_columns(rows: DataFrame, expected: Sequence[str] = (), name: str = "
         raise ValueError(f"{name} lacks the columns {missing}")
 
 
-def table_verdicts(tables: Mapping[str, DataFrame], expected: Mapping[str, Sequence[str]], strict: bool = False) -> DataFrame:
+def table_verdicts(
+    tables: Mapping[str, DataFrame], expected: Mapping[str, Sequence[str]], strict: bool = False
+) -> DataFrame:
     """One row per table: `empty`, `missing_columns` or `ok`, with its size and its unexpected columns.
 
     In `strict` mode a table that is not `ok` raises instead.

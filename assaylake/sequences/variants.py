@@ -19,7 +19,7 @@ from assaylake.functions.numbers import geometric_mean
 from assaylake.functions.properties import is_valid
 from assaylake.jobs import job
 from assaylake.operators.components import connected_components
-from assaylake.operators.frames import spread, with_columns_once
+from assaylake.operators.frames import spread, with_columns_once, with_suffix
 from assaylake.operators.joins import skew_safe_join
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, read_tables
@@ -34,19 +34,21 @@ def protein_sequences(catalog: DataFrame) -> DataFrame:
 def point_mutations(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
     """Every pair of proteins that differ by one substitution, with the ratio of their mean affinities."""
     proteins, sequences = _numbered_sequences(catalog)
-    fits = _shared_patterns(sequences, with_gaps=False)
     pairs = (
-        fits.select("position", "members", F.explode("members").alias("a"))
-        .select("position", "a", F.explode("members").alias("b"))
-        .where(F.col("a.residue") != F.col("b.residue"))
-        .select("position", *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("number", "residue") for side in "ab"))
+        _shared_patterns(sequences, with_gaps=False)
+        .select("position", "members", F.inline("members").alias("number_a", "residue_a"))
+        .select("position", "number_a", "residue_a", F.inline("members").alias("number_b", "residue_b"))
+        .where(F.col("residue_a") != F.col("residue_b"))
     )
-    affinities = with_affinity(experiments).groupBy("protein_id").agg(geometric_mean(F.col("affinity")).alias("affinity"))
+    mean = geometric_mean(F.col("affinity"))
+    affinities = with_affinity(experiments).groupBy("protein_id").agg(mean.alias("affinity"))
     carriers = proteins.join(affinities, "protein_id", "left").withColumnRenamed("protein_id", "protein")
     for side in "ab":
-        pairs = skew_safe_join(pairs, carriers.toDF(*(f"{name}_{side}" for name in carriers.columns)), [f"number_{side}"])
-    return pairs.where(F.col("protein_a") < F.col("protein_b")).select(
-        "protein_a", "protein_b", "position", "residue_a", "residue_b", F.try_divide("affinity_b", "affinity_a").alias("affinity_ratio")
+        pairs = skew_safe_join(pairs, with_suffix(carriers, side), [f"number_{side}"])
+    return (
+        pairs.where(F.col("protein_a") < F.col("protein_b"))
+        .withColumn("affinity_ratio", F.try_divide("affinity_b", "affinity_a"))
+        .select("protein_a", "protein_b", "position", "residue_a", "residue_b", "affinity_ratio")
     )
 
 
@@ -54,7 +56,8 @@ def families(catalog: DataFrame) -> DataFrame:
     """Each protein's family: all proteins it is linked to through chains of single edits, however long."""
     proteins, sequences = _numbered_sequences(catalog)
     numbers = F.col("members.number")
-    links = _shared_patterns(sequences, with_gaps=True).select(F.explode(numbers).alias("a"), F.array_min(numbers).alias("b"))
+    patterns = _shared_patterns(sequences, with_gaps=True)
+    links = patterns.select(F.explode(numbers).alias("a"), F.array_min(numbers).alias("b"))
     components = connected_components(links).withColumnRenamed("node", "number")
     members = skew_safe_join(proteins, components, ["number"], "left").select(
         "protein_id", F.coalesce("component", "number").alias("component")
@@ -85,7 +88,8 @@ def _shared_patterns(sequences: DataFrame, with_gaps: bool) -> DataFrame:
     before, after = F.substring("letters", 1, start), F.substring("letters", start + span - gap + 1, length)
 
     def with_layout(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("length", F.length("letters") + gap).withColumn("width", F.ceil(F.sqrt(length)).cast("int"))
+        measured = rows.withColumn("length", F.length("letters") + gap)
+        return measured.withColumn("width", F.ceil(F.sqrt(length)).cast("int"))
 
     segments = (
         with_layout(sequences.withColumn("gap", F.explode(F.lit([0, 1] if with_gaps else [0]))))

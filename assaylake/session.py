@@ -13,35 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+SQL_DEFAULTS = {
+    # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above this many groups per task, sketches are built by sorting. Tissues and payloads give a few hundred.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A reading takes about six bytes in Parquet, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("assaylake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. `settings` and those given to `spark-submit` win over `SQL_DEFAULTS`.
+
+    The defaults only help speed; jobs give the same results on any other session.
+    """
+    builder = SparkSession.builder.appName("assaylake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unchosen(spark, SQL_DEFAULTS)
+    if is_local(spark):
+        _set_unchosen(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those `settings` that the caller has not chosen, for the length of the block."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+    applied = _set_unchosen(spark, settings)
     try:
         yield
     finally:
-        for key in unchosen:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -100,7 +100,9 @@ def csv_from_folder(spark: SparkSession, path: str) -> CsvFiles:
     lines = materialize(read.where(F.col("line") != "").withColumn("serial", F.monotonically_increasing_id())).frame
 
     splits = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"), F.min_by("line", "serial").alias("first_line")
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("line", "serial").alias("first_line"),
     )
     lines_before = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("n_lines")
     layouts = (

@@ -92,7 +92,9 @@ class Table:
         self._publish([*self._current["folders"], load], rows.schema, None, labels)
         return written
 
-    def replace_partition(self, rows: DataFrame, column: str, value: int | str, labels: Mapping | None = None) -> Written:
+    def replace_partition(
+        self, rows: DataFrame, column: str, value: int | str, labels: Mapping | None = None
+    ) -> Written:
         """Replace the rows in which `column` is `value` by `rows`, which all hold that value.
 
         Other partitions keep their files. Empty `rows` leave the partition empty.
@@ -126,7 +128,9 @@ class Table:
         log.info("Wrote %d rows of %s to %s", written.row_count, self.name, path)
         return written
 
-    def _publish(self, folders: list[str], schema: StructType, partition_by: str | None, labels: Mapping | None) -> None:
+    def _publish(
+        self, folders: list[str], schema: StructType, partition_by: str | None, labels: Mapping | None
+    ) -> None:
         version = {
             "folders": folders,
             "schema": schema.jsonValue(),

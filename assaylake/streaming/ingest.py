@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake import schemas
 from assaylake.functions.nulls import all_present
-from assaylake.functions.numbers import breaks, exceeds, is_non_negative
+from assaylake.functions.numbers import exceeds, is_unusable
 from assaylake.jobs import job
 from assaylake.operators.lineage import tag_run
 from assaylake.schemas import AD_HOC_RUN_ID, CLEANING_THRESHOLD, CONCENTRATION
@@ -28,7 +28,7 @@ def start_measurement_ingest(
     reason = (
         F.when(~all_present("protein_id", "mouse_id", "tissue"), "missing_key")
         .when(F.col("timepoint").isNull() | (F.col("timepoint") < 0), "bad_timepoint")
-        .when(F.col(CONCENTRATION).isNull() | breaks(CONCENTRATION, is_non_negative(CONCENTRATION)), "bad_concentration")
+        .when(is_unusable(CONCENTRATION), "bad_concentration")
     )
     tagged = tag_run(measurements, run_id)
     return [
@@ -43,10 +43,11 @@ def start_binding_cleaning(
     """Append the experiments above `threshold` from accepted CSV files, and set the other files aside."""
     csv = csv_from_table(files)
     judged = csv.judged(schemas.EXPERIMENT.names)
-    wanted = schemas.struct_of([schemas.EXPERIMENT[name] for name in ("protein_id", "experiment_date", "affinity", "batch")])
+    names = ("protein_id", "experiment_date", "affinity", "batch")
+    wanted = schemas.struct_of([schemas.EXPERIMENT[name] for name in names])
     kept = csv.records(judged.where(is_accepted()), wanted).where(exceeds("affinity", threshold))
     return [
-        start_append(kept.select("file_id", "row_no", *wanted.names), warehouse, CLEANED_BINDING, interval),
+        start_append(kept.select("file_id", "row_no", *names), warehouse, CLEANED_BINDING, interval),
         start_append(rejected_files(judged), warehouse, REJECTED_FILES, interval),
     ]
 

@@ -25,7 +25,9 @@ from assaylake.sources.tables import table_path
 from assaylake.sources.warehouse import Table, Warehouse
 
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -33,12 +35,17 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of this many files, which also limits what one hot key can bring at once.
 FILES_PER_BATCH = 1_000
 
+# By default Spark passes over a file dated a week before the newest, as one copied from an archive may be.
+ANY_FILE_AGE = "36500d"
+
 # An upserted table is rewritten in one piece once it consists of this many batches.
 BATCHES_BEFORE_COMPACTION = 16
 BATCH = "batch_id"
 
 
-def arriving_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that are in, or land in, the folder `path`. It may also name a single file."""
     source = Location(spark, path)
     if not source.exists():
@@ -46,7 +53,8 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, files_per
     if source.file_system.getFileStatus(source.hadoop_path).isFile():
         # The file source takes a folder or a pattern, so a file is named by a pattern that only it matches.
         path = re.sub(r"([^/]+)$", r"{\1}", source.path)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(str(path))
 
 
 def arriving_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,7 +19,9 @@ PAIRS = "live_tumor_plasma_pairs"
 STUDIES = "live_study_periods"
 
 
-def start_tumor_plasma_pairing(measurements: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_tumor_plasma_pairing(
+    measurements: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append a row for each tumor and plasma reading of one mouse, once both are there.
 
     The join's state holds the readings, so a partner is found after any delay and any restart.
@@ -47,8 +49,8 @@ def start_study_periods(
     def updated_studies(batch: DataFrame) -> DataFrame:
         periods = _sampling_days(batch)
         if warehouse.table(STUDIES).exists:
-            stored = read_current(warehouse, STUDIES).join(periods.select("molecule").distinct(), "molecule", "left_semi")
-            periods = periods.unionByName(stored)
+            molecules = periods.select("molecule").distinct()
+            periods = periods.unionByName(read_current(warehouse, STUDIES).join(molecules, "molecule", "left_semi"))
         return merge_periods(periods, longest_gap_days)
 
     rows = measurements.where(all_present("molecule", "date")).select("molecule", "date", "timepoint")
@@ -74,7 +76,9 @@ def merge_periods(periods: DataFrame, longest_gap_days: int) -> DataFrame:
 
 
 def _sampling_days(measurements: DataFrame) -> DataFrame:
-    days = measurements.groupBy("molecule", "date").agg(F.count("*").alias("n_samples"), F.max("timepoint").alias("last_timepoint"))
+    days = measurements.groupBy("molecule", "date").agg(
+        F.count("*").alias("n_samples"), F.max("timepoint").alias("last_timepoint")
+    )
     dated = with_columns_once(days, first_date=long_us_date(F.col("date"))).where(all_present("first_date"))
     return dated.withColumn("last_date", F.col("first_date")).drop("date")
 

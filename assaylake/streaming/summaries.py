@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from assaylake.functions.numbers import is_non_negative
 from assaylake.functions.text import uniform_id
 from assaylake.jobs import job
 from assaylake.operators.aggregates import grouped_stats
-from assaylake.operators.frames import with_columns_once
+from assaylake.operators.frames import with_columns_once, with_fewer_copies
 from assaylake.schemas import CONCENTRATION, NESTED_METRICS
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table
@@ -32,8 +32,9 @@ def start_pk_summary(measurements: DataFrame, warehouse: Warehouse, interval: st
     """Keep concentration statistics per protein, tissue and timepoint, counting a re-sent row once."""
     # State keys are compared by their bytes; adding 0 turns -0.0 into 0.0.
     usable = measurements.where(is_non_negative(CONCENTRATION)).withColumn(CONCENTRATION, F.col(CONCENTRATION) + 0.0)
-    once = usable.select(*schemas.MEASUREMENT.names).dropDuplicates()
-    return start_upsert(grouped_stats(once, PK_KEYS, CONCENTRATION, "concentration"), warehouse, PK_SUMMARY, PK_KEYS, interval)
+    once = with_fewer_copies(usable.select(*schemas.MEASUREMENT.names)).dropDuplicates()
+    summary = grouped_stats(once, PK_KEYS, CONCENTRATION, "concentration")
+    return start_upsert(summary, warehouse, PK_SUMMARY, PK_KEYS, interval)
 
 
 def start_weekly_exposure(measurements: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -61,7 +62,7 @@ def start_metrics_upsert(updates: DataFrame, warehouse: Warehouse, interval: str
     never overwrites a newer value.
     """
 
-    def latest(name: str):
+    def latest(name: str) -> Column:
         value = F.col(NESTED_METRICS)[name]
         return F.max(F.when(value.isNotNull(), F.struct(*UPDATE_ORDER, value.alias("value"))))["value"].alias(name)
 
@@ -125,6 +126,6 @@ def stream_metrics_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_unknown_proteins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise alerts for arriving measurements of proteins that the catalog doesn't know, and return all alerts."""
     warehouse = output_warehouse(spark, output_dir)
-    measurements, catalog = arriving_table(spark, data_dir, "in_vivo_delivery"), read_table(spark, data_dir, "protein_info")
-    await_all(start_unknown_protein_alerts(measurements, catalog, warehouse))
+    measurements = arriving_table(spark, data_dir, "in_vivo_delivery")
+    await_all(start_unknown_protein_alerts(measurements, read_table(spark, data_dir, "protein_info"), warehouse))
     return read_current(warehouse, UNKNOWN_PROTEINS)

@@ -57,7 +57,8 @@ def version_history(updates: DataFrame) -> DataFrame:
     openers = (
         with_neighbours(in_time, ["protein_id"], UPDATE_ORDER, F.col("values"))
         .where(~F.col("values").eqNullSafe(F.col("previous")))
-        .select("protein_id", SLICE, *UPDATE_ORDER, "values", F.col("position").alias("nth"), F.col("group_size").alias("n_all"))
+        .withColumnsRenamed({"position": "nth", "group_size": "n_all"})
+        .select("protein_id", SLICE, *UPDATE_ORDER, "values", "nth", "n_all")
     )
     versions = with_neighbours(materialize(openers).frame, ["protein_id"], UPDATE_ORDER, F.struct("changed_at", "nth"))
     return versions.select(

@@ -15,11 +15,13 @@ ODD_NUMBERS = [None, NAN, INF, -INF, -1.0, 0.0, -0.0]
 PROTEINS = [f"PX-{number:08d}" for number in range(1, 41)]
 ODD_IDS = [None, "", " ", "px-00000002", " PX-00000003", "PX-00000004\n", "PX-é", "PX-\U0001f9ec", "PX-￮"]
 RUNS = [1, 2, 7, 7, 7]
+TISSUES = ["plasma", "plasma", "tumor", "liver", "kidney", "spleen"]
+ODD_TISSUES = [None, "Liver ", "tumor\xa0", " "]
 
 SAMPLE_DATES = ["01/01/2024", "01/15/2024", "01/30/2024", "02/29/2024", "03/31/2024", "04/01/2024", "12/30/2024"]
 ODD_SAMPLE_DATES = [None, "", "02/29/2023", "13/01/2024", "1/5/2024", "2024-01-05", " 01/05/2024", "01/05/2024\n"]
-EXPERIMENT_DATES = ["1/1/24", "01/15/24", "3/31/24", "4/1/24", "2/29/24", "10/3/23", "12/31/99", "1/1/00"]
-ODD_EXPERIMENT_DATES = [None, "2/29/23", "0/1/24", "1/1/2024", "2024-01-05", "2024-1-5", "0000-01-01", "1/1/24 ", "soon"]
+ASSAY_DATES = ["1/1/24", "01/15/24", "3/31/24", "4/1/24", "2/29/24", "10/3/23", "12/31/99", "1/1/00"]
+ODD_ASSAY_DATES = [None, "2/29/23", "0/1/24", "1/1/2024", "2024-01-05", "2024-1-5", "0000-01-01", "1/1/24 ", "soon"]
 BUFFERS = ["MES pH 5.5", "PBS pH7.4", "tris PH  8", "MOPS ph 7. pH 9", " pH 6.5", "pH 7", "Soda pH 14.5", " ", None]
 
 CSV_FILES = [
@@ -92,7 +94,7 @@ def write_awkward_lab(folder: Path, seed: int = 0) -> str:
             "molecule": mostly(["-".join(filter(None, [protein, payload]))], [None, "other"]),
             "mouse_id": mostly(["M1", "M2", "M3", "M4"], [None, "", "m1\t"]),
             "date": mostly(SAMPLE_DATES, ODD_SAMPLE_DATES),
-            "tissue": mostly(["plasma", "plasma", "tumor", "liver", "kidney", "spleen"], [None, "Liver ", "tumor\xa0", " "]),
+            "tissue": mostly(TISSUES, ODD_TISSUES),
             "timepoint": mostly([0, 1, 8, 24, 24, 24, 96, 336], [None, -1]),
             "protein_id": protein,
             "payload": payload,
@@ -104,7 +106,7 @@ def write_awkward_lab(folder: Path, seed: int = 0) -> str:
         return {
             "index": index,
             "protein_id": protein_id(),
-            "experiment_date": mostly(EXPERIMENT_DATES, ODD_EXPERIMENT_DATES),
+            "experiment_date": mostly(ASSAY_DATES, ODD_ASSAY_DATES),
             "association_rate": mostly([1e5, 3e5], ODD_NUMBERS),
             "disassociation_rate": mostly([1e-3, 7e-3], ODD_NUMBERS),
             "affinity": mostly([2.0, 5.0, 10.0, 10.0 + rng.random() * 1e-7, 40.0, 70.0], ODD_NUMBERS),

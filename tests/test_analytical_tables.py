@@ -67,7 +67,8 @@ def test_exposure_median_is_the_lower_middle_value(spark):
         reading(None, payload=None, protein_id=None),
     )
     assert_same_rows(
-        summarize_tissue_exposure(rows, 1), [("liver", "TOX", 1, 2, 25.0, 20.0, 1), ("liver", None, 0, 1, None, None, 1)]
+        summarize_tissue_exposure(rows, 1),
+        [("liver", "TOX", 1, 2, 25.0, 20.0, 1), ("liver", None, 0, 1, None, None, 1)],
     )
 
 
@@ -82,7 +83,8 @@ def test_nan_ranks_last_in_the_median(spark, values, median):
 
 def test_median_of_a_large_group_is_within_its_rank_error(spark):
     n = 300_000
-    shuffled = spark.range(1, n + 1).select(F.col("id").cast("double")).repartition(7).sortWithinPartitions(F.hash("id"))
+    ranks = spark.range(1, n + 1).select(F.col("id").cast("double"))
+    shuffled = ranks.repartition(7).sortWithinPartitions(F.hash("id"))
     assert abs(shuffled.agg(approx_median("id")).first()[0] - n / 2) <= n / 10_000 + 1
 
 

@@ -16,7 +16,8 @@ def test_load_files_then_clean_and_report_on_the_warehouse(warehouse, tmp_path,
 
     main(["load", f"--warehouse={root}", *(f"--{option}={tmp_path / name}" for option, name in inputs.items())])
     assert "protein_master" in capsys.readouterr().out
-    assert_same_rows(warehouse.read("protein_master").select("protein_id", "run_id", "overall_mean_conc"), [("P1", 1, 6.0)])
+    master = warehouse.read("protein_master")
+    assert_same_rows(master.select("protein_id", "run_id", "overall_mean_conc"), [("P1", 1, 6.0)])
 
     main(["clean", "in_vivo_measurements", "concentration_ug_ml", f"--warehouse={root}"])
     assert warehouse.read("cleaned_in_vivo_measurements").count() == 1

@@ -81,7 +81,8 @@ def test_error_bars_agree_with_the_closed_form(spark, any_lab):
 
 def test_timepoints_cut_into_pieces_resample_alike_and_repeatably(spark, awkward_lab):
     measurements = read_table(spark, awkward_lab, "in_vivo_measurements")
-    bars, again = (bootstrap_auc(rows, values_per_piece=2).collect() for rows in (measurements, measurements.repartition(5)))
+    layouts = (measurements, measurements.repartition(5))
+    bars, again = (bootstrap_auc(rows, values_per_piece=2).collect() for rows in layouts)
     assert sorted(bars) == sorted(again)
     assert share_with_expected_spread(awkward_lab, bars) >= 0.95
 
@@ -99,7 +100,9 @@ def test_the_population_model_recovers_known_parameters(spark, tmp_path):
             mouse = {"protein_id": protein, "mouse_id": f"M{len(rows)}", "timepoint": hour}
             for tissue, level in {"plasma": plasma, " Liver": plasma * partition * -np.expm1(-0.1 * hour)}.items():
                 rows.append(reading(level * rng.lognormal(0, 0.1) * (rng.random() > 0.05), tissue=tissue, **mouse))
-    data_dir = write_tables(tmp_path, in_vivo_measurements=rows, protein_info=metrics, protein_developability_metrics=metrics)
+    data_dir = write_tables(
+        tmp_path, in_vivo_measurements=rows, protein_info=metrics, protein_developability_metrics=metrics
+    )
 
     estimates = population_pk_model(spark, data_dir).collect()
     found = {(row.parameter, row.term): row.estimate for row in estimates if row.kind != "protein"}

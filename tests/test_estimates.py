@@ -79,4 +79,5 @@ def test_batch_effects_match_a_direct_solution(spark, any_lab):
     for row in estimates:
         column = columns[row[:2]]
         assert row.n_experiments == design[:, column].sum()
-        assert math.log(row.estimate) == pytest.approx(effects[column] + (row.kind == "protein") * logs.mean(), abs=0.002)
+        optimum = effects[column] + (row.kind == "protein") * logs.mean()
+        assert math.log(row.estimate) == pytest.approx(optimum, abs=0.002)

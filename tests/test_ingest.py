@@ -71,7 +71,8 @@ def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, warehouse
     (tmp_path / "large.csv").write_bytes(("\n" * 9000 + BINDING_HEADER + "\n" + "".join(lines)).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         load_binding(warehouse, csv_from_folder(spark, tmp_path / "large.csv"), 1)
-    assert_same_rows(warehouse.read("protein_binding").select("index", "affinity"), [(n, float(n)) for n in range(3000)])
+    loaded = warehouse.read("protein_binding").select("index", "affinity")
+    assert_same_rows(loaded, [(n, float(n)) for n in range(3000)])
 
 
 def test_records_are_split_into_catalog_and_metrics(spark, warehouse):
@@ -104,7 +105,7 @@ def test_json_lines_are_judged_one_by_one(spark, warehouse, tmp_path):
 
 def test_json_validity_follows_the_standard(spark):
     record = '{"developability_metrics": {}, "theoretical_pi": %s}'
-    texts = {"7": "ok", '7, "theoretical_pi": 8': "ok", "NaN": "invalid_json", "07": "invalid_json", "7,": "invalid_json"}
+    texts = {"7": "ok", '7, "theoretical_pi": 8': "ok", **dict.fromkeys(["NaN", "07", "7,"], "invalid_json")}
     judged = judge_documents(protein_files(spark, *('{"proteins": [%s]}' % (record % text) for text in texts)))
     assert [row.status for row in judged.orderBy("file_id").select("status").collect()] == list(texts.values())
 

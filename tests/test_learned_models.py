@@ -48,7 +48,8 @@ def test_structure_is_predicted_from_training_proteins_only(spark, lab):
     predictions = classify_structure_type(spark, lab)
     training, held_out = labelled_halves(predictions.collect())
     commonest = statistics.mode(row.observed for row in training)
-    assert sum(row.predicted != row.observed for row in held_out) <= sum(commonest != row.observed for row in held_out) / 3
+    baseline_errors = sum(commonest != row.observed for row in held_out)
+    assert sum(row.predicted != row.observed for row in held_out) <= baseline_errors / 3
 
     blind = structure_predictions(falsified(read_table(spark, lab, "protein_info"), "structure_type", "other"))
     assert_same_rows(blind.drop("observed"), predictions.drop("observed"))
@@ -64,7 +65,8 @@ def test_every_protein_with_a_sound_sequence_gets_a_prediction(spark, awkward_la
     assert_same_rows(by_score.select("protein_id", "observed"), [(name, scores.get(name)) for name in proteins])
     assert_same_rows(by_type.select("protein_id", "observed"), [(name, types[name]) for name in proteins])
     assert all(0 <= row.predicted <= 1 for row in by_score.collect())
-    assert {row.predicted for row in by_type.collect()} <= {row.observed for row in next(labelled_halves(by_type.collect()))}
+    training, _ = labelled_halves(by_type.collect())
+    assert {row.predicted for row in by_type.collect()} <= {row.observed for row in training}
 
 
 def test_concentrations_are_predicted_from_training_proteins_only(spark, lab):
@@ -73,7 +75,9 @@ def test_concentrations_are_predicted_from_training_proteins_only(spark, lab):
     cells, everything = defaultdict(list), [row.observed_log for row in training]
     for row in training:
         cells[row.tissue, row.timepoint].append(row.observed_log)
-    baseline = rms(statistics.fmean(cells[row.tissue, row.timepoint] or everything) - row.observed_log for row in held_out)
+    baseline = rms(
+        statistics.fmean(cells[row.tissue, row.timepoint] or everything) - row.observed_log for row in held_out
+    )
     assert rms(row.predicted_log - row.observed_log for row in held_out) <= 0.7 * baseline
 
     names = ("in_vivo_measurements", "protein_info", "protein_developability_metrics", "protein_binding")
@@ -108,9 +112,11 @@ def test_clusters_come_close_to_the_best_of_many_starts(spark, any_lab):
     complete = {name for name, _ in levels if all((name, tissue) in levels for tissue in TISSUES)}
     means = {name: [statistics.fmean(levels[name, tissue]) for tissue in TISSUES] for name in complete}
     rows = cluster_biodistribution(spark, any_lab).collect()
-    assert_same_rows([row[:5] for row in rows], [(name, *(level / m[0] for level in m[1:])) for name, m in means.items()])
+    ratios = [(name, *(level / plasma for level in others)) for name, (plasma, *others) in means.items()]
+    assert_same_rows([row[:5] for row in rows], ratios)
 
-    points, clusters, rng = np.log([row[1:5] for row in rows]), np.array([row.cluster for row in rows]), np.random.default_rng(0)
+    points, clusters = np.log([row[1:5] for row in rows]), np.array([row.cluster for row in rows])
+    rng = np.random.default_rng(0)
     assert set(clusters) == {0, 1, 2, 3}
     assert cost_of(points, clusters) <= 1.2 * min(lowest_cost(points, rng) for _ in range(100))
 

@@ -15,7 +15,7 @@ from assaylake.operators.medians import COARSE, FINE, exact_medians
 from assaylake.operators.ordering import rank_correlation, sliced, with_neighbours, with_running_total
 from assaylake.operators.skyline import pareto_front
 from tests.brute_force import clip_repeatedly, components_of
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -72,12 +72,14 @@ def test_rank_correlation_with_ties_and_a_constant_side(spark, rng):
 
 def test_as_of_join_takes_the_latest_entry_on_or_before(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("a", 9), ("b", 9)], "key string, day int")
-    history = spark.createDataFrame([("a", 2, "x"), ("a", 5, None), ("a", 10, "z")], "key string, since int, note string")
+    entries = [("a", 2, "x"), ("a", 5, None), ("a", 10, "z")]
+    history = spark.createDataFrame(entries, "key string, since int, note string")
     expected = [("a", 1, None, None), ("a", 2, 2, "x"), ("a", 9, 5, None), ("b", 9, None, None)]
     assert_same_rows(as_of_join(rows, history, ["key"], "day", "since"), expected)
 
 
-def test_pareto_front_of_conflicting_tied_and_repeated_points(spark, rng):
+@pytest.mark.parametrize("points_per_task", [10, 10_000])
+def test_pareto_front_of_conflicting_tied_and_repeated_points(spark, rng, points_per_task):
     points = [("ties", *(float(rng.randrange(4)) + (i == 0) for i in range(3))) for _ in range(40)]
     for _ in range(700):
         x, y = rng.random(), rng.random()
@@ -88,7 +90,8 @@ def test_pareto_front_of_conflicting_tied_and_repeated_points(spark, rng):
         return any(p != own and p[0] == own[0] and all(a <= b for a, b in zip(p[1:], own[1:])) for p in points)
 
     rows = spark.createDataFrame(points, "name string, a double, b double, c double")
-    front = pareto_front(rows, "name", [F.col(name) for name in "abc"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        front = pareto_front(rows, "name", [F.col(name) for name in "abc"], points_per_task).collect()
     assert_same_rows(front, [point for point in points if not is_beaten(point)])
 
 

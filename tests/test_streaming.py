@@ -1,6 +1,8 @@
 """Streams end in the same tables however their input is ordered, cut into batches and interrupted."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +80,14 @@ def test_a_batch_that_fails_is_taken_up_again(spark, warehouse, tmp_path, monkey
     assert_same_rows(summary.select("n_observations", "mean_concentration"), [(2, 2.0)])
 
 
+def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, warehouse, tmp_path):
+    for number, modified in enumerate([datetime(2026, 3, 1).timestamp(), datetime(2020, 1, 1).timestamp()]):
+        land(tmp_path, "in_vivo_measurements", [reading()])
+        os.utime(tmp_path / "in_vivo_measurements.parquet" / f"{number}.parquet", (modified, modified))
+        weeks = stream_weekly_exposure(spark, str(tmp_path), warehouse.root.path)
+    assert_same_rows(weeks.select("n_samples"), [(2,)])
+
+
 def test_a_late_day_joins_two_stored_studies_across_compactions(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(plumbing, "BATCHES_BEFORE_COMPACTION", 2)
 
@@ -100,7 +110,8 @@ def test_output_and_quarantine_together_are_the_input(spark, warehouse, awkward_
     quarantine = warehouse.read(QUARANTINE)
     delivery = (row.values() for row in read_rows(awkward_lab, "in_vivo_delivery"))
     assert_same_rows(sound.union(quarantine.drop("reason")).drop("run_id"), delivery)
-    assert_same_rows(quarantine.select("reason").distinct(), [("missing_key",), ("bad_timepoint",), ("bad_concentration",)])
+    reasons = quarantine.select("reason").distinct()
+    assert_same_rows(reasons, [("missing_key",), ("bad_timepoint",), ("bad_concentration",)])
 
 
 def test_rejected_files_are_set_aside_with_a_reason(spark, warehouse, awkward_lab):

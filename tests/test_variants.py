@@ -29,7 +29,8 @@ def engineered_lab(tmp_path_factory):
 def test_families(spark, request, source):
     data_dir = request.getfixturevalue(source)
     sequences = chosen_sequences(data_dir)
-    links = [(a, b) for a, b in combinations_with_replacement(sequences, 2) if within_one_edit(sequences[a], sequences[b])]
+    pairs = combinations_with_replacement(sequences, 2)
+    links = [(a, b) for a, b in pairs if within_one_edit(sequences[a], sequences[b])]
     expected = [(member, min(family), len(family)) for family in components_of(links) for member in family]
     assert_same_rows(variant_families(spark, data_dir), expected)
 

@@ -17,8 +17,9 @@ def test_replacing_may_change_the_columns_and_read_the_old_rows(spark, warehouse
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
+    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(1))
     with pytest.raises(PySparkException):
-        warehouse.replace("numbers", spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(1)))
+        warehouse.replace("numbers", failing)
     assert_same_rows(warehouse.read("numbers"), [(0,), (1,)])
 
 
@@ -66,7 +67,8 @@ def test_a_missing_table_is_reported(warehouse):
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)}):
+    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)}
+    with settings(spark, named):
         assert Path(scratch_folder(spark, "test").path).parent == tmp_path
         stored = materialize(spark.range(5), total=F.sum("id"))
     assert (stored.n_rows, stored.totals, stored.frame.count()) == (5, {"total": 10}, 5)
