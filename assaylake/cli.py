@@ -1,4 +1,4 @@
-"""The command line: `load`, `clean`, `run` and `list`."""
+"""The command line: `load`, `clean`, `run`, `list` and `superseded`."""
 
 from __future__ import annotations
 
@@ -66,6 +66,12 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for table in Warehouse(build_session(), options.warehouse).tables():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
     if not options.jdbc_url:
         return None
@@ -107,6 +113,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    superseded = commands.add_parser("superseded", help="list the folders that hold no current rows")
+    superseded.set_defaults(command=_superseded)
+    superseded.add_argument("--warehouse", required=True, help="a warehouse that no job is writing to")
+
     for command in (load, clean):
         command.add_argument("--jdbc-schema", help="schema of the tables in the database")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file of JDBC properties, such as the user")

@@ -151,6 +151,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.root / name, name)
 
+    def tables(self) -> list[Table]:
+        """All tables, in the order of their names."""
+        return [table for table in map(self.table, self.root.names()) if table.exists]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -103,10 +103,15 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan by which `rows` were last collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was really run."""
+    """The physical plan as it is really run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -28,6 +28,13 @@ def test_load_files_then_clean_and_report_on_the_warehouse(warehouse, tmp_path,
     assert warehouse.read("formatted_protein_binding").first().kd_nm == pytest.approx(10)
 
 
+def test_folders_of_replaced_rows_are_listed_for_retention(spark, warehouse, capsys):
+    old, _ = (warehouse.replace("numbers", spark.range(size)) for size in (1, 2))
+    warehouse.replace("others", spark.range(1))
+    main(["superseded", f"--warehouse={warehouse.root.path}"])
+    assert capsys.readouterr().out.splitlines() == [old.path]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

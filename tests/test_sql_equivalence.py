@@ -3,8 +3,9 @@
 import pytest
 
 from assaylake.jobs import all_jobs, equivalent_sql
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, executed_plan, query
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
@@ -16,3 +17,4 @@ def test_job_equals_its_sql(spark, any_lab, name):
     assert expected
     assert result.columns == columns
     assert_same_rows(result, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
