@@ -38,6 +38,7 @@ def _load(options: argparse.Namespace) -> None:
         tables=_database(spark, options),
         resume=options.resume,
         strict=options.strict,
+        keep_new_columns=options.keep_new_columns,
     )
     manifest.select("run_id", "table_name", "row_count", "path").show(truncate=False)
 
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--json-lines", action="store_true", help="the protein files hold one record per line")
     load.add_argument("--resume", action="store_true", help="carry on with the last run if it did not finish")
     load.add_argument("--strict", action="store_true", help="fail if any file is rejected")
+    load.add_argument("--keep-new-columns", action="store_true", help="also load columns beyond the declared ones")
     load.add_argument("--jdbc-url", help="keep the tables in this database")
 
     clean = commands.add_parser("clean", help="store a table's rows above a threshold as cleaned_<table>")

@@ -134,7 +134,8 @@ class PopulationFit:
             ("deviation", None, None, None, "between_mice", model.mouse_variance**0.5, None),
             ("deviation", None, None, None, "between_readings", model.reading_variance**0.5, None),
         ]
-        for (name, tissue), effects, errors, variance in zip(model.parameters, model.effects, self.std_errors, model.protein_variances):
+        by_parameter = zip(model.parameters, model.effects, self.std_errors, model.protein_variances)
+        for (name, tissue), effects, errors, variance in by_parameter:
             rows.append(("deviation", None, name, tissue, "between_proteins", variance**0.5, None))
             estimated = zip(terms if name in WITH_COVARIATES else terms[:1], np.exp(effects), errors)
             rows.extend(("population", None, name, tissue, *estimate) for estimate in estimated)
@@ -145,7 +146,9 @@ class PopulationFit:
         return self.proteins.mapInArrow(partial(_protein_estimates, self.model), ESTIMATE)
 
 
-def fit_population(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01) -> PopulationFit:
+def fit_population(
+    measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01
+) -> PopulationFit:
     """Fit the model to all positive readings, until no log-scale estimate moves by more than `tolerance`.
 
     Readings below the assay's limit have no logarithm and are left out, as are tissue readings at
@@ -156,7 +159,9 @@ def fit_population(measurements: DataFrame, catalog: DataFrame, metrics: DataFra
     readings = readings.where((F.col("organ") == "plasma") | (F.col("timepoint") > 0))
     properties = protein_properties(catalog, metrics).withColumn("molecular_weight_da", F.log("molecular_weight_da"))
     tissues, covariates = run_together(
-        measurements.sparkSession, partial(_modelled_tissues, readings), partial(standardized, properties, PROPERTIES, 3.0)
+        measurements.sparkSession,
+        partial(_modelled_tissues, readings),
+        partial(standardized, properties, PROPERTIES, limit=3.0),
     )
     proteins = _proteins(_cohorts(readings, tissues), covariates)
     if not proteins.n_rows:
@@ -229,7 +234,8 @@ def _proteins(cohorts: DataFrame, covariates: DataFrame) -> Materialized:
 
 def _starting_model(tissues: Sequence[str], totals: dict) -> PopulationModel:
     reading_variance = totals["reading_squares"] / totals["reading_freedom"] if totals["reading_freedom"] else 0.1
-    mouse_variance = (totals["mouse_squares"] - totals["mouse_freedom"] * reading_variance) / max(totals["mouse_readings"], 1)
+    beyond_readings = totals["mouse_squares"] - totals["mouse_freedom"] * reading_variance
+    mouse_variance = beyond_readings / max(totals["mouse_readings"], 1)
     values = [*PLASMA_PARAMETERS.values(), *(value for value in TISSUE_PARAMETERS.values() for _ in tissues)]
     effects = np.zeros((len(values), 1 + len(PROPERTIES)))
     effects[:, 0] = np.log(values)
@@ -239,10 +245,16 @@ def _starting_model(tissues: Sequence[str], totals: dict) -> PopulationModel:
     )
 
 
-def _improved(model: PopulationModel, start: PopulationModel, proteins: DataFrame) -> tuple[PopulationModel, np.ndarray]:
-    """One pass over the proteins, and the better model and standard errors that their sums lead to."""
-    partial_sums = proteins.select("covariates", "cohorts").mapInArrow(partial(_sums_of_task, model), "place int, value double")
-    sums = partial_sums.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+def _improved(
+    model: PopulationModel, start: PopulationModel, proteins: DataFrame
+) -> tuple[PopulationModel, np.ndarray]:
+    """One pass over the proteins, and the better model and standard errors that their sums lead to.
+
+    The number of sums depends on the model's parameters alone, and stays below twenty thousand.
+    """
+    inputs = proteins.select("covariates", "cohorts")
+    by_task = inputs.mapInArrow(partial(_sums_of_task, model), "place int, value double")
+    sums = by_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
     free = _free_effects(model)
     n_parameters, n_free = len(model.effects), free.sum()
     squares, learned, score, information = np.split(sums, np.cumsum([n_parameters, n_parameters, n_free]))

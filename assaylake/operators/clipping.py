@@ -1,10 +1,10 @@
 """Sigma clipping to its fixed point, for groups of any size.
 
 Clipping only ever removes values from the two ends, so what remains of a group is a range. Spark
-reduces each group to a fine histogram of mergeable moments, and the clipping steps are played on
-that histogram for as long as every limit falls between cells. A limit that falls inside a cell
-ends the pass for this group: its values are filtered by the new range and reduced again. The
-result is exact, and one scan usually covers all steps.
+reduces each group to a histogram of moments: one cell for its core, and fine cells for the few values
+in its tails. The clipping steps are played on that histogram for as long as every limit falls
+between cells. A limit that falls inside a cell ends the pass for this group, whose values are then
+filtered by the new range and reduced again. The result is exact, and one pass usually covers all steps.
 """
 
 from __future__ import annotations
@@ -15,67 +15,62 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from assaylake.operators.frames import union_all
 from assaylake.operators.joins import skew_safe_join
+from assaylake.schemas import NUMBER, WHOLE, struct_of
 from assaylake.sources.scratch import materialize
 
+# The core reaches this part of the way from the mean to the first limits, which leaves them room to move in.
+CORE_SHARE = 0.5
+
 CELL_COLUMNS = ("size", "centre", "squares", "low", "high")
-OUTCOME = "n_seen long, n_kept long, mean double, low double, high double, settled boolean"
+OUTCOME = struct_of(n_kept=WHOLE, mean=NUMBER, reach=NUMBER, low=NUMBER, high=NUMBER, settled=BooleanType())
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float, cell_width: float) -> DataFrame:
     """Per group, `n_values` at the start, and `n_kept` and `mean` once clipping removes nothing more.
 
-    Each step removes all values more than `sigmas` sample deviations from the mean. A task holds one
-    cell per `cell_width` of a group's range, however many values the group has.
+    Each step removes all values more than `sigmas` sample deviations from the mean. A task holds at
+    most one cell per `cell_width` of a group's tails, however many values the group has.
     """
 
     @F.pandas_udf(OUTCOME)
     def clip(histograms: pd.DataFrame) -> pd.DataFrame:
         outcomes = [_clip_histogram(*cells, sigmas) for cells in histograms.itertuples(index=False)]
-        return pd.DataFrame(outcomes, columns=["n_seen", "n_kept", "mean", "low", "high", "settled"])
+        return pd.DataFrame(outcomes, columns=OUTCOME.names)
 
-    readings = rows.select(
-        *keys, F.lit(None).cast("long").alias("n_values"), F.col(value).alias("reading"), F.lit(1).alias("weight")
+    reading = F.col("reading")
+    readings = rows.select(*keys, F.col(value).alias("reading"))
+    start = readings.groupBy(*keys).agg(
+        F.count("*").alias("n_values"),
+        F.avg(reading).alias("mean"),
+        (sigmas * F.stddev_samp(reading)).alias("reach"),
+        F.min(reading).alias("low"),
+        F.max(reading).alias("high"),
     )
-    finished = []
+    unsettled, finished = materialize(start).frame, []
     while True:
-        histograms = _histograms(readings, [*keys, "n_values"], cell_width)
-        clipped = histograms.select(*keys, "n_values", clip("cells").alias("outcome")).select("*", "outcome.*")
-        outcomes = materialize(
-            clipped.drop("outcome").withColumn("n_values", F.coalesce("n_values", "n_seen")),
-            n_open=F.count_if(~F.col("settled")),
-        )
+        remaining = skew_safe_join(readings, unsettled, keys).where(reading.between(F.col("low"), F.col("high")))
+        clipped = _histograms(remaining, [*keys, "n_values"], cell_width).withColumn("outcome", clip("cells"))
+        outcomes = materialize(clipped.select(*keys, "n_values", "outcome.*"), n_open=F.count_if(~F.col("settled")))
         finished.append(outcomes.frame.where("settled"))
         if not outcomes.totals["n_open"]:
             return union_all(finished).select(*keys, "n_values", "n_kept", "mean")
-        ranges = outcomes.frame.where(~F.col("settled")).select(*keys, "n_values", "low", "high")
-        remaining = (
-            skew_safe_join(readings.drop("n_values"), ranges, keys)
-            .where(F.col("reading").between(F.col("low"), F.col("high")))
-            .groupBy(*keys, "n_values", "reading")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        readings = materialize(remaining).frame
+        unsettled = outcomes.frame.where(~F.col("settled"))
 
 
 def _histograms(readings: DataFrame, keys: Sequence[str], cell_width: float) -> DataFrame:
     """One row per group with `cells`, a struct of one array for each of `CELL_COLUMNS`."""
-    # Moments are taken from the cell's own edge, where the numbers are small and do not cancel.
-    edge = F.col("cell") * cell_width
-    offset, weight = F.col("reading") - edge, F.col("weight")
-    size, shift = F.sum(weight), F.sum(weight * offset)
-    cells = (
-        readings.withColumn("cell", F.floor(F.col("reading") / cell_width))
-        .groupBy(*keys, "cell")
-        .agg(
-            size.alias("size"),
-            (edge + shift / size).alias("centre"),
-            F.greatest(F.sum(weight * offset * offset) - shift * shift / size, F.lit(0.0)).alias("squares"),
-            F.min("reading").alias("low"),
-            F.max("reading").alias("high"),
-        )
+    reading = F.col("reading")
+    in_tail = F.abs(reading - F.col("mean")) > CORE_SHARE * F.col("reach")
+    cells = readings.groupBy(*keys, F.when(in_tail, F.floor(reading / cell_width)).alias("cell")).agg(
+        F.count("*").alias("size"),
+        F.avg(reading).alias("centre"),
+        (F.var_pop(reading) * F.count("*")).alias("squares"),
+        F.min(reading).alias("low"),
+        F.max(reading).alias("high"),
     )
     listed = cells.groupBy(*keys).agg(F.collect_list(F.struct(*CELL_COLUMNS)).alias("cells"))
     return listed.withColumn("cells", F.struct(*(F.col("cells")[name].alias(name) for name in CELL_COLUMNS)))
@@ -83,15 +78,14 @@ def _histograms(readings: DataFrame, keys: Sequence[str], cell_width: float) ->
 
 def _clip_histogram(size, centre, squares, low, high, sigmas: float) -> tuple:
     """Play clipping steps on one group's cells until none is needed or a limit divides a cell."""
-    n_seen = size.sum()
     while True:
         n_kept, lowest, highest = size.sum(), low.min(), high.max()
-        mean = size @ centre / n_kept
         if lowest == highest:
-            return n_seen, n_kept, lowest, lowest, highest, True
+            return n_kept, lowest, 0.0, lowest, highest, True
+        mean = size @ centre / n_kept
         reach = sigmas * np.sqrt((squares.sum() + size @ (centre - mean) ** 2) / (n_kept - 1))
         inside = (low >= mean - reach) & (high <= mean + reach)
         outside = (high < mean - reach) | (low > mean + reach)
         if inside.all() or not (inside | outside).all():
-            return n_seen, n_kept, mean, max(lowest, mean - reach), min(highest, mean + reach), bool(inside.all())
+            return n_kept, mean, reach, max(lowest, mean - reach), min(highest, mean + reach), bool(inside.all())
         size, centre, squares, low, high = (column[inside] for column in (size, centre, squares, low, high))

@@ -60,20 +60,23 @@ def run_etl(
     tables: TableStore | None = None,
     resume: bool = False,
     strict: bool = False,
+    keep_new_columns: bool = False,
 ) -> DataFrame:
     """Load `deliveries` as one run and return its manifest.
 
     The registry, journal and manifest live in `warehouse`. So do the tables, unless `tables` names
     another store such as a database. With `resume`, a run that stopped keeps its id and its finished
-    steps. With `strict`, one rejected file fails the run.
+    steps. With `strict`, one rejected file fails the run. With `keep_new_columns`, CSV columns and JSON
+    members beyond the declared ones are loaded too.
     """
     spark, store = warehouse.spark, tables or warehouse
     run = Run.start(warehouse, version, resume)
     run_id = run.run_id
 
+    options = {"strict": strict, "keep_new_columns": keep_new_columns}
     loads = {
-        "load_binding": lambda: load_binding(store, deliveries.binding_files(spark), run_id, strict),
-        "load_proteins": lambda: load_proteins(store, deliveries.protein_files(spark), run_id, strict),
+        "load_binding": lambda: load_binding(store, deliveries.binding_files(spark), run_id, **options),
+        "load_proteins": lambda: load_proteins(store, deliveries.protein_files(spark), run_id, **options),
         "load_measurements": lambda: load_measurements(store, read_parquet(spark, deliveries.in_vivo), run_id),
     }
     written = _steps_together(run, loads)

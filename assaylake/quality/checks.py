@@ -126,7 +126,8 @@ def record_findings(warehouse: Warehouse, suite: str, findings: DataFrame) -> Da
 
 def _failing_rows(rows: DataFrame, table_name: str, checks: Mapping[str, Column]) -> DataFrame:
     failed = F.explode(F.array(*(F.when(fails, name) for name, fails in checks.items()))).alias("check_name")
-    named = rows.select("*", failed, F.lit(table_name).alias("table_name"), F.lit(1).alias("n_rows"))
+    declared = (name for name in schemas.TABLES[table_name].names if name in FINDING.names)
+    named = rows.select(*declared, failed, F.lit(table_name).alias("table_name"), F.lit(1).alias("n_rows"))
     return named.where(F.col("check_name").isNotNull())
 
 

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates several hundred classes. Keep them all, under a single class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs a further shuffle.

@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from assaylake.functions.csv_text import split_fields, split_lines
 from assaylake.functions.numbers import parse_decimal
@@ -43,21 +43,25 @@ class CsvFiles:
         )
         return self.files.withColumn("missing_columns", missing).withColumn("status", status)
 
+    def only(self, files: DataFrame) -> CsvFiles:
+        """The same source, narrowed to some rows of `files`."""
+        return CsvFiles(files, self._lines_of)
+
     def lines(self, files: DataFrame) -> DataFrame:
         """One row per data line of `files`: their columns, `row_no` from 0 and the line's `fields`."""
         lines = self._lines_of(files.drop("content"))
         return with_columns_once(lines, fields=split_fields(F.col("line"))).drop("line")
 
     def records(self, files: DataFrame, schema: StructType) -> DataFrame:
-        """The lines of accepted `files`, with the text and double columns of `schema` matched by name.
+        """The lines of accepted `files`, each with a `record` of the columns of `schema`, matched by name.
 
         Empty and missing fields are null, and so are numbers that are not written as decimals.
         """
         places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+        texts = (empty_to_null(F.get("fields", F.col("places")[number])) for number in range(len(schema)))
+        values = (_typed(text, column.dataType).alias(column.name) for text, column in zip(texts, schema))
         lines = self.lines(with_columns_once(files, places=places))
-        texts = {name: empty_to_null(F.get("fields", F.col("places")[i])) for i, name in enumerate(schema.names)}
-        numbers = {field.name: parse_decimal(F.col(field.name)) for field in schema if field.dataType == DoubleType()}
-        return lines.withColumns(texts).withColumns(numbers).drop("fields", "places")
+        return lines.withColumn("record", F.struct(*values)).drop("fields", "places")
 
     def cells(self) -> DataFrame:
         """One row per data line and header position of every file, holding the field as text."""
@@ -66,6 +70,12 @@ class CsvFiles:
         return cells.withColumn("value", empty_to_null(F.get("fields", "column_no"))).drop("fields")
 
 
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DoubleType):
+        return parse_decimal(text)
+    return text.try_cast(data_type)
+
+
 def csv_from_table(delivered: DataFrame) -> CsvFiles:
     """CSV files given as rows with their whole `content`. Needs no shuffle and also works on a stream."""
     split = delivered.withColumn("lines", split_lines(F.col("content")))

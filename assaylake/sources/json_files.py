@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from assaylake import schemas
 from assaylake.functions.json_values import json_number
@@ -74,17 +74,17 @@ def judge_documents(files: DataFrame) -> DataFrame:
     return counted.drop("metrics").withColumn("status", status)
 
 
-def typed_records(proteins: Column) -> Column:
-    """A VARIANT array as an array of `RECORD`. Names are matched exactly and unknown ones ignored."""
-    loose = F.try_variant_get(proteins, "$", f"array<{_with_numbers_as_variant(RECORD)}>")
-    return F.transform(loose, lambda record: _with_strict_numbers(record, RECORD))
+def typed_records(proteins: Column, schema: StructType = RECORD) -> Column:
+    """A VARIANT array as an array of `schema`. Names are matched exactly and others ignored."""
+    loose = F.try_variant_get(proteins, "$", f"array<{_with_numbers_as_variant(schema)}>")
+    return F.transform(loose, lambda record: _with_strict_numbers(record, schema))
 
 
 def _with_numbers_as_variant(schema: StructType) -> str:
     return schema.simpleString().replace(":double", ":variant")
 
 
-def _with_strict_numbers(value: Column, data_type) -> Column:
+def _with_strict_numbers(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = (_with_strict_numbers(value[field.name], field.dataType).alias(field.name) for field in data_type)
         return F.struct(*fields)

@@ -45,9 +45,9 @@ def start_binding_cleaning(
     judged = csv.judged(schemas.EXPERIMENT.names)
     names = ("protein_id", "experiment_date", "affinity", "batch")
     wanted = schemas.struct_of([schemas.EXPERIMENT[name] for name in names])
-    kept = csv.records(judged.where(is_accepted()), wanted).where(exceeds("affinity", threshold))
+    experiments = csv.records(judged.where(is_accepted()), wanted).select("file_id", "row_no", "record.*")
     return [
-        start_append(kept.select("file_id", "row_no", *names), warehouse, CLEANED_BINDING, interval),
+        start_append(experiments.where(exceeds("affinity", threshold)), warehouse, CLEANED_BINDING, interval),
         start_append(rejected_files(judged), warehouse, REJECTED_FILES, interval),
     ]
 

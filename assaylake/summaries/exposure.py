@@ -32,7 +32,7 @@ def clipped_exposure(measurements: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The geometric mean per tissue, payload and timepoint after sigma clipping on the log scale."""
     keys = ["tissue", "payload", "timepoint"]
     usable = measurements.where(all_present("tissue", "timepoint") & is_positive(CONCENTRATION))
-    clipped = sigma_clip(usable.withColumn("log", F.log(CONCENTRATION)), keys, "log", sigmas, cell_width=2**-12)
+    clipped = sigma_clip(usable.withColumn("log", F.log(CONCENTRATION)), keys, "log", sigmas, cell_width=2**-15)
     return clipped.select(*keys, "n_values", "n_kept", F.exp("mean").alias("geo_mean_concentration"))
 
 

@@ -1,7 +1,9 @@
 import pytest
 
+from assaylake import schemas
 from assaylake.cli import main
 from assaylake.jobs import all_jobs
+from assaylake.sources.tables import table_path
 from tests.awkward_lab import SOUND_DOCUMENT
 from tests.helpers import assert_same_rows, reading, write_tables
 from tests.test_ingest import SOUND_CSV
@@ -28,6 +30,14 @@ def test_load_files_then_clean_and_report_on_the_warehouse(warehouse, tmp_path,
     assert warehouse.read("formatted_protein_binding").first().kd_nm == pytest.approx(10)
 
 
+def test_new_columns_reach_the_master_table(warehouse, small_lab):
+    tables = {"binding": "binding_files", "proteins": "protein_files", "in-vivo": "in_vivo_delivery"}
+    inputs = (f"--{option}={table_path(small_lab, name)}" for option, name in tables.items())
+    main(["load", f"--warehouse={warehouse.root.path}", "--keep-new-columns", *inputs])
+    assert set(schemas.PROTEIN.names) | {"run_id"} < set(warehouse.read("protein_info").columns)
+    assert set(warehouse.read("protein_info").columns) < set(warehouse.read("protein_master").columns)
+
+
 def test_folders_of_replaced_rows_are_listed_for_retention(spark, warehouse, capsys):
     old, _ = (warehouse.replace("numbers", spark.range(size)) for size in (1, 2))
     warehouse.replace("others", spark.range(1))

@@ -96,6 +96,30 @@ def test_a_folder_of_json_files_loads_like_a_table_of_them(spark, warehouse, tmp
         assert_same_rows(found, expected)
 
 
+def test_new_csv_columns_can_be_kept_with_inferred_types(spark, warehouse, caplog):
+    wider = f"{BINDING_HEADER},row_no,kd_nm,note,Batch,odd name\nP2,,,,,,,B2, 12,1.5,x,y,z\nP3,,,,,,,B3,,2,7\n"
+    rejected = "kd_nm,other\nn.d.,1\n"
+    load_binding(warehouse, binding_files(spark, SOUND_CSV, wider, rejected), 1, keep_new_columns=True)
+    loaded = warehouse.read("protein_binding")
+    assert loaded.dtypes[9:] == [("kd_nm", "double"), ("note", "string"), ("row_no", "bigint"), ("run_id", "int")]
+    assert_same_rows(
+        loaded.select("index", "batch", "kd_nm", "note", "row_no"),
+        [(0, "B1", None, None, None), (1, "B2", 1.5, "x", 12), (2, "B3", 2.0, "7", None)],
+    )
+    assert "'Batch'" in caplog.text and "'odd name'" in caplog.text
+
+
+def test_new_json_members_can_be_kept_in_the_table_they_belong_to(spark, warehouse):
+    records = [
+        {"protein_id": "P1", "lot": 7, "tags": ["a"], "run_id": 9, "developability_metrics": {"melting_point": 71.5}},
+        {"protein_id": "P2", "lot": "L8", "developability_metrics": {"melting_point": None}},
+    ]
+    load_proteins(warehouse, protein_files(spark, json.dumps({"proteins": records})), 1, keep_new_columns=True)
+    catalog, metrics = warehouse.read("protein_info"), warehouse.read("protein_developability_metrics")
+    assert_same_rows(catalog.select(catalog.columns[6:]), [("7", '["a"]', 1), ("L8", None, 1)])
+    assert_same_rows(metrics.select(metrics.columns[3:]), [(71.5, "P1", 1), (None, "P2", 1)])
+
+
 def test_json_lines_are_judged_one_by_one(spark, warehouse, tmp_path):
     record = json.dumps(SOUND_RECORD)
     folder = folder_of(tmp_path, [f"{record}\n\n{record[:20]}\n{record}\r\n"])

@@ -114,6 +114,7 @@ def test_components_of_long_chains_and_stars(spark, rng, local_edges):
 def test_clipping_does_not_depend_on_the_cell_width(spark, rng, cell_width):
     groups = {
         "heavy tails": [rng.gauss(0, 1) * rng.choice([1, 1, 1, 3]) for _ in range(1500)],
+        "far outliers": [rng.gauss(0, 1) for _ in range(400)] + [1e3, -1e5, 1e7],
         "constant": [0.1] * 30,
         "constant but one": [0.1] * 30 + [0.1 + 1e-7],
         None: [-4.0],
