@@ -118,9 +118,6 @@ class Table:
             raise ValueError(f"{self.name} is partitioned by {self._current['partition_by']}, not by {column}")
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> Written:
-        if partition_by:
-            # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
         path = (self.folder / folder).path
         observed = Observation()
         rows.observe(observed, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)

@@ -19,6 +19,15 @@ from assaylake.sources.warehouse import Table, output_warehouse
 MEASUREMENTS_BY_RUN = "in_vivo_measurements_by_run"
 
 
+def store_by_run(table: Table, measurements: DataFrame) -> Written:
+    """Make `measurements` the content of a table with one folder per run.
+
+    Ranges of run and input task gather a small run into one file and still spread a large one evenly.
+    """
+    ranged = measurements.withColumn("task", F.spark_partition_id()).repartitionByRange("run_id", "task")
+    return table.replace(ranged.drop("task"), partition_by="run_id")
+
+
 def replace_run(table: Table, delivery: DataFrame, run_id: int) -> Written:
     """Make `delivery` the rows of one run in a table partitioned by run. Other runs' files are not touched."""
     require_columns(delivery, schemas.MEASUREMENT.names, "The in vivo delivery")
@@ -39,7 +48,7 @@ def rerun_replace_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load the latest run again from the new delivery, keep earlier runs, and give an overview of all."""
     table = output_warehouse(spark, output_dir).table(MEASUREMENTS_BY_RUN)
     if not table.exists:
-        table.replace(read_table(spark, data_dir, "in_vivo_measurements"), partition_by="run_id")
+        store_by_run(table, read_table(spark, data_dir, "in_vivo_measurements"))
     run_id, _ = latest_run(read_table(spark, data_dir, REGISTRY))
     replace_run(table, read_table(spark, data_dir, "in_vivo_delivery"), run_id)
     return run_overview(table.read())
