@@ -1,4 +1,4 @@
-"""The command line: `load`, `clean`, `run`, `list` and `superseded`."""
+"""The command line: `load`, `open`, `step`, `stage`, `clean`, `run`, `list` and `superseded`."""
 
 from __future__ import annotations
 
@@ -6,21 +6,26 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import __version__
 from assaylake.jobs import all_jobs
 from assaylake.plans.cleaning import clean_table
-from assaylake.plans.etl import Deliveries, run_etl
-from assaylake.plans.runs import CodeVersion
-from assaylake.schemas import CLEANING_THRESHOLD
+from assaylake.plans.etl import OPTIONAL_STEPS, STEPS, Deliveries, Etl, run_etl
+from assaylake.plans.ingest import READERS, load_table
+from assaylake.plans.runs import CodeVersion, Run
+from assaylake.schemas import AD_HOC_RUN_ID, CLEANING_THRESHOLD
 from assaylake.session import build_session
 from assaylake.sources.database import Database
+from assaylake.sources.store import TableStore
 from assaylake.sources.warehouse import Warehouse
 
+FINALIZE = "finalize"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -32,21 +37,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(options: argparse.Namespace) -> None:
     spark = build_session()
     manifest = run_etl(
-        Deliveries(options.binding, options.proteins, options.in_vivo, options.json_lines),
+        _deliveries(options),
         Warehouse(spark, options.warehouse),
         CodeVersion(options.de_version, options.git_commit),
         tables=_database(spark, options),
         resume=options.resume,
-        strict=options.strict,
-        keep_new_columns=options.keep_new_columns,
+        also=options.also,
     )
-    manifest.select("run_id", "table_name", "row_count", "path").show(truncate=False)
+    _show_manifest(manifest)
 
 
-def _clean(options: argparse.Namespace) -> None:
+def _open(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    print(Run.start(warehouse, CodeVersion(options.de_version, options.git_commit), options.resume).run_id)
+
+
+def _step(options: argparse.Namespace) -> None:
     spark = build_session()
-    store = _database(spark, options) or Warehouse(spark, options.warehouse)
-    clean_table(store, options.table, options.column, options.threshold, preview=options.preview)
+    run = Run.join(Warehouse(spark, options.warehouse), options.run_id)
+    etl = Etl(run, _deliveries(options), _database(spark, options))
+    if options.step == FINALIZE:
+        _show_manifest(etl.finalize())
+    else:
+        etl.do(options.step)
+
+
+def _stage(options: argparse.Namespace) -> None:
+    store = _store(options)
+    load_table(store, options.table, READERS[options.format](store.spark, options.path), options.run_id)
+    store.read(options.table).show(options.preview)
+
+
+def _clean(options: argparse.Namespace) -> None:
+    clean_table(_store(options), options.table, options.column, options.threshold, preview=options.preview)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -73,6 +96,19 @@ def _superseded(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _show_manifest(manifest: DataFrame) -> None:
+    manifest.select("run_id", "table_name", "row_count", "path").show(truncate=False)
+
+
+def _deliveries(options: argparse.Namespace) -> Deliveries:
+    return Deliveries(**{field.name: getattr(options, field.name) for field in fields(Deliveries)})
+
+
+def _store(options: argparse.Namespace) -> TableStore:
+    spark = build_session()
+    return _database(spark, options) or Warehouse(spark, options.warehouse)
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
     if not options.jdbc_url:
         return None
@@ -84,44 +120,67 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylake", description="Load, check and analyse protein assay data.")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load one set of deliveries as a run")
-    load.set_defaults(command=_load)
-    load.add_argument("--binding", required=True, help="CSV file, folder of them, or Parquet table of files")
-    load.add_argument("--proteins", required=True, help="JSON file, folder of them, or Parquet table of files")
-    load.add_argument("--in-vivo", required=True, help="Parquet file or folder")
-    load.add_argument("--warehouse", required=True, help="folder for the registry, the manifest and the tables")
-    load.add_argument("--de-version", default=__version__, help="code version to record")
-    load.add_argument("--git-commit", help="commit to record")
-    load.add_argument("--json-lines", action="store_true", help="the protein files hold one record per line")
-    load.add_argument("--resume", action="store_true", help="carry on with the last run if it did not finish")
-    load.add_argument("--strict", action="store_true", help="fail if any file is rejected")
-    load.add_argument("--keep-new-columns", action="store_true", help="also load columns beyond the declared ones")
-    load.add_argument("--jdbc-url", help="keep the tables in this database")
-
-    clean = commands.add_parser("clean", help="store a table's rows above a threshold as cleaned_<table>")
-    clean.set_defaults(command=_clean)
+    def add_command(name: str, function: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(command=function)
+        return added
+
+    load = add_command("load", _load, "load one set of deliveries as a run")
+    load.add_argument("--also", nargs="+", choices=OPTIONAL_STEPS, default=(), help="optional steps to include")
+
+    opening = add_command("open", _open, "register a run and print its id")
+
+    step = add_command("step", _step, "do one step of the open run")
+    step.add_argument("step", choices=(*STEPS, FINALIZE))
+    step.add_argument("--run-id", type=int, required=True, help="the id that `open` printed")
+
+    stage = add_command("stage", _stage, "load files of any layout into a table of their own")
+    stage.add_argument("table")
+    stage.add_argument("format", choices=READERS)
+    stage.add_argument("path", help="a file or a folder of them")
+    stage.add_argument("--run-id", type=int, default=AD_HOC_RUN_ID, help="run to tag the rows with")
+
+    clean = add_command("clean", _clean, "store a table's rows above a threshold as cleaned_<table>")
     clean.add_argument("table")
     clean.add_argument("column")
     clean.add_argument("--threshold", type=float, default=CLEANING_THRESHOLD)
-    store = clean.add_mutually_exclusive_group(required=True)
-    store.add_argument("--warehouse", help="folder that holds the table")
-    store.add_argument("--jdbc-url", help="database that holds the table")
 
-    run = commands.add_parser("run", help="run one job on a data folder")
-    run.set_defaults(command=_run)
+    run = add_command("run", _run, "run one job on a data folder")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name shown by `list`")
     run.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs, or a warehouse")
     run.add_argument("--output-dir", help="warehouse to keep the job's tables in")
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    add_command("list", _list, "list the jobs")
 
-    superseded = commands.add_parser("superseded", help="list the folders that hold no current rows")
-    superseded.set_defaults(command=_superseded)
+    superseded = add_command("superseded", _superseded, "list the folders that hold no current rows")
     superseded.add_argument("--warehouse", required=True, help="a warehouse that no job is writing to")
 
-    for command in (load, clean):
+    for command in (load, opening, step):
+        command.add_argument("--warehouse", required=True, help="folder for the registry, the manifest and the tables")
+    for command in (load, opening):
+        command.add_argument("--de-version", default=__version__, help="code version to record")
+        command.add_argument("--git-commit", help="commit to record")
+        command.add_argument("--resume", action="store_true", help="carry on with the last run if it did not finish")
+    for command in (load, step):
+        _add_delivery_options(command, required=command is load)
+        command.add_argument("--jdbc-url", help="keep the tables in this database")
+    for command in (stage, clean):
+        store = command.add_mutually_exclusive_group(required=True)
+        store.add_argument("--warehouse", help="folder that holds the table")
+        store.add_argument("--jdbc-url", help="database that holds the table")
+    for command in (load, step, stage, clean):
         command.add_argument("--jdbc-schema", help="schema of the tables in the database")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file of JDBC properties, such as the user")
-    for command in (clean, run):
+    for command in (stage, clean, run):
         command.add_argument("--preview", type=int, default=10, help="number of result rows to print")
     return parser
+
+
+def _add_delivery_options(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--binding", required=required, help="CSV file, folder of them, or Parquet table of files")
+    command.add_argument("--proteins", required=required, help="JSON file, folder of them, or Parquet table of files")
+    command.add_argument("--in-vivo", required=required, help="Parquet file or folder")
+    command.add_argument("--json-lines", action="store_true", help="the protein files hold one record per line")
+    command.add_argument("--multi-line-csv", action="store_true", help="quoted CSV fields may hold line breaks")
+    command.add_argument("--strict", action="store_true", help="fail if any file is rejected")
+    command.add_argument("--keep-new-columns", action="store_true", help="also load columns beyond the declared ones")

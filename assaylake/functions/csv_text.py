@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_AND_COMMA = rf"({QUOTED_FIELD}|[^,]*+),"
+
+# Quotes protect a line break only where they open a field.
+RECORD = rf'(?:(?<![^,\n]){QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
 
 
 def split_lines(content: Column) -> Column:
@@ -17,6 +21,11 @@ def split_lines(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def split_records(content: Column) -> Column:
+    """Like `split_lines`, but a line break inside a quoted field belongs to that field."""
+    return F.regexp_extract_all(content, F.lit(RECORD), 0)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of one line, unquoted and otherwise unaltered."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)

@@ -1,8 +1,8 @@
-"""The whole load, from delivered files to the manifest."""
+"""The whole load, from delivered files to the manifest: in one call, or step by step under an orchestrator."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.jobs import job
 from assaylake.plans.cleaning import clean_table
+from assaylake.plans.formatting import format_tables
 from assaylake.plans.ingest import load_binding, load_measurements, load_proteins
 from assaylake.plans.manifest import write_manifest
 from assaylake.plans.reshape import RESHAPE_INPUTS, reshape
@@ -19,37 +20,112 @@ from assaylake.schemas import DELIVERED_FILE, STAGED_TABLES
 from assaylake.session import run_together
 from assaylake.sources.csv_files import CsvFiles, csv_from_folder, csv_from_table
 from assaylake.sources.json_files import json_from_folder
-from assaylake.sources.store import TableStore, Written
+from assaylake.sources.store import TableStore, Written, snapshots
 from assaylake.sources.tables import adopt_table, read_parquet, table_path
 from assaylake.sources.warehouse import Warehouse, output_warehouse
 
+# The loads are independent of each other, and so are the steps that follow them.
+LOADS = ("load_binding", "load_proteins", "load_measurements")
+DERIVATIONS = ("check", "reshape", "clean")
+OPTIONAL_STEPS = ("format",)
+STEPS = (*LOADS, *DERIVATIONS, *OPTIONAL_STEPS)
+
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Where a run's input lies.
+    """Where a run's input lies, and how it is read. A path is needed only by the step that loads it.
 
     `binding` and `proteins` each name a text file, a folder of them, or a `.parquet` table with one
-    delivered file per row. `in_vivo` names Parquet files.
+    delivered file per row. `in_vivo` names Parquet files. With `strict`, one rejected file fails its load.
     """
 
-    binding: str
-    proteins: str
-    in_vivo: str
+    binding: str | None = None
+    proteins: str | None = None
+    in_vivo: str | None = None
     json_lines: bool = False
+    multi_line_csv: bool = False
+    strict: bool = False
+    keep_new_columns: bool = False
 
     def binding_files(self, spark: SparkSession) -> CsvFiles:
-        if _is_table(self.binding):
-            return csv_from_table(read_parquet(spark, self.binding, DELIVERED_FILE))
-        return csv_from_folder(spark, self.binding)
+        path = self._path("binding")
+        if path.endswith(".parquet"):
+            return csv_from_table(read_parquet(spark, path, DELIVERED_FILE), self.multi_line_csv)
+        return csv_from_folder(spark, path, self.multi_line_csv)
 
     def protein_files(self, spark: SparkSession) -> DataFrame:
-        if _is_table(self.proteins):
-            return read_parquet(spark, self.proteins, DELIVERED_FILE)
-        return json_from_folder(spark, self.proteins, self.json_lines)
+        path = self._path("proteins")
+        if path.endswith(".parquet"):
+            return read_parquet(spark, path, DELIVERED_FILE)
+        return json_from_folder(spark, path, self.json_lines)
+
+    def measurements(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, self._path("in_vivo"))
+
+    def _path(self, name: str) -> str:
+        if getattr(self, name) is None:
+            raise ValueError(f"No path was given for the {name} delivery")
+        return str(getattr(self, name)).rstrip("/")
+
+
+class Etl:
+    """The `STEPS` of one run. They share nothing but the run's journal, so each may have a process of its own.
+
+    The tables live in the run's warehouse, unless `tables` names another store such as a database.
+    """
+
+    def __init__(self, run: Run, deliveries: Deliveries | None = None, tables: TableStore | None = None):
+        self.run = run
+        self.deliveries = deliveries or Deliveries()
+        self.store = tables or run.warehouse
+        self.spark = run.warehouse.spark
+
+    def do(self, *steps: str) -> None:
+        """Do `steps` side by side, leaving out those that an earlier attempt finished."""
+        if unknown := set(steps) - set(STEPS):
+            raise ValueError(f"There is no step {', '.join(sorted(unknown))}")
+        if not set(steps) <= set(LOADS):
+            self._require(LOADS)
+        run_together(self.spark, *(partial(self.run.step, name, getattr(self, f"_{name}")) for name in steps))
+
+    def finalize(self) -> DataFrame:
+        """Write and return the manifest, and close the run. All steps but the optional ones must be finished."""
+        self._require((*LOADS, *DERIVATIONS))
+        written = (table for step in map(self.run.finished, STEPS) if step for table in step.tables)
+        listed = [table for table in written if table.table_name != DATA_CHECKS]
+        manifest = write_manifest(self.run.warehouse, self.run.run_id, self.run.version, listed)
+        self.run.close()
+        return manifest
+
+    def _require(self, steps: Sequence[str]) -> None:
+        if unfinished := [name for name in steps if not self.run.finished(name)]:
+            raise RuntimeError(f"Run {self.run.run_id} has not finished {', '.join(unfinished)}")
+
+    def _load_binding(self) -> list[Written]:
+        given = self.deliveries
+        files = given.binding_files(self.spark)
+        return load_binding(self.store, files, self.run.run_id, given.strict, given.keep_new_columns)
+
+    def _load_proteins(self) -> list[Written]:
+        given = self.deliveries
+        files = given.protein_files(self.spark)
+        return load_proteins(self.store, files, self.run.run_id, given.strict, given.keep_new_columns)
+
+    def _load_measurements(self) -> list[Written]:
+        return load_measurements(self.store, self.deliveries.measurements(self.spark), self.run.run_id)
+
+    def _check(self) -> list[Written]:
+        findings = all_findings(snapshots(self.store, STAGED_TABLES))
+        return [self.store.replace(DATA_CHECKS, findings, partition_by="suite")]
+
+    def _reshape(self) -> list[Written]:
+        return reshape(self.store, self.run.run_id, *snapshots(self.store, RESHAPE_INPUTS).values())
 
+    def _clean(self) -> list[Written]:
+        return [clean_table(self.store, "protein_binding", "affinity")]
 
-def _is_table(path: str) -> bool:
-    return str(path).rstrip("/").endswith(".parquet")
+    def _format(self) -> list[Written]:
+        return format_tables(self.store)
 
 
 def run_etl(
@@ -59,44 +135,17 @@ def run_etl(
     *,
     tables: TableStore | None = None,
     resume: bool = False,
-    strict: bool = False,
-    keep_new_columns: bool = False,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Load `deliveries` as one run and return its manifest.
 
-    The registry, journal and manifest live in `warehouse`. So do the tables, unless `tables` names
-    another store such as a database. With `resume`, a run that stopped keeps its id and its finished
-    steps. With `strict`, one rejected file fails the run. With `keep_new_columns`, CSV columns and JSON
-    members beyond the declared ones are loaded too.
+    The registry, journal and manifest live in `warehouse`. With `resume`, a run that stopped keeps its
+    id and its finished steps. `also` names the `OPTIONAL_STEPS` to include.
     """
-    spark, store = warehouse.spark, tables or warehouse
-    run = Run.start(warehouse, version, resume)
-    run_id = run.run_id
-
-    options = {"strict": strict, "keep_new_columns": keep_new_columns}
-    loads = {
-        "load_binding": lambda: load_binding(store, deliveries.binding_files(spark), run_id, **options),
-        "load_proteins": lambda: load_proteins(store, deliveries.protein_files(spark), run_id, **options),
-        "load_measurements": lambda: load_measurements(store, read_parquet(spark, deliveries.in_vivo), run_id),
-    }
-    written = _steps_together(run, loads)
-
-    staged = {name: store.read(name) for name in STAGED_TABLES}
-    derivations = {
-        "check": lambda: [store.replace(DATA_CHECKS, all_findings(staged), partition_by="suite")],
-        "reshape": lambda: reshape(store, run_id, *(staged[name] for name in RESHAPE_INPUTS)),
-        "clean": lambda: [clean_table(store, "protein_binding", "affinity")],
-    }
-    written += _steps_together(run, derivations)
-
-    manifest = write_manifest(warehouse, run_id, run.version, [t for t in written if t.table_name != DATA_CHECKS])
-    run.close()
-    return manifest
-
-
-def _steps_together(run: Run, steps: Mapping[str, Callable[[], Sequence[Written]]]) -> list[Written]:
-    results = run_together(run.warehouse.spark, *(partial(run.step, name, work) for name, work in steps.items()))
-    return [table for tables in results for table in tables]
+    etl = Etl(Run.start(warehouse, version, resume), deliveries, tables)
+    etl.do(*LOADS)
+    etl.do(*DERIVATIONS, *also)
+    return etl.finalize()
 
 
 @job

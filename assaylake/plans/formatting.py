@@ -12,9 +12,13 @@ from assaylake.functions.properties import kinetic_affinity
 from assaylake.functions.text import empty_to_null, uniform_id, uniform_tissue, unpadded
 from assaylake.jobs import job
 from assaylake.schemas import CONCENTRATION
+from assaylake.sources.store import TableStore, Written, replace_together
 from assaylake.sources.tables import read_table
 from assaylake.sources.warehouse import output_warehouse
 
+FORMATTED_BINDING = "formatted_protein_binding"
+FORMATTED_MEASUREMENTS = "formatted_in_vivo_measurements"
+
 
 def formatted_experiments(experiments: DataFrame) -> DataFrame:
     """Binding rows with a real date, the buffer's name and pH, and the KD that the two rates imply."""
@@ -47,12 +51,21 @@ def formatted_measurements(measurements: DataFrame) -> DataFrame:
     return formatted.withColumnRenamed("date", "sample_date")
 
 
+def format_tables(store: TableStore) -> list[Written]:
+    """Replace both formatted tables from the staged tables of the same store."""
+    tables = {
+        FORMATTED_BINDING: formatted_experiments(store.read("protein_binding")),
+        FORMATTED_MEASUREMENTS: formatted_measurements(store.read("in_vivo_measurements")),
+    }
+    return replace_together(store, tables)
+
+
 @job
 def format_binding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the staged binding rows in formatted form."""
     warehouse = output_warehouse(spark, output_dir)
     formatted = formatted_experiments(read_table(spark, data_dir, "protein_binding"))
-    return warehouse.read(warehouse.replace("formatted_protein_binding", formatted).table_name)
+    return warehouse.read(warehouse.replace(FORMATTED_BINDING, formatted).table_name)
 
 
 @job
@@ -60,4 +73,4 @@ def format_in_vivo(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store and return the staged measurements in formatted form."""
     warehouse = output_warehouse(spark, output_dir)
     formatted = formatted_measurements(read_table(spark, data_dir, "in_vivo_measurements"))
-    return warehouse.read(warehouse.replace("formatted_in_vivo_measurements", formatted).table_name)
+    return warehouse.read(warehouse.replace(FORMATTED_MEASUREMENTS, formatted).table_name)

@@ -14,22 +14,23 @@ from assaylake import schemas
 from assaylake.quality.profiles import infer_csv_types, json_field_usage
 from assaylake.schemas import NESTED_METRICS, NUMBER, TEXT, WHOLE
 from assaylake.sources.csv_files import CsvFiles
-from assaylake.sources.deliveries import is_accepted
 
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 1_000
-PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 TYPES = {data_type.simpleString(): data_type for data_type in (WHOLE, NUMBER, TEXT)}
 
-# The columns that a load adds itself.
-RESERVED = ("index", "run_id", "protein_id", NESTED_METRICS)
+# The names that can be kept: none that a load adds itself, and none that Spark would take apart.
+CSV_NAME = re.compile(r"(?!(index|run_id)\Z)[^.`]+", re.IGNORECASE)
+JSON_NAME = re.compile(rf"(?!(run_id|protein_id|{NESTED_METRICS})\Z)[a-z]\w*", re.IGNORECASE | re.ASCII)
 
 
-def experiment_schema(csv: CsvFiles) -> StructType:
-    """The binding columns, followed by the other columns of accepted files in the narrowest type that fits."""
-    accepted = csv.only(csv.judged(schemas.EXPERIMENT.names).where(is_accepted()))
-    return _widened(schemas.EXPERIMENT, _listed(infer_csv_types(accepted).select("column_name", "inferred_type")))
+def csv_schema(csv: CsvFiles, declared: StructType) -> StructType:
+    """The `declared` columns, followed by the files' others in header order and in the narrowest type that fits."""
+    headers = csv.files.select(F.posexplode("header").alias("place", "column_name"))
+    places = headers.groupBy("column_name").agg(F.min("place").alias("place"))
+    found = _listed(places.join(infer_csv_types(csv), "column_name").select("place", "column_name", "inferred_type"))
+    return _widened(declared, (column[1:] for column in found), CSV_NAME)
 
 
 def record_schema(documents: DataFrame) -> StructType:
@@ -39,8 +40,8 @@ def record_schema(documents: DataFrame) -> StructType:
     prefix, own, nested = f"{NESTED_METRICS}.", [], []
     for name, type_name in _listed(members.where(F.col("field_name") != NESTED_METRICS)):
         (nested if name.startswith(prefix) else own).append((name.removeprefix(prefix), type_name))
-    metrics = _widened(schemas.DELIVERED_METRICS, nested)
-    return schemas.struct_of(_widened(schemas.PROTEIN, own), developability_metrics=metrics)
+    metrics = _widened(schemas.DELIVERED_METRICS, nested, JSON_NAME)
+    return schemas.struct_of(_widened(schemas.PROTEIN, own, JSON_NAME), developability_metrics=metrics)
 
 
 def _listed(columns: DataFrame) -> Sequence[Row]:
@@ -50,11 +51,11 @@ def _listed(columns: DataFrame) -> Sequence[Row]:
     return sorted(found)
 
 
-def _widened(declared: StructType, found: Iterable[tuple[str, str]]) -> StructType:
-    """`declared` plus those `found` whose name is plain and, as stores ignore case, unlike all others."""
-    fields, taken = list(declared), {name.lower() for name in (*declared.names, *RESERVED)}
+def _widened(declared: StructType, found: Iterable[tuple[str, str]], allowed: re.Pattern) -> StructType:
+    """`declared` plus those `found` whose name is `allowed` and, as stores ignore case, unlike all others."""
+    fields, taken = list(declared), {name.lower() for name in declared.names}
     for name, type_name in found:
-        if PLAIN_NAME.fullmatch(name) and name.lower() not in taken:
+        if allowed.fullmatch(name) and name.lower() not in taken:
             fields.append(StructField(name, TYPES[type_name]))
             taken.add(name.lower())
         elif name not in declared.names:

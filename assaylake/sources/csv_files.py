@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
-from assaylake.functions.csv_text import split_fields, split_lines
+from assaylake.functions.csv_text import split_fields, split_lines, split_records
 from assaylake.functions.numbers import parse_decimal
 from assaylake.functions.text import empty_to_null
 from assaylake.operators.frames import with_columns_once
-from assaylake.sources.deliveries import ACCEPTED, FILE_COLUMNS, folder_reader, list_files
+from assaylake.sources.deliveries import ACCEPTED, FILE_COLUMNS, folder_reader, list_files, read_texts
 from assaylake.sources.scratch import materialize
 
 
@@ -76,9 +76,12 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def csv_from_table(delivered: DataFrame) -> CsvFiles:
-    """CSV files given as rows with their whole `content`. Needs no shuffle and also works on a stream."""
-    split = delivered.withColumn("lines", split_lines(F.col("content")))
+def csv_from_table(delivered: DataFrame, multi_line: bool = False) -> CsvFiles:
+    """CSV files given as rows with their whole `content`. Needs no shuffle and also works on a stream.
+
+    With `multi_line`, a quoted field may hold line breaks.
+    """
+    split = delivered.withColumn("lines", (split_records if multi_line else split_lines)(F.col("content")))
     files = with_columns_once(
         split,
         header=F.coalesce(split_fields(F.get("lines", 0)), F.array()),
@@ -93,12 +96,15 @@ def csv_from_table(delivered: DataFrame) -> CsvFiles:
     return CsvFiles(files.drop("lines"), lines_of)
 
 
-def csv_from_folder(spark: SparkSession, path: str) -> CsvFiles:
+def csv_from_folder(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFiles:
     """The CSV file at `path` or all files below it, of any size.
 
     A large file is read in splits by many tasks. Lines are numbered within their split, and the
     splits' sizes tell where each begins in its file, so no file has to pass through one task.
+    Only `multi_line` files, in which a split could begin inside a field, are read whole.
     """
+    if multi_line:
+        return csv_from_table(read_texts(spark, path), multi_line)
     listing = list_files(spark, path)
     text = folder_reader(spark).text(str(path), lineSep="\n")
     read = text.select(

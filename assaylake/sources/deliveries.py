@@ -12,6 +12,7 @@ from assaylake.sources.tables import plain_read_errors
 
 ACCEPTED = "ok"
 FILE_COLUMNS = ("file_id", "file_name", "delivered_at")
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def is_accepted() -> Column:
@@ -43,3 +44,19 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("uri"), F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")
     )
     return spark.createDataFrame(listing).join(times, "uri", "left")
+
+
+def read_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """The files at or below `path` with their `content`, or `by_line` one row for each line that is not blank.
+
+    An empty file gives one row with an empty text.
+    """
+    listing = list_files(spark, path)
+    text = folder_reader(spark).text(str(path), wholetext=not by_line)
+    if by_line:
+        text = text.where(F.trim("value") != "")
+    value = F.col("value")
+    content = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    filled = text.select(F.input_file_name().alias("uri"), content.alias("content")).join(listing, "uri")
+    empty = listing.where(F.col("delivered_at").isNull()).withColumn("content", F.lit(""))
+    return filled.unionByName(empty).select(*FILE_COLUMNS, "content")

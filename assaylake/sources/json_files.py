@@ -16,7 +16,7 @@ from assaylake.functions.json_values import json_number
 from assaylake.operators.frames import with_columns_once
 from assaylake.schemas import NESTED_METRICS
 from assaylake.session import temporary_settings
-from assaylake.sources.deliveries import ACCEPTED, FILE_COLUMNS, folder_reader, list_files
+from assaylake.sources.deliveries import ACCEPTED, read_texts
 
 RECORD = schemas.struct_of(schemas.PROTEIN, developability_metrics=schemas.DELIVERED_METRICS)
 
@@ -27,15 +27,10 @@ def json_from_folder(spark: SparkSession, path: str, json_lines: bool = False) -
     With `json_lines`, every line holds one record and is a document of its own. Such files are
     read in splits, and a broken line is rejected without the rest of its file.
     """
-    listing = list_files(spark, path)
-    text = folder_reader(spark).text(str(path), wholetext=not json_lines)
-    content = F.col("value")
-    if json_lines:
-        text = text.where(F.trim("value") != "")
-        content = F.concat(F.lit('{"proteins": ['), content, F.lit("]}"))
-    filled = text.select(F.input_file_name().alias("uri"), content.alias("content")).join(listing, "uri")
-    empty = listing.where(F.col("delivered_at").isNull()).withColumn("content", F.lit(""))
-    return filled.unionByName(empty).select(*FILE_COLUMNS, "content")
+    texts = read_texts(spark, path, by_line=json_lines)
+    if not json_lines:
+        return texts
+    return texts.withColumn("content", F.concat(F.lit('{"proteins": ['), "content", F.lit("]}")))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

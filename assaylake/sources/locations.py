@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from functools import cached_property
 from typing import Any
 
@@ -13,12 +14,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", parent=self)
 
     @cached_property
     def hadoop_path(self):
@@ -26,6 +28,8 @@ class Location:
 
     @cached_property
     def file_system(self):
+        if self._parent:
+            return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -61,10 +65,27 @@ class Location:
         finally:
             stream.close()
         note = self / name
-        if self.file_system.exists(note.hadoop_path) or not self.file_system.rename(draft, note.hadoop_path):
+        if note.exists() or not self.file_system.rename(draft, note.hadoop_path):
             self.file_system.delete(draft, False)
-            raise FileExistsError(f"Another writer has already created {note.path}")
+            if note.exists():
+                raise FileExistsError(f"Another writer has already created {note.path}")
+            raise OSError(f"Could not create {note.path}")
 
-    def notes(self) -> list[str]:
-        """The sorted names of the finished notes in this folder."""
-        return [name for name in self.names() if name.endswith(".json")]
+    def last_number(self) -> int:
+        """The highest of this folder's `numbered` notes, which count from 1 without gaps; 0 without any.
+
+        A stream adds a note with every batch, so they are searched by bisection and never listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return not (self / numbered(number)).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
+def numbered(number: int) -> str:
+    """The name of a note in a series."""
+    return f"{number:08d}.json"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -29,6 +29,9 @@ class TableStore(Protocol):
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
 
+    def snapshot(self, name: str) -> DataFrame:
+        """The current rows of a table, in a form that is cheap to scan many times."""
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make `rows`, with whatever columns they have, the only content of a table.
 
@@ -39,3 +42,8 @@ class TableStore(Protocol):
 def replace_together(store: TableStore, tables: Mapping[str, DataFrame]) -> list[Written]:
     """Replace several tables side by side, so that the small ones do not wait for the large."""
     return run_together(store.spark, *(partial(store.replace, name, rows) for name, rows in tables.items()))
+
+
+def snapshots(store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The `snapshot` of several tables, taken side by side."""
+    return dict(zip(names, run_together(store.spark, *(partial(store.snapshot, name) for name in names))))

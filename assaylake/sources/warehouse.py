@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assaylake.sources.locations import Location
+from assaylake.sources.locations import Location, numbered
 from assaylake.sources.scratch import scratch_folder
 from assaylake.sources.store import Written
 
@@ -41,9 +41,10 @@ class Table:
         self.folder = folder
         self.name = name
         self._versions = folder / "_versions"
-        notes = self._versions.notes()
-        self._number = int(notes[-1].removesuffix(".json")) if notes else 0
-        self._current = self._versions.read_note(notes[-1]) if notes else {"folders": [], "labels": {}}
+        self._number = self._versions.last_number()
+        self._current = {"folders": [], "labels": {}}
+        if self.exists:
+            self._current = self._versions.read_note(numbered(self._number))
 
     @property
     def exists(self) -> bool:
@@ -134,7 +135,7 @@ class Table:
             "partition_by": partition_by,
             "labels": dict(labels or {}),
         }
-        self._versions.write_note(f"{self._number + 1:08d}.json", version)
+        self._versions.write_note(numbered(self._number + 1), version)
         self._number, self._current = self._number + 1, version
 
 
@@ -155,6 +156,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def snapshot(self, name: str) -> DataFrame:
+        return self.read(name)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         return self.table(name).replace(rows, partition_by)
 

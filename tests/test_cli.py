@@ -38,6 +38,45 @@ def test_new_columns_reach_the_master_table(warehouse, small_lab):
     assert set(warehouse.read("protein_info").columns) < set(warehouse.read("protein_master").columns)
 
 
+def test_an_orchestrator_can_run_each_step_on_its_own(warehouse, small_lab, capsys):
+    root = f"--warehouse={warehouse.root.path}"
+
+    def step(name, *options, run_id=2):
+        main(["step", name, f"--run-id={run_id}", root, *options])
+
+    for options in ([], ["--git-commit=c0ffee"], ["--resume"]):
+        main(["open", root, *options])
+    assert capsys.readouterr().out.split() == ["1", "2", "2"]
+    with pytest.raises(ValueError, match="not the one that was opened last"):
+        step("clean", run_id=1)
+    with pytest.raises(ValueError, match="No path"):
+        step("load_binding")
+
+    step("load_binding", f"--binding={table_path(small_lab, 'binding_files')}")
+    step("load_proteins", f"--proteins={table_path(small_lab, 'protein_files')}")
+    with pytest.raises(RuntimeError, match="has not finished load_measurements$"):
+        step("reshape")
+    step("load_measurements", f"--in-vivo={table_path(small_lab, 'in_vivo_delivery')}")
+    for name in ("check", "clean", "clean", "format"):
+        step(name)
+    with pytest.raises(RuntimeError, match="has not finished reshape$"):
+        step("finalize")
+    for name in ("reshape", "finalize", "finalize"):
+        step(name)
+
+    manifest = warehouse.read("run_manifest").collect()
+    assert len(manifest) == 10 and {(entry.run_id, entry.git_commit_hash) for entry in manifest} == {(2, "c0ffee")}
+    assert all(warehouse.table(entry.table_name).paths == [entry.path] for entry in manifest)
+    assert not warehouse.table("cleaned_protein_binding").superseded_folders()
+
+
+def test_a_file_of_another_layout_is_staged_and_cleaned(warehouse, tmp_path):
+    (tmp_path / "rates.csv").write_text("protein_id,kd (nM)\nP1,0.5\nP2,12\n")
+    main(["stage", "rates", "csv", str(tmp_path / "rates.csv"), "--run-id=3", f"--warehouse={warehouse.root.path}"])
+    main(["clean", "rates", "kd (nM)", f"--warehouse={warehouse.root.path}"])
+    assert_same_rows(warehouse.read("cleaned_rates"), [(1, "P2", 12.0, 3)])
+
+
 def test_folders_of_replaced_rows_are_listed_for_retention(spark, warehouse, capsys):
     old, _ = (warehouse.replace("numbers", spark.range(size)) for size in (1, 2))
     warehouse.replace("others", spark.range(1))

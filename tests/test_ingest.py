@@ -1,6 +1,9 @@
 """Loading files. The broken files in here are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 
 import pytest
 
@@ -14,6 +17,7 @@ from assaylake.plans.ingest import (
     load_proteins,
     split_protein_records,
 )
+from assaylake.plans.parsing import read_csv, read_proteins
 from assaylake.sources.csv_files import csv_from_folder, csv_from_table
 from assaylake.sources.json_files import json_from_folder, judge_documents
 from assaylake.sources.tables import read_parquet
@@ -58,10 +62,10 @@ def test_csv_fields_are_matched_by_name_and_rows_numbered_across_files(spark, wa
 def test_a_folder_of_csv_files_loads_like_a_table_of_them(spark, warehouse, tmp_path):
     from_table, from_folder = binding_files(spark, *CSV_FILES), csv_from_folder(spark, folder_of(tmp_path, CSV_FILES))
     outcomes = []
-    for csv in (from_table, from_folder):
-        load_binding(warehouse, csv, 1)
+    for files in (from_table, from_folder):
+        load_binding(warehouse, files, 1)
         rejected = warehouse.read(REJECTED_BINDING_FILES).select("file_id", "reason")
-        outcomes.append((warehouse.read("protein_binding"), rejected, csv.cells()))
+        outcomes.append((warehouse.read("protein_binding"), rejected, files.cells()))
     for expected, found in zip(*outcomes):
         assert_same_rows(found, expected)
 
@@ -75,6 +79,35 @@ def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, warehouse
     assert_same_rows(loaded, [(n, float(n)) for n in range(3000)])
 
 
+def test_quoted_line_breaks_survive_a_round_trip(spark, tmp_path):
+    rng, text = random.Random(3), io.StringIO()
+    rows = [[f"P{number}", *("".join(rng.choices('ab,"\r\n µ', k=4)) for _ in range(2))] for number in range(300)]
+    csv.writer(text).writerows([["protein_id", "note", "long note"], *rows])
+    (tmp_path / "notes.csv").write_bytes((text.getvalue() + 'P,5" tube,x\n\nQ,y,3"').encode("utf-8-sig"))
+    found = read_csv(spark, tmp_path / "notes.csv", multi_line=True)
+    assert found.columns == ["index", "protein_id", "note", "long note"]
+    rows += [["P", '5" tube', "x"], ["Q", "y", '3"']]
+    assert_same_rows(found, [(number, *row) for number, row in enumerate(rows)])
+
+
+def test_csv_files_of_any_layout_get_one_type_per_column(spark, tmp_path):
+    folder = folder_of(tmp_path, ["protein_id,target,kd_nm,plate\nP1,T1,2,7\n", "protein_id,target,kd_nm\nP2,,1e-3\n"])
+    found = read_csv(spark, folder)
+    assert found.dtypes[2:] == [("target", "string"), ("kd_nm", "double"), ("plate", "bigint")]
+    assert_same_rows(found, [(0, "P1", "T1", 2.0, 7), (1, "P2", None, 0.001, None)])
+    with pytest.raises(ValueError, match="01.txt lacks required columns"):
+        read_csv(spark, folder, schemas.struct_of(plate=schemas.TEXT))
+
+
+def test_protein_records_can_be_read_without_a_store(spark, tmp_path):
+    folder = folder_of(tmp_path, ["\N{BYTE ORDER MARK}" + SOUND_DOCUMENT])
+    [record] = read_proteins(spark, folder).collect()
+    assert record.asDict(recursive=True) == SOUND_RECORD | {"structure_type": None, "target": None}
+    (folder / "other.json").write_text("{}")
+    with pytest.raises(KeyError, match="other.json has no 'proteins'"):
+        read_proteins(spark, folder)
+
+
 def test_records_are_split_into_catalog_and_metrics(spark, warehouse):
     written = load_proteins(warehouse, protein_files(spark, SOUND_DOCUMENT, "{"), 4)
     assert [(table.table_name, table.row_count) for table in written] == [
@@ -97,16 +130,16 @@ def test_a_folder_of_json_files_loads_like_a_table_of_them(spark, warehouse, tmp
 
 
 def test_new_csv_columns_can_be_kept_with_inferred_types(spark, warehouse, caplog):
-    wider = f"{BINDING_HEADER},row_no,kd_nm,note,Batch,odd name\nP2,,,,,,,B2, 12,1.5,x,y,z\nP3,,,,,,,B3,,2,7\n"
+    wider = f"{BINDING_HEADER},row_no,kd_nm,note,Batch,odd.name,Run_ID\nP2,,,,,,,B2, 12,1.5,x,y,z,0\nP3,,,,,,,B3,,2,7\n"
     rejected = "kd_nm,other\nn.d.,1\n"
     load_binding(warehouse, binding_files(spark, SOUND_CSV, wider, rejected), 1, keep_new_columns=True)
     loaded = warehouse.read("protein_binding")
-    assert loaded.dtypes[9:] == [("kd_nm", "double"), ("note", "string"), ("row_no", "bigint"), ("run_id", "int")]
+    assert loaded.dtypes[9:] == [("row_no", "bigint"), ("kd_nm", "double"), ("note", "string"), ("run_id", "int")]
     assert_same_rows(
         loaded.select("index", "batch", "kd_nm", "note", "row_no"),
         [(0, "B1", None, None, None), (1, "B2", 1.5, "x", 12), (2, "B3", 2.0, "7", None)],
     )
-    assert "'Batch'" in caplog.text and "'odd name'" in caplog.text
+    assert all(repr(name) in caplog.text for name in ("Batch", "odd.name", "Run_ID"))
 
 
 def test_new_json_members_can_be_kept_in_the_table_they_belong_to(spark, warehouse):

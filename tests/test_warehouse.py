@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from assaylake.sources.locations import numbered
 from assaylake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.helpers import assert_same_rows, settings
 
@@ -61,6 +62,12 @@ def test_linked_and_superseded_files_are_never_removed(spark, warehouse, tmp_pat
     assert spark.read.parquet(str(tmp_path / "given"), appended.path).count() == 3
 
 
+def test_the_last_note_is_found_however_many_there_are(warehouse):
+    for number in range(20):
+        assert warehouse.root.last_number() == number
+        warehouse.root.write_note(numbered(number + 1), {})
+
+
 def test_a_missing_table_is_reported(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read("nothing")
