@@ -16,9 +16,9 @@ CATALOG_PROPERTIES = ("molecular_weight_da", "theoretical_pi")
 PROPERTIES = (*CATALOG_PROPERTIES, *schemas.METRICS.names)
 
 
-def is_held_out() -> Column:
-    """The fifth of proteins that is kept out of training, so that predictions can be judged on it."""
-    return F.col("protein_id").endswith("0") | F.col("protein_id").endswith("5")
+def is_held_out(identifier: str = "protein_id") -> Column:
+    """The fifth of proteins, or of mice, that is kept out of training, so that predictions can be judged on it."""
+    return F.col(identifier).endswith("0") | F.col(identifier).endswith("5")
 
 
 def examples(rows: DataFrame, label: str, subject: str) -> tuple[DataFrame, DataFrame]:

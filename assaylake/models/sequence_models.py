@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from assaylake.functions.properties import AMINO_ACIDS, if_valid, residue_count
 from assaylake.jobs import job
 from assaylake.models.features import clamp, examples, structure_types
 from assaylake.operators.frames import spread
+from assaylake.schemas import struct_of
 from assaylake.sequences.variants import protein_sequences
 from assaylake.sources.tables import read_table, read_tables
 
 RESULT = ("protein_id", "held_out", "observed", "predicted")
+N_TRIPLES = len(AMINO_ACIDS) ** 3
 
 
 def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -47,16 +54,34 @@ def structure_predictions(catalog: DataFrame) -> DataFrame:
     types = structure_types(catalog).withColumnRenamed("structure_type", "observed")
     proteins = spread(protein_sequences(catalog).join(types, "protein_id"))
     everyone, training = examples(proteins, "observed", "a structure type")
-    triples = F.regexp_extract_all("sequence", F.lit("(?=(...))"), 1)
-    everyone, training = (rows.withColumn("triples", triples) for rows in (everyone, training))
-
     labels = StringIndexer(inputCol="observed", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        HashingTF(inputCol="triples", outputCol="features", numFeatures=2**15),
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(training)).transform(everyone).select(*RESULT)
+    model = NaiveBayes(smoothing=0.05).fit(labels.transform(with_triple_counts(training)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    return names.transform(model.transform(with_triple_counts(everyone))).select(*RESULT)
+
+
+def with_triple_counts(proteins: DataFrame) -> DataFrame:
+    """Replace a valid `sequence` by `features`, a sparse vector of how often each triple of residues occurs in it.
+
+    Counting triples as numbers is several times quicker than making a text of each and hashing it.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = _triple_counts(batch["sequence"].to_pylist())
+            yield batch.drop_columns("sequence").append_column("features", features)
+
+    return proteins.mapInArrow(counted, struct_of(proteins.drop("sequence").schema, features=VectorUDT()))
+
+
+def _triple_counts(sequences: list[str]) -> pa.Array:
+    to_digits, base = bytes.maketrans(AMINO_ACIDS.encode(), bytes(range(len(AMINO_ACIDS)))), len(AMINO_ACIDS)
+    vectors = []
+    for sequence in sequences:
+        digits = np.frombuffer(sequence.encode().translate(to_digits), np.uint8).astype(np.int32)
+        triples, counts = np.unique((digits[:-2] * base + digits[1:-1]) * base + digits[2:], return_counts=True)
+        vectors.append({"type": 0, "size": N_TRIPLES, "indices": triples, "values": counts.astype(float)})
+    return pa.array(vectors, to_arrow_type(VectorUDT.sqlType()))
 
 
 @job

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.schemas import WHOLE, struct_of
 from assaylake.session import task_count
 
 
@@ -32,16 +33,17 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat another row of the same Arrow batch, without a shuffle.
+    """Fold the equal rows of each Arrow batch into one that has their number as `n_copies`, without a shuffle.
 
-    On a stream, `dropDuplicates` shuffles every row, and so sends all copies of one to the same task.
+    On a stream, `dropDuplicates` and joins shuffle every row, and so send all copies of one to the same task.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+            counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns([*batch.column_names, "n_copies"]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return rows.mapInArrow(folded, struct_of(rows.schema, n_copies=WHOLE))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -55,3 +57,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def widen(scan: DataFrame) -> DataFrame:
     """Deal the rows of a plain scan out to all cores if its files give too few tasks. Large inputs stay as they are."""
     return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` come from, without reading them. Other sources count as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))

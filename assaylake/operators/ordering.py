@@ -132,6 +132,21 @@ def rank_correlation(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> D
     return pairs.groupBy(*keys).agg(F.count("*").alias("n_pairs"), F.when(both_vary, correlation).alias("spearman"))
 
 
+def distribution_gaps(first: DataFrame, second: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group on both sides, `n_first`, `n_second` and `gap`, the Kolmogorov-Smirnov distance of the finite `value`.
+
+    That is the largest difference between the two sides' shares of values up to any limit.
+    """
+    sides = first.select(*keys, value, F.lit(1).alias("n")).union(second.select(*keys, value, F.lit(0)))
+    counts = sides.groupBy(*keys, value).agg(F.sum("n").alias("first"), F.sum(1 - F.col("n")).alias("second"))
+    counts = sliced(counts, F.col(value))
+    sizes = counts.groupBy(*keys).agg(F.sum("first").alias("n_first"), F.sum("second").alias("n_second"))
+    step = F.col("first") / F.col("n_first") - F.col("second") / F.col("n_second")
+    steps = skew_safe_join(counts, sizes.where("n_first > 0 AND n_second > 0"), keys).withColumn("step", step)
+    gap = F.max(F.abs(F.col("total_before") + F.col("step"))).alias("gap")
+    return with_running_total(steps, keys, value, "step").groupBy(*keys, "n_first", "n_second").agg(gap)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `place` from 1.
 

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.dates import long_us_date
+from assaylake.functions.nulls import all_present
 from assaylake.jobs import job
 from assaylake.operators.frames import union_all
+from assaylake.plans.runs import REGISTRY, latest_run
+from assaylake.schemas import SAMPLE_KEY
 from assaylake.sources.tables import read_table
 
 COUNT_COLUMNS = {
@@ -47,8 +50,30 @@ def trace_runs(registry: DataFrame, staged: Mapping[str, DataFrame], late_after_
     )
 
 
+def samples_missing_from(measurements: DataFrame, run_id: int) -> DataFrame:
+    """Per molecule, the samples that only runs other than `run_id` hold, and the oldest run needed to keep them."""
+    samples = (
+        measurements.where(all_present(*SAMPLE_KEY))
+        .groupBy(*SAMPLE_KEY)
+        .agg(F.when(~F.bool_or(F.col("run_id") == run_id), F.max("run_id")).alias("last_held_by"))
+    )
+    molecules = samples.groupBy("molecule").agg(
+        F.count("*").alias("n_samples"),
+        F.count("last_held_by").alias("n_left_behind"),
+        F.min("last_held_by").alias("oldest_run_needed"),
+    )
+    return molecules.where(F.col("n_left_behind") > 0)
+
+
 @job
 def run_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace what each run staged, including runs that staged nothing and samples that came late."""
     staged = {name: read_table(spark, data_dir, name) for name in COUNT_COLUMNS}
-    return trace_runs(read_table(spark, data_dir, "start_info"), staged)
+    return trace_runs(read_table(spark, data_dir, REGISTRY), staged)
+
+
+@job
+def samples_left_behind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the samples that the latest run did not reload, and that tables of this run alone would lose."""
+    run_id, _ = latest_run(read_table(spark, data_dir, REGISTRY))
+    return samples_missing_from(read_table(spark, data_dir, "in_vivo_measurements"), run_id)

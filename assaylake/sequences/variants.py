@@ -34,15 +34,8 @@ def protein_sequences(catalog: DataFrame) -> DataFrame:
 def point_mutations(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
     """Every pair of proteins that differ by one substitution, with the ratio of their mean affinities."""
     proteins, sequences = _numbered_sequences(catalog)
-    pairs = (
-        _shared_patterns(sequences, with_gaps=False)
-        .select("position", "members", F.inline("members").alias("number_a", "residue_a"))
-        .select("position", "number_a", "residue_a", F.inline("members").alias("number_b", "residue_b"))
-        .where(F.col("residue_a") != F.col("residue_b"))
-    )
-    mean = geometric_mean(F.col("affinity"))
-    affinities = with_affinity(experiments).groupBy("protein_id").agg(mean.alias("affinity"))
-    carriers = proteins.join(affinities, "protein_id", "left").withColumnRenamed("protein_id", "protein")
+    pairs = _substitutions(sequences)
+    carriers = _with_mean_affinity(proteins, experiments).withColumnRenamed("protein_id", "protein")
     for side in "ab":
         pairs = skew_safe_join(pairs, with_suffix(carriers, side), [f"number_{side}"])
     return (
@@ -52,6 +45,27 @@ def point_mutations(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
+def exchange_effects(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
+    """For each two amino acids, what putting `residue_b` in the place of `residue_a` does to affinity.
+
+    Pairs are pairs of distinct sequences, so one that many proteins share weighs no more than any other.
+    `affinity_ratio` is the geometric mean over the pairs with both affinities measured.
+    """
+    proteins, sequences = _numbered_sequences(catalog)
+    by_sequence = _with_mean_affinity(proteins, experiments).groupBy("number")
+    affinities = by_sequence.agg(F.avg(F.log("affinity")).alias("log"))
+    pairs = _substitutions(sequences).where(F.col("residue_a") < F.col("residue_b"))
+    for side in "ab":
+        pairs = skew_safe_join(pairs, with_suffix(affinities, side), [f"number_{side}"], "left")
+    change = F.col("log_b") - F.col("log_a")
+    return pairs.groupBy("residue_a", "residue_b").agg(
+        F.count("*").alias("n_pairs"),
+        F.count(change).alias("n_measured"),
+        F.exp(F.avg(change)).alias("affinity_ratio"),
+        F.exp(F.max(F.abs(change))).alias("largest_fold"),
+    )
+
+
 def families(catalog: DataFrame) -> DataFrame:
     """Each protein's family: all proteins it is linked to through chains of single edits, however long."""
     proteins, sequences = _numbered_sequences(catalog)
@@ -66,6 +80,21 @@ def families(catalog: DataFrame) -> DataFrame:
     return skew_safe_join(members, named, ["component"]).drop("component")
 
 
+def _with_mean_affinity(proteins: DataFrame, experiments: DataFrame) -> DataFrame:
+    mean = geometric_mean(F.col("affinity")).alias("affinity")
+    return proteins.join(with_affinity(experiments).groupBy("protein_id").agg(mean), "protein_id", "left")
+
+
+def _substitutions(sequences: DataFrame) -> DataFrame:
+    """Each two sequences that differ in one letter, in both orders: their numbers, the `position` and its residues."""
+    return (
+        _shared_patterns(sequences, with_gaps=False)
+        .select("position", "members", F.inline("members").alias("number_a", "residue_a"))
+        .select("position", "number_a", "residue_a", F.inline("members").alias("number_b", "residue_b"))
+        .where(F.col("residue_a") != F.col("residue_b"))
+    )
+
+
 def _numbered_sequences(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Proteins with the `number` of their sequence, and the distinct sequences as `letters` with that number."""
     chosen = protein_sequences(catalog).withColumn("digest", _digest(F.col("sequence")))
@@ -131,3 +160,9 @@ def point_mutation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group proteins into engineering families, connected through single-residue changes."""
     return families(read_table(spark, data_dir, "protein_info"))
+
+
+@job
+def substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the effect on affinity of each exchange of one amino acid for another, over all variants."""
+    return exchange_effects(*read_tables(spark, data_dir, "protein_info", "protein_binding"))

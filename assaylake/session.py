@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` and those given to `spark-submit` win over `SQL_DEFAULTS`.
@@ -47,13 +50,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those `settings` that the caller has not chosen, for the length of the block."""
-    applied = _set_unchosen(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    """Apply those `settings` that the caller has not chosen, for the length of a short block.
+
+    Threads share a session's settings. They take turns, so that none unsets what another relies on.
+    """
+    with _SETTINGS_LOCK:
+        applied = _set_unchosen(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -109,8 +109,9 @@ def read_current(warehouse: Warehouse, name: str) -> DataFrame:
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -10,7 +10,7 @@ from assaylake.functions.dates import long_us_date
 from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_positive
 from assaylake.jobs import job
-from assaylake.operators.frames import with_columns_once
+from assaylake.operators.frames import with_columns_once, with_fewer_copies
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.warehouse import Warehouse, output_warehouse
 from assaylake.streaming.plumbing import arriving_table, await_all, read_current, start_append, start_upsert
@@ -24,16 +24,21 @@ def start_tumor_plasma_pairing(
 ) -> StreamingQuery:
     """Append a row for each tumor and plasma reading of one mouse, once both are there.
 
-    The join's state holds the readings, so a partner is found after any delay and any restart.
+    The join's state holds the readings, so a partner is found after any delay and any restart. Copies
+    of a reading pass through it folded into one row, and are unfolded only once they have a partner.
     """
     mouse = ["molecule", "mouse_id", "timepoint"]
     usable = measurements.where(all_present(*mouse) & is_positive(CONCENTRATION))
-    tumor, plasma = (
-        usable.where(F.col("tissue") == name).select(*mouse, F.col(CONCENTRATION).alias(f"{name}_concentration"))
-        for name in ("tumor", "plasma")
-    )
-    pairs = tumor.join(plasma, mouse).withColumn("ratio", F.col("tumor_concentration") / F.col("plasma_concentration"))
-    return start_append(pairs, warehouse, PAIRS, interval)
+
+    def readings_of(tissue: str) -> DataFrame:
+        folded = with_fewer_copies(usable.where(F.col("tissue") == tissue).select(*mouse, CONCENTRATION))
+        return folded.withColumnsRenamed({CONCENTRATION: f"{tissue}_concentration", "n_copies": f"n_{tissue}"})
+
+    pairs = readings_of("tumor").join(readings_of("plasma"), mouse)
+    for n_copies in ("n_tumor", "n_plasma"):
+        pairs = pairs.withColumn(n_copies, F.explode(F.sequence(F.lit(1), n_copies))).drop(n_copies)
+    ratio = F.col("tumor_concentration") / F.col("plasma_concentration")
+    return start_append(pairs.withColumn("ratio", ratio), warehouse, PAIRS, interval)
 
 
 def start_study_periods(

@@ -32,7 +32,7 @@ def start_pk_summary(measurements: DataFrame, warehouse: Warehouse, interval: st
     """Keep concentration statistics per protein, tissue and timepoint, counting a re-sent row once."""
     # State keys are compared by their bytes; adding 0 turns -0.0 into 0.0.
     usable = measurements.where(is_non_negative(CONCENTRATION)).withColumn(CONCENTRATION, F.col(CONCENTRATION) + 0.0)
-    once = with_fewer_copies(usable.select(*schemas.MEASUREMENT.names)).dropDuplicates()
+    once = with_fewer_copies(usable.select(*schemas.MEASUREMENT.names)).drop("n_copies").dropDuplicates()
     summary = grouped_stats(once, PK_KEYS, CONCENTRATION, "concentration")
     return start_upsert(summary, warehouse, PK_SUMMARY, PK_KEYS, interval)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_non_negative, is_positive
 from assaylake.jobs import job
+from assaylake.operators.aggregates import suits_sketches
 from assaylake.operators.clipping import sigma_clip
+from assaylake.operators.medians import COARSE, exact_percentiles
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.tables import read_table
 
@@ -20,12 +22,15 @@ SKETCH_BITS = 14
 
 def typical_ranges(measurements: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """`PERCENTILES` of usable concentrations per tissue and timepoint, each within n/`accuracy` ranks."""
-    estimates = F.percentile_approx(CONCENTRATION, list(PERCENTILES.values()), accuracy)
-    return (
-        measurements.where(is_non_negative(CONCENTRATION))
-        .groupBy("tissue", "timepoint")
-        .agg(F.count("*").alias("n_values"), *(estimates[i].alias(name) for i, name in enumerate(PERCENTILES)))
-    )
+    keys, usable = ("tissue", "timepoint"), measurements.where(is_non_negative(CONCENTRATION))
+    if suits_sketches(usable):
+        estimates = F.percentile_approx(CONCENTRATION, list(PERCENTILES.values()), accuracy)
+        columns = (estimates[number].alias(name) for number, name in enumerate(PERCENTILES))
+        return usable.groupBy(*keys).agg(F.count("*").alias("n_values"), *columns)
+    percents = [round(100 * share) for share in PERCENTILES.values()]
+    found = exact_percentiles(usable, keys, CONCENTRATION, percents, COARSE)
+    by_percent = found.groupBy(*keys, "n_values").pivot("percent", percents).max("percentile")
+    return by_percent.toDF(*keys, "n_values", *PERCENTILES)
 
 
 def clipped_exposure(measurements: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -64,25 +64,24 @@ def compare_delivery(staged: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def current_samples(measurements: DataFrame) -> DataFrame:
-    """One value per sample: the mean of the distinct usable readings in the latest run that has one."""
-    per_run = (
-        measurements.where(all_present(*SAMPLE_KEY) & is_non_negative(CONCENTRATION))
-        .groupBy(*SAMPLE_KEY, "run_id", CONCENTRATION)
-        .count()
-        .groupBy(*SAMPLE_KEY, "run_id")
-        .agg(
-            F.avg(CONCENTRATION).alias("mean"),
-            F.min(CONCENTRATION).alias("lowest"),
-            F.max(CONCENTRATION).alias("highest"),
-            F.sum("count").alias("count"),
-        )
-    )
-    return per_run.groupBy(*SAMPLE_KEY).agg(
+    """One value per sample: the mean of the distinct usable readings in the latest run that has one.
+
+    Nearly all samples have a single value, and one aggregate settles those. Only the readings of the
+    others are looked up again.
+    """
+    usable = measurements.where(all_present(*SAMPLE_KEY) & is_non_negative(CONCENTRATION))
+    samples = usable.groupBy(*SAMPLE_KEY).agg(
         F.max("run_id").alias("run_id"),
-        F.max_by("mean", "run_id").alias(CONCENTRATION),
-        F.sum("count").alias("n_rows"),
-        (F.min("lowest") < F.max("highest")).alias("conflicting"),
+        F.max(CONCENTRATION).alias(CONCENTRATION),
+        F.count("*").alias("n_rows"),
+        (F.min(CONCENTRATION) < F.max(CONCENTRATION)).alias("conflicting"),
     )
+    in_run = [*SAMPLE_KEY, "run_id"]
+    readings = usable.select(*in_run, F.col(CONCENTRATION).alias("reading"))
+    # Both branches keep every column of `samples`, so that Spark lets them share its shuffle.
+    latest = skew_safe_join(readings, samples.where("conflicting"), in_run).distinct()
+    resolved = latest.groupBy(*samples.columns).agg(F.avg("reading").alias("mean"))
+    return samples.where(~F.col("conflicting")).union(resolved.withColumn(CONCENTRATION, F.col("mean")).drop("mean"))
 
 
 @job

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from assaylake.jobs import all_jobs
 from assaylake.session import build_session
 from assaylake.sources.warehouse import Warehouse
 from tests.awkward_lab import write_awkward_lab
@@ -44,6 +45,13 @@ def any_lab(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def selected_jobs(request) -> dict:
+    """The jobs that the selected tests of this module take as their parameter `name`."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    return {name: job for name, job in all_jobs().items() if name in names}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

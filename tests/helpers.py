@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from assaylake import schemas
+from assaylake.jobs import Job
 
 NAN, INF = math.nan, math.inf
 BINDING_HEADER = ",".join(schemas.EXPERIMENT.names)
@@ -114,6 +117,23 @@ def final_plan(rows: DataFrame) -> str:
     return executed_plan(rows)
 
 
+class Outcome(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
+
+
+def run_side_by_side(spark, jobs: dict[str, Job], data_dir: str) -> dict[str, Future[Outcome]]:
+    """Run several jobs at a time on one session. That is quicker, and shows that they do not disturb each other."""
+
+    def run(job: Job) -> Outcome:
+        result = job(spark, data_dir)
+        return Outcome(result.columns, result.collect(), executed_plan(result))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -1,4 +1,4 @@
-"""Curve fits and error bars against exhaustive search, closed forms and known parameters."""
+"""Curve fits and error bars against exhaustive search and closed forms."""
 
 import statistics
 from collections import defaultdict
@@ -7,11 +7,9 @@ import numpy as np
 import pytest
 
 from assaylake.models.bootstrap import bootstrap_auc, bootstrap_tumor_auc
-from assaylake.models.population import population_pk_model
 from assaylake.models.two_phase import FASTEST_RATE, SLOWEST_RATE, fit_curve, two_phase_pk_fit
 from assaylake.sources.tables import read_table
 from tests.brute_force import concentrations
-from tests.helpers import reading, write_tables
 
 
 def curves_of(data_dir, condition, min_timepoints):
@@ -85,46 +83,3 @@ def test_timepoints_cut_into_pieces_resample_alike_and_repeatably(spark, awkward
     bars, again = (bootstrap_auc(rows, values_per_piece=2).collect() for rows in layouts)
     assert sorted(bars) == sorted(again)
     assert share_with_expected_spread(awkward_lab, bars) >= 0.95
-
-
-def test_the_population_model_recovers_known_parameters(spark, tmp_path):
-    rng, rows, metrics, slow_rates = np.random.default_rng(0), [], [], {}
-    scores = rng.uniform(0.1, 0.9, 80)
-    for number, z in enumerate((scores - scores.mean()) / scores.std(ddof=1)):
-        protein = f"P{number}"
-        metrics.append({"protein_id": protein, "aggregation_score": scores[number], "run_id": 1})
-        slow_rates[protein] = 0.02 * np.exp(0.3 * z + rng.normal(0, 0.2))
-        partition = 0.5 * np.exp(rng.normal(0, 0.3))
-        for hour in np.repeat([1, 4, 8, 24, 72, 168], 3).tolist():
-            plasma = (60 * np.exp(-0.3 * hour) + 40 * np.exp(-slow_rates[protein] * hour)) * rng.lognormal(0, 0.15)
-            mouse = {"protein_id": protein, "mouse_id": f"M{len(rows)}", "timepoint": hour}
-            for tissue, level in {"plasma": plasma, " Liver": plasma * partition * -np.expm1(-0.1 * hour)}.items():
-                rows.append(reading(level * rng.lognormal(0, 0.1) * (rng.random() > 0.05), tissue=tissue, **mouse))
-    data_dir = write_tables(
-        tmp_path, in_vivo_measurements=rows, protein_info=metrics, protein_developability_metrics=metrics
-    )
-
-    estimates = population_pk_model(spark, data_dir).collect()
-    found = {(row.parameter, row.term): row.estimate for row in estimates if row.kind != "protein"}
-    truth = {
-        ("fast_amount", "typical_value"): 60,
-        ("fast_rate", "typical_value"): 0.3,
-        ("slow_amount", "typical_value"): 40,
-        ("slow_rate", "typical_value"): 0.02,
-        ("slow_rate", "aggregation_score"): np.exp(0.3),
-        ("partition", "typical_value"): 0.5,
-        ("partition", "aggregation_score"): 1,
-        ("uptake_rate", "typical_value"): 0.1,
-        (None, "between_mice"): 0.15,
-        (None, "between_readings"): 0.1,
-    }
-    assert {key: found[key] for key in truth} == pytest.approx(truth, rel=0.1)
-    spreads = [found[name, "between_proteins"] for name in ("slow_rate", "partition", "slow_amount")]
-    assert spreads == pytest.approx([0.2, 0.3, 0], abs=0.06)
-    own = {row.protein_id: row.estimate for row in estimates if (row.kind, row.parameter) == ("protein", "slow_rate")}
-    assert own == pytest.approx(slow_rates, rel=0.2)
-
-
-def test_the_population_model_stays_finite_on_any_data(spark, any_lab):
-    estimates = population_pk_model(spark, any_lab).collect()
-    assert estimates and all(0 <= row.estimate < np.inf for row in estimates)

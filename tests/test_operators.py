@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from assaylake.operators.clipping import sigma_clip
 from assaylake.operators.components import connected_components
 from assaylake.operators.joins import as_of_join
-from assaylake.operators.medians import COARSE, FINE, exact_medians
+from assaylake.operators.medians import COARSE, FINE, exact_medians, exact_percentiles
 from assaylake.operators.ordering import rank_correlation, sliced, with_neighbours, with_running_total
 from assaylake.operators.skyline import pareto_front
 from tests.brute_force import clip_repeatedly, components_of
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import INF, NAN, assert_same_rows, settings
 
 
 @pytest.fixture
@@ -44,6 +44,13 @@ def test_medians_are_exact_however_close_the_values_lie(spark, rng, resolution):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_rank_can_be_found_among_infinities_and_nan(spark):
+    ascending = [-INF, -1e308, -1.0, 0.0, 1.0, 1 + 1e-6, 1 + 2e-6, 1e308, INF, NAN]
+    percents = range(10, 101, 10)
+    found = exact_percentiles(grouped(spark, {"all": [None, *reversed(ascending)]}), ["key"], "value", percents)
+    assert_same_rows(found, [("all", percent, 10, value) for percent, value in zip(percents, ascending)])
+
+
 def test_running_totals_and_neighbours_reach_across_slices(spark, rng):
     orders = {"hot": sorted(rng.sample(range(-5000, 5000), 600)), "sparse": [-4000, 10, 4000], None: [2**62, 2**62 + 1]}
     rows = [(key, order, order % 5) for key, values in orders.items() for order in values]

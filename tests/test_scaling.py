@@ -1,19 +1,25 @@
 """What keeps jobs working on a cluster: narrow scans, split hot keys, and writes that survive lost tasks."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from assaylake.operators.frames import with_fewer_copies
+from assaylake.jobs import equivalent_sql
+from assaylake.operators import aggregates
+from assaylake.operators.frames import scanned_bytes, with_fewer_copies
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.lineage import of_run
 from assaylake.session import SQL_DEFAULTS, build_session
 from assaylake.sources.scratch import materialize
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_table, table_path
 from assaylake.summaries.analytical import protein_master, summarize_pk, tissue_exposure_summary
-from tests.helpers import NAN, assert_same_rows, executed_plan, final_plan, settings
+from assaylake.summaries.exposure import approx_exposure_percentiles
+from assaylake.updates.samples import resolve_repeated_samples
+from tests.brute_force import concentrations
+from tests.helpers import NAN, assert_same_rows, executed_plan, final_plan, query, settings
 
 # Makes kilobytes look to the planner as gigabytes do on a cluster.
 AS_IF_LARGE = {
@@ -43,6 +49,26 @@ def test_distinct_counts_do_not_multiply_rows(spark, small_lab, job):
     assert "Expand" not in plan and len(of_mice) == 1 and len(of_mice[0]) <= 3
 
 
+def test_samples_with_and_without_conflicts_share_one_shuffle(spark, awkward_lab):
+    plan = final_plan(resolve_repeated_samples(spark, awkward_lab))
+    assert "ReusedExchange" in plan and len(scanned_columns(plan)) == 2
+
+
+def test_inputs_too_large_for_sketches_get_exact_percentiles(spark, awkward_lab, monkeypatch):
+    size = Path(table_path(awkward_lab, "in_vivo_measurements")).stat().st_size
+    assert scanned_bytes(read_table(spark, awkward_lab, "in_vivo_measurements").select("tissue")) == size
+    monkeypatch.setattr(aggregates, "MAX_SKETCHED_BYTES", size - 1)
+
+    summary, ranges = tissue_exposure_summary(spark, awkward_lab), approx_exposure_percentiles(spark, awkward_lab)
+    assert_same_rows(summary, query(awkward_lab, equivalent_sql(tissue_exposure_summary))[1])
+    expected = [
+        (*key, len(values), *(sorted(values)[(len(values) * percent - 1) // 100] for percent in (5, 25, 50, 75, 95)))
+        for key, values in concentrations(awkward_lab, "tissue, timepoint", "c >= 0").items()
+    ]
+    assert_same_rows(ranges, expected)
+    assert "percentile_approx" not in executed_plan(summary) + executed_plan(ranges)
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_join_with_its_own_aggregate_splits_the_hot_key(spark, hot_key):
     n_rows = 60_000
@@ -60,7 +86,7 @@ def test_a_join_with_its_own_aggregate_splits_the_hot_key(spark, hot_key):
 def test_copies_are_thinned_out_without_a_shuffle_or_a_lost_row(spark):
     distinct = [("a", 1.0), ("a", NAN), ("a", None), (None, 1.0), ("", 1.0), (None, None)]
     thinned = with_fewer_copies(spark.createDataFrame(distinct * 500, "key string, value double").coalesce(1))
-    assert_same_rows(thinned, distinct)
+    assert_same_rows(thinned, [(*row, 500) for row in distinct])
     assert "Exchange" not in executed_plan(thinned)
 
 

@@ -3,18 +3,22 @@
 import pytest
 
 from assaylake.jobs import all_jobs, equivalent_sql
-from tests.helpers import assert_same_rows, executed_plan, query
+from tests.helpers import assert_same_rows, query, run_side_by_side
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, any_lab, selected_jobs):
+    return run_side_by_side(spark, selected_jobs, any_lab)
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_equals_its_sql(spark, any_lab, name):
-    job = JOBS_WITH_SQL[name]
-    columns, expected = query(any_lab, equivalent_sql(job))
-    result = job(spark, any_lab)
+def test_job_equals_its_sql(any_lab, outcomes, name):
+    columns, expected = query(any_lab, equivalent_sql(JOBS_WITH_SQL[name]))
+    outcome = outcomes[name].result()
     assert expected
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
+    assert outcome.columns == columns
+    assert_same_rows(outcome.rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in outcome.plan]

@@ -19,8 +19,15 @@ from assaylake.streaming.ingest import (
     stream_clean_binding_files,
     stream_ingest_in_vivo,
 )
-from assaylake.streaming.plumbing import arriving_files, await_all, read_current
-from assaylake.streaming.studies import STUDIES, start_study_periods, stream_study_periods, stream_tumor_plasma_pairs
+from assaylake.streaming.plumbing import arriving_files, await_all, read_current, start_append
+from assaylake.streaming.studies import (
+    PAIRS,
+    STUDIES,
+    start_study_periods,
+    start_tumor_plasma_pairing,
+    stream_study_periods,
+    stream_tumor_plasma_pairs,
+)
 from assaylake.streaming.summaries import (
     stream_metrics_upsert,
     stream_pk_summary,
@@ -80,6 +87,25 @@ def test_a_batch_that_fails_is_taken_up_again(spark, warehouse, tmp_path, monkey
     assert_same_rows(summary.select("n_observations", "mean_concentration"), [(2, 2.0)])
 
 
+def test_a_failing_stream_stops_one_that_would_run_for_ever(spark, warehouse, tmp_path):
+    land(tmp_path, "in_vivo_delivery", [reading()])
+    stream = arriving_files(spark, tmp_path / "in_vivo_delivery.parquet", schemas.MEASUREMENT)
+    healthy = start_append(stream, warehouse, "healthy", "1 second")
+    failing = start_append(stream.selectExpr("1 / (timepoint - 24) AS ratio"), warehouse, "failing", "1 second")
+    with pytest.raises(StreamingQueryException):
+        await_all(healthy, failing)
+    assert not healthy.isActive
+
+
+def test_copies_of_a_reading_take_one_place_in_the_join_and_all_pair(spark, warehouse, tmp_path):
+    land(tmp_path, "in_vivo_delivery", [reading(6.0, tissue="tumor")] * 3000 + [reading(2.0, tissue="plasma")] * 2)
+    stream = arriving_files(spark, tmp_path / "in_vivo_delivery.parquet", schemas.MEASUREMENT)
+    pairing = start_tumor_plasma_pairing(stream, warehouse)
+    await_all(pairing)
+    assert pairing.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 2
+    assert_same_rows(warehouse.read(PAIRS).groupBy("ratio").count(), [(3.0, 6000)])
+
+
 def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, warehouse, tmp_path):
     for number, modified in enumerate([datetime(2026, 3, 1).timestamp(), datetime(2020, 1, 1).timestamp()]):
         land(tmp_path, "in_vivo_measurements", [reading()])
