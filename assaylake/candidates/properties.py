@@ -46,7 +46,8 @@ def shares_within_structure(catalog: DataFrame, metrics: DataFrame) -> DataFrame
     """For each metric, the share of proteins of the same structure type whose median is at most this one's."""
     members = catalog.where(all_present("protein_id", "structure_type"))
     members = members.select("protein_id", F.lower("structure_type").alias("structure_type")).distinct()
-    medians = members.join(property_medians(property_values(metrics, *SHARE_COLUMNS)), "protein_id", "left")
+    scores = property_medians(property_values(metrics, *SHARE_COLUMNS))
+    medians = skew_safe_join(members, scores, ["protein_id"], "left")
     peers = ["structure_type", "property"]
     ranks = value_ranks(medians.where(all_present("median")), peers, "median")
     return (

@@ -16,6 +16,7 @@ from assaylake.functions.numbers import exceeds, is_positive
 from assaylake.jobs import job
 from assaylake.kinetics.curves import timed_readings, trapezoid
 from assaylake.operators.aggregates import side_by_side
+from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.medians import exact_medians
 from assaylake.operators.ordering import top_per_group
 from assaylake.operators.skyline import pareto_front
@@ -25,7 +26,7 @@ from assaylake.sources.tables import read_tables
 
 def _under_targets(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     entries = catalog.where(all_present("target", "protein_id")).select("target", "protein_id").distinct()
-    return entries.join(proteins, "protein_id")
+    return skew_safe_join(entries, proteins, ["protein_id"])
 
 
 def tightest_binders(
@@ -90,7 +91,7 @@ def funnel(catalog: DataFrame, metrics: DataFrame, experiments: DataFrame, measu
         passed = passed & F.col(stage)
         counts.append(F.count_if(passed).alias(f"n_{stage}"))
     registered = catalog.where(all_present("protein_id")).select("target", "protein_id").distinct()
-    return registered.join(stages, "protein_id", "left").groupBy("target").agg(*counts)
+    return skew_safe_join(registered, stages, ["protein_id"], "left").groupBy("target").agg(*counts)
 
 
 @job

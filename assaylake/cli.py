@@ -73,15 +73,18 @@ def _clean(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(), all_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.data_dir, output_dir=options.output_dir)
-    else:
-        result = job(spark, options.data_dir)
-        if options.output_dir:
-            warehouse = Warehouse(spark, options.output_dir)
-            warehouse.replace(options.job, result)
-            result = warehouse.read(options.job)
+    job = all_jobs()[options.job]
+    parameters = inspect.signature(job).parameters
+    if options.run_id is not None and "run_id" not in parameters:
+        raise SystemExit(f"{options.job} takes no run id")
+    given = {"output_dir": options.output_dir, "run_id": options.run_id}
+    arguments = {name: value for name, value in given.items() if value is not None and name in parameters}
+
+    spark = build_session()
+    result = job(spark, options.data_dir, **arguments)
+    if options.output_dir and "output_dir" not in parameters:
+        warehouse = Warehouse(spark, options.output_dir)
+        result = warehouse.read(warehouse.replace(options.job, result).table_name)
     result.show(options.preview)
 
 
@@ -149,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name shown by `list`")
     run.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs, or a warehouse")
     run.add_argument("--output-dir", help="warehouse to keep the job's tables in")
+    run.add_argument("--run-id", type=int, help="run to tag the rows with, for jobs that tag them")
 
     add_command("list", _list, "list the jobs")
 

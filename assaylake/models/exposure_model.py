@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,18 @@ from assaylake.functions.numbers import is_positive
 from assaylake.functions.text import uniform_tissue
 from assaylake.jobs import job
 from assaylake.kinetics.curves import timed_readings
-from assaylake.models.features import PROPERTIES, examples, protein_properties, standardized, structure_types
+from assaylake.models.features import PROPERTIES, commonest, examples, protein_properties, standardized, structure_types
 from assaylake.operators.frames import spread
 from assaylake.schemas import CONCENTRATION
+from assaylake.session import run_together
 from assaylake.sources.tables import read_tables
 
 TRAITS = (*PROPERTIES, "log_affinity")
 HOURS_PER_WEEK = 168
 
+# How many values of each category get terms of their own. Rarer ones share the model's baseline.
+CATEGORY_SIZES = {"format": 20, "organ": 40, "phase": 1_000}
+
 
 def concentration_predictions(
     measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, experiments: DataFrame
@@ -45,7 +51,7 @@ def concentration_predictions(
         }
     )
     everyone, training = examples(spread(described, "protein_id"), "observed_log", "a positive concentration")
-    predicted = _pipeline().fit(training).transform(everyone)
+    predicted = _pipeline(training).fit(training).transform(everyone)
     return predicted.select("protein_id", "tissue", "timepoint", "held_out", "observed_log", "predicted_log")
 
 
@@ -58,14 +64,13 @@ def _traits(catalog: DataFrame, metrics: DataFrame, experiments: DataFrame) -> D
     return standardized(traits.withColumn("molecular_weight_da", F.log("molecular_weight_da")), TRAITS, limit=3.0)
 
 
-def _pipeline() -> Pipeline:
-    categories = ["format", "organ", "phase"]
-    numbers, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("number", "flags"))
+def _pipeline(training: DataFrame) -> Pipeline:
+    searches = (partial(commonest, training, name, size) for name, size in CATEGORY_SIZES.items())
+    values = run_together(training.sparkSession, *searches)
+    numbers, flags = ([f"{name}_{suffix}" for name in CATEGORY_SIZES] for suffix in ("number", "flags"))
     return Pipeline(
         stages=[
-            StringIndexer(
-                inputCols=categories, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
+            *map(partial(StringIndexerModel.from_labels, handleInvalid="keep"), values, CATEGORY_SIZES, numbers),
             OneHotEncoder(inputCols=numbers, outputCols=flags),
             VectorAssembler(inputCols=[*TRAITS, "format_flags"], outputCol="traits"),
             VectorAssembler(inputCols=["organ_flags", "weeks", "log_hours"], outputCol="setting"),

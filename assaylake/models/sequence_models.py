@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from assaylake.functions.properties import AMINO_ACIDS, if_valid, residue_count
 from assaylake.jobs import job
-from assaylake.models.features import clamp, examples, structure_types
+from assaylake.models.features import clamp, commonest, examples, structure_types
 from assaylake.operators.frames import spread
 from assaylake.schemas import struct_of
 from assaylake.sequences.variants import protein_sequences
@@ -26,6 +26,9 @@ from assaylake.sources.tables import read_table, read_tables
 RESULT = ("protein_id", "held_out", "observed", "predicted")
 N_TRIPLES = len(AMINO_ACIDS) ** 3
 
+# The classifier holds one weight per type and triple, and travels to every task: 64 MB at most.
+MAX_STRUCTURE_TYPES = 1_000
+
 
 def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each protein's observed aggregation score beside one predicted from its amino acid composition.
@@ -54,9 +57,12 @@ def structure_predictions(catalog: DataFrame) -> DataFrame:
     types = structure_types(catalog).withColumnRenamed("structure_type", "observed")
     proteins = spread(protein_sequences(catalog).join(types, "protein_id"))
     everyone, training = examples(proteins, "observed", "a structure type")
-    labels = StringIndexer(inputCol="observed", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    known_types = commonest(training, "observed", MAX_STRUCTURE_TYPES + 1)
+    if len(known_types) > MAX_STRUCTURE_TYPES:
+        raise ValueError(f"The catalog names more than {MAX_STRUCTURE_TYPES} structure types")
+    labels = StringIndexerModel.from_labels(known_types, "observed", "label")
     model = NaiveBayes(smoothing=0.05).fit(labels.transform(with_triple_counts(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=known_types)
     return names.transform(model.transform(with_triple_counts(everyone))).select(*RESULT)
 
 

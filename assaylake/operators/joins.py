@@ -40,5 +40,6 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str
 
 
 def replace_matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: `incoming`, plus the `stored` rows whose key does not occur in it."""
-    return skew_safe_join(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    """Upsert: `incoming`, plus the `stored` rows whose key does not occur in it. Columns that one lacks are null."""
+    kept = skew_safe_join(stored, incoming.select(*keys), keys, "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -24,6 +25,9 @@ SLICES_PER_TASK = 4
 # Keeps the sketch that each task reports for the cut points below a megabyte.
 MAX_SLICES = 4_096
 
+# From here on, different whole numbers can have the same double.
+EXACT_LIMIT = 2**53
+
 
 def cut_points(spark: SparkSession, number: Column, max_slices: int = MAX_SLICES) -> Column:
     """Aggregate: values that cut `number` into even slices. They affect balance, never results."""
@@ -40,10 +44,23 @@ def with_slice(rows: DataFrame, number: Column, cuts: Sequence[float] | None, na
     return sliced_rows.withColumn(name, F.col(name).cast("int")).drop("sliced_number")
 
 
-def sliced(rows: DataFrame, number: Column) -> DataFrame:
-    """Compute `rows` once and add their `SLICE` by `number`."""
-    stored = materialize(rows, cuts=cut_points(rows.sparkSession, number))
-    return with_slice(stored.frame, number, stored.totals["cuts"])
+def sliced(rows: DataFrame, number: Column, tiebreak: Column | None = None) -> DataFrame:
+    """Compute `rows` once and add their `SLICE` by `number`.
+
+    A number so common that it fills several slices is divided further by `tiebreak`, if there is one.
+    """
+    numbers = {"cuts": number} if tiebreak is None else {"cuts": number, "tie_cuts": tiebreak}
+    stored = materialize(rows, **{name: cut_points(rows.sparkSession, value) for name, value in numbers.items()})
+    cuts = stored.totals["cuts"] or []
+    in_slices = with_slice(stored.frame, number, cuts)
+    common = {cut for cut, following in pairwise(cuts) if cut == following and abs(cut) < EXACT_LIMIT}
+    if tiebreak is None or not common:
+        return in_slices
+    # A slice begins at its cut, so the tied rows come before all others in it.
+    n_parts = MAX_SLICES + 2
+    part = F.when(number.isin(*common), F.col("part")).otherwise(n_parts - 1)
+    in_parts = with_slice(in_slices, tiebreak, stored.totals["tie_cuts"], "part")
+    return in_parts.withColumn(SLICE, F.col(SLICE) * n_parts + part).drop("part")
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:

@@ -12,7 +12,7 @@ from assaylake.jobs import job
 from assaylake.plans.cleaning import clean_table
 from assaylake.plans.formatting import format_tables
 from assaylake.plans.ingest import load_binding, load_measurements, load_proteins
-from assaylake.plans.manifest import write_manifest
+from assaylake.plans.manifest import MANIFEST, write_manifest
 from assaylake.plans.reshape import RESHAPE_INPUTS, reshape
 from assaylake.plans.runs import DEFAULT_VERSION, REGISTRY, CodeVersion, Run
 from assaylake.quality.checks import DATA_CHECKS, all_findings
@@ -89,11 +89,16 @@ class Etl:
         run_together(self.spark, *(partial(self.run.step, name, getattr(self, f"_{name}")) for name in steps))
 
     def finalize(self) -> DataFrame:
-        """Write and return the manifest, and close the run. All steps but the optional ones must be finished."""
+        """Write and return the manifest, and close the run. All steps but the optional ones must be finished.
+
+        A database that holds the tables gets a copy, so that its users can trace a `run_id` too.
+        """
         self._require((*LOADS, *DERIVATIONS))
         written = (table for step in map(self.run.finished, STEPS) if step for table in step.tables)
         listed = [table for table in written if table.table_name != DATA_CHECKS]
         manifest = write_manifest(self.run.warehouse, self.run.run_id, self.run.version, listed)
+        if self.store is not self.run.warehouse:
+            self.store.replace(MANIFEST, self.run.warehouse.read(MANIFEST), partition_by="run_id")
         self.run.close()
         return manifest
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import is_positive
 from assaylake.functions.text import uniform_tissue
 from assaylake.kinetics.curves import timed_readings
-from assaylake.models.features import PROPERTIES, protein_properties, standardized
+from assaylake.models.features import PROPERTIES, commonest, protein_properties, standardized
 from assaylake.operators.frames import spread, with_columns_once
 from assaylake.population.model import OTHER_TISSUES, modelled_as
 from assaylake.schemas import CONCENTRATION
@@ -54,7 +54,7 @@ def log_readings(measurements: DataFrame) -> DataFrame:
     the moment of the dose, for which the model says 0.
     """
     readings = timed_readings(measurements.where(is_positive(CONCENTRATION)), ["protein_id", "mouse_id", "tissue"])
-    readings = with_columns_once(readings, organ=uniform_tissue("tissue"), level=F.log(CONCENTRATION))
+    readings = with_columns_once(readings, organ=uniform_tissue("tissue")).withColumn("level", F.log(CONCENTRATION))
     return readings.where((F.col("organ") == "plasma") | (F.col("timepoint") > 0))
 
 
@@ -100,8 +100,7 @@ def reduce_studies(measurements: DataFrame, catalog: DataFrame, metrics: DataFra
 
 
 def _modelled_tissues(readings: DataFrame) -> list[str]:
-    counts = readings.where(F.col("organ") != "plasma").groupBy("organ").count()
-    names = [row.organ for row in counts.orderBy(F.desc("count"), "organ").take(OWN_TISSUES + 1)]
+    names = commonest(readings.where(F.col("organ") != "plasma"), "organ", OWN_TISSUES + 1)
     return names if len(names) <= OWN_TISSUES else [*names[:OWN_TISSUES], OTHER_TISSUES]
 
 

@@ -38,7 +38,7 @@ _SETTINGS_LOCK = RLock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` and those given to `spark-submit` win over `SQL_DEFAULTS`.
 
-    The defaults only help speed; jobs give the same results on any other session.
+    The defaults only help speed; jobs give the same results on any session that ignores the case of column names.
     """
     builder = SparkSession.builder.appName("assaylake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -19,6 +19,7 @@ from assaylake.session import temporary_settings
 from assaylake.sources.deliveries import ACCEPTED, read_texts
 
 RECORD = schemas.struct_of(schemas.PROTEIN, developability_metrics=schemas.DELIVERED_METRICS)
+MAX_DOCUMENT_BYTES = 128 * 2**20
 
 
 def json_from_folder(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
@@ -50,7 +51,7 @@ def judge_documents(files: DataFrame) -> DataFrame:
     """Parsed `files` with `n_records`, `n_without_metrics` and a `status`.
 
     The status is the first that applies of `invalid_json`, `missing_key`, `empty`,
-    `missing_metrics` and `ok`.
+    `missing_metrics` and `ok`. A text that cannot be parsed and exceeds the size limit is `too_large`.
     """
     outlines = F.try_variant_get("proteins", "$", f"array<struct<{NESTED_METRICS}:struct<>>>")
     parsed = parse_documents(files).withColumn("metrics", outlines[NESTED_METRICS])
@@ -60,7 +61,8 @@ def judge_documents(files: DataFrame) -> DataFrame:
         n_without_metrics=F.coalesce(F.array_size(F.filter("metrics", F.isnull)), F.lit(0)).cast("long"),
     )
     status = (
-        F.when(~F.col("is_json"), "invalid_json")
+        F.when(~F.col("is_json") & (F.octet_length("content") > MAX_DOCUMENT_BYTES), "too_large")
+        .when(~F.col("is_json"), "invalid_json")
         .when(F.col("proteins").isNull(), "missing_key")
         .when(F.col("n_records") == 0, "empty")
         .when(F.col("n_without_metrics") > 0, "missing_metrics")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,6 +55,10 @@ class Table:
         """Small facts that were stored together with the rows, such as the deliveries they include."""
         return dict(self._current["labels"])
 
+    @property
+    def partition_by(self) -> str | None:
+        return self._current.get("partition_by")
+
     @property
     def paths(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -67,7 +71,7 @@ class Table:
             raise FileNotFoundError(f"No table at {self.folder.path}")
         schema = StructType.fromJson(self._current["schema"])
         reader = self.folder.spark.read.schema(schema)
-        if self._current["partition_by"]:
+        if self.partition_by:
             return reader.option("basePath", self.folder.path).parquet(*self.paths).select(*schema.names)
         return reader.parquet(*self.paths)
 
@@ -79,9 +83,7 @@ class Table:
         """Make `rows` the table's only content, optionally with one folder per value of a column."""
         load = _new_load()
         written = self._write(rows, load, partition_by)
-        folders = [load]
-        if partition_by:
-            folders = [f"{load}/{name}" for name in (self.folder / load).names() if name.startswith(f"{partition_by}=")]
+        folders = self._partitions_in(load, partition_by) if partition_by else [load]
         self._publish(folders, rows.schema, partition_by, labels)
         return written
 
@@ -101,11 +103,18 @@ class Table:
         Other partitions keep their files. Empty `rows` leave the partition empty.
         """
         self._require_partitioning(column)
-        partition = f"{column}={value}"
-        folder = f"{_new_load()}/{partition}"
+        folder = f"{_new_load()}/{column}={value}"
         written = self._write(rows.drop(column), folder)
-        others = [name for name in self._current["folders"] if not name.endswith(f"/{partition}")]
-        self._publish([*others, folder], rows.schema, column, labels)
+        self._publish([*self._partitions_but(column, [value]), folder], rows.schema, column, labels)
+        return written
+
+    def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> Written:
+        """Like `replace_partition` for several `values`, which all change at the same moment."""
+        self._require_partitioning(column)
+        load = _new_load()
+        written = self._write(rows, load, column)
+        folders = self._partitions_but(column, values) + self._partitions_in(load, column)
+        self._publish(folders, rows.schema, column, None)
         return written
 
     def superseded_folders(self) -> list[str]:
@@ -114,9 +123,16 @@ class Table:
         loads = [name for name in self.folder.names() if name.startswith(f"{LOAD}=")]
         return [(self.folder / name).path for name in loads if name not in in_use]
 
+    def _partitions_in(self, load: str, column: str) -> list[str]:
+        return [f"{load}/{name}" for name in (self.folder / load).names() if name.startswith(f"{column}=")]
+
+    def _partitions_but(self, column: str, values: Collection[int | str]) -> list[str]:
+        replaced = tuple(f"/{column}={value}" for value in values)
+        return [name for name in self._current["folders"] if not name.endswith(replaced)]
+
     def _require_partitioning(self, column: str | None) -> None:
-        if self.exists and self._current["partition_by"] != column:
-            raise ValueError(f"{self.name} is partitioned by {self._current['partition_by']}, not by {column}")
+        if self.exists and self.partition_by != column:
+            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, not by {column}")
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> Written:
         path = (self.folder / folder).path

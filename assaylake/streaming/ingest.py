@@ -53,10 +53,12 @@ def start_binding_cleaning(
 
 
 @job
-def stream_ingest_in_vivo(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_in_vivo(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = AD_HOC_RUN_ID
+) -> DataFrame:
     """Take in arriving measurements, quarantine the unsound ones, and return the table of sound rows."""
     warehouse = output_warehouse(spark, output_dir)
-    await_all(*start_measurement_ingest(arriving_table(spark, data_dir, "in_vivo_delivery"), warehouse, AD_HOC_RUN_ID))
+    await_all(*start_measurement_ingest(arriving_table(spark, data_dir, "in_vivo_delivery"), warehouse, run_id))
     return warehouse.read(SOUND_MEASUREMENTS)
 
 

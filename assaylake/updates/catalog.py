@@ -28,7 +28,7 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: int) -> Writ
     a row: `updated`, `inserted` or `kept`. Updates without an id are set aside in a table of their own.
     """
     table = warehouse.table(CATALOG)
-    stored = table.read().select(*schemas.PROTEIN.names, F.col("run_id").cast("long"), F.lit("kept").alias("action"))
+    stored = table.read().withColumn("action", F.lit("kept"))
     has_id = F.col("protein_id").isNotNull()
     latest = top_per_group(updates.where(has_id), ["protein_id"], [F.desc(name) for name in UPDATE_ORDER], 1)
     known = stored.select("protein_id").distinct().withColumn("action", F.lit("updated"))
@@ -52,7 +52,8 @@ def version_history(updates: DataFrame) -> DataFrame:
     described = [name for name in schemas.PROTEIN.names if name != "protein_id"]
     values = F.struct(*described, f"{NESTED_METRICS}.*").alias("values")
     once = updates.where(F.col("protein_id").isNotNull()).select("protein_id", *UPDATE_ORDER, values).distinct()
-    in_time = sliced(once, F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', changed_at)"))
+    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', changed_at)")
+    in_time = sliced(once, microseconds, tiebreak=F.col("update_id"))
 
     openers = (
         with_neighbours(in_time, ["protein_id"], UPDATE_ORDER, F.col("values"))
@@ -73,11 +74,13 @@ def version_history(updates: DataFrame) -> DataFrame:
 
 
 @job
-def upsert_protein_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_protein_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = AD_HOC_RUN_ID
+) -> DataFrame:
     """Merge revised and new protein records into the stored catalog, and return it."""
     warehouse = output_warehouse(spark, output_dir)
     adopt_table(warehouse, data_dir, CATALOG)
-    merge_catalog(warehouse, read_table(spark, data_dir, "protein_updates"), AD_HOC_RUN_ID)
+    merge_catalog(warehouse, read_table(spark, data_dir, "protein_updates"), run_id)
     return warehouse.read(CATALOG)
 
 

@@ -15,28 +15,37 @@ from assaylake.schemas import AD_HOC_RUN_ID, CONCENTRATION, SAMPLE_KEY
 from assaylake.session import run_together
 from assaylake.sources.store import Written
 from assaylake.sources.tables import adopt_table, read_table, read_tables
-from assaylake.sources.warehouse import Warehouse, output_warehouse
+from assaylake.sources.warehouse import Table, Warehouse, output_warehouse
 
 MEASUREMENTS = "in_vivo_measurements"
 INCOMPLETE_SAMPLES = "in_vivo_incomplete_samples"
 
 
-def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run_id: int) -> Written:
+def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run_id: int, into: str = MEASUREMENTS) -> Written:
     """Replace the stored rows of every delivered sample by its distinct delivered rows.
 
-    Delivered rows that do not name a sample in full are quarantined under this run's id.
+    Delivered rows that do not name a sample in full are quarantined under this run's id. If the table
+    has one folder per run, only the runs that hold a delivered sample are written again.
     """
-    table = warehouse.table(MEASUREMENTS)
     delivered = tag_run(delivery.select(*schemas.MEASUREMENT.names), run_id, "long")
     complete = all_present(*SAMPLE_KEY)
-    merged = replace_matching(table.read(), delivered.where(complete).distinct(), SAMPLE_KEY)
     return run_together(
         warehouse.spark,
-        lambda: table.replace(merged),
+        lambda: _merge_samples(warehouse.table(into), delivered.where(complete), run_id),
         lambda: warehouse.table(INCOMPLETE_SAMPLES).replace_partition(delivered.where(~complete), "run_id", run_id),
     )[0]
 
 
+def _merge_samples(table: Table, samples: DataFrame, run_id: int) -> Written:
+    stored = table.read()
+    if table.partition_by != "run_id":
+        return table.replace(replace_matching(stored, samples.distinct(), SAMPLE_KEY))
+    superseded = skew_safe_join(stored, samples.select(*SAMPLE_KEY), SAMPLE_KEY, "left_semi")
+    runs = {run_id, *(row.run_id for row in superseded.select("run_id").distinct().take(len(table.paths)))}
+    merged = replace_matching(stored.where(F.col("run_id").isin(*runs)), samples.distinct(), SAMPLE_KEY)
+    return table.replace_partitions(merged.hint("rebalance", "run_id"), "run_id", runs)
+
+
 def compare_delivery(staged: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered molecule, how many samples are new, unchanged, changed or not sent again.
 
@@ -85,11 +94,13 @@ def current_samples(measurements: DataFrame) -> DataFrame:
 
 
 @job
-def upsert_in_vivo_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_in_vivo_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = AD_HOC_RUN_ID
+) -> DataFrame:
     """Merge a delivery of new, corrected and re-sent samples into the staged measurements, and return them."""
     warehouse = output_warehouse(spark, output_dir)
     adopt_table(warehouse, data_dir, MEASUREMENTS)
-    merge_delivery(warehouse, read_table(spark, data_dir, "in_vivo_delivery"), AD_HOC_RUN_ID)
+    merge_delivery(warehouse, read_table(spark, data_dir, "in_vivo_delivery"), run_id)
     return warehouse.read(MEASUREMENTS)
 
 

@@ -77,6 +77,14 @@ def test_a_file_of_another_layout_is_staged_and_cleaned(warehouse, tmp_path):
     assert_same_rows(warehouse.read("cleaned_rates"), [(1, "P2", 12.0, 3)])
 
 
+def test_a_job_can_be_told_which_run_to_tag(warehouse, small_lab):
+    options = [f"--data-dir={small_lab}", f"--output-dir={warehouse.root.path}", "--run-id=12"]
+    main(["run", "pk_summary", *options])
+    assert_same_rows(warehouse.read("pk_summary").select("run_id").distinct(), [(12,)])
+    with pytest.raises(SystemExit, match="takes no run id"):
+        main(["run", "sampling_gaps", *options])
+
+
 def test_folders_of_replaced_rows_are_listed_for_retention(spark, warehouse, capsys):
     old, _ = (warehouse.replace("numbers", spark.range(size)) for size in (1, 2))
     warehouse.replace("others", spark.range(1))

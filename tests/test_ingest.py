@@ -18,6 +18,7 @@ from assaylake.plans.ingest import (
     split_protein_records,
 )
 from assaylake.plans.parsing import read_csv, read_proteins
+from assaylake.sources import json_files
 from assaylake.sources.csv_files import csv_from_folder, csv_from_table
 from assaylake.sources.json_files import json_from_folder, judge_documents
 from assaylake.sources.tables import read_parquet
@@ -160,6 +161,12 @@ def test_json_lines_are_judged_one_by_one(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read(REJECTED_PROTEIN_FILES).select("reason"), [("invalid_json",)])
 
 
+def test_an_unreadable_document_above_the_size_limit_is_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 10)
+    judged = judge_documents(protein_files(spark, SOUND_DOCUMENT, SOUND_DOCUMENT[:10], SOUND_DOCUMENT[:11]))
+    assert_same_rows(judged.select("file_id", "status"), [(1, "ok"), (2, "invalid_json"), (3, "too_large")])
+
+
 def test_json_validity_follows_the_standard(spark):
     record = '{"developability_metrics": {}, "theoretical_pi": %s}'
     texts = {"7": "ok", '7, "theoretical_pi": 8': "ok", **dict.fromkeys(["NaN", "07", "7,"], "invalid_json")}

@@ -69,6 +69,17 @@ def test_running_totals_and_neighbours_reach_across_slices(spark, rng):
     assert_same_rows(placed.select("key", "place", "position", "group_size", "previous", "following"), neighbours)
 
 
+def test_a_number_that_most_rows_share_is_sliced_by_the_tiebreak(spark, rng):
+    order = sorted((rng.choice([5, 5, rng.randrange(200)]), serial) for serial in rng.sample(range(9000), 900))
+    rows = spark.createDataFrame(order, "time long, serial long")
+    in_slices = sliced(rows, F.col("time"), tiebreak=F.col("serial"))
+    assert in_slices.groupBy("slice").count().agg(F.max("count")).first()[0] < 60
+    placed = with_neighbours(in_slices, [], ["time", "serial"], F.col("serial"))
+    serials = [None, *(serial for _, serial in order)]
+    expected = [(position, *neighbours) for position, neighbours in enumerate(pairwise(serials), start=1)]
+    assert_same_rows(placed.select("position", "previous", "serial"), expected)
+
+
 def test_rank_correlation_with_ties_and_a_constant_side(spark, rng):
     xs = [float(rng.randrange(8)) for _ in range(200)]
     ys = [x + rng.randrange(12) for x in xs]

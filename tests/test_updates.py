@@ -7,13 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from assaylake.jobs import equivalent_sql
 from assaylake.schemas import SAMPLE_KEY
 from assaylake.sources.tables import adopt_table, read_table
 from assaylake.updates.catalog import merge_catalog, protein_change_history, upsert_protein_catalog
 from assaylake.updates.incremental import add_delivery, read_summary, start_summary
-from assaylake.updates.rerun import MEASUREMENTS_BY_RUN, replace_run, rerun_replace_run
+from assaylake.updates.rerun import MEASUREMENTS_BY_RUN, replace_run, rerun_replace_run, store_by_run
 from assaylake.updates.samples import INCOMPLETE_SAMPLES, merge_delivery, upsert_in_vivo_delivery
-from tests.helpers import assert_same_rows, frame, read_rows, reading
+from tests.helpers import assert_same_rows, frame, query, read_rows, reading
 
 
 def test_merging_the_catalog_again_changes_no_value(spark, warehouse, awkward_lab):
@@ -30,6 +31,33 @@ def test_merging_a_delivery_again_changes_nothing(spark, warehouse, awkward_lab)
     assert warehouse.read(INCOMPLETE_SAMPLES).count() == len(incomplete) > 0
 
 
+def test_a_table_kept_by_run_is_merged_without_touching_other_runs(spark, warehouse, awkward_lab):
+    delivered = read_rows(awkward_lab, "in_vivo_delivery")
+    unrelated = reading(mouse_id="never sent again", run_id=50)
+    superseded = next(row for row in delivered if None not in map(row.get, SAMPLE_KEY)) | {"run_id": 51}
+    staged = [*read_rows(awkward_lab, "in_vivo_measurements"), unrelated, superseded]
+    store_by_run(warehouse.table(MEASUREMENTS_BY_RUN), frame(spark, "in_vivo_measurements", staged))
+    before = set(warehouse.table(MEASUREMENTS_BY_RUN).paths)
+
+    expected = [*query(awkward_lab, equivalent_sql(upsert_in_vivo_delivery))[1], unrelated.values()]
+    for _ in range(2):
+        merge_delivery(warehouse, frame(spark, "in_vivo_delivery", delivered), 1000, into=MEASUREMENTS_BY_RUN)
+        assert_same_rows(warehouse.read(MEASUREMENTS_BY_RUN), expected)
+    [untouched] = before & set(warehouse.table(MEASUREMENTS_BY_RUN).paths)
+    assert untouched.endswith("/run_id=50")
+
+
+@pytest.mark.parametrize(
+    "merge, table, source",
+    [(merge_catalog, "protein_info", "protein_updates"), (merge_delivery, "in_vivo_measurements", "in_vivo_delivery")],
+)
+def test_a_merge_keeps_further_columns_of_the_stored_rows(spark, warehouse, small_lab, merge, table, source):
+    warehouse.replace(table, read_table(spark, small_lab, table).withColumn("site", F.lit("east")))
+    merge(warehouse, read_table(spark, small_lab, source), 5000)
+    sites = warehouse.read(table).select(F.col("run_id") == 5000, "site").distinct()
+    assert_same_rows(sites, [(False, "east"), (True, None)])
+
+
 @pytest.mark.parametrize(
     "merge, table, source, column",
     [
