@@ -28,11 +28,17 @@ def split_records(content: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of one line, unquoted and otherwise unaltered."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
+    return F.transform(raw_fields(line), unquoted)
 
 
-def _unquote(field: Column) -> Column:
+def raw_fields(line: Column) -> Column:
+    """The fields of one line with their quotes. Unlike `split_fields`, this stays in generated code."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a field, otherwise unaltered."""
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -18,7 +18,7 @@ def json_type(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """The value as a double if it is a JSON number; null for `"1.5"`, `true` and the like."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def json_members(value: Column) -> Column:

@@ -18,6 +18,11 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some programs put at its start."""
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def uniform_id(identifier: Column | str) -> Column:
     """An identifier in upper case, without surrounding spaces."""
     return F.upper(F.trim(identifier))

@@ -11,9 +11,12 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from assaylake.session import tune
 
 Job = Callable[..., DataFrame]
 
@@ -21,9 +24,15 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer `function` on the command line under its own name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer `function` on the command line under its own name, and `tune` whichever session it is given."""
+
+    @wraps(function)
+    def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
+        tune(spark)
+        return function(spark, *arguments, **options)
+
+    _JOBS[function.__name__] = tuned
+    return tuned
 
 
 def all_jobs() -> dict[str, Job]:
@@ -34,5 +43,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB statement kept beside a job that says what it returns, if SQL can say so."""
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,7 +1,9 @@
 """One nonlinear mixed-effects model of plasma and tissue kinetics over all studies.
 
     plasma(t) = fast_amount * exp(-fast_rate * t) + slow_amount * exp(-slow_rate * t)
-    tissue(t) = plasma(t) * partition * (1 - exp(-uptake_rate * t))
+    tissue(t) = partition * slow_amount * exp(-slow_rate * t) * (1 - exp(-uptake_rate * t))
+
+A tissue is a peripheral compartment: it fills at a rate of its own and then falls with the slow phase.
 
 The logarithm of every parameter is a population value plus a random effect of the protein. For the
 slow rate and the partitions it also depends linearly on the protein's standardized properties. Each

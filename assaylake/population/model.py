@@ -52,7 +52,7 @@ class PopulationModel:
             F.element_at(log_values, len(PLASMA_PARAMETERS) + block * len(self.tissues) + number) for block in (0, 1)
         )
         taken_up = partition + F.log(-F.expm1(-hours * F.exp(uptake_rate)))
-        return plasma + F.when(organ == "plasma", 0.0).otherwise(taken_up)
+        return F.when(organ == "plasma", plasma).otherwise(slow + taken_up)
 
 
 def modelled_as(organ: Column, tissues: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,43 +87,56 @@ def _score_and_information(
     """Per protein, the gradient and the Gauss-Newton curvature of the log likelihood of its cohorts.
 
     The inverse covariance of a cohort's means is `weight` times the identity, less a `shared` part that
-    comes from the mouse factor. Plasma parameters act on all of the means, tissue parameters on one each.
+    comes from the mouse factor. A tissue's parameters act on its own mean alone, so most of the first
+    part is zero and only its other entries are computed.
     """
     hours, n_mice, levels = cohorts[:, :1], cohorts[:, 1:2], cohorts[:, 2:]
     seen = ~np.isnan(levels)
-    n_seen, by_partition = seen.sum(axis=1, keepdims=True), seen[:, 1:]
-    weight = n_mice / model.reading_variance
+    weight, n_seen = n_mice / model.reading_variance, seen.sum(axis=1, keepdims=True)
     shared = weight * model.mouse_variance / (model.reading_variance + n_seen * model.mouse_variance)
+    bounds = np.cumsum([0, *n_cohorts])
 
-    fitted, by_plasma, by_uptake = _log_curves(log_values, hours)
-    by_uptake *= by_partition
-    slopes = np.hstack([n_seen * by_plasma, by_partition, by_uptake])
-    errors = np.where(seen, levels - fitted, 0)
-    error = errors.sum(axis=1, keepdims=True)
-    scores = weight * np.hstack([by_plasma * error, errors[:, 1:], by_uptake * errors[:, 1:]]) - shared * error * slopes
+    def per_protein(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, bounds[:-1])
+
+    fitted, in_plasma, in_tissue, by_uptake = _log_curves(log_values, hours)
+    in_plasma, by_partition, by_uptake = in_plasma * seen[:, :1], seen[:, 1:], by_uptake * seen[:, 1:]
+
+    def summed_slopes(amounts: np.ndarray) -> np.ndarray:
+        """Per cohort and parameter, the derivatives of its means, each times its amount, added up."""
+        common = in_plasma * amounts[:, :1] + in_tissue * amounts[:, 1:].sum(axis=1, keepdims=True)
+        return np.hstack([common, amounts[:, 1:], by_uptake * amounts[:, 1:]])
+
+    errors, slopes = np.where(seen, levels - fitted, 0), summed_slopes(seen)
+    score = per_protein(weight * summed_slopes(errors) - shared * errors.sum(axis=1, keepdims=True) * slopes)
 
-    bounds = np.cumsum([0, *n_cohorts])
     weighted = -shared * slopes
-    weighted[:, :N_PLASMA] += weight * by_plasma
+    weighted[:, :N_PLASMA] += weight * in_tissue
     information = np.stack([weighted[start:end].T @ slopes[start:end] for start, end in pairwise(bounds)])
+    beyond_tissue = weight * (in_plasma - in_tissue)
+    information[:, :N_PLASMA, :N_PLASMA] += per_protein(beyond_tissue[:, :, None] * in_plasma[:, None])
     information[:, N_PLASMA:, :N_PLASMA] = information[:, :N_PLASMA, N_PLASMA:].mT
     partition = N_PLASMA + np.arange(len(model.tissues))
-    uptake = partition + len(model.tissues)
-    for row, of_row in ((partition, by_partition), (uptake, by_uptake)):
-        for column, of_column in ((partition, by_partition), (uptake, by_uptake)):
-            information[:, row, column] += np.add.reduceat(weight * of_row * of_column, bounds[:-1])
-    return np.add.reduceat(scores, bounds[:-1]), information
+    own = ((partition, by_partition), (partition + len(model.tissues), by_uptake))
+    for (row, of_row), (column, of_column) in product(own, own):
+        information[:, row, column] += per_protein(weight * of_row * of_column)
+    return score, information
+
 
+def _log_curves(log_values: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per cohort, the log levels, plasma first, and three kinds of derivative.
 
-def _log_curves(log_values: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cohort: log levels, plasma first, and their derivatives by the plasma parameters and by the uptake rates."""
+    They are those of plasma and of any tissue by the plasma parameters, and of each tissue by its uptake rate.
+    """
     log_amounts, log_rates = log_values[:, 0:N_PLASMA:2], log_values[:, 1:N_PLASMA:2]
     log_partitions, log_uptake_rates = np.hsplit(log_values[:, N_PLASMA:], 2)
     decay = hours * np.exp(log_rates)
-    phases = log_amounts - decay
-    plasma = np.logaddexp(phases[:, :1], phases[:, 1:])
-    shares = np.exp(phases - plasma)
+    fast, slow = np.hsplit(log_amounts - decay, 2)
+    plasma = np.logaddexp(fast, slow)
     uptake = np.maximum(hours * np.exp(log_uptake_rates), 1e-12)
     filled = -np.expm1(-uptake)
-    by_plasma = np.stack([shares, -shares * decay], axis=2).reshape(-1, N_PLASMA)
-    return np.hstack([plasma, plasma + log_partitions + np.log(filled)]), by_plasma, uptake * (1 - filled) / filled
+
+    of_phases = np.stack([np.ones_like(decay), -decay], axis=2).reshape(-1, N_PLASMA)
+    in_plasma = of_phases * np.exp(np.hstack([fast, fast, slow, slow]) - plasma)
+    levels = np.hstack([plasma, slow + log_partitions + np.log(filled)])
+    return levels, in_plasma, of_phases * [0, 0, 1, 1], uptake * (1 - filled) / filled

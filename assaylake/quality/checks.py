@@ -148,10 +148,7 @@ def _failures_per_protein(rows: DataFrame, table_name: str, checks: Mapping[str,
 
 
 def _as_findings(failures: DataFrame, suite: str) -> DataFrame:
-    known = [*failures.columns, "suite"]
-    return failures.withColumn("suite", F.lit(suite)).select(
-        *((F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in FINDING)
-    )
+    return failures.withColumn("suite", F.lit(suite)).to(FINDING)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Following rejected JSON deliveries until a later delivery of the same name mends them."""
+"""Following rejected deliveries until a later delivery of the same name mends them."""
 
 from __future__ import annotations
 
@@ -17,15 +17,15 @@ from assaylake.sources.warehouse import output_warehouse
 RETRY_FOLDER = "retry_protein_files"
 
 
-def track_retries(store: TableStore, documents: DataFrame) -> DataFrame:
-    """Refresh the retry folder, and return one row per file name that was ever rejected.
+def track_retries(store: TableStore, judged: DataFrame, folder: str = RETRY_FOLDER) -> DataFrame:
+    """Refresh the retry `folder` from `judged` JSON or CSV files, and return one row per file name that was ever rejected.
 
     A name is `waiting` while its latest delivery is a rejected one; the retry folder holds exactly
     those deliveries, with text and reason. Otherwise it is `recovered`, by the delivery that followed
     its last rejection.
     """
     content = F.when(~is_accepted(), F.col("content")).alias("content")
-    attempts = materialize(judge_documents(documents).select(*FILE_COLUMNS, "status", content)).frame
+    attempts = materialize(judged.select(*FILE_COLUMNS, "status", content)).frame
     arrival = F.struct("delivered_at", "file_id")
     troubled = (
         attempts.groupBy("file_name")
@@ -39,7 +39,7 @@ def track_retries(store: TableStore, documents: DataFrame) -> DataFrame:
     )
 
     waiting = troubled.where(F.col("last") == F.col("last_rejected")).select("last.file_id")
-    store.replace(RETRY_FOLDER, rejected_files(attempts).join(waiting, "file_id", "left_semi"))
+    store.replace(folder, rejected_files(attempts).join(waiting, "file_id", "left_semi"))
 
     next_attempt = F.min(F.when(arrival > F.col("last_rejected"), arrival))
     return (
@@ -53,4 +53,5 @@ def track_retries(store: TableStore, documents: DataFrame) -> DataFrame:
 @job
 def retry_rejected_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a retry folder of rejected JSON deliveries, and report which were mended since."""
-    return track_retries(output_warehouse(spark, output_dir), read_table(spark, data_dir, "protein_files"))
+    judged = judge_documents(read_table(spark, data_dir, "protein_files"))
+    return track_retries(output_warehouse(spark, output_dir), judged)

@@ -18,11 +18,13 @@ from assaylake.schemas import CONCENTRATION, STAGED_TABLES
 from assaylake.sources.tables import read_table, read_tables
 
 
-def scorecard(findings: DataFrame, staged: Mapping[str, DataFrame], sigmas: float = 3.0) -> DataFrame:
+def scorecard(
+    findings: DataFrame, staged: Mapping[str, DataFrame], smallest_rise: float = 0.25, sigmas: float = 3.0
+) -> DataFrame:
     """Per run, table and failed check, the share of failing rows beside that of all earlier runs.
 
-    A check `got_worse` if the share rose by more than `sigmas` standard errors. Both windows run over
-    counts, one row per run.
+    A check `got_worse` if the share rose by more than `smallest_rise` of itself and by more than `sigmas`
+    standard errors. Both windows run over counts, one row per run.
     """
 
     def in_earlier_runs(count: str, *keys: str) -> Column:
@@ -42,6 +44,7 @@ def scorecard(findings: DataFrame, staged: Mapping[str, DataFrame], sigmas: floa
     share, earlier_share = F.col("n_failing") / F.col("n_rows"), F.try_divide("failing_before", "rows_before")
     pooled = (F.col("n_failing") + F.col("failing_before")) / (F.col("n_rows") + F.col("rows_before"))
     std_error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_rows") + F.try_divide(F.lit(1), "rows_before")))
+    noise = F.greatest(sigmas * std_error, smallest_rise * earlier_share)
     return failures.join(sizes, ["table_name", "run_id"]).select(
         "run_id",
         "table_name",
@@ -50,7 +53,7 @@ def scorecard(findings: DataFrame, staged: Mapping[str, DataFrame], sigmas: floa
         "n_failing",
         share.alias("share"),
         earlier_share.alias("earlier_share"),
-        F.coalesce(share - earlier_share > sigmas * std_error, F.lit(False)).alias("got_worse"),
+        F.coalesce(share - earlier_share > noise, F.lit(False)).alias("got_worse"),
     )
 
 

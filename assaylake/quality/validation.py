@@ -21,7 +21,7 @@ REJECTIONS = {
     "no_rows": (ValueError, "is empty below its header"),
     "missing_columns": (ValueError, "lacks required columns"),
     "invalid_json": (ValueError, "is not valid JSON"),
-    "too_large": (ValueError, "is too large for one document; split it or use JSON Lines"),
+    "too_large": (ValueError, "is unsound or too large to be parsed in one piece"),
     "missing_key": (KeyError, "has no 'proteins' member"),
     "empty": (ValueError, "has an empty 'proteins' member"),
     "missing_metrics": (KeyError, f"has records without '{schemas.NESTED_METRICS}'"),

@@ -22,30 +22,35 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-SQL_DEFAULTS = {
+# These affect speed, never results.
+TUNING = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above this many groups per task, sketches are built by sorting. Tissues and payloads give a few hundred.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A reading takes about six bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.session.timeZone": "UTC",
 }
 
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+
 _SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` and those given to `spark-submit` win over `SQL_DEFAULTS`.
-
-    The defaults only help speed; jobs give the same results on any session that ignores the case of column names.
-    """
+    """Start or reuse a session. `settings` and those given to `spark-submit` win over `SQL_DEFAULTS` and `TUNING`."""
     builder = SparkSession.builder.appName("assaylake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_unchosen(spark, SQL_DEFAULTS)
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply `TUNING`, and on one machine a shuffle partition per core, wherever the caller has chosen nothing."""
+    _set_unchosen(spark, TUNING)
     if is_local(spark):
         _set_unchosen(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
-    return spark
 
 
 @contextmanager

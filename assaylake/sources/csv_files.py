@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
-from assaylake.functions.csv_text import split_fields, split_lines, split_records
+from assaylake.functions.csv_text import raw_fields, split_fields, split_lines, split_records, unquoted
 from assaylake.functions.numbers import parse_decimal
 from assaylake.functions.text import empty_to_null
 from assaylake.operators.frames import with_columns_once
@@ -48,9 +48,9 @@ class CsvFiles:
         return CsvFiles(files, self._lines_of)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """One row per data line of `files`: their columns, `row_no` from 0 and the line's `fields`."""
+        """One row per data line of `files`: their columns, `row_no` from 0 and the line's still quoted `fields`."""
         lines = self._lines_of(files.drop("content"))
-        return with_columns_once(lines, fields=split_fields(F.col("line"))).drop("line")
+        return with_columns_once(lines, fields=raw_fields(F.col("line"))).drop("line")
 
     def records(self, files: DataFrame, schema: StructType) -> DataFrame:
         """The lines of accepted `files`, each with a `record` of the columns of `schema`, matched by name.
@@ -58,16 +58,20 @@ class CsvFiles:
         Empty and missing fields are null, and so are numbers that are not written as decimals.
         """
         places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-        texts = (empty_to_null(F.get("fields", F.col("places")[number])) for number in range(len(schema)))
-        values = (_typed(text, column.dataType).alias(column.name) for text, column in zip(texts, schema))
         lines = self.lines(with_columns_once(files, places=places))
-        return lines.withColumn("record", F.struct(*values)).drop("fields", "places")
+        texts = {f"text_{number}": _text_at(F.col("places")[number]) for number in range(len(schema))}
+        values = (_typed(F.col(text), column.dataType).alias(column.name) for text, column in zip(texts, schema))
+        return lines.withColumns(texts).withColumn("record", F.struct(*values)).drop("fields", "places", *texts)
 
     def cells(self) -> DataFrame:
         """One row per data line and header position of every file, holding the field as text."""
         positions = F.posexplode("header").alias("column_no", "column_name")
         cells = self.lines(self.files).select("file_id", "row_no", positions, "fields")
-        return cells.withColumn("value", empty_to_null(F.get("fields", "column_no"))).drop("fields")
+        return cells.withColumn("value", _text_at(F.col("column_no"))).drop("fields")
+
+
+def _text_at(place: Column) -> Column:
+    return empty_to_null(unquoted(F.get("fields", place)))
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.functions.text import without_byte_order_mark
 from assaylake.sources.tables import plain_read_errors
 
 ACCEPTED = "ok"
 FILE_COLUMNS = ("file_id", "file_name", "delivered_at")
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def is_accepted() -> Column:
@@ -55,8 +55,7 @@ def read_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFra
     text = folder_reader(spark).text(str(path), wholetext=not by_line)
     if by_line:
         text = text.where(F.trim("value") != "")
-    value = F.col("value")
-    content = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    content = without_byte_order_mark(F.col("value"))
     filled = text.select(F.input_file_name().alias("uri"), content.alias("content")).join(listing, "uri")
     empty = listing.where(F.col("delivered_at").isNull()).withColumn("content", F.lit(""))
     return filled.unionByName(empty).select(*FILE_COLUMNS, "content")

@@ -1,8 +1,8 @@
 """Delivered JSON documents of the form `{"proteins": [record, ...]}`.
 
 Documents are parsed into VARIANT, which keeps what a fixed schema loses: whether a member is
-absent or null, and whether a number was really written as one. One document may be up to the
-128 MiB that a VARIANT holds; larger exports come as many files or as JSON Lines.
+absent or null, and whether a number was really written as one. A VARIANT holds 128 MiB, so
+larger files are first taken apart into their records.
 """
 
 from __future__ import annotations
@@ -26,23 +26,51 @@ def json_from_folder(spark: SparkSession, path: str, json_lines: bool = False) -
     """The JSON file at `path` or all files below it, as rows with their `content`.
 
     With `json_lines`, every line holds one record and is a document of its own. Such files are
-    read in splits, and a broken line is rejected without the rest of its file.
+    read in splits, and a broken line is rejected without the rest of its file. Otherwise a file is
+    read by one task and has to fit into its memory.
     """
     texts = read_texts(spark, path, by_line=json_lines)
-    if not json_lines:
-        return texts
-    return texts.withColumn("content", F.concat(F.lit('{"proteins": ['), "content", F.lit("]}")))
+    return texts.withColumn("content", _as_document(F.col("content"))) if json_lines else split_large_documents(texts)
+
+
+def split_large_documents(files: DataFrame) -> DataFrame:
+    """Replace each sound document that may not fit a VARIANT by one document per record.
+
+    An unsound one stays in one piece, so a file is still accepted or rejected as a whole.
+    """
+    standard = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outline = F.from_json(_sealed(), "array<struct<proteins:array<string>,seal:string>>", standard)
+    # A VARIANT can be somewhat larger than its text.
+    outlined = with_columns_once(files, outline=F.when(F.octet_length("content") > MAX_DOCUMENT_BYTES // 2, outline))
+
+    records, seal = F.get("outline", 0)["proteins"], F.get("outline", 1)["seal"]
+    metrics = F.transform(records, lambda record: F.from_json(record, f"{NESTED_METRICS} struct<>")[NESTED_METRICS])
+    is_sound = (seal == _checksum()) & (F.size(records) > 0) & F.forall(metrics, F.isnotnull)
+    documents = F.when(is_sound, F.transform(records, _as_document)).otherwise(F.array("content"))
+    return outlined.withColumn("content", F.explode(documents)).drop("outline")
+
+
+def _as_document(record: Column) -> Column:
+    return F.concat(F.lit('{"proteins": ['), record, F.lit("]}"))
+
+
+def _checksum() -> Column:
+    return F.xxhash64("content").cast("string")
+
+
+def _sealed() -> Column:
+    """`[content, {"seal": checksum}]`.
+
+    Spark stops reading after the first JSON value. Finding the seal in second place proves that nothing followed it.
+    """
+    return F.concat(F.lit("["), "content", F.lit(', {"seal": "'), _checksum(), F.lit('"}]'))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """`files` with `is_json`, and with the VARIANT `proteins` where a valid document has that member."""
-    # Spark stops reading after the first JSON value. Parsing `[content, checksum]` and finding the
-    # checksum in second place proves that nothing else followed it.
-    checksum = F.xxhash64("content").cast("string")
-    sealed = F.concat(F.lit("["), F.col("content"), F.lit(',"'), checksum, F.lit('"]'))
     with temporary_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = with_columns_once(files, sealed=F.try_parse_json(sealed))
-    checked = parsed.withColumn("is_json", F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(checksum))
+        parsed = with_columns_once(files, sealed=F.try_parse_json(_sealed()))
+    checked = parsed.withColumn("is_json", F.try_variant_get("sealed", "$[1].seal", "string").eqNullSafe(_checksum()))
     proteins = F.when(F.col("is_json"), F.try_variant_get("sealed", "$[0].proteins", "variant"))
     return checked.withColumn("proteins", proteins).drop("sealed")
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from assaylake import schemas
+from assaylake.functions.text import without_byte_order_mark
 from assaylake.session import temporary_settings
 from assaylake.sources.locations import Location
 from assaylake.sources.tables import table_path
@@ -47,14 +48,21 @@ def arriving_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are in, or land in, the folder `path`. It may also name a single file."""
-    source = Location(spark, path)
-    if not source.exists():
-        raise FileNotFoundError(f"Input not found: {path}")
-    if source.file_system.getFileStatus(source.hadoop_path).isFile():
-        # The file source takes a folder or a pattern, so a file is named by a pattern that only it matches.
-        path = re.sub(r"([^/]+)$", r"{\1}", source.path)
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(str(path))
+    return _arriving(spark, path, "parquet", schema, files_per_batch)
+
+
+def arriving_texts(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The text files that land at or below `path`, as delivered files. Empty ones are passed over.
+
+    `file_id` is a hash of the path, so it stays the same if a batch has to be read again.
+    """
+    texts = _arriving(spark, path, "text", None, files_per_batch, wholetext=True, recursiveFileLookup=True)
+    return texts.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        without_byte_order_mark(F.col("value")).alias("content"),
+    )
 
 
 def arriving_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,6 +125,19 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _arriving(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | None, files_per_batch: int, **options: bool
+) -> DataFrame:
+    source = Location(spark, path)
+    if not source.exists():
+        raise FileNotFoundError(f"Input not found: {path}")
+    if source.file_system.getFileStatus(source.hadoop_path).isFile():
+        # The file source takes a folder or a pattern, so a file is named by a pattern that only it matches.
+        path = re.sub(r"([^/]+)$", r"{\1}", source.path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **options)
+    return reader.load(str(path), file_format, schema)
+
+
 def _current(table: Table) -> DataFrame:
     rows = table.read()
     if len(table.paths) > 1:

@@ -161,6 +161,22 @@ def test_json_lines_are_judged_one_by_one(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read(REJECTED_PROTEIN_FILES).select("reason"), [("invalid_json",)])
 
 
+def test_documents_taken_apart_for_their_size_load_like_whole_ones(spark, warehouse, tmp_path, monkeypatch):
+    def load():
+        documents = json_from_folder(spark, folder)
+        load_proteins(warehouse, documents, 1)
+        rejected = warehouse.read(REJECTED_PROTEIN_FILES).select("file_id", "content")
+        return documents.count(), [rejected, *map(warehouse.read, ("protein_info", "protein_developability_metrics"))]
+
+    folder = folder_of(tmp_path, JSON_FILES)
+    n_whole, expected = load()
+    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 0)
+    n_apart, found = load()
+    assert n_apart == n_whole + 2
+    for tables in zip(found, expected):
+        assert_same_rows(*tables)
+
+
 def test_an_unreadable_document_above_the_size_limit_is_told_apart(spark, monkeypatch):
     monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 10)
     judged = judge_documents(protein_files(spark, SOUND_DOCUMENT, SOUND_DOCUMENT[:10], SOUND_DOCUMENT[:11]))

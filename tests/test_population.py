@@ -24,11 +24,11 @@ def known_lab(tmp_path_factory):
         slow_rates[protein] = 0.02 * np.exp(0.3 * z + rng.normal(0, 0.2))
         partition = 0.5 * np.exp(rng.normal(0, 0.3))
         for hour in np.repeat([1, 4, 8, 24, 72, 168], 3).tolist():
-            typical = 60 * np.exp(-0.3 * hour) + 40 * np.exp(-slow_rates[protein] * hour)
-            plasma = typical * rng.lognormal(0, MOUSE_DEVIATION)
+            slow, factor = 40 * np.exp(-slow_rates[protein] * hour), rng.lognormal(0, MOUSE_DEVIATION)
+            levels = {"plasma": 60 * np.exp(-0.3 * hour) + slow, " Liver": slow * partition * -np.expm1(-0.1 * hour)}
             mouse = {"protein_id": protein, "mouse_id": f"M{len(rows)}", "timepoint": hour}
-            for tissue, level in {"plasma": plasma, " Liver": plasma * partition * -np.expm1(-0.1 * hour)}.items():
-                value = level * rng.lognormal(0, READING_DEVIATION) * (rng.random() > 0.05)
+            for tissue, level in levels.items():
+                value = level * factor * rng.lognormal(0, READING_DEVIATION) * (rng.random() > 0.05)
                 rows.append(reading(value, tissue=tissue, **mouse))
     tables = {"in_vivo_measurements": rows, "protein_info": metrics, "protein_developability_metrics": metrics}
     return write_tables(tmp_path_factory.mktemp("known_lab"), **tables), slow_rates
@@ -87,9 +87,9 @@ def test_own_parameters_maximize_the_likelihood_with_full_covariances():
 
     def curves(log_values):
         fast, fast_rate, slow, slow_rate, *tissues = np.exp(log_values)
-        plasma = fast * np.exp(-fast_rate * hours) + slow * np.exp(-slow_rate * hours)
-        shares = [1 + 0 * hours, *(tissues[i] * (1 - np.exp(-tissues[i + 2] * hours)) for i in range(2))]
-        return np.log(plasma * shares).T
+        terminal = slow * np.exp(-slow_rate * hours)
+        in_tissues = (terminal * tissues[i] * (1 - np.exp(-tissues[i + 2] * hours)) for i in range(2))
+        return np.log([fast * np.exp(-fast_rate * hours) + terminal, *in_tissues]).T
 
     def cost(log_values, levels):
         total = ((log_values - typical) ** 2 / model.protein_variances).sum()

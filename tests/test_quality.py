@@ -6,6 +6,7 @@ from assaylake.plans.cleaning import clean_table
 from assaylake.quality.checks import DATA_CHECKS, data_checks_binding, data_checks_in_vivo
 from assaylake.quality.retries import RETRY_FOLDER, track_retries
 from assaylake.quality.validation import table_verdicts, validate_table_schemas
+from assaylake.sources.json_files import judge_documents
 from tests.awkward_lab import SOUND_DOCUMENT
 from tests.helpers import INF, NAN, assert_same_rows, delivered, frame, reading, write_tables
 
@@ -29,12 +30,12 @@ def test_nan_is_found_in_a_file_whose_statistics_look_sound(spark, tmp_path):
 def test_the_retry_folder_holds_the_last_attempt_of_waiting_files(spark, warehouse):
     attempts = delivered("{", '{"proteins": []}', "", SOUND_DOCUMENT, SOUND_DOCUMENT, names=["a", "a", "b", "b", "a"])
     for _ in range(2):
-        report = track_retries(warehouse, frame(spark, "protein_files", attempts[:4]))
+        report = track_retries(warehouse, judge_documents(frame(spark, "protein_files", attempts[:4])))
     assert_same_rows(report, [("a", 2, 2, 2, None, "waiting"), ("b", 2, 1, 3, 4, "recovered")])
     waiting = warehouse.read(RETRY_FOLDER).select("file_name", "reason", "content")
     assert_same_rows(waiting, [("a", "empty", '{"proteins": []}')])
 
-    track_retries(warehouse, frame(spark, "protein_files", attempts))
+    track_retries(warehouse, judge_documents(frame(spark, "protein_files", attempts)))
     assert warehouse.read(RETRY_FOLDER).isEmpty()
 
 

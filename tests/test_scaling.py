@@ -12,7 +12,7 @@ from assaylake.operators import aggregates
 from assaylake.operators.frames import scanned_bytes, with_fewer_copies
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.lineage import of_run
-from assaylake.session import SQL_DEFAULTS, build_session
+from assaylake.session import SQL_DEFAULTS, TUNING, build_session
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, table_path
 from assaylake.summaries.analytical import protein_master, summarize_pk, tissue_exposure_summary
@@ -114,3 +114,10 @@ def test_the_callers_settings_win_over_the_defaults(spark):
     assert spark.conf.get(zone) == SQL_DEFAULTS[zone]
     with settings(spark, {zone: "Asia/Tokyo"}):
         assert build_session().conf.get(zone) == "Asia/Tokyo"
+
+
+def test_a_job_tunes_only_what_the_caller_left_open(spark, small_lab):
+    foreign, (chosen, *others) = spark.newSession(), TUNING
+    foreign.conf.set(chosen, "false")
+    protein_master(foreign, small_lab)
+    assert [foreign.conf.get(key) for key in TUNING] == ["false", *map(TUNING.get, others)]

@@ -14,12 +14,14 @@ from assaylake.jobs import equivalent_sql
 from assaylake.sources.warehouse import Table
 from assaylake.streaming import plumbing
 from assaylake.streaming.ingest import (
+    CLEANED_BINDING,
     QUARANTINE,
     REJECTED_FILES,
+    start_binding_cleaning,
     stream_clean_binding_files,
     stream_ingest_in_vivo,
 )
-from assaylake.streaming.plumbing import arriving_files, await_all, read_current, start_append
+from assaylake.streaming.plumbing import arriving_files, arriving_texts, await_all, read_current, start_append
 from assaylake.streaming.studies import (
     PAIRS,
     STUDIES,
@@ -34,7 +36,7 @@ from assaylake.streaming.summaries import (
     stream_unknown_proteins,
     stream_weekly_exposure,
 )
-from tests.helpers import arrow_table, assert_same_rows, query, read_rows, reading
+from tests.helpers import BINDING_HEADER, arrow_table, assert_same_rows, query, read_rows, reading
 
 STREAMED_TABLES = {
     stream_ingest_in_vivo: "in_vivo_delivery",
@@ -144,3 +146,15 @@ def test_rejected_files_are_set_aside_with_a_reason(spark, warehouse, awkward_la
     stream_clean_binding_files(spark, awkward_lab, warehouse.root.path)
     reasons = warehouse.read(REJECTED_FILES).groupBy("reason").count()
     assert_same_rows(reasons, [("no_data", 4), ("no_rows", 4), ("missing_columns", 4)])
+
+
+def test_csv_files_are_cleaned_as_they_land_in_a_folder(spark, warehouse, tmp_path):
+    folder = tmp_path / "incoming" / "east"
+    folder.mkdir(parents=True)
+    for number, lines in enumerate(["P1,,,,4,,,B1\nP2,,,,6,,,B1", "P3,,,,7.5,,,B2"]):
+        (folder / f"{number}.csv").write_text(f"{BINDING_HEADER}\n{lines}\n", encoding="utf-8-sig")
+        (folder / f"{number}.txt").write_text("a note\nfor the laboratory")
+        await_all(*start_binding_cleaning(arriving_texts(spark, folder.parent), warehouse))
+    cleaned = warehouse.read(CLEANED_BINDING)
+    assert_same_rows(cleaned.select("row_no", "protein_id", "affinity"), [(1, "P2", 6.0), (0, "P3", 7.5)])
+    assert cleaned.select("file_id").distinct().count() == warehouse.read(REJECTED_FILES).count() == 2
