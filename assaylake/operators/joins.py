@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.operators.frames import scanned_bytes, union_all
+from assaylake.sources.scratch import materialize
+
+# From about this size of its files, Spark no longer broadcasts the keys of an upsert.
+LARGE_UPSERT_BYTES = 32 * 2**20
+
+# At eight bytes each, this many hashes can be broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys`, in which null matches null.
@@ -40,6 +49,16 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str
 
 
 def replace_matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: `incoming`, plus the `stored` rows whose key does not occur in it. Columns that one lacks are null."""
-    kept = skew_safe_join(stored, incoming.select(*keys), keys, "left_anti")
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    """Upsert: `incoming`, plus the `stored` rows whose key does not occur in it. Columns that one lacks are null.
+
+    If `incoming` is too large to broadcast, the hashes of its first key column often are not. Stored
+    rows without such a hash cannot match, so they go straight to the output and are never shuffled.
+    """
+    replaced, unaffected = incoming.select(*keys), []
+    if scanned_bytes(incoming) > LARGE_UPSERT_BYTES:
+        replaced, first_key = replaced.distinct(), F.xxhash64(keys[0])
+        hashes = materialize(incoming.select(first_key.alias("key_hash")).distinct())
+        if hashes.n_rows <= MAX_BROADCAST_HASHES:
+            known, has_hash = F.broadcast(hashes.frame), first_key == F.col("key_hash")
+            stored, unaffected = stored.join(known, has_hash, "left_semi"), [stored.join(known, has_hash, "left_anti")]
+    return union_all([skew_safe_join(stored, replaced, keys, "left_anti"), *unaffected, incoming])

@@ -82,11 +82,20 @@ class Etl:
 
     def do(self, *steps: str) -> None:
         """Do `steps` side by side, leaving out those that an earlier attempt finished."""
-        if unknown := set(steps) - set(STEPS):
+        work = {
+            "load_binding": self._load_binding,
+            "load_proteins": self._load_proteins,
+            "load_measurements": self._load_measurements,
+            "check": self._check,
+            "reshape": self._reshape,
+            "clean": self._clean,
+            "format": self._format,
+        }
+        if unknown := set(steps) - set(work):
             raise ValueError(f"There is no step {', '.join(sorted(unknown))}")
         if not set(steps) <= set(LOADS):
             self._require(LOADS)
-        run_together(self.spark, *(partial(self.run.step, name, getattr(self, f"_{name}")) for name in steps))
+        run_together(self.spark, *(partial(self.run.step, name, work[name]) for name in steps))
 
     def finalize(self) -> DataFrame:
         """Write and return the manifest, and close the run. All steps but the optional ones must be finished.

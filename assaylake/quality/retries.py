@@ -18,7 +18,7 @@ RETRY_FOLDER = "retry_protein_files"
 
 
 def track_retries(store: TableStore, judged: DataFrame, folder: str = RETRY_FOLDER) -> DataFrame:
-    """Refresh the retry `folder` from `judged` JSON or CSV files, and return one row per file name that was ever rejected.
+    """Refresh the retry `folder` from `judged` JSON or CSV files, and return a row per name that was ever rejected.
 
     A name is `waiting` while its latest delivery is a rejected one; the retry folder holds exactly
     those deliveries, with text and reason. Otherwise it is `recovered`, by the delivery that followed

@@ -161,6 +161,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        if not self.root.hadoop_path.isAbsolute():
+            self.root = Location(spark, self.root.absolute())
 
     def table(self, name: str) -> Table:
         return Table(self.root / name, name)

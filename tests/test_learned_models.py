@@ -3,11 +3,14 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assaylake.functions.properties import AMINO_ACIDS
+from assaylake.models import sequence_models
 from assaylake.models.exposure_model import concentration_predictions, predict_tissue_concentration
 from assaylake.models.features import is_held_out
 from assaylake.models.maps import biodistribution_clusters, cluster_biodistribution, developability_components
@@ -16,6 +19,7 @@ from assaylake.models.sequence_models import (
     classify_structure_type,
     predict_aggregation_score,
     structure_predictions,
+    with_triple_counts,
 )
 from assaylake.sources.tables import read_table, read_tables
 from tests.brute_force import chosen_sequences, concentrations, rms
@@ -55,6 +59,21 @@ def test_structure_is_predicted_from_training_proteins_only(spark, lab):
     assert_same_rows(blind.drop("observed"), predictions.drop("observed"))
 
 
+def test_every_overlapping_triple_is_counted(spark):
+    triples = ["".join(letters) for letters in product(AMINO_ACIDS, repeat=3)]
+    sequences = ["A", "AC", "YYY", "AAAAAC", AMINO_ACIDS * 300 + "WWW"]
+    proteins = spark.createDataFrame([(text, text) for text in sequences], "name string, sequence string")
+    for text, features in with_triple_counts(proteins).collect():
+        counted = {triples[place]: count for place, count in zip(features.indices, features.values)}
+        assert counted == Counter(text[start : start + 3] for start in range(len(text) - 2))
+
+
+def test_a_classifier_of_unbounded_size_is_refused(spark, awkward_lab, monkeypatch):
+    monkeypatch.setattr(sequence_models, "MAX_STRUCTURE_TYPES", 1)
+    with pytest.raises(ValueError, match="more than 1 structure types"):
+        classify_structure_type(spark, awkward_lab)
+
+
 def test_every_protein_with_a_sound_sequence_gets_a_prediction(spark, awkward_lab):
     proteins = chosen_sequences(awkward_lab)
     valid_scores = "FROM protein_developability_metrics WHERE aggregation_score BETWEEN 0 AND 1"

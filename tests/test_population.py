@@ -1,5 +1,7 @@
 """The population model against known parameters, unseen mice and its likelihood written out in full."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,14 +10,14 @@ from assaylake.population.fit import population_pk_model
 from assaylake.population.model import PopulationModel
 from assaylake.population.protein_effects import protein_parameters
 from assaylake.population.validation import population_pk_validation
-from tests.helpers import NAN, reading, write_tables
+from tests.helpers import INF, NAN, reading, write_tables
 
 MOUSE_DEVIATION, READING_DEVIATION = 0.15, 0.1
 
 
 @pytest.fixture(scope="module")
 def known_lab(tmp_path_factory):
-    """Studies that follow the model exactly: their data folder, and each protein's true slow rate."""
+    """Studies that follow the model, with some unusable rows: their data folder, and each protein's true slow rate."""
     rng, rows, metrics, slow_rates = np.random.default_rng(0), [], [], {}
     scores = rng.uniform(0.1, 0.9, 80)
     for number, z in enumerate((scores - scores.mean()) / scores.std(ddof=1)):
@@ -30,6 +32,10 @@ def known_lab(tmp_path_factory):
             for tissue, level in levels.items():
                 value = level * factor * rng.lognormal(0, READING_DEVIATION) * (rng.random() > 0.05)
                 rows.append(reading(value, tissue=tissue, **mouse))
+    odd_values = [{"value": value} for value in (None, NAN, INF, -1.0)]
+    odd_keys = [{"protein_id": None}, {"mouse_id": None}, {"tissue": None}, {"timepoint": -1}, {"timepoint": 0}]
+    for mouse_id, odd in product(["M0", "M2"], odd_values + odd_keys):
+        rows.append(reading(**{"value": 1e6, "protein_id": "P0", "mouse_id": mouse_id} | odd))
     tables = {"in_vivo_measurements": rows, "protein_info": metrics, "protein_developability_metrics": metrics}
     return write_tables(tmp_path_factory.mktemp("known_lab"), **tables), slow_rates
 

@@ -1,6 +1,7 @@
 """What keeps jobs working on a cluster: narrow scans, split hot keys, and writes that survive lost tasks."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,16 +9,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from assaylake.jobs import equivalent_sql
-from assaylake.operators import aggregates
+from assaylake.operators import aggregates, joins
 from assaylake.operators.frames import scanned_bytes, with_fewer_copies
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.lineage import of_run
 from assaylake.session import SQL_DEFAULTS, TUNING, build_session
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, table_path
-from assaylake.summaries.analytical import protein_master, summarize_pk, tissue_exposure_summary
+from assaylake.summaries.analytical import build_protein_master, protein_master, summarize_pk, tissue_exposure_summary
 from assaylake.summaries.exposure import approx_exposure_percentiles
-from assaylake.updates.samples import resolve_repeated_samples
+from assaylake.updates.catalog import upsert_protein_catalog
+from assaylake.updates.samples import resolve_repeated_samples, upsert_in_vivo_delivery
 from tests.brute_force import concentrations
 from tests.helpers import NAN, assert_same_rows, executed_plan, final_plan, query, settings
 
@@ -83,6 +85,26 @@ def test_a_join_with_its_own_aggregate_splits_the_hot_key(spark, hot_key):
     assert max(task[1] for task in tasks) < n_rows / 20
 
 
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_the_master_table_splits_a_hot_catalog_id(spark, small_lab, hot_id):
+    n_rows, filler = 60_000, F.sha1(F.col("id").cast("string"))
+    protein_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise(filler).alias("protein_id")
+    catalog = spark.range(0, n_rows, 1, 24).select(protein_id, F.concat(filler, F.sha2(filler, 512)).alias("sequence"))
+    others = (read_table(spark, small_lab, name) for name in ("protein_developability_metrics", "in_vivo_measurements"))
+    with settings(spark, AS_IF_LARGE | TUNING):
+        master = build_protein_master(catalog, *others, 1).withColumn("task", F.spark_partition_id()).toArrow()
+    tasks = Counter(master["task"].to_pylist())
+    assert tasks.total() == n_rows and max(tasks.values()) < n_rows / 10
+
+
+@pytest.mark.parametrize("max_hashes", [0, joins.MAX_BROADCAST_HASHES])
+@pytest.mark.parametrize("job", [upsert_in_vivo_delivery, upsert_protein_catalog])
+def test_large_upserts_give_the_same_rows(spark, awkward_lab, monkeypatch, job, max_hashes):
+    monkeypatch.setattr(joins, "LARGE_UPSERT_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", max_hashes)
+    assert_same_rows(job(spark, awkward_lab), query(awkward_lab, equivalent_sql(job))[1])
+
+
 def test_copies_are_thinned_out_without_a_shuffle_or_a_lost_row(spark):
     distinct = [("a", 1.0), ("a", NAN), ("a", None), (None, 1.0), ("", 1.0), (None, None)]
     thinned = with_fewer_copies(spark.createDataFrame(distinct * 500, "key string, value double").coalesce(1))

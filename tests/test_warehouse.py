@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from assaylake.sources.locations import numbered
 from assaylake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from assaylake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, settings
 
 
@@ -68,6 +69,10 @@ def test_the_last_note_is_found_however_many_there_are(warehouse):
         warehouse.root.write_note(numbered(number + 1), {})
 
 
+def test_a_relative_root_is_reported_in_full(spark):
+    assert Warehouse(spark, "lab").root.path == f"file:{Path.cwd()}/lab"
+
+
 def test_a_missing_table_is_reported(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read("nothing")
