@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import skew_safe_join
@@ -22,21 +22,24 @@ from assaylake.sources.scratch import materialize
 SLICE = "slice"
 SLICES_PER_TASK = 4
 
-# Keeps the sketch that each task reports for the cut points below a megabyte.
+# Keeps the sketch behind the cut points below a megabyte.
 MAX_SLICES = 4_096
 
 # From here on, different whole numbers can have the same double.
 EXACT_LIMIT = 2**53
 
 
-def cut_points(spark: SparkSession, number: Column, max_slices: int = MAX_SLICES) -> Column:
-    """Aggregate: values that cut `number` into even slices. They affect balance, never results."""
-    n_slices = min(SLICES_PER_TASK * task_count(spark), max_slices)
-    shares = F.expr(f"array({', '.join(f'{step / n_slices}d' for step in range(n_slices))})")
-    return F.percentile_approx(number.cast("double"), shares, 4 * n_slices)
+def cut_points(rows: DataFrame, number: Column, max_slices: int = MAX_SLICES) -> list[float]:
+    """Values that cut `number` into even slices. They affect balance, never results.
+
+    This scans `rows`, so store them first. The tasks' sketches are merged in a tree.
+    """
+    n_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), max_slices)
+    shares = [step / n_slices for step in range(n_slices)]
+    return rows.select(number.cast("double").alias("number")).approxQuantile("number", shares, 1 / (4 * n_slices))
 
 
-def with_slice(rows: DataFrame, number: Column, cuts: Sequence[float] | None, name: str = SLICE) -> DataFrame:
+def with_slice(rows: DataFrame, number: Column, cuts: Sequence[float], name: str = SLICE) -> DataFrame:
     """Add the slice that a finite `number` falls into. Equal numbers share a slice."""
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
     slicer = Bucketizer(splits=splits, inputCol="sliced_number", outputCol=name)
@@ -49,17 +52,17 @@ def sliced(rows: DataFrame, number: Column, tiebreak: Column | None = None) -> D
 
     A number so common that it fills several slices is divided further by `tiebreak`, if there is one.
     """
-    numbers = {"cuts": number} if tiebreak is None else {"cuts": number, "tie_cuts": tiebreak}
-    stored = materialize(rows, **{name: cut_points(rows.sparkSession, value) for name, value in numbers.items()})
-    cuts = stored.totals["cuts"] or []
-    in_slices = with_slice(stored.frame, number, cuts)
+    stored = materialize(rows).frame
+    cuts = cut_points(stored, number)
+    in_slices = with_slice(stored, number, cuts)
     common = {cut for cut, following in pairwise(cuts) if cut == following and abs(cut) < EXACT_LIMIT}
     if tiebreak is None or not common:
         return in_slices
     # A slice begins at its cut, so the tied rows come before all others in it.
     n_parts = MAX_SLICES + 2
-    part = F.when(number.isin(*common), F.col("part")).otherwise(n_parts - 1)
-    in_parts = with_slice(in_slices, tiebreak, stored.totals["tie_cuts"], "part")
+    is_tied = number.isin(*common)
+    part = F.when(is_tied, F.col("part")).otherwise(n_parts - 1)
+    in_parts = with_slice(in_slices, tiebreak, cut_points(stored.where(is_tied), tiebreak), "part")
     return in_parts.withColumn(SLICE, F.col(SLICE) * n_parts + part).drop("part")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.ordering import cut_points, with_slice
-from assaylake.sources.scratch import Materialized, materialize
+from assaylake.sources.scratch import materialize
 
 POINTS_PER_TASK = 200_000
 
@@ -38,21 +38,18 @@ def pareto_front(
     """
     point = [group, "x", "y", "z"]
     stored = materialize(rows.withColumns(dict(zip("xyz", costs, strict=True)))).frame
-    survivors = materialize(
-        _swept(stored.select(*point).distinct(), group),
-        **{f"{axis}_cuts": cut_points(rows.sparkSession, F.col(axis), GRID_SIZE) for axis in "xy"},
-    )
+    survivors = materialize(_swept(stored.select(*point).distinct(), group))
     if survivors.n_rows <= points_per_task:
         front = _swept(survivors.frame.repartition(group), group)
     else:
-        front = _front_by_slices(survivors, group)
+        front = _front_by_slices(survivors.frame, group)
     return skew_safe_join(stored, front.select(*point), point, "left_semi").select(*rows.columns)
 
 
-def _front_by_slices(survivors: Materialized, group: str) -> DataFrame:
-    points = survivors.frame
+def _front_by_slices(survivors: DataFrame, group: str) -> DataFrame:
+    points = survivors
     for axis in "xy":
-        points = with_slice(points, F.col(axis), survivors.totals[f"{axis}_cuts"], f"{axis}_slice")
+        points = with_slice(points, F.col(axis), cut_points(survivors, F.col(axis), GRID_SIZE), f"{axis}_slice")
         points = _swept(points.repartition(group, f"{axis}_slice"), group)
     points = materialize(points).frame
     rivals = skew_safe_join(points, _best_of_lower_cells(points, group), [group, "x_slice", "y_slice"], "left")

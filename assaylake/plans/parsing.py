@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +53,9 @@ def parse_csv(csv: CsvFiles, declared: StructType, keep_new_columns: bool = Fals
     the files' line counts, so the rows themselves are never sorted.
     """
     judged = csv.judged(declared.names)
-    verdicts = _verdicts(judged, "n_rows", cuts=cut_points(judged.sparkSession, F.col("file_id")))
-    sizes = verdicts.frame.where(is_accepted()).select("file_id", "n_rows")
-    totals = with_running_total(with_slice(sizes, F.col("file_id"), verdicts.totals["cuts"]), [], "file_id", "n_rows")
+    verdicts = _verdicts(judged, "n_rows")
+    sizes, file_id = verdicts.frame.where(is_accepted()).select("file_id", "n_rows"), F.col("file_id")
+    totals = with_running_total(with_slice(sizes, file_id, cut_points(sizes, file_id)), [], "file_id", "n_rows")
     starts = materialize(totals.select("file_id", "total_before")).frame
 
     accepted = judged.where(is_accepted())
@@ -87,12 +87,11 @@ def read_proteins(spark: SparkSession, path: str, json_lines: bool = False) -> D
     return parse_proteins(json_from_folder(spark, path, json_lines), keep_new_columns=True).checked()
 
 
-def _verdicts(judged: DataFrame, *kept: str, **totals: Column) -> Materialized:
-    """Store each file's status and `kept` columns, with the text of rejected files only."""
+def _verdicts(judged: DataFrame, kept: str) -> Materialized:
+    """Store each file's status and the `kept` column, with the text of rejected files only."""
     content = F.when(~is_accepted(), F.col("content")).alias("content")
     return materialize(
-        judged.select(*FILE_COLUMNS, "status", content, *kept),
+        judged.select(*FILE_COLUMNS, "status", content, kept),
         n_accepted=F.count_if(is_accepted()),
         first_rejected=F.min(F.when(~is_accepted(), F.struct("file_id", "file_name", "status"))),
-        **totals,
     )

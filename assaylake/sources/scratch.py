@@ -50,6 +50,7 @@ def materialize(rows: DataFrame, **totals: Column) -> Materialized:
     """Write `rows` to a scratch folder that lasts as long as the application, cutting their lineage.
 
     `totals` are aggregates over all rows. They are observed during the write and cost no second pass.
+    Every task reports its part of them, so they should be plain sums and extremes rather than large sketches.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
