@@ -20,6 +20,20 @@ from assaylake.session import tune
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "binding",
+    "candidates",
+    "kinetics",
+    "models",
+    "plans",
+    "population",
+    "quality",
+    "sequences",
+    "streaming",
+    "summaries",
+    "updates",
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -36,8 +50,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    for module in pkgutil.walk_packages(importlib.import_module(__package__).__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -24,11 +24,14 @@ LOCAL_EDGES = 1_000_000
 
 def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """One row per `node` of the bigint edges `a` - `b`, with one node of its component as `component`."""
-    moves = []
+    moves, spent = [], None
     while True:
         salt = F.lit(len(moves))
         ranked = edges.select("a", "b", F.xxhash64("a", salt).alias("a_rank"), F.xxhash64("b", salt).alias("b_rank"))
         stars = materialize(ranked.mapInArrow(lambda batches: _as_stars(batches, local_edges), "a long, b long"))
+        if spent:
+            spent.discard()
+        spent = stars
         if moves and not stars.n_rows:
             break
         # A node is among its own neighbours, so the one of lowest priority stays where it is.
@@ -38,6 +41,7 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
         merged = _moved(_moved(stars.frame, "a", moves[-1]), "b", moves[-1]).where(F.col("a") != F.col("b"))
         edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
+    spent.discard()
     labels = moves.pop()
     while moves:
         labels = _moved(moves.pop(), "component", labels)
@@ -71,10 +75,14 @@ def _stars_of(edges: pa.Table) -> pa.RecordBatch:
     nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     nodes, (left, right) = nodes[by_rank], np.split(np.argsort(by_rank)[numbers], 2)
+    return pa.record_batch({"a": nodes, "b": nodes[lowest_reachable(len(nodes), left, right)]})
 
-    centre = np.arange(len(nodes))
+
+def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1 of a graph that fits a task, the lowest node connected to each."""
+    centre = np.arange(n_nodes)
     while (centre[left] != centre[right]).any():
         np.minimum.at(centre, np.maximum(centre[left], centre[right]), np.minimum(centre[left], centre[right]))
         while (centre != centre[centre]).any():
             centre = centre[centre]
-    return pa.record_batch({"a": nodes, "b": nodes[centre]})
+    return centre
