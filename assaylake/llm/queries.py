@@ -5,20 +5,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.exact_dedup import exact_duplicates
+from assaylake.llm.frames import pick, text_or_empty
+from assaylake.llm.language import identify_languages, train_language_model
 from assaylake.llm.packing import pack_documents
+from assaylake.llm.piece_coding import decode, encode_documents
+from assaylake.llm.pieces import PieceModel
 from assaylake.llm.quality import assess_quality
 from assaylake.llm.sharding import shard_documents
 from assaylake.llm.simhash import simhash_groups
 from assaylake.llm.token_counts import context_limits, length_histogram
 from assaylake.llm.tokens import vocabulary_file
+from assaylake.llm.toxicity import score_toxicity, train_toxicity_model
 from assaylake.session import tune
 from assaylake.sources.tables import read_parquet, table_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC_FROM = 0.7
 CONTEXT_TOKENS = 4_096
 END_ID = 1
 USUAL_CONTEXTS = tuple(2**power for power in range(7, 18))
@@ -33,6 +40,30 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language and spans, by a model that has not seen the quarter marked `held_out`."""
+    documents, held_out = read_corpus(spark, data_dir), _in_fold(2, of=4)
+    predicted = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document as SentencePiece ids, and say whether decoding them gives its text back."""
+    model = PieceModel.load(vocabulary_file(PIECE_MODEL, tokenizer_dir))
+    documents = pick(read_corpus(spark, data_dir), "doc_id", "text").withColumn("text_md5", F.md5(text_or_empty()))
+    encoded = encode_documents(documents, model, carry=("doc_id", "text_md5"))
+    round_trip = F.md5(decode(F.col("ids"), model)) == F.col("text_md5")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, by a model that has not seen the labels of the third marked `held_out`."""
+    documents, held_out = read_corpus(spark, data_dir), _in_fold(1, of=3)
+    model = train_toxicity_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     return simhash_groups(read_corpus(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE).drop("text_hash")
@@ -65,3 +96,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document how many have the same text, and that the one with the largest id stays."""
     return exact_duplicates(read_corpus(spark, data_dir), KEPT_COPY).drop("text_hash")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
