@@ -70,10 +70,10 @@ def delivered(*contents: str, names=None) -> list[dict]:
     ]
 
 
-def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def query(data_dir: str, sql: str, tables=tuple(schemas.TABLES)) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in tables:
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
