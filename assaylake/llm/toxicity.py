@@ -26,6 +26,7 @@ from assaylake.operators.frames import union_all
 from assaylake.sources.scratch import materialize
 
 WINDOW_WORDS = 24
+WINDOWS_PER_PAGE = 16
 STEM_LETTERS = 5
 CODE_BYTES = 16
 DICTIONARY_BYTES = 2**16
@@ -225,9 +226,9 @@ def _best_threshold(peaks: np.ndarray, is_toxic: np.ndarray) -> float:
 
 
 def _evidence(savings: np.ndarray, threshold: float) -> list[float]:
-    """A constant, and the terms' worth saved in the windows beyond the threshold: in all, and on average."""
+    """A constant, and the terms' worth saved in the windows beyond the threshold: in all, and per page."""
     saved = savings[savings > threshold].sum() / CODE_BYTES
-    return [1.0, saved**0.5, (saved / max(len(savings), 1)) ** 0.5]
+    return [1.0, saved**0.5, (saved * WINDOWS_PER_PAGE / max(len(savings), 1)) ** 0.5]
 
 
 def _logistic_fit(evidence: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
