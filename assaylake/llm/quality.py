@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,12 @@ from assaylake.operators.frames import with_columns_once
 from assaylake.operators.ordering import top_per_group
 from assaylake.sources.scratch import Materialized, materialize
 
-SPACES = r"\x20\x09-\x0D"
-WORD = f"[^{SPACES}]+"
+SPACES = " \t\n\v\f\r"
 SYMBOLS = "[#*$%&|<>]"
 
-# Capitals, digits, symbols and exclamation marks. Small or caseless letters, spaces and the rest are three more classes.
+# Capitals, digits, symbols and exclamation marks. Small or caseless letters, spaces and the rest are further classes.
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{S}#*%&@_\\]", "[!?]")
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 N_CLASSES = len(MARKED_CLASSES) + 3
 
 WINDOW_WORDS = 3
@@ -43,7 +44,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.28
-    max_word_distance: float = 0.40
+    max_word_distance: float = 0.35
     # The word histogram has a bin for each of the commonest short words, and one for all other words.
     common_words: int = 24
     common_word_chars: int = 5
@@ -83,28 +84,30 @@ def _judged(rows: DataFrame, rules: QualityRules) -> DataFrame:
     corpus_classes = F.array(*(F.lit(total or 0).cast("long") for total in profiles.totals.values()))
     words, n_words = F.col("words"), F.col("n_words")
 
+    rows = _with_classes(checked_join(rows, profiles, ["lang"], "left", MAX_BROADCAST_PROFILES))
+    # Outside a lambda, Spark sorts an array of numbers in generated code, which is many times as fast.
+    rows = rows.withColumn("words", _words()).withColumn("windows", F.sort_array(_window_numbers(words)))
     measured = with_columns_once(
-        _with_words_and_classes(checked_join(rows, profiles, ["lang"], "left", MAX_BROADCAST_PROFILES)),
+        rows,
         n_words=F.size(words),
-        n_repeat_words=_count_repeat_words(words),
-        word_counts=_word_histogram(words, F.col("common_words")),
+        n_repeat_words=_count_repeat_words(words, F.col("windows")),
+        own_words=_word_histogram(words, F.col("common_words"), rules.common_word_chars),
     )
     usual_classes = F.when(F.col("common_words").isNotNull(), F.col("usual_classes")).otherwise(corpus_classes)
     n_chars = F.length("text")
     compared = with_columns_once(
         measured,
         class_distance=F.when(n_chars >= rules.min_judged_chars, js_distance(F.col("classes"), usual_classes)),
-        word_distance=F.when(n_words >= rules.min_judged_words, js_distance(F.col("word_counts"), F.col("usual_words"))),
+        word_distance=F.when(n_words >= rules.min_judged_words, js_distance(F.col("own_words"), F.col("usual_words"))),
     )
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words").cast("long") > rules.max_repeat_percent * n_words.cast("long")
     )
     odd_characters = _too_far(F.col("class_distance"), rules.max_class_distance, N_CLASSES, n_chars)
     odd_words = _too_far(F.col("word_distance"), rules.max_word_distance, rules.common_words + 1, n_words)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     return compared.withColumns(
         {
-            "word_chars": n_chars - F.col("classes")[0],
             "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)),
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "base_failed": base_failed,
@@ -116,71 +119,86 @@ def _judged(rows: DataFrame, rules: QualityRules) -> DataFrame:
 def _language_profiles(rows: DataFrame, rules: QualityRules) -> Materialized:
     """Per language `usual_classes`, and `common_words` with `usual_words` if it has enough text; totals by class."""
     class_sums = F.array(*(F.sum(F.col("classes")[number]) for number in range(N_CLASSES)))
-    sizes = _with_words_and_classes(rows).groupBy("lang")
-    sizes = sizes.agg(class_sums.alias("usual_classes"), F.sum(F.size("words")).alias("all_words"))
+    classes = _with_classes(rows).groupBy("lang").agg(class_sums.alias("usual_classes"))
 
     words = rows.where(F.col("lang").isNotNull()).select("lang", F.explode(_words()).alias("word"))
-    counts = words.where(F.length("word") <= rules.common_word_chars).groupBy("lang", "word").count()
-    commonest = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
-    listed = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
-
-    top = F.when(F.col("all_words") >= rules.min_profile_words, F.col("top"))
-    profiles = sizes.join(listed, "lang", "left").select(
+    short_word = F.when(F.length("word") <= rules.common_word_chars, F.col("word"))
+    counts = materialize(words.groupBy("lang", short_word.alias("word")).count())
+    sizes = counts.frame.groupBy("lang").agg(F.sum("count").alias("all_words"))
+    commonest = top_per_group(counts.frame.dropna(), ["lang"], [F.desc("count"), "word"], rules.common_words)
+    top = F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top")
+    listed = commonest.groupBy("lang").agg(top).join(sizes, "lang").where(F.col("all_words") >= rules.min_profile_words)
+
+    joined = classes.join(listed, "lang", "left").select(
         "lang",
         "usual_classes",
-        top["word"].alias("common_words"),
-        _with_remainder(top["count"], F.col("all_words")).alias("usual_words"),
+        F.col("top.word").alias("common_words"),
+        _with_remainder(F.col("top.count"), F.col("all_words")).alias("usual_words"),
     )
     totals = {f"class_{number}": F.sum(F.col("usual_classes")[number]) for number in range(N_CLASSES)}
-    return materialize(profiles, **totals)
+    profiles = materialize(joined, **totals)
+    counts.discard()
+    return profiles
+
+
+def _spaced() -> Column:
+    """The text with a plain space for each white-space character."""
+    return reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), SPACES[1:], F.col("text"))
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+    return F.array_remove(F.split(_spaced(), " "), "")
 
 
-def _with_words_and_classes(rows: DataFrame) -> DataFrame:
-    """Add `words`, the histogram `classes` with spaces first, and `marked`: the few characters that need a closer look."""
-    split = with_columns_once(rows, words=_words(), marked=F.regexp_replace("text", f"[{PLAIN_LETTERS}{SPACES}]+", ""))
-    n_marked = F.length("marked")
+def _with_classes(rows: DataFrame) -> DataFrame:
+    """Add the histogram `classes`, with spaces first, and `marked`: the few characters that need a closer look."""
+    # Characters that are spelled out are matched by a table, and much faster than ranges or properties.
+    marked = F.regexp_replace(F.regexp_replace("text", f"[{ascii_lowercase}{SPACES}]+", ""), PLAIN_LETTERS, "")
+    rows = with_columns_once(rows, marked=marked, word_chars=F.length(F.replace(_spaced(), F.lit(" "))))
+    n_marked, word_chars = F.length("marked"), F.col("word_chars")
     of_marked = F.array(*(F.regexp_count("marked", F.lit(pattern)) for pattern in MARKED_CLASSES))
-    unmarked = let(F.length(F.concat_ws("", "words")), lambda n: F.array(F.length("text") - n, n - n_marked))
-    return with_columns_once(split, classes=F.concat(unmarked, _with_remainder(of_marked, n_marked)))
+    unmarked = F.array(F.length("text") - word_chars, word_chars - n_marked)
+    return with_columns_once(rows, classes=F.concat(unmarked, _with_remainder(of_marked, n_marked)))
 
 
-def _word_histogram(words: Column, common: Column) -> Column:
+def _word_histogram(words: Column, common: Column, max_chars: int) -> Column:
     def counted(found: Column) -> Column:
         return F.transform(common, lambda _, at: F.size(found) - F.size(F.array_remove(found, (at + 1).cast("long"))))
 
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
+    short_words = F.filter(words, lambda word: F.length(word) <= max_chars)
+    places = F.array_remove(F.transform(short_words, lambda word: F.array_position(common, word)), 0)
     return _with_remainder(let(places, counted), F.size(words))
 
 
-def _count_repeat_words(words: Column) -> Column:
-    """Windows are first sorted as plain numbers, a hash beside a position. Only those that tie are compared as text."""
+def _window_numbers(words: Column) -> Column:
+    """One number per window: a hash of its words in the upper bits, and its position in the lower."""
 
-    def hashed(at: Column) -> Column:
-        window_hash = F.xxhash64(*(words[at + step] for step in range(WINDOW_WORDS)))
+    def numbered(word: Column, at: Column) -> Column:
+        window_hash = F.xxhash64(word, *(F.get(words, at + step) for step in range(1, WINDOW_WORDS)))
         return window_hash.bitwiseAND(~POSITION_MASK).bitwiseOR(at)
 
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), numbered)
+
+
+def _count_repeat_words(words: Column, sorted_windows: Column) -> Column:
+    """Only the few windows whose hashes tie are compared as text."""
+
     def spelled(number: Column) -> Column:
         at = number.bitwiseAND(POSITION_MASK).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS)).alias("window"), at.alias("at"))
 
-    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
-    suspects = _not_unique(numbers, lambda number: number.bitwiseOR(POSITION_MASK))
-    starts = _not_unique(F.transform(suspects, spelled), lambda found: found["window"])["at"]
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1))))
-    return F.when(F.size(words) > WINDOW_WORDS, F.size(covered)).otherwise(0)
-
-
-def _not_unique(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements that share their `key`, which leads their sort order, with another."""
+    suspects = _tied(sorted_windows, lambda number: number.bitwiseOR(POSITION_MASK))
+    starts = let(F.sort_array(F.transform(suspects, spelled)), lambda found: _tied(found, lambda one: one["window"]))
+    covered = F.transform(starts["at"], lambda at: F.sequence(at, at + WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-    def tied(items: Column) -> Column:
-        return F.filter(items, lambda item, at: key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1))))
 
-    return let(F.sort_array(values), tied)
+def _tied(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their `key` with a neighbour."""
+    places = F.sequence(F.lit(0), F.size(items))
+    seconds = F.filter(places, lambda at: key(F.get(items, at)) == key(F.get(items, at - 1)))
+    both = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+    return F.transform(both, lambda at: items[at])
 
 
 def js_distance(counts: Column, other_counts: Column) -> Column:
