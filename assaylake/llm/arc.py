@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 
 from assaylake.llm.frames import pick
 
-RECORD = """archive string, offset long, record_id string, record_type string, date string, url string, ip_address string,
-    content_type string, payload_digest string, head binary, payload binary, problem string"""
+RECORD = """archive string, offset long, record_id string, record_type string, date string, url string,
+    ip_address string, content_type string, payload_digest string, head binary, payload binary, problem string"""
 
 # The header line of each version. Old crawlers left spaces in URLs and content types, so the date anchors the fields.
 _OPENING = r"(?P<url>.+?) (?P<ip>[-.:\da-fA-F]+) (?P<date>\d{8,17}) (?P<type>.*?)"

@@ -59,7 +59,7 @@ class LanguageModel:
 
 
 def train_language_model(documents: DataFrame) -> LanguageModel:
-    """Count the n-grams and scripts of every `text` by `lang`. Rows with a null are skipped, and repeated ones count."""
+    """Count the n-grams and scripts of every `text` by `lang`. Rows with a null are skipped; repeated ones count."""
     rows = pick(documents, "text", "lang").dropna()
     seen = rows.select("lang").distinct().limit(MAX_MODEL_CELLS // Alphabet.n_scripts + 1)
     languages, alphabet = sorted(row.lang for row in seen.collect()), Alphabet()
@@ -79,7 +79,8 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
                     np.add.at(of_language[language][2**bits :], words.scripts, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    sums = rows.mapInArrow(counted, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    by_task = rows.mapInArrow(counted, "cell long, count long")
+    sums = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(shape)
     counts.flat[sums["cell"].to_numpy()] = sums["count"].to_numpy()
     has_words = counts.any(axis=1)
@@ -148,7 +149,7 @@ def _predictions(texts: Sequence[str], model: LanguageModel, switch_penalty: flo
             "lang_pred": model.languages[main],
             "score": letters[main] / letters.sum() * np.exp(evidence[main] - np.logaddexp.reduce(evidence)),
             "spans": [
-                {"start": starts[before + 1], "end": starts[last] + lengths[last], "lang": model.languages[labels[last]]}
+                (starts[before + 1], starts[last] + lengths[last], model.languages[labels[last]])
                 for before, last in zip([-1, *changes], [*changes, -1])
             ],
         }
@@ -163,7 +164,7 @@ def _scored_words(text: str, model: LanguageModel) -> list[np.ndarray]:
 
 
 def _gram_buckets(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each length, the bucket of the n-gram that ends at each letter and after each word; and the words' first places.
+    """For each length, the bucket of the n-gram ending at each letter and after each word; and where the words begin.
 
     An n-gram never reaches back beyond the start of its word, so a word scores the same wherever it stands.
     """

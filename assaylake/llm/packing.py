@@ -22,6 +22,7 @@ from assaylake.llm.arrays import ranges
 from assaylake.llm.frames import pick
 from assaylake.llm.tokens import map_token_ids
 from assaylake.operators.frames import spread
+from assaylake.schemas import WHOLE, struct_of
 from assaylake.sources.scratch import materialize
 
 POOL_PIECES = 50_000
@@ -45,7 +46,10 @@ def pack_documents(
     columns = "piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])
     pieces = map_token_ids(
-        rows, tokenizer_file, lambda batch, ids: _cut(batch["doc_id"], ids, capacity, end_id).select(schema.names), schema
+        rows,
+        tokenizer_file,
+        lambda batch, ids: _cut(batch["doc_id"], ids, capacity, end_id).select(schema.names),
+        schema,
     )
     stored = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
     n_pools = max(math.ceil(stored.n_rows / pool_pieces), 1)
@@ -57,11 +61,11 @@ def pack_documents(
         return pool.select(schema.names).append_column("sequence_id", sequences).append_column("offset", [offsets])
 
     pools = spread(stored.frame.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(n_pools))), "pool")
-    return pools.groupBy("pool").applyInArrow(packed, StructType([*schema]).add("sequence_id", "long").add("offset", "long"))
+    return pools.groupBy("pool").applyInArrow(packed, struct_of(schema, sequence_id=WHOLE, offset=WHOLE))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per `sequence_id` of pieces packed `with_ids`: all its `ids`, and its `doc_ids` with the `offsets` they start at."""
+    """Per `sequence_id` of pieces packed `with_ids`: all its `ids`, and its `doc_ids` with their `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(parts)
     return sequences.select(

@@ -43,7 +43,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
-        """Read a `.model` file without user-defined symbols. It is BPE if its scores are ranks, that is, whole numbers."""
+        """Read a `.model` file without user-defined symbols. It is BPE if its scores are whole numbers: ranks."""
         library = SentencePieceProcessor(model_file=str(model_file))
         names = library.id_to_piece(list(range(len(library))))
         if len(names) > 2**ID_BITS:
@@ -82,7 +82,7 @@ class PieceModel:
         return pa.Table.from_pylist(rows)
 
     def _merges(self, piece: str, ranks: Mapping[float, int]) -> list[tuple[int, int, tuple]]:
-        """The merges that build `piece`. One that outranks the merge that made it possible is filed right behind that."""
+        """The merges that build `piece`. One that outranks the merge that made it possible is filed right behind it."""
         parts, merges, leader, n_following = list(piece), [], (-1, 0), 0
         while options := [
             (ranks[self.scores[left + right]], at, number)

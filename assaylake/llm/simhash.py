@@ -147,7 +147,8 @@ def _split_crowded_routes(packed: DataFrame, flips: np.ndarray, variants_per_rou
     variant = F.col("bits").bitwiseXOR(_bigints(flips)[first])
     part = F.when(is_crowded, F.pmod(F.xxhash64(variant), "n_parts")).otherwise(0)
     unpacked = checked_join(packed, crowded, ["route"], "left").withColumn("first", F.explode(firsts))
-    return unpacked.withColumns({"part": part, "count": F.when(is_crowded, 1).otherwise(F.col("count"))}).drop("n_parts")
+    count = F.when(is_crowded, 1).otherwise(F.col("count"))
+    return unpacked.withColumns({"part": part, "count": count}).drop("n_parts")
 
 
 def _collisions(packets: pa.Table, flips: np.ndarray, max_distance: int) -> pa.Table:

@@ -23,7 +23,7 @@ LENGTHS_PER_SLICE = 1_024
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`n_documents` for each `length` in tokens. Whole texts count, null ones as empty, and so does every repeated row."""
+    """`n_documents` for each `length` in tokens. Whole texts count, null ones as empty, and so do repeated rows."""
 
     def counted(_: pa.RecordBatch, ids: pa.ListArray) -> pa.RecordBatch:
         return pa.record_batch(pc.value_counts(ids.value_lengths().cast(pa.int64())).flatten(), ["length", "count"])

@@ -80,7 +80,8 @@ def train_toxicity_model(
     known = pick(labels, "doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")).withColumn("lot", F.xxhash64("doc_id"))
     known = materialize(known, n_toxic=F.count_if("toxic"))
-    drawn = union_all(known.frame.where(side).orderBy("lot").limit(max_rows_per_class) for side in ("toxic", "NOT toxic"))
+    classes = (known.frame.where(F.col("toxic") == side) for side in (False, True))
+    drawn = union_all(members.orderBy("lot").limit(max_rows_per_class) for members in classes)
     texts = pick(documents, "doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("lot", "toxic")
     texts = texts.agg(F.max(text_or_empty()).alias("text")).withColumn("n_bytes", F.octet_length("text"))
     stored = materialize(texts.where(F.col("n_bytes") <= max_training_bytes))
@@ -92,7 +93,8 @@ def train_toxicity_model(
     known.discard()
     stored.discard()
     toxic_share = (known.totals["n_toxic"] + 0.5) / (known.n_rows + 1)
-    return fit_model((text.as_py() for text in sample["text"]), np.array(sample["toxic"].to_pylist(), bool), toxic_share)
+    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
+    return fit_model((text.as_py() for text in sample["text"]), is_toxic, toxic_share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -219,7 +221,7 @@ def _savings(windows: Windows, compressors: Sequence[zstandard.ZstdCompressor])
 
 
 def _best_threshold(peaks: np.ndarray, is_toxic: np.ndarray) -> float:
-    """The saving that best tells the best windows of toxic texts from those of ordinary ones; the middle one of equals."""
+    """The saving that best tells the peaks of toxic texts from those of ordinary ones; the middle one of equals."""
     limits = np.arange(CODE_BYTES // 4, CODE_BYTES)
     toxic, ordinary = ((peaks[side, None] > limits).sum(axis=0) / max(side.sum(), 1) for side in (is_toxic, ~is_toxic))
     return float(np.median(limits[toxic - ordinary == (toxic - ordinary).max()]))

@@ -26,7 +26,7 @@ MAX_BROADCAST_REVISITS = 100_000
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `content` of the files in and below `folder`. Each is read by one task, and may have up to 2 GB."""
+    """The `path` and `content` of the files at or below `folder`. Each is read by one task, and may have up to 2 GB."""
     with plain_read_errors(folder):
         return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select("path", "content")
 
@@ -52,7 +52,8 @@ def convert_arc(
 
     keys = ["payload_digest", "payload_bytes"]
     firsts = responses.groupBy(*keys).agg(F.min(claim).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = salted_lookup(responses.select(*keys, "record_id", ORIGIN), firsts, keys).where("record_id != first.record_id")
+    repeated = salted_lookup(responses.select(*keys, "record_id", ORIGIN), firsts, keys)
+    later = repeated.where("record_id != first.record_id")
     original = F.struct("first.record_id", "first.url", "first.date").alias("original")
     revisits = materialize(later.select("record_id", original).distinct())
 
@@ -75,7 +76,7 @@ def parse_warc(files: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, **columns: Column) -> DataFrame:
-    """Per record its id, type, digest and `columns`, and as the struct `original` the `columns` of the one it revisits."""
+    """Per record its id, type, digest and `columns`, and as the struct `original` those of the record it revisits."""
     named = [value.alias(name) for name, value in columns.items()]
     index = with_origin(records.select("record_id", "record_type", "payload_digest", "refers_to", *named)).frame
     originals = index.where(F.col("refers_to").isNull()).groupBy(F.col("record_id").alias("refers_to"))
@@ -143,7 +144,8 @@ def _warc_records(path: str, stream: BinaryIO) -> Iterator[dict]:
         offset = stream.tell() - len(line)
         fields = _header_fields(stream) if line.startswith(b"WARC/") else {}
         if re.fullmatch(r"[0-9]{1,15}", fields.get("content-length", "")):
-            yield {"archive": path, "offset": offset, **_parsed(fields, read_block(stream, int(fields["content-length"])))}
+            block = read_block(stream, int(fields["content-length"]))
+            yield {"archive": path, "offset": offset, **_parsed(fields, block)}
             is_lost = False
         elif not is_lost:
             yield {"archive": path, "offset": offset, "problem": "unreadable"}
@@ -167,6 +169,7 @@ def _parsed(fields: dict[str, str], block: bytes) -> dict:
     stated = fields.get("warc-block-digest", "")
     is_altered = re.fullmatch("sha1:[A-Z2-7]{32}", stated) and stated != f"sha1:{sha1_base32(block)}"
     is_cut = "warc-truncated" in fields or len(block) < int(fields["content-length"])
+    stated_payload = fields.get("warc-payload-digest", "").partition(":")[2]
     is_revisit = fields.get("warc-type") == "revisit"
     return {
         "record_id": fields.get("warc-record-id", "").strip("<>") or None,
@@ -175,7 +178,7 @@ def _parsed(fields: dict[str, str], block: bytes) -> dict:
         "url": fields.get("warc-target-uri", "").strip("<>") or None,
         "ip_address": fields.get("warc-ip-address"),
         "content_type": fields.get("content-type"),
-        "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] if is_revisit else sha1_base32(payload),
+        "payload_digest": stated_payload if is_revisit else sha1_base32(payload),
         "head": head,
         "payload": payload,
         "problem": "truncated" if is_cut else "bad_digest" if is_altered else None,

@@ -28,17 +28,20 @@ def test_held_out_documents_get_their_language(spark, lab):
 
 
 def test_held_out_labels_are_not_learnt(spark, tmp_path):
-    rows = [(number, prose(number), "secret" if zlib.crc32(b"%d" % number) % 4 == 2 else "north") for number in range(30)]
+    languages = ("secret" if zlib.crc32(b"%d" % number) % 4 == 2 else "north" for number in range(30))
+    rows = [(number, prose(number), lang) for number, lang in enumerate(languages)]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.lang_pred for row in document_languages(spark, tmp_path).collect()} == {"north"}
 
 
 def test_a_passage_gets_a_span_and_a_loan_word_only_in_another_script(spark, model):
-    parts = [("🧬 ", None), ("thanst ouer " * 9 + "ci wheding anth", "north"), (". ", None), ("ciónga osez uemi", "south")]
+    parts = [("🧬 ", None), ("thanst ouer " * 9 + "ci wheding anth", "north")]
+    parts += [(". ", None), ("ciónga osez uemi", "south")]
     parts += [(" (", None), ("ж", "east"), (") ", None), ("stouth erwh eding", "north")]
     ends = np.cumsum([len(text) for text, _ in parts]).tolist()
     [found] = identify_languages(corpus(spark, [(1, "".join(text for text, _ in parts))]), model).collect()
-    assert list(map(tuple, found.spans)) == [(end - len(text), end, lang) for (text, lang), end in zip(parts, ends) if lang]
+    expected = [(end - len(text), end, lang) for (text, lang), end in zip(parts, ends) if lang]
+    assert list(map(tuple, found.spans)) == expected
     assert found.lang_pred == "north" and found.score == pytest.approx(118 / 133)
 
 

@@ -66,7 +66,8 @@ def test_junk_is_too_far_from_its_language_and_unknown_languages_are_spared(spar
 def test_distances_follow_their_definition(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1]), ([1, 1], None)]
     found = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(js_distance(F.col("a"), F.col("b")))
-    assert [row[0] for row in found.collect()] == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3)), None, None])
+    expected = [0, 1, math.sqrt(1.5 - 0.75 * math.log2(3)), None, None]
+    assert [row[0] for row in found.collect()] == pytest.approx(expected)
 
 
 def test_the_filter_keeps_whole_rows_and_their_repeats(spark):

@@ -47,7 +47,7 @@ def test_the_job_equals_comparing_all_pairs(spark, small_lab):
 
 
 def test_odd_rows_and_short_texts(spark):
-    rows = [*odd_rows(), (10, "One"), (11, " one\n"), (12, "É b c"), (13, "é b c"), (14, "a b c d e"), (15, "x " * 70_000)]
+    rows = [*odd_rows(), *enumerate(["One", " one\n", "É b c", "é b c", "a b c d e", "x " * 70_000], 10)]
     found = simhash_groups(corpus(spark, rows)).select("doc_id", "fingerprint", "component_id")
     assert_same_rows(found, expected_groups(rows))
 
@@ -57,7 +57,8 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, dista
     rng, values = random.Random(distance), set()
     for n_relatives in [300] + [3] * 80:
         centre = rng.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(n_relatives)}
+        for _ in range(n_relatives):
+            values.add(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))))
     values = {value - 2**63 for value in values}
     fingerprints = spark.createDataFrame([(value,) for value in values], "bits long")
     links = hamming_links(fingerprints, len(values), distance, variants_per_route).collect()
