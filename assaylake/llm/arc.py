@@ -130,7 +130,7 @@ def _as_warc(path: str, offset: int, header: re.Match, block: bytes) -> dict:
         "archive": path,
         "offset": offset,
         "record_id": uuid.uuid5(uuid.NAMESPACE_URL, name).urn,
-        "record_type": "warcinfo" if scheme == "filedesc" else "response" if is_http or scheme == "dns" else "resource",
+        "record_type": "response" if is_http or scheme == "dns" else "warcinfo" if scheme == "filedesc" else "resource",
         "date": date or EPOCH,
         "url": header["url"],
         "ip_address": None if header["ip"] in ("-", "0", "0.0.0.0") else header["ip"],
