@@ -2,7 +2,7 @@
 
 A stage takes `(spark, docs, sf_dir)` and works on `docs` alone; only toxicity reads more, the labels in `sf_dir`.
 The four filters return rows of `docs` with all their columns, whatever those are called. A null text counts as empty,
-a row without an id is judged like any other, of repeated rows one passes the duplicate stages, and no rows give no rows.
+a row without an id is judged like any other, one of repeated rows passes the duplicate stages, and no rows give none.
 """
 
 from __future__ import annotations
