@@ -48,8 +48,10 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _open(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    print(Run.start(warehouse, CodeVersion(options.de_version, options.git_commit), options.resume).run_id)
+    spark, version = build_session(), CodeVersion(options.de_version, options.git_commit)
+    run = Run.start(Warehouse(spark, options.warehouse), version, options.resume)
+    Etl(run, tables=_database(spark, options)).announce()
+    print(run.run_id)
 
 
 def _step(options: argparse.Namespace) -> None:
@@ -161,18 +163,18 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (load, opening, step):
         command.add_argument("--warehouse", required=True, help="folder for the registry, the manifest and the tables")
+        command.add_argument("--jdbc-url", help="keep the tables in this database")
     for command in (load, opening):
         command.add_argument("--de-version", default=__version__, help="code version to record")
         command.add_argument("--git-commit", help="commit to record")
         command.add_argument("--resume", action="store_true", help="carry on with the last run if it did not finish")
     for command in (load, step):
         _add_delivery_options(command, required=command is load)
-        command.add_argument("--jdbc-url", help="keep the tables in this database")
     for command in (stage, clean):
         store = command.add_mutually_exclusive_group(required=True)
         store.add_argument("--warehouse", help="folder that holds the table")
         store.add_argument("--jdbc-url", help="database that holds the table")
-    for command in (load, step, stage, clean):
+    for command in (load, opening, step, stage, clean):
         command.add_argument("--jdbc-schema", help="schema of the tables in the database")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file of JDBC properties, such as the user")
     for command in (stage, clean, run):

@@ -31,3 +31,8 @@ def uniform_id(identifier: Column | str) -> Column:
 def uniform_tissue(tissue: Column | str) -> Column:
     """A tissue name in lower case, without padding."""
     return F.lower(unpadded(tissue))
+
+
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever dots or other signs it holds."""
+    return "`" + name.replace("`", "``") + "`"

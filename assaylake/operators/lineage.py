@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def tag_run(rows: DataFrame, run_id: int, id_type: str | None = None) -> DataFrame:
-    """Set `run_id` on every row: in place if the column exists, else as the last column.
-
-    Without an `id_type` the column is an int, or a bigint if the id is too large for that.
-    """
+def tag_run(rows: DataFrame, run_id: int, id_type: str = "int") -> DataFrame:
+    """Set `run_id`, as an `id_type` that must hold it, on every row: in place if the column exists, else last."""
     if run_id is None:
         raise ValueError("Rows cannot be tagged without a run id")
-    tag = F.lit(int(run_id))
-    return rows.withColumn("run_id", tag.cast(id_type) if id_type else tag)
+    if id_type == "int" and not -(2**31) <= run_id < 2**31:
+        raise ValueError(f"Run id {run_id} does not fit an int")
+    return rows.withColumn("run_id", F.lit(int(run_id)).cast(id_type))
 
 
 def of_run(rows: DataFrame, run_id: int) -> DataFrame:

@@ -14,7 +14,7 @@ from assaylake.plans.formatting import format_tables
 from assaylake.plans.ingest import load_binding, load_measurements, load_proteins
 from assaylake.plans.manifest import MANIFEST, write_manifest
 from assaylake.plans.reshape import RESHAPE_INPUTS, reshape
-from assaylake.plans.runs import DEFAULT_VERSION, REGISTRY, CodeVersion, Run
+from assaylake.plans.runs import OWN_VERSION, REGISTRY, CodeVersion, Run
 from assaylake.quality.checks import DATA_CHECKS, all_findings
 from assaylake.schemas import DELIVERED_FILE, STAGED_TABLES
 from assaylake.session import run_together
@@ -80,6 +80,11 @@ class Etl:
         self.store = tables or run.warehouse
         self.spark = run.warehouse.spark
 
+    def announce(self) -> None:
+        """Copy the registry to a database that holds the tables. Its users see a run there as soon as it has begun."""
+        if self.store is not self.run.warehouse:
+            self.store.replace(REGISTRY, self.run.warehouse.read(REGISTRY))
+
     def do(self, *steps: str) -> None:
         """Do `steps` side by side, leaving out those that an earlier attempt finished."""
         work = {
@@ -100,13 +105,14 @@ class Etl:
     def finalize(self) -> DataFrame:
         """Write and return the manifest, and close the run. All steps but the optional ones must be finished.
 
-        A database that holds the tables gets a copy, so that its users can trace a `run_id` too.
+        A database that holds the tables gets a copy. There, a registered run without a manifest is unfinished.
         """
         self._require((*LOADS, *DERIVATIONS))
         written = (table for step in map(self.run.finished, STEPS) if step for table in step.tables)
         listed = [table for table in written if table.table_name != DATA_CHECKS]
         manifest = write_manifest(self.run.warehouse, self.run.run_id, self.run.version, listed)
         if self.store is not self.run.warehouse:
+            self.announce()
             self.store.replace(MANIFEST, self.run.warehouse.read(MANIFEST), partition_by="run_id")
         self.run.close()
         return manifest
@@ -157,15 +163,18 @@ def run_etl(
     id and its finished steps. `also` names the `OPTIONAL_STEPS` to include.
     """
     etl = Etl(Run.start(warehouse, version, resume), deliveries, tables)
+    etl.announce()
     etl.do(*LOADS)
     etl.do(*DERIVATIONS, *also)
     return etl.finalize()
 
 
 @job
-def etl_full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def etl_full_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: CodeVersion = OWN_VERSION
+) -> DataFrame:
     """Run the whole load on the data folder's deliveries, and return what was written."""
     warehouse = output_warehouse(spark, output_dir)
     adopt_table(warehouse, data_dir, REGISTRY)
     inputs = (table_path(data_dir, name) for name in ("binding_files", "protein_files", "in_vivo_delivery"))
-    return run_etl(Deliveries(*inputs), warehouse, DEFAULT_VERSION).select("run_id", "table_name", "path", "row_count")
+    return run_etl(Deliveries(*inputs), warehouse, version).select("run_id", "table_name", "path", "row_count")

@@ -6,22 +6,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType, TimestampType
 
 from assaylake import schemas
 from assaylake.jobs import job
 from assaylake.operators.frames import union_all
 from assaylake.sources.csv_files import csv_from_table
-from assaylake.sources.deliveries import ACCEPTED
+from assaylake.sources.deliveries import ACCEPTED, UNREADABLE
 from assaylake.sources.json_files import judge_documents
-from assaylake.sources.tables import read_parquet, read_table, table_path
+from assaylake.sources.tables import read_as_stored, read_table
 
 # What a load raises for a file of each status.
 REJECTIONS = {
+    UNREADABLE: (ValueError, "cannot be read, because Spark skips names that start with an underscore"),
     "no_data": (ValueError, "contains no data"),
     "no_rows": (ValueError, "is empty below its header"),
     "missing_columns": (ValueError, "lacks required columns"),
     "invalid_json": (ValueError, "is not valid JSON"),
-    "too_large": (ValueError, "is unsound or too large to be parsed in one piece"),
     "missing_key": (KeyError, "has no 'proteins' member"),
     "empty": (ValueError, "has an empty 'proteins' member"),
     "missing_metrics": (KeyError, f"has records without '{schemas.NESTED_METRICS}'"),
@@ -48,6 +49,28 @@ def require_columns(rows: DataFrame, expected: Sequence[str] = (), name: str = "
         raise ValueError(f"{name} lacks the columns {missing}")
 
 
+def conformed(delivery: DataFrame, declared: StructType, name: str = "The delivery") -> DataFrame:
+    """`delivery` with its `declared` columns in their declared types, followed by its others. It may be empty.
+
+    Raises `ValueError` if it lacks one, or has it in a type that does not widen to the declared one.
+    Merged as nulls, such a column would wipe out stored values.
+    """
+    found = delivery.schema
+    if missing := _absent(declared.names, found.names):
+        raise ValueError(f"{name} lacks the columns {missing}")
+    if unfit := [column.name for column in declared if not _widens(found[column.name].dataType, column.dataType)]:
+        raise ValueError(f"{name} has the wrong type in the columns {','.join(unfit)}")
+    return delivery.to(schemas.struct_of(declared, [column for column in found if column.name not in declared.names]))
+
+
+def _widens(found: DataType, declared: DataType) -> bool:
+    if isinstance(found, StructType) and isinstance(declared, StructType):
+        members = {member.name.lower(): member.dataType for member in found}
+        return all(_widens(members.get(member.name.lower()), member.dataType) for member in declared)
+    narrower = {schemas.WHOLE: IntegralType, schemas.NUMBER: NumericType, schemas.TIME: TimestampType}
+    return found == declared or isinstance(found, narrower.get(declared, ()))
+
+
 def table_verdicts(
     tables: Mapping[str, DataFrame], expected: Mapping[str, Sequence[str]], strict: bool = False
 ) -> DataFrame:
@@ -94,5 +117,5 @@ def validate_protein_files(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def validate_table_schemas(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check that tables have rows and the columns their readers expect."""
-    tables = {name: read_parquet(spark, table_path(data_dir, name)) for name in EXPECTED_COLUMNS}
+    tables = {name: read_as_stored(spark, data_dir, name) for name in EXPECTED_COLUMNS}
     return table_verdicts(tables, EXPECTED_COLUMNS, strict)

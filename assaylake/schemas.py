@@ -1,8 +1,13 @@
 """Column names and types of the laboratory's tables."""
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import types
+from pyspark.sql.types import DataType, StructField, StructType
 
-TEXT, WHOLE, NUMBER, TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, WHOLE, NUMBER = types.StringType(), types.LongType(), types.DoubleType()
+FLAG, TIME = types.BooleanType(), types.TimestampNTZType()
+
+# In the metadata of a column that had to be renamed: the name under which it was delivered.
+DELIVERED_AS = "delivered_as"
 
 
 def struct_of(*parts: StructType, **columns: DataType) -> StructType:
@@ -11,6 +16,10 @@ def struct_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def delivered_name(column: StructField) -> str:
+    return column.metadata.get(DELIVERED_AS, column.name)
+
+
 CONCENTRATION = "concentration_ug_ml"
 NESTED_METRICS = "developability_metrics"
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import without_byte_order_mark
+from assaylake.sources.locations import Location
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import plain_read_errors
 
 ACCEPTED = "ok"
+
+# The status of a file without content: one that Spark will not read, as its or its folder's name starts with `_`.
+UNREADABLE = "unreadable"
+
 FILE_COLUMNS = ("file_id", "file_name", "delivered_at")
 
 
@@ -29,27 +35,53 @@ def folder_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below `path`: `file_id` in name order, `file_name`, `delivered_at` and `uri`.
+    """Per file at or below `path`: `file_id` in name order, `file_name`, `delivered_at`, `uri` and `n_bytes`.
 
-    The names are taken from Spark's own listing because its scans pass over empty files, and those
-    must be reported too. They are the ones whose `delivered_at` is null.
+    The names are taken from Spark's own listing, where they are, because its scans pass over empty files and those
+    must be reported too. `UNREADABLE` files come last, and have no `n_bytes`. Files hidden by a dot are left out.
     """
     with plain_read_errors(path):
         scan = folder_reader(spark).format("binaryFile").load(str(path))
-    uris = sorted(scan.inputFiles())
-    if not uris:
+    java, visible = spark._jvm, scan._jdf.inputFiles()
+    as_java = getattr(java, "scala.jdk.javaapi.CollectionConverters").asJava
+    uris = java.java.util.ArrayList(as_java(getattr(java, "scala.Predef").genericWrapArray(visible)))
+    uris.sort()
+    for uri in _skipped_files(Location(spark, path)):
+        uris.add(uri)
+    if uris.isEmpty():
         raise ValueError(f"Input is empty: {path}")
-    listing = pa.table({"file_id": range(1, len(uris) + 1), "file_name": [unquote(uri) for uri in uris], "uri": uris})
-    times = scan.select(
-        F.input_file_name().alias("uri"), F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")
+    strings = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+    names = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).coalesce(1)
+
+    file_id = F.monotonically_increasing_id() + 1
+    listing = names.select(file_id.alias("file_id"), F.col("value").alias("uri"))
+    scanned = scan.select(F.input_file_name().alias("uri"), "modificationTime", "length")
+    described = listing.join(scanned, "uri", "left").select(
+        "file_id",
+        F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+        "uri",
+        F.when(F.col("file_id") <= len(visible), F.zeroifnull("length")).alias("n_bytes"),
     )
-    return spark.createDataFrame(listing).join(times, "uri", "left")
+    return materialize(described).frame
+
+
+def _skipped_files(folder: Location) -> Iterator[str]:
+    """The files below `folder` that an underscore hides from Spark, but for empty markers such as `_SUCCESS`."""
+    level = Location(folder.spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder.path), parent=folder)
+    while folder.file_system.globStatus((level / "*").hadoop_path):
+        for skipped in folder.file_system.globStatus((level / "_*").hadoop_path):
+            files = folder.file_system.listFiles(skipped.getPath(), True)
+            while files.hasNext():
+                if (file := files.next()).getLen():
+                    yield file.getPath().toUri().toString()
+        level /= "[^_.]*"
 
 
 def read_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """The files at or below `path` with their `content`, or `by_line` one row for each line that is not blank.
 
-    An empty file gives one row with an empty text.
+    An empty file gives one row with an empty text, and an unreadable one a row with null.
     """
     listing = list_files(spark, path)
     text = folder_reader(spark).text(str(path), wholetext=not by_line)
@@ -57,5 +89,5 @@ def read_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFra
         text = text.where(F.trim("value") != "")
     content = without_byte_order_mark(F.col("value"))
     filled = text.select(F.input_file_name().alias("uri"), content.alias("content")).join(listing, "uri")
-    empty = listing.where(F.col("delivered_at").isNull()).withColumn("content", F.lit(""))
+    empty = listing.where(F.col("delivered_at").isNull()).withColumn("content", F.when(F.col("n_bytes") == 0, ""))
     return filled.unionByName(empty).select(*FILE_COLUMNS, "content")

@@ -34,7 +34,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 @dataclass(frozen=True)
 class Materialized:
-    """An intermediate result that was computed once, with totals taken on the way."""
+    """An intermediate result that was computed once, with totals taken on the way.
+
+    In a `with` statement it gives its `frame`, and is discarded at the end.
+    """
 
     frame: DataFrame
     n_rows: int
@@ -45,6 +48,12 @@ class Materialized:
         """Free the space early. `frame` must not be used afterwards."""
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
+    def __enter__(self) -> DataFrame:
+        return self.frame
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
 
 def materialize(rows: DataFrame, **totals: Column) -> Materialized:
     """Write `rows` to a scratch folder that lasts as long as the application, cutting their lineage.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -38,10 +38,14 @@ class TableStore(Protocol):
         `partition_by` asks for one folder per value of a column, where the store has folders.
         """
 
+    def prepare(self, name: str, rows: DataFrame) -> Callable[[], Written]:
+        """Compute `rows` in full without touching the table, and return the step that lets them replace it."""
+
 
 def replace_together(store: TableStore, tables: Mapping[str, DataFrame]) -> list[Written]:
-    """Replace several tables side by side, so that the small ones do not wait for the large."""
-    return run_together(store.spark, *(partial(store.replace, name, rows) for name, rows in tables.items()))
+    """Compute several tables side by side, and replace the old ones only once all are complete."""
+    prepared = run_together(store.spark, *(partial(store.prepare, name, rows) for name, rows in tables.items()))
+    return run_together(store.spark, *prepared)
 
 
 def snapshots(store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.read() if stored.exists else read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files really have. A declared schema would show a missing one as nulls."""
+    stored = Warehouse(spark, data_dir).table(name)
+    return stored.read() if stored.exists else read_parquet(spark, table_path(data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -59,4 +65,4 @@ def adopt_table(warehouse: Warehouse, data_dir: str, name: str) -> None:
     if stored.exists:
         table.replace(stored.read())
     else:
-        table.link(table_path(data_dir, name), schemas.TABLES[name])
+        table.link(table_path(data_dir, name), read_parquet(warehouse.spark, table_path(data_dir, name)).schema)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,18 +81,28 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, labels: Mapping | None = None) -> Written:
         """Make `rows` the table's only content, optionally with one folder per value of a column."""
+        return self.prepare(rows, partition_by, labels)()
+
+    def prepare(
+        self, rows: DataFrame, partition_by: str | None = None, labels: Mapping | None = None
+    ) -> Callable[[], Written]:
+        """Write the files of `replace`, and return the step that makes them count."""
         load = _new_load()
         written = self._write(rows, load, partition_by)
         folders = self._partitions_in(load, partition_by) if partition_by else [load]
-        self._publish(folders, rows.schema, partition_by, labels)
-        return written
+
+        def publish() -> Written:
+            self._publish(folders, rows.schema, partition_by, labels)
+            return written
+
+        return publish
 
     def append(self, rows: DataFrame, labels: Mapping | None = None) -> Written:
         """Add `rows` to a table without partitions."""
-        self._require_partitioning(None)
+        schema = self._schema_with(rows, None)
         load = _new_load()
         written = self._write(rows, load)
-        self._publish([*self._current["folders"], load], rows.schema, None, labels)
+        self._publish([*self._current["folders"], load], schema, None, labels)
         return written
 
     def replace_partition(
@@ -102,26 +112,29 @@ class Table:
 
         Other partitions keep their files. Empty `rows` leave the partition empty.
         """
-        self._require_partitioning(column)
+        schema = self._schema_with(rows, column)
         folder = f"{_new_load()}/{column}={value}"
         written = self._write(rows.drop(column), folder)
-        self._publish([*self._partitions_but(column, [value]), folder], rows.schema, column, labels)
+        self._publish([*self._partitions_but(column, [value]), folder], schema, column, labels)
         return written
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> Written:
         """Like `replace_partition` for several `values`, which all change at the same moment."""
-        self._require_partitioning(column)
+        schema = self._schema_with(rows, column)
         load = _new_load()
         written = self._write(rows, load, column)
         folders = self._partitions_but(column, values) + self._partitions_in(load, column)
-        self._publish(folders, rows.schema, column, None)
+        self._publish(folders, schema, column, None)
         return written
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier, failed or still running writes that hold no current row."""
-        in_use = {name.partition("/")[0] for name in self._current["folders"]}
-        loads = [name for name in self.folder.names() if name.startswith(f"{LOAD}=")]
-        return [(self.folder / name).path for name in loads if name not in in_use]
+        current = set(self._current["folders"])
+        in_use = {name.partition("/")[0] for name in current}
+        loads = {name for name in self.folder.names() if name.startswith(f"{LOAD}=")}
+        divided = (loads & in_use) - current
+        partitions = {name for load in divided for name in self._partitions_in(load, self.partition_by)}
+        return [(self.folder / name).path for name in sorted((loads - in_use) | (partitions - current))]
 
     def _partitions_in(self, load: str, column: str) -> list[str]:
         return [f"{load}/{name}" for name in (self.folder / load).names() if name.startswith(f"{column}=")]
@@ -130,9 +143,18 @@ class Table:
         replaced = tuple(f"/{column}={value}" for value in values)
         return [name for name in self._current["folders"] if not name.endswith(replaced)]
 
-    def _require_partitioning(self, column: str | None) -> None:
-        if self.exists and self.partition_by != column:
-            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, not by {column}")
+    def _schema_with(self, rows: DataFrame, partition_by: str | None) -> StructType:
+        """The columns of the table and of `rows` that join it, so that neither hides the other's."""
+        if not self.exists:
+            return rows.schema
+        if self.partition_by != partition_by:
+            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, not by {partition_by}")
+        columns = {column.name.lower(): column for column in StructType.fromJson(self._current["schema"])}
+        for new in rows.schema:
+            types = [column.dataType.simpleString() for column in (columns.setdefault(new.name.lower(), new), new)]
+            if types[0] != types[1]:
+                raise ValueError(f"{self.name} holds {new.name} as {types[0]}, not as {types[1]}")
+        return StructType(list(columns.values()))
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> Written:
         path = (self.folder / folder).path
@@ -180,6 +202,9 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         return self.table(name).replace(rows, partition_by)
 
+    def prepare(self, name: str, rows: DataFrame) -> Callable[[], Written]:
+        return self.table(name).prepare(rows)
+
 
 def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse at `output_dir`, or a new one in the shared checkpoint folder if none is given."""

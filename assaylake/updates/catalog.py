@@ -10,14 +10,16 @@ from assaylake.jobs import job
 from assaylake.operators.joins import replace_matching, skew_safe_join
 from assaylake.operators.lineage import tag_run
 from assaylake.operators.ordering import SLICE, sliced, top_per_group, with_neighbours
+from assaylake.quality.validation import conformed
 from assaylake.schemas import AD_HOC_RUN_ID, NESTED_METRICS
 from assaylake.session import run_together
 from assaylake.sources.scratch import materialize
 from assaylake.sources.store import Written
-from assaylake.sources.tables import adopt_table, read_table
+from assaylake.sources.tables import adopt_table, read_as_stored
 from assaylake.sources.warehouse import Warehouse, output_warehouse
 
 CATALOG = "protein_info"
+UPDATES = "protein_updates"
 UPDATE_ORDER = ("changed_at", "update_id")
 
 
@@ -27,12 +29,12 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: int) -> Writ
     The update replaces all stored rows with its id. The `action` column says what this merge did to
     a row: `updated`, `inserted` or `kept`. Updates without an id are set aside in a table of their own.
     """
-    table = warehouse.table(CATALOG)
+    updates, table = conformed(updates, schemas.TABLES[UPDATES]), warehouse.table(CATALOG)
     stored = table.read().withColumn("action", F.lit("kept"))
     has_id = F.col("protein_id").isNotNull()
     latest = top_per_group(updates.where(has_id), ["protein_id"], [F.desc(name) for name in UPDATE_ORDER], 1)
     known = stored.select("protein_id").distinct().withColumn("action", F.lit("updated"))
-    incoming = skew_safe_join(latest.select(*schemas.PROTEIN.names), known, ["protein_id"], "left")
+    incoming = skew_safe_join(latest.drop(*UPDATE_ORDER, NESTED_METRICS, "place"), known, ["protein_id"], "left")
     merged = replace_matching(stored, tag_run(incoming.fillna({"action": "inserted"}), run_id, "long"), ["protein_id"])
     return run_together(
         warehouse.spark,
@@ -80,7 +82,7 @@ def upsert_protein_catalog(
     """Merge revised and new protein records into the stored catalog, and return it."""
     warehouse = output_warehouse(spark, output_dir)
     adopt_table(warehouse, data_dir, CATALOG)
-    merge_catalog(warehouse, read_table(spark, data_dir, "protein_updates"), run_id)
+    merge_catalog(warehouse, read_as_stored(spark, data_dir, UPDATES), run_id)
     return warehouse.read(CATALOG)
 
 
@@ -88,6 +90,7 @@ def upsert_protein_catalog(
 def protein_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the versioned history of protein revisions, and return each version's validity period."""
     warehouse = output_warehouse(spark, output_dir)
-    warehouse.replace("protein_history", version_history(read_table(spark, data_dir, "protein_updates")))
+    updates = conformed(read_as_stored(spark, data_dir, UPDATES), schemas.TABLES[UPDATES])
+    warehouse.replace("protein_history", version_history(updates))
     history = warehouse.read("protein_history")
     return history.select("protein_id", "version", "update_id", "valid_from", "valid_to", "n_updates")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.numbers import is_finite
 from assaylake.jobs import job
-from assaylake.operators.moments import merge_moments, moments, sample_deviation
+from assaylake.operators.moments import as_statistics, merge_moments, moments
+from assaylake.quality.validation import conformed
 from assaylake.schemas import CONCENTRATION
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_as_stored, read_table
 from assaylake.sources.warehouse import Warehouse, output_warehouse
 from assaylake.summaries.analytical import PK_KEYS
 
@@ -33,7 +34,7 @@ def add_delivery(warehouse: Warehouse, delivery: DataFrame, delivery_id: str | N
     A delivery is known by `delivery_id`, or by its content if none is given. The id is stored in the
     same write as the new figures, so a failure can neither lose a delivery nor count it twice.
     """
-    table = warehouse.table(PK_MOMENTS)
+    delivery, table = conformed(delivery, schemas.MEASUREMENT), warehouse.table(PK_MOMENTS)
     stored, applied = table.read(), table.labels["deliveries"]
     delivery_id = delivery_id or _fingerprint(delivery)
     if delivery_id in applied:
@@ -45,15 +46,7 @@ def add_delivery(warehouse: Warehouse, delivery: DataFrame, delivery_id: str | N
 
 def read_summary(warehouse: Warehouse) -> DataFrame:
     """Statistics of the finite concentrations so far; `n_added` counts the rows of the last delivery."""
-    return warehouse.read(PK_MOMENTS).select(
-        *PK_KEYS,
-        F.col("n_rows").alias("n_observations"),
-        F.col("mean").alias("mean_concentration"),
-        sample_deviation().alias("std_concentration"),
-        F.col("lowest").alias("min_concentration"),
-        F.col("highest").alias("max_concentration"),
-        "n_added",
-    )
+    return warehouse.read(PK_MOMENTS).select(*PK_KEYS, *as_statistics("concentration"), "n_added")
 
 
 def _pk_moments(measurements: DataFrame) -> DataFrame:
@@ -74,5 +67,5 @@ def incremental_pk_summary(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = output_warehouse(spark, output_dir)
     if not warehouse.table(PK_MOMENTS).exists:
         start_summary(warehouse, read_table(spark, data_dir, "in_vivo_measurements"))
-    add_delivery(warehouse, read_table(spark, data_dir, "in_vivo_delivery"))
+    add_delivery(warehouse, read_as_stored(spark, data_dir, "in_vivo_delivery"))
     return read_summary(warehouse)

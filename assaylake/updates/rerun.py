@@ -10,10 +10,10 @@ from assaylake.functions.numbers import is_finite
 from assaylake.jobs import job
 from assaylake.operators.lineage import tag_run
 from assaylake.plans.runs import REGISTRY, latest_run
-from assaylake.quality.validation import require_columns
+from assaylake.quality.validation import conformed, require_columns
 from assaylake.schemas import CONCENTRATION
 from assaylake.sources.store import Written
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_as_stored, read_table
 from assaylake.sources.warehouse import Table, output_warehouse
 
 MEASUREMENTS_BY_RUN = "in_vivo_measurements_by_run"
@@ -31,7 +31,7 @@ def store_by_run(table: Table, measurements: DataFrame) -> Written:
 def replace_run(table: Table, delivery: DataFrame, run_id: int) -> Written:
     """Make `delivery` the rows of one run in a table partitioned by run. Other runs' files are not touched."""
     require_columns(delivery, schemas.MEASUREMENT.names, "The in vivo delivery")
-    return table.replace_partition(tag_run(delivery, run_id, "long"), "run_id", run_id)
+    return table.replace_partition(tag_run(conformed(delivery, schemas.MEASUREMENT), run_id, "long"), "run_id", run_id)
 
 
 def run_overview(measurements: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def rerun_replace_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load the latest run again from the new delivery, keep earlier runs, and give an overview of all."""
     table = output_warehouse(spark, output_dir).table(MEASUREMENTS_BY_RUN)
     if not table.exists:
-        store_by_run(table, read_table(spark, data_dir, "in_vivo_measurements"))
+        store_by_run(table, read_as_stored(spark, data_dir, "in_vivo_measurements"))
     run_id, _ = latest_run(read_table(spark, data_dir, REGISTRY))
-    replace_run(table, read_table(spark, data_dir, "in_vivo_delivery"), run_id)
+    replace_run(table, read_as_stored(spark, data_dir, "in_vivo_delivery"), run_id)
     return run_overview(table.read())

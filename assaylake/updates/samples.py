@@ -11,10 +11,11 @@ from assaylake.functions.numbers import is_non_negative
 from assaylake.jobs import job
 from assaylake.operators.joins import replace_matching, skew_safe_join
 from assaylake.operators.lineage import tag_run
+from assaylake.quality.validation import conformed
 from assaylake.schemas import AD_HOC_RUN_ID, CONCENTRATION, SAMPLE_KEY
 from assaylake.session import run_together
 from assaylake.sources.store import Written
-from assaylake.sources.tables import adopt_table, read_table, read_tables
+from assaylake.sources.tables import adopt_table, read_as_stored, read_table, read_tables
 from assaylake.sources.warehouse import Table, Warehouse, output_warehouse
 
 MEASUREMENTS = "in_vivo_measurements"
@@ -25,9 +26,10 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run_id: int, into:
     """Replace the stored rows of every delivered sample by its distinct delivered rows.
 
     Delivered rows that do not name a sample in full are quarantined under this run's id. If the table
-    has one folder per run, only the runs that hold a delivered sample are written again.
+    has one folder per run, only the runs that hold a delivered sample are written again. Further
+    delivered columns are kept, and a delivery that lacks a column is refused.
     """
-    delivered = tag_run(delivery.select(*schemas.MEASUREMENT.names), run_id, "long")
+    delivered = tag_run(conformed(delivery, schemas.MEASUREMENT), run_id, "long")
     complete = all_present(*SAMPLE_KEY)
     return run_together(
         warehouse.spark,
@@ -100,7 +102,7 @@ def upsert_in_vivo_delivery(
     """Merge a delivery of new, corrected and re-sent samples into the staged measurements, and return them."""
     warehouse = output_warehouse(spark, output_dir)
     adopt_table(warehouse, data_dir, MEASUREMENTS)
-    merge_delivery(warehouse, read_table(spark, data_dir, "in_vivo_delivery"), run_id)
+    merge_delivery(warehouse, read_as_stored(spark, data_dir, "in_vivo_delivery"), run_id)
     return warehouse.read(MEASUREMENTS)
 
 

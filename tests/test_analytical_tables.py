@@ -92,6 +92,8 @@ def test_run_tag_replaces_in_place_or_comes_last(spark):
     run_id = 42
     assert tag_run(spark.range(1), run_id).dtypes == [("id", "bigint"), ("run_id", "int")]
     assert tag_run(spark.range(1).select(F.lit(-1).alias("run_id"), "id"), run_id).first() == (run_id, 0)
-    assert tag_run(spark.range(1), 2**40).first().run_id == 2**40
+    assert tag_run(spark.range(1), 2**40, "long").first().run_id == 2**40
+    with pytest.raises(ValueError, match="does not fit"):
+        tag_run(spark.range(1), 2**40)
     with pytest.raises(ValueError, match="run id"):
         tag_run(spark.range(1), None)
