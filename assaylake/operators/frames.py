@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.schemas import WHOLE, struct_of
 from assaylake.session import task_count
 
 
@@ -32,20 +30,6 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Fold the equal rows of each Arrow batch into one that has their number as `n_copies`, without a shuffle.
-
-    On a stream, `dropDuplicates` and joins shuffle every row, and so send all copies of one to the same task.
-    """
-
-    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.rename_columns([*batch.column_names, "n_copies"]).to_batches()
-
-    return rows.mapInArrow(folded, struct_of(rows.schema, n_copies=WHOLE))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition `rows` by `keys` over the whole cluster, ahead of work that is heavy for its size.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.frames import scanned_bytes, union_all
-from assaylake.sources.scratch import materialize
+from assaylake.functions.text import quoted
+from assaylake.operators.frames import scanned_bytes, spread, union_all
+from assaylake.session import task_count
+from assaylake.sources.scratch import Materialized, materialize
 
 # From about this size of its files, Spark no longer broadcasts the keys of an upsert.
 LARGE_UPSERT_BYTES = 32 * 2**20
@@ -16,6 +18,9 @@ LARGE_UPSERT_BYTES = 32 * 2**20
 # At eight bytes each, this many hashes can be broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
 
+# A key with more rows than this on both sides of a join is cut into blocks of about this many.
+BLOCK_ROWS = 64
+
 
 def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys`, in which null matches null.
@@ -31,6 +36,44 @@ def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(other_keys), matches, how).drop(*other_keys.values())
 
 
+def broadcast_if_few(numbers: Materialized) -> DataFrame:
+    """A table of a few numbers per row, marked for broadcast only if its rows were counted and are few enough."""
+    return F.broadcast(numbers.frame) if numbers.n_rows <= MAX_BROADCAST_HASHES else numbers.frame
+
+
+def many_to_many_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left `skew_safe_join` in which a key may be common on both sides.
+
+    Adaptive execution goes by the bytes that enter a task, and cannot see that a few thousand rows will make millions.
+    So such a key's rows are cut into blocks on either side, and each pair of blocks is joined by itself.
+    Both sides are read more than once, and should be plain scans or stored.
+    """
+    crowded = other.groupBy(*keys).agg(F.count("*").alias("n_right")).where(F.col("n_right") > BLOCK_ROWS)
+    if crowded.isEmpty():
+        return skew_safe_join(rows, other, keys, how)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_left")).where(F.col("n_left") > BLOCK_ROWS)
+    # Blocks grow once there would be more pairs of them than keep all tasks evenly busy.
+    even_rows = F.sqrt(F.col("n_left") / (16 * task_count(rows.sparkSession)) * F.col("n_right"))
+
+    def n_blocks(side: str) -> Column:
+        return F.ceil(F.col(f"n_{side}") / F.greatest(even_rows, F.lit(BLOCK_ROWS))).alias(f"{side}_block")
+
+    hot = materialize(skew_safe_join(sizes, crowded, keys).select(*keys, n_blocks("left"), n_blocks("right"))).frame
+
+    def in_blocks(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        columns = list(map(quoted, side.columns))
+        # Numbers part even equal rows. Dealt out and sorted, rows get the same ones when a task is repeated.
+        dealt = spread(skew_safe_join(side, hot, keys)).sortWithinPartitions(*columns)
+        numbered = dealt.withColumn(own, F.pmod(F.xxhash64(F.monotonically_increasing_id()), own))
+        copied = numbered.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+        # With the very same type on both sides, the join keeps this partitioning.
+        return spread(copied.select(*columns, F.struct(*hot.columns).cast(hot.schema).alias("cell")), "cell")
+
+    left, right = in_blocks(rows, "left_block", "right_block"), in_blocks(other, "right_block", "left_block")
+    of_hot_keys = left.join(right.drop(*keys), "cell").drop("cell")
+    return skew_safe_join(skew_safe_join(rows, hot, keys, "left_anti"), other, keys, how).unionByName(of_hot_keys)
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
     """Give each row the columns of its key's latest `history` row with `since` on or before `at`.
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.ordering import cut_points, with_slice
-from assaylake.sources.scratch import materialize
+from assaylake.sources.scratch import Materialized, materialize
 
 POINTS_PER_TASK = 200_000
+SCALES = {"mean": F.avg, "spread": F.stddev_pop}
 
 # Slices per axis. A group's grid has at most the square of this many cells.
 GRID_SIZE = 64
@@ -37,13 +38,23 @@ def pareto_front(
     One row beats another if it is no worse in all three and better in at least one.
     """
     point = [group, "x", "y", "z"]
-    stored = materialize(rows.withColumns(dict(zip("xyz", costs, strict=True)))).frame
-    survivors = materialize(_swept(stored.select(*point).distinct(), group))
+    scales = {f"{name}_{axis}": statistic(axis) for axis in "xyz" for name, statistic in SCALES.items()}
+    stored = materialize(rows.withColumns(dict(zip("xyz", costs, strict=True))), **scales)
+    survivors = materialize(_swept(_not_clearly_beaten(stored, group).distinct(), group))
     if survivors.n_rows <= points_per_task:
         front = _swept(survivors.frame.repartition(group), group)
     else:
         front = _front_by_slices(survivors.frame, group)
-    return skew_safe_join(stored, front.select(*point), point, "left_semi").select(*rows.columns)
+    return skew_safe_join(stored.frame, front.select(*point), point, "left_semi").select(*rows.columns)
+
+
+def _not_clearly_beaten(stored: Materialized, group: str) -> DataFrame:
+    """The points that their group's best all-rounder does not beat. It alone usually beats most."""
+    points, scales = stored.frame.select(group, *"xyz"), stored.totals
+    worst = F.greatest(*((F.col(axis) - scales[f"mean_{axis}"]) / (scales[f"spread_{axis}"] or 1) for axis in "xyz"))
+    leaders = points.groupBy(group).agg(F.min_by(F.struct(*"xyz"), worst).alias("leader"))
+    stays = F.expr("x < leader.x OR y < leader.y OR z < leader.z OR struct(x, y, z) = leader")
+    return skew_safe_join(points, leaders, [group]).where(stays).drop("leader")
 
 
 def _front_by_slices(survivors: DataFrame, group: str) -> DataFrame:

@@ -9,10 +9,11 @@ from assaylake.jobs import job
 from assaylake.operators.frames import union_all
 from assaylake.operators.lineage import of_run
 from assaylake.plans.runs import REGISTRY, latest_run
+from assaylake.sources.scratch import materialize
 from assaylake.sources.store import TableStore, Written, replace_together
 from assaylake.sources.tables import read_table, read_tables
 from assaylake.sources.warehouse import output_warehouse
-from assaylake.summaries.analytical import build_protein_master, summarize_pk, summarize_tissue_exposure
+from assaylake.summaries.analytical import build_protein_master, study_cells, summarize_pk, summarize_tissue_exposure
 
 RESHAPE_INPUTS = ("protein_info", "protein_developability_metrics", "in_vivo_measurements")
 
@@ -29,12 +30,13 @@ def reshape(
 ) -> list[Written]:
     """Replace the three analytical tables by summaries of the rows that run `run_id` staged."""
     catalog, metrics, measurements = (of_run(rows, run_id) for rows in (catalog, metrics, measurements))
-    tables = {
-        "pk_summary": summarize_pk(measurements, run_id),
-        "protein_master": build_protein_master(catalog, metrics, measurements, run_id),
-        "tissue_exposure_summary": summarize_tissue_exposure(measurements, run_id),
-    }
-    return replace_together(store, tables)
+    with materialize(study_cells(measurements)) as cells:
+        tables = {
+            "pk_summary": summarize_pk(measurements, run_id, cells),
+            "protein_master": build_protein_master(catalog, metrics, measurements, run_id, cells),
+            "tissue_exposure_summary": summarize_tissue_exposure(measurements, run_id, cells=cells),
+        }
+        return replace_together(store, tables)
 
 
 def control_totals(store: TableStore, run_id: int) -> DataFrame:

@@ -20,10 +20,12 @@ from assaylake.functions.properties import is_valid
 from assaylake.jobs import job
 from assaylake.operators.components import connected_components
 from assaylake.operators.frames import spread, with_columns_once, with_suffix
-from assaylake.operators.joins import skew_safe_join
+from assaylake.operators.joins import many_to_many_join, skew_safe_join
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, read_tables
 
+END_OF_PAIR = ("protein_id", "residue", "affinity")
+
 
 def protein_sequences(catalog: DataFrame) -> DataFrame:
     """One `sequence` per protein: the alphabetically first that consists of standard amino acids only."""
@@ -34,14 +36,19 @@ def protein_sequences(catalog: DataFrame) -> DataFrame:
 def point_mutations(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
     """Every pair of proteins that differ by one substitution, with the ratio of their mean affinities."""
     proteins, sequences = _numbered_sequences(catalog)
+    carriers = materialize(_with_mean_affinity(proteins, experiments)).frame
     pairs = _substitutions(sequences)
-    carriers = _with_mean_affinity(proteins, experiments).withColumnRenamed("protein_id", "protein")
     for side in "ab":
-        pairs = skew_safe_join(pairs, with_suffix(carriers, side), [f"number_{side}"])
-    return (
-        pairs.where(F.col("protein_a") < F.col("protein_b"))
-        .withColumn("affinity_ratio", F.try_divide("affinity_b", "affinity_a"))
-        .select("protein_a", "protein_b", "position", "residue_a", "residue_b", "affinity_ratio")
+        pairs = many_to_many_join(materialize(pairs).frame, with_suffix(carriers, side), [f"number_{side}"])
+    ends = [F.struct(*(F.col(f"{name}_{side}").alias(name) for name in END_OF_PAIR)) for side in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
+    return pairs.select(
+        first["protein_id"].alias("protein_a"),
+        second["protein_id"].alias("protein_b"),
+        "position",
+        first["residue"].alias("residue_a"),
+        second["residue"].alias("residue_b"),
+        F.try_divide(second["affinity"], first["affinity"]).alias("affinity_ratio"),
     )
 
 
@@ -54,7 +61,7 @@ def exchange_effects(catalog: DataFrame, experiments: DataFrame) -> DataFrame:
     proteins, sequences = _numbered_sequences(catalog)
     by_sequence = _with_mean_affinity(proteins, experiments).groupBy("number")
     affinities = by_sequence.agg(F.avg(F.log("affinity")).alias("log"))
-    pairs = _substitutions(sequences).where(F.col("residue_a") < F.col("residue_b"))
+    pairs = _substitutions(sequences)
     for side in "ab":
         pairs = skew_safe_join(pairs, with_suffix(affinities, side), [f"number_{side}"], "left")
     change = F.col("log_b") - F.col("log_a")
@@ -86,12 +93,12 @@ def _with_mean_affinity(proteins: DataFrame, experiments: DataFrame) -> DataFram
 
 
 def _substitutions(sequences: DataFrame) -> DataFrame:
-    """Each two sequences that differ in one letter, in both orders: their numbers, the `position` and its residues."""
+    """Each two sequences that differ in one letter: their numbers, the `position` and its residues, the lower first."""
     return (
         _shared_patterns(sequences, with_gaps=False)
         .select("position", "members", F.inline("members").alias("number_a", "residue_a"))
         .select("position", "number_a", "residue_a", F.inline("members").alias("number_b", "residue_b"))
-        .where(F.col("residue_a") != F.col("residue_b"))
+        .where(F.col("residue_a") < F.col("residue_b"))
     )
 
 

@@ -10,12 +10,13 @@ kept in RocksDB, on disk and outside the heap.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from assaylake import schemas
@@ -23,7 +24,7 @@ from assaylake.functions.text import without_byte_order_mark
 from assaylake.session import temporary_settings
 from assaylake.sources.locations import Location
 from assaylake.sources.tables import table_path
-from assaylake.sources.warehouse import Table, Warehouse
+from assaylake.sources.warehouse import LOAD, Table, Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,8 +67,17 @@ def arriving_texts(spark: SparkSession, path: str, files_per_batch: int = FILES_
 
 
 def arriving_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the known tables as a stream."""
-    return arriving_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    """One of the known tables as a stream. Of a warehouse's table, it follows the folders that are current now."""
+    table = Warehouse(spark, data_dir).table(name)
+    if not table.exists:
+        return arriving_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    paths, schema = table.paths or [(table.folder / LOAD).path], table.read().schema
+    parent = posixpath.commonprefix(paths).rpartition("/")[0]
+    folders = parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
+    if not table.partition_by:
+        return _reader(spark, FILES_PER_BATCH).load(folders, "parquet", schema)
+    reader = _reader(spark, FILES_PER_BATCH).option("basePath", table.folder.path)
+    return reader.load(folders, "parquet", schemas.struct_of(schema, **{LOAD: schemas.TEXT})).to(schema)
 
 
 def start_append(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
@@ -86,29 +96,40 @@ def start_upsert(
     name: str,
     keys: Sequence[str],
     interval: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> StreamingQuery:
-    """Let each batch of a stream, passed through `prepare`, replace the stored rows of the keys it holds.
+    """Pass each batch of a stream and its id through `prepare`, and `store_batch` the result.
 
-    A batch writes only those rows, so its cost does not grow with the table; `read_current` lets the
-    latest win. A batch that is delivered again after a failure is recognized by its id and skipped.
+    A batch that is delivered again after a failure is recognized by its id and skipped.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table(name)
-        if table.labels.get("last_batch", -1) >= batch_id:
+        if has_batch(table, batch_id):
             # The stream's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        if len(table.paths) >= BATCHES_BEFORE_COMPACTION:
-            settled = _current(table).withColumn(BATCH, F.lit(table.labels["last_batch"]).cast("long"))
-            table.replace(settled, BATCH, table.labels)
-        changes = prepare(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        table.replace_partition(changes, BATCH, batch_id, {"last_batch": batch_id, "keys": list(keys)})
+        else:
+            store_batch(table, prepare(batch, batch_id), batch_id, keys)
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name, interval)
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    return table.labels.get("last_batch", -1) >= batch_id
+
+
+def store_batch(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
+    """Let `rows` replace the stored rows of the `keys` they hold. Without keys they are only added.
+
+    Nothing else is written, so the cost does not grow with the table; `read_current` lets the latest win.
+    """
+    if len(table.paths) >= BATCHES_BEFORE_COMPACTION:
+        settled = _current(table).withColumn(BATCH, F.lit(table.labels["last_batch"]).cast("long"))
+        table.replace(settled, BATCH, table.labels)
+    changes = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    table.replace_partition(changes, BATCH, batch_id, {"last_batch": batch_id, "keys": list(keys)})
+
+
 def read_current(warehouse: Warehouse, name: str) -> DataFrame:
     """The current rows of a table that `start_upsert` maintains."""
     return _current(warehouse.table(name))
@@ -134,13 +155,16 @@ def _arriving(
     if source.file_system.getFileStatus(source.hadoop_path).isFile():
         # The file source takes a folder or a pattern, so a file is named by a pattern that only it matches.
         path = re.sub(r"([^/]+)$", r"{\1}", source.path)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **options)
-    return reader.load(str(path), file_format, schema)
+    return _reader(spark, files_per_batch).load(str(path), file_format, schema, **options)
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def _current(table: Table) -> DataFrame:
     rows = table.read()
-    if len(table.paths) > 1:
+    if len(table.paths) > 1 and table.labels["keys"]:
         age = F.rank().over(Window.partitionBy(*table.labels["keys"]).orderBy(F.desc(BATCH)))
         rows = rows.withColumn(BATCH, age).where(F.col(BATCH) == 1)
     return rows.drop(BATCH)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,23 @@ from assaylake.functions.dates import long_us_date
 from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_positive
 from assaylake.jobs import job
-from assaylake.operators.frames import with_columns_once, with_fewer_copies
+from assaylake.operators.frames import with_columns_once
+from assaylake.operators.joins import many_to_many_join, skew_safe_join
 from assaylake.schemas import CONCENTRATION
+from assaylake.sources.scratch import Materialized, materialize
 from assaylake.sources.warehouse import Warehouse, output_warehouse
-from assaylake.streaming.plumbing import arriving_table, await_all, read_current, start_append, start_upsert
+from assaylake.streaming.plumbing import (
+    BATCH,
+    arriving_table,
+    await_all,
+    has_batch,
+    read_current,
+    start_upsert,
+    store_batch,
+)
 
 PAIRS = "live_tumor_plasma_pairs"
+READINGS = "live_tumor_plasma_readings"
 STUDIES = "live_study_periods"
 
 
@@ -24,21 +35,35 @@ def start_tumor_plasma_pairing(
 ) -> StreamingQuery:
     """Append a row for each tumor and plasma reading of one mouse, once both are there.
 
-    The join's state holds the readings, so a partner is found after any delay and any restart. Copies
-    of a reading pass through it folded into one row, and are unfolded only once they have a partner.
+    Readings are kept in a narrow table, so a partner is found after any delay and any restart. Each batch scans it for
+    its own mice. A join of two streams would spare that scan, but could split a mouse with very many readings only by
+    copying the readings of every mouse. Here they are counted, and only such a mouse is split.
     """
-    mouse = ["molecule", "mouse_id", "timepoint"]
-    usable = measurements.where(all_present(*mouse) & is_positive(CONCENTRATION))
+    mouse, is_new = ["molecule", "mouse_id", "timepoint"], F.col("is_new")
+    is_wanted = F.col("tissue").isin("tumor", "plasma") & is_positive(CONCENTRATION)
+    usable = measurements.where(all_present(*mouse) & is_wanted)
+    of_last_batch: list[Materialized] = []
 
-    def readings_of(tissue: str) -> DataFrame:
-        folded = with_fewer_copies(usable.where(F.col("tissue") == tissue).select(*mouse, CONCENTRATION))
-        return folded.withColumnsRenamed({CONCENTRATION: f"{tissue}_concentration", "n_copies": f"n_{tissue}"})
+    def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
+        table = warehouse.table(READINGS)
+        if not has_batch(table, batch_id):
+            store_batch(table, batch, batch_id)
+        stored = table.read().withColumn("is_new", F.col(BATCH) == batch_id)
+        while of_last_batch:
+            of_last_batch.pop().discard()
+        new_mice = stored.where(is_new).select(*mouse).distinct()
+        concerned = materialize(skew_safe_join(stored, new_mice, mouse, "left_semi"))
+        of_last_batch.append(concerned)
 
-    pairs = readings_of("tumor").join(readings_of("plasma"), mouse)
-    for n_copies in ("n_tumor", "n_plasma"):
-        pairs = pairs.withColumn(n_copies, F.explode(F.sequence(F.lit(1), n_copies))).drop(n_copies)
-    ratio = F.col("tumor_concentration") / F.col("plasma_concentration")
-    return start_append(pairs.withColumn("ratio", ratio), warehouse, PAIRS, interval)
+        def readings(tissue: str, wanted: Column) -> DataFrame:
+            chosen = concerned.frame.where((F.col("tissue") == tissue) & wanted)
+            return chosen.select(*mouse, F.col(CONCENTRATION).alias(f"{tissue}_concentration"))
+
+        pairs = many_to_many_join(readings("tumor", is_new), readings("plasma", F.lit(True)), mouse)
+        pairs = pairs.union(many_to_many_join(readings("tumor", ~is_new), readings("plasma", is_new), mouse))
+        return pairs.withColumn("ratio", F.col("tumor_concentration") / F.col("plasma_concentration"))
+
+    return start_upsert(usable.select(*mouse, "tissue", CONCENTRATION), warehouse, PAIRS, (), interval, new_pairs)
 
 
 def start_study_periods(
@@ -51,7 +76,7 @@ def start_study_periods(
     the studies of its own molecules, and a late day that bridges two studies leaves one in their place.
     """
 
-    def updated_studies(batch: DataFrame) -> DataFrame:
+    def updated_studies(batch: DataFrame, _: int) -> DataFrame:
         periods = _sampling_days(batch)
         if warehouse.table(STUDIES).exists:
             molecules = periods.select("molecule").distinct()
@@ -93,7 +118,7 @@ def stream_tumor_plasma_pairs(spark: SparkSession, data_dir: str, output_dir: st
     """Pair arriving tumor and plasma readings of the same mouse, and return all pairs so far."""
     warehouse = output_warehouse(spark, output_dir)
     await_all(start_tumor_plasma_pairing(arriving_table(spark, data_dir, "in_vivo_measurements"), warehouse))
-    return warehouse.read(PAIRS)
+    return read_current(warehouse, PAIRS)
 
 
 @job

@@ -12,8 +12,8 @@ from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_non_negative
 from assaylake.functions.text import uniform_id
 from assaylake.jobs import job
-from assaylake.operators.aggregates import grouped_stats
-from assaylake.operators.frames import with_columns_once, with_fewer_copies
+from assaylake.operators.frames import with_columns_once
+from assaylake.operators.moments import as_statistics, merge_moments, moments
 from assaylake.schemas import CONCENTRATION, NESTED_METRICS
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table
@@ -29,12 +29,27 @@ UNKNOWN_PROTEINS = "live_unknown_proteins"
 
 
 def start_pk_summary(measurements: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep concentration statistics per protein, tissue and timepoint, counting a re-sent row once."""
+    """Keep the moments of concentration per protein, tissue and timepoint, counting a re-sent row once.
+
+    The state holds each different row with the first and last batch that brought it; it is new while those are one.
+    Unlike `dropDuplicates`, such an aggregate folds copies before the shuffle. See `read_pk_summary` for the result.
+    """
+
+    def updated(sightings: DataFrame, _: int) -> DataFrame:
+        added = moments(sightings.where("is_new"), PK_KEYS, F.col(CONCENTRATION))
+        if not warehouse.table(PK_SUMMARY).exists:
+            return added
+        return merge_moments(read_current(warehouse, PK_SUMMARY), added, PK_KEYS).where("n_added > 0").drop("n_added")
+
     # State keys are compared by their bytes; adding 0 turns -0.0 into 0.0.
     usable = measurements.where(is_non_negative(CONCENTRATION)).withColumn(CONCENTRATION, F.col(CONCENTRATION) + 0.0)
-    once = with_fewer_copies(usable.select(*schemas.MEASUREMENT.names)).drop("n_copies").dropDuplicates()
-    summary = grouped_stats(once, PK_KEYS, CONCENTRATION, "concentration")
-    return start_upsert(summary, warehouse, PK_SUMMARY, PK_KEYS, interval)
+    rows = usable.withColumn("batch_time", F.current_timestamp()).groupBy(*schemas.MEASUREMENT.names)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return start_upsert(rows.agg(is_new), warehouse, PK_SUMMARY, PK_KEYS, interval, updated)
+
+
+def read_pk_summary(warehouse: Warehouse) -> DataFrame:
+    return read_current(warehouse, PK_SUMMARY).select(*PK_KEYS, *as_statistics("concentration"))
 
 
 def start_weekly_exposure(measurements: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -90,7 +105,7 @@ def start_unknown_protein_alerts(
     spelling = uniform_id("protein_id").alias("spelling")
     likely = known.groupBy(spelling).agg(F.min("protein_id").alias("likely_id"))
 
-    def alerts(counts: DataFrame) -> DataFrame:
+    def alerts(counts: DataFrame, _: int) -> DataFrame:
         unknown = counts.join(known, "protein_id", "left_anti")
         return unknown.select("*", spelling).join(likely, "spelling", "left").drop("spelling")
 
@@ -103,7 +118,7 @@ def stream_pk_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Bring the concentration summary up to date with arriving measurements, and return it."""
     warehouse = output_warehouse(spark, output_dir)
     await_all(start_pk_summary(arriving_table(spark, data_dir, "in_vivo_measurements"), warehouse))
-    return read_current(warehouse, PK_SUMMARY)
+    return read_pk_summary(warehouse)
 
 
 @job

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from assaylake.functions.nulls import all_present
 from assaylake.functions.numbers import is_non_negative, is_positive
 from assaylake.jobs import job
-from assaylake.operators.aggregates import suits_sketches
 from assaylake.operators.clipping import sigma_clip
 from assaylake.operators.medians import COARSE, exact_percentiles
 from assaylake.schemas import CONCENTRATION
@@ -20,10 +19,10 @@ PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 SKETCH_BITS = 14
 
 
-def typical_ranges(measurements: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """`PERCENTILES` of usable concentrations per tissue and timepoint, each within n/`accuracy` ranks."""
+def typical_ranges(measurements: DataFrame, accuracy: int = 2_000, exact: bool = False) -> DataFrame:
+    """`PERCENTILES` of usable concentrations per tissue and timepoint, within n/`accuracy` ranks unless `exact`."""
     keys, usable = ("tissue", "timepoint"), measurements.where(is_non_negative(CONCENTRATION))
-    if suits_sketches(usable):
+    if not exact:
         estimates = F.percentile_approx(CONCENTRATION, list(PERCENTILES.values()), accuracy)
         columns = (estimates[number].alias(name) for number, name in enumerate(PERCENTILES))
         return usable.groupBy(*keys).agg(F.count("*").alias("n_values"), *columns)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import is_finite
 from assaylake.jobs import job
 from assaylake.operators.aggregates import side_by_side
-from assaylake.operators.medians import COARSE, exact_medians
+from assaylake.operators.medians import COARSE, exact_medians, logarithmic_cell
 from assaylake.schemas import CONCENTRATION
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table
 
 DIMENSIONS = ("tissue", "payload")
@@ -24,19 +25,15 @@ GROUP = ("level", *DIMENSIONS)
 
 def subtotals(measurements: DataFrame) -> DataFrame:
     """Rows, distinct proteins and mice, and the mean and median finite concentration at each of the `LEVELS`."""
-    cell = F.struct(*DIMENSIONS)
     rows = measurements.withColumn("value", F.when(is_finite(CONCENTRATION), F.col(CONCENTRATION)))
-    means = (
-        rows.groupBy(*DIMENSIONS)
-        .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total"))
-        .select(F.inline(_groups_of(cell)), "n_rows", "n_values", "total")
-        .groupBy(*GROUP)
-        .agg(F.sum("n_rows").alias("n_observations"), F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"))
-    )
+    histogram = materialize(_histogram(rows)).frame
+    mean = F.try_divide(F.sum("total"), F.sum("size")).alias("mean")
+    means = histogram.groupBy(*GROUP).agg(F.sum("n_rows").alias("n_observations"), mean)
     # A protein has many rows in a cell and a mouse about one, so only proteins gain from `distinct`.
     proteins = _distinct_counts(rows.select(*DIMENSIONS, "protein_id").distinct(), "protein_id", "n_proteins")
     mice = _distinct_counts(rows, "mouse_id", "n_mice")
-    medians = exact_medians(rows.select(F.inline(_groups_of(cell)), "value"), GROUP, "value", COARSE)
+    values = rows.select(F.inline(_groups_of(F.struct(*DIMENSIONS))), "value")
+    medians = exact_medians(values, GROUP, "value", histogram=histogram.where("size > 0"))
     grand_total = measurements.sparkSession.range(0, 1, 1, 1).select(F.lit("total").alias("level"))
     return side_by_side(GROUP, means, proteins, mice, medians, grand_total).select(
         *GROUP,
@@ -46,6 +43,20 @@ def subtotals(measurements: DataFrame) -> DataFrame:
     )
 
 
+def _histogram(rows: DataFrame) -> DataFrame:
+    """Each group's rows by the size of their `value`, taken per tissue and payload and then rolled up."""
+    finest = rows.groupBy(*DIMENSIONS, logarithmic_cell(F.col("value"), COARSE).alias("cell")).agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("size"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    copied = finest.select(F.inline(_groups_of(F.struct(*DIMENSIONS))), *finest.columns[len(DIMENSIONS) :])
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "size", "total"))
+    return copied.groupBy(*GROUP, "cell").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def _groups_of(cell: Column) -> Column:
     """The group of a tissue and payload at each level, with null in what the level does not group by."""
 

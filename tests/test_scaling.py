@@ -2,26 +2,32 @@
 
 import re
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from assaylake.jobs import equivalent_sql
-from assaylake.operators import aggregates, joins
-from assaylake.operators.frames import scanned_bytes, with_fewer_copies
+from assaylake.operators import joins
 from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.lineage import of_run
+from assaylake.plans.reshape import RESHAPE_INPUTS, reshape_latest_run
 from assaylake.session import SQL_DEFAULTS, TUNING, build_session
 from assaylake.sources.scratch import materialize
-from assaylake.sources.tables import read_table, table_path
-from assaylake.summaries.analytical import build_protein_master, protein_master, summarize_pk, tissue_exposure_summary
-from assaylake.summaries.exposure import approx_exposure_percentiles
+from assaylake.sources.tables import read_table
+from assaylake.summaries.analytical import (
+    build_protein_master,
+    protein_master,
+    summarize_pk,
+    summarize_tissue_exposure,
+    tissue_exposure_summary,
+)
+from assaylake.summaries.exposure import typical_ranges
 from assaylake.updates.catalog import upsert_protein_catalog
 from assaylake.updates.samples import resolve_repeated_samples, upsert_in_vivo_delivery
 from tests.brute_force import concentrations
-from tests.helpers import NAN, assert_same_rows, executed_plan, final_plan, query, settings
+from tests.helpers import assert_same_rows, executed_plan, final_plan, query, settings
 
 # Makes kilobytes look to the planner as gigabytes do on a cluster.
 AS_IF_LARGE = {
@@ -56,12 +62,35 @@ def test_samples_with_and_without_conflicts_share_one_shuffle(spark, awkward_lab
     assert "ReusedExchange" in plan and len(scanned_columns(plan)) == 2
 
 
-def test_inputs_too_large_for_sketches_get_exact_percentiles(spark, awkward_lab, monkeypatch):
-    size = Path(table_path(awkward_lab, "in_vivo_measurements")).stat().st_size
-    assert scanned_bytes(read_table(spark, awkward_lab, "in_vivo_measurements").select("tissue")) == size
-    monkeypatch.setattr(aggregates, "MAX_SKETCHED_BYTES", size - 1)
+def test_reshaping_scans_the_measurements_four_times_and_changes_no_value(spark, warehouse, awkward_lab, monkeypatch):
+    def write(writer, *arguments, plain_write=DataFrameWriter.parquet, **options):
+        scans.extend(scanned_columns(executed_plan(writer._df)))
+        plain_write(writer, *arguments, **options)
 
-    summary, ranges = tissue_exposure_summary(spark, awkward_lab), approx_exposure_percentiles(spark, awkward_lab)
+    scans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    reshape_latest_run(spark, awkward_lab, warehouse.root.path)
+    assert sum(bool(columns & {"mouse_id", "concentration_ug_ml"}) for columns in scans) == 4
+
+    *proteins, measurements = (of_run(read_table(spark, awkward_lab, name), 7) for name in RESHAPE_INPUTS)
+    assert_same_rows(warehouse.read("pk_summary"), summarize_pk(measurements, 7))
+    assert_same_rows(warehouse.read("protein_master"), build_protein_master(*proteins, measurements, 7))
+    assert_same_rows(warehouse.read("tissue_exposure_summary"), summarize_tissue_exposure(measurements, 7))
+
+
+def test_sketches_keep_their_rank_error_over_many_partitions(spark):
+    n = 400_009
+    labels = ("'t' AS tissue", "'p' AS payload", "24 AS timepoint", "'P' AS protein_id", "'M' AS mouse_id")
+    ranks = spark.range(0, n, 1, 200).selectExpr(*labels, f"double(id * 7919 % {n} + 1) AS concentration_ug_ml")
+    assert abs(summarize_tissue_exposure(ranks, 1).first().median_concentration - (n + 1) / 2) <= n / 10_000 + 1
+    expected = [n * share for share in (0.05, 0.25, 0.5, 0.75, 0.95)]
+    assert typical_ranges(ranks).first()[3:] == pytest.approx(expected, abs=n / 1_000)
+
+
+def test_exact_percentiles_can_be_asked_for(spark, awkward_lab):
+    measurements = read_table(spark, awkward_lab, "in_vivo_measurements")
+    summary = summarize_tissue_exposure(measurements, 1000, exact=True)
+    ranges = typical_ranges(measurements, exact=True)
     assert_same_rows(summary, query(awkward_lab, equivalent_sql(tissue_exposure_summary))[1])
     expected = [
         (*key, len(values), *(sorted(values)[(len(values) * percent - 1) // 100] for percent in (5, 25, 50, 75, 95)))
@@ -105,13 +134,6 @@ def test_large_upserts_give_the_same_rows(spark, awkward_lab, monkeypatch, job,
     assert_same_rows(job(spark, awkward_lab), query(awkward_lab, equivalent_sql(job))[1])
 
 
-def test_copies_are_thinned_out_without_a_shuffle_or_a_lost_row(spark):
-    distinct = [("a", 1.0), ("a", NAN), ("a", None), (None, 1.0), ("", 1.0), (None, None)]
-    thinned = with_fewer_copies(spark.createDataFrame(distinct * 500, "key string, value double").coalesce(1))
-    assert_same_rows(thinned, [(*row, 500) for row in distinct])
-    assert "Exchange" not in executed_plan(thinned)
-
-
 def failing_once(rows):
     """`rows`, with the first attempt at every task dying after it has handed them on."""
 

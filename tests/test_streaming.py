@@ -36,7 +36,7 @@ from assaylake.streaming.summaries import (
     stream_unknown_proteins,
     stream_weekly_exposure,
 )
-from tests.helpers import BINDING_HEADER, arrow_table, assert_same_rows, query, read_rows, reading
+from tests.helpers import BINDING_HEADER, arrow_table, assert_same_rows, frame, query, read_rows, reading
 
 STREAMED_TABLES = {
     stream_ingest_in_vivo: "in_vivo_delivery",
@@ -99,13 +99,29 @@ def test_a_failing_stream_stops_one_that_would_run_for_ever(spark, warehouse, tm
     assert not healthy.isActive
 
 
-def test_copies_of_a_reading_take_one_place_in_the_join_and_all_pair(spark, warehouse, tmp_path):
+def test_copies_of_a_reading_all_pair(spark, warehouse, tmp_path):
     land(tmp_path, "in_vivo_delivery", [reading(6.0, tissue="tumor")] * 3000 + [reading(2.0, tissue="plasma")] * 2)
     stream = arriving_files(spark, tmp_path / "in_vivo_delivery.parquet", schemas.MEASUREMENT)
-    pairing = start_tumor_plasma_pairing(stream, warehouse)
-    await_all(pairing)
-    assert pairing.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 2
-    assert_same_rows(warehouse.read(PAIRS).groupBy("ratio").count(), [(3.0, 6000)])
+    await_all(start_tumor_plasma_pairing(stream, warehouse))
+    assert_same_rows(read_current(warehouse, PAIRS).groupBy("ratio").count(), [(3.0, 6000)])
+
+
+def test_readings_pair_once_across_compactions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(plumbing, "BATCHES_BEFORE_COMPACTION", 2)
+    for value, tissue in [(6.0, "tumor"), (2.0, "plasma"), (12.0, "tumor"), (3.0, "plasma")]:
+        land(tmp_path, "in_vivo_delivery", [reading(value, tissue=tissue)])
+    stream = arriving_files(spark, tmp_path / "in_vivo_delivery.parquet", schemas.MEASUREMENT, files_per_batch=1)
+    await_all(start_tumor_plasma_pairing(stream, warehouse))
+    assert_same_rows(read_current(warehouse, PAIRS).select("ratio"), [(3.0,), (6.0,), (2.0,), (4.0,)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "run_id"])
+def test_a_warehouse_can_be_streamed(spark, warehouse, partition_by):
+    rows = frame(spark, "in_vivo_measurements", [reading(1.0), reading(3.0, run_id=2)])
+    for stored in (rows.withColumn("mouse_id", rows.tissue), rows):
+        warehouse.replace("in_vivo_measurements", stored, partition_by)
+    summary = stream_pk_summary(spark, warehouse.root.path)
+    assert_same_rows(summary.select("n_observations", "mean_concentration"), [(2, 2.0)])
 
 
 def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, warehouse, tmp_path):
