@@ -1,26 +1,78 @@
-"""Reading VARIANT values by their JSON type, without Spark's lenient conversions."""
+"""JSON values as Python objects, read strictly by the standard and without any limit on size, digits or depth."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import json
+import re
+from collections.abc import Iterable
+from typing import Any
 
-# The JSON type for each SQL type that `schema_of_variant` reports; all others are numbers.
-JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+# Well within the depth to which Python's parser can recurse.
+LAYER_DEPTH = 100
+STRUCTURE = re.compile(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"?|[][{}]', re.DOTALL)
 
 
-def json_type(value: Column) -> Column:
-    """One of `string`, `number`, `boolean`, `object`, `array` and `null`."""
-    by_sql_type = F.create_map(*(F.lit(name) for pair in JSON_TYPES.items() for name in pair))
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(by_sql_type, sql_type), F.lit("number"))
+class Verbatim(str):
+    """A number as it was written, so that neither its length nor its form is lost."""
 
 
-def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number; null for `"1.5"`, `true` and the like."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+JSON_TYPES = {str: "string", Verbatim: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
 
-def json_members(value: Column) -> Column:
-    """The members of a JSON object as a map, or null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def parse_json(text: str) -> Any:
+    """The one value that `text` holds, or `ValueError`. Of repeated member names the last counts."""
+    try:
+        return _parsed(text)
+    except RecursionError:
+        return _parsed_in_layers(text)
+
+
+def json_text(value: Any) -> str:
+    """A string or number as it is, and any other value as compact JSON. Half a surrogate pair becomes `?`."""
+    parts, waiting = ([value], []) if isinstance(value, str) else ([], [value])
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, (dict, list)) and item:
+            is_object = isinstance(item, dict)
+            entries = ((name, Verbatim(":"), item[name]) for name in item) if is_object else zip(item)
+            inside = [part for entry in entries for part in (Verbatim(","), *entry)][1:]
+            parts.append("{" if is_object else "[")
+            waiting += [Verbatim("}" if is_object else "]"), *reversed(inside)]
+        else:
+            parts.append(item if isinstance(item, Verbatim) else json.dumps(item, ensure_ascii=False))
+    text = "".join(parts)
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _parsed(text: str, inner_values: Iterable = ()) -> Any:
+    """Parse `text`, in which `NaN` stands for each of `inner_values` in turn. Beyond them it is as invalid as ever."""
+    remaining = iter(inner_values)
+
+    def stand_in(name: str) -> Any:
+        if (value := next(remaining, None)) is None:
+            raise ValueError(f"{name} is not JSON")
+        return value
+
+    return json.loads(text, parse_int=Verbatim, parse_float=Verbatim, parse_constant=stand_in)
+
+
+def _parsed_in_layers(text: str) -> Any:
+    """Parse from the inside out, `LAYER_DEPTH` levels at a time."""
+    layers, depth, done = [([], [])], 0, 0
+    for token in STRUCTURE.finditer(text):
+        opens, closes = token[0] in "[{", token[0] in "]}"
+        depth += opens
+        if (opens or closes) and depth > 0 and depth % LAYER_DEPTH == 0:
+            edge = token.start() if opens else token.end()
+            layers[-1][0].append(text[done:edge])
+            done = edge
+            if opens:
+                layers.append(([], []))
+            else:
+                stretches, inner_values = layers.pop()
+                layers[-1][1].append(_parsed("NaN".join(stretches), inner_values))
+        depth -= closes
+    if depth:
+        raise ValueError("Brackets do not match")
+    stretches, inner_values = layers.pop()
+    return _parsed("NaN".join([*stretches, text[done:]]), inner_values)

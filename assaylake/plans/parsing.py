@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assaylake.operators.joins import broadcast_if_few
 from assaylake.operators.ordering import cut_points, with_running_total, with_slice
 from assaylake.quality.new_columns import csv_schema, record_schema
 from assaylake.quality.validation import rejection_error
 from assaylake.sources.csv_files import CsvFiles, csv_from_folder
 from assaylake.sources.deliveries import FILE_COLUMNS, is_accepted, rejected_files
-from assaylake.sources.json_files import RECORD, json_from_folder, judge_documents, typed_records
+from assaylake.sources.json_files import RECORD, json_from_folder, split_documents
 from assaylake.sources.scratch import Materialized, materialize
 
 
@@ -53,10 +54,10 @@ def parse_csv(csv: CsvFiles, declared: StructType, keep_new_columns: bool = Fals
     the files' line counts, so the rows themselves are never sorted.
     """
     judged = csv.judged(declared.names)
-    verdicts = _verdicts(judged, "n_rows")
+    verdicts = _verdicts(csv.with_rejected_texts(judged), "n_rows")
     sizes, file_id = verdicts.frame.where(is_accepted()).select("file_id", "n_rows"), F.col("file_id")
     totals = with_running_total(with_slice(sizes, file_id, cut_points(sizes, file_id)), [], "file_id", "n_rows")
-    starts = materialize(totals.select("file_id", "total_before")).frame
+    starts = broadcast_if_few(materialize(totals.select("file_id", "total_before")))
 
     accepted = judged.where(is_accepted())
     schema = csv_schema(csv.only(accepted), declared) if keep_new_columns else declared
@@ -66,10 +67,10 @@ def parse_csv(csv: CsvFiles, declared: StructType, keep_new_columns: bool = Fals
     return Parsed(csv.records(placed, schema).select(index, "record.*"), verdicts)
 
 
-def parse_proteins(documents: DataFrame, keep_new_columns: bool = False) -> Parsed:
-    """The protein records of JSON `documents`, with their metrics still nested. Each document is parsed once."""
-    records = typed_records(F.col("proteins"), record_schema(documents) if keep_new_columns else RECORD)
-    verdicts = _verdicts(judge_documents(documents).withColumn("records", F.when(is_accepted(), records)), "records")
+def parse_proteins(documents: DataFrame, keep_new_columns: bool = False, declared: StructType = RECORD) -> Parsed:
+    """The protein records of JSON `documents`, with their metrics still nested."""
+    schema = record_schema(documents, declared) if keep_new_columns else declared
+    verdicts = _verdicts(split_documents(documents, schema), "records")
     return Parsed(verdicts.frame.select(F.inline("records")), verdicts)
 
 

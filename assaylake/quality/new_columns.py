@@ -1,63 +1,77 @@
-"""Widening the declared schemas by the further columns that a delivery brings."""
+"""Widening the declared schemas by all further columns that a delivery brings, under their own names."""
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from assaylake import schemas
-from assaylake.quality.profiles import infer_csv_types, json_field_usage
-from assaylake.schemas import NESTED_METRICS, NUMBER, TEXT, WHOLE
+from assaylake.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
+from assaylake.schemas import DELIVERED_AS, FLAG, NESTED_METRICS, NUMBER, TEXT, WHOLE, struct_of
 from assaylake.sources.csv_files import CsvFiles
+from assaylake.sources.deliveries import is_accepted
+from assaylake.sources.json_files import record_members
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 1_000
-TYPES = {data_type.simpleString(): data_type for data_type in (WHOLE, NUMBER, TEXT)}
+TRUTH_VALUE = r"(?i)\A *+(?:true|false) *+\z"
 
-# The names that can be kept: none that a load adds itself, and none that Spark would take apart.
-CSV_NAME = re.compile(r"(?!(index|run_id)\Z)[^.`]+", re.IGNORECASE)
-JSON_NAME = re.compile(rf"(?!(run_id|protein_id|{NESTED_METRICS})\Z)[a-z]\w*", re.IGNORECASE | re.ASCII)
+# From narrowest to widest. A value's `fit` has a bit for each of these types that can hold it.
+TYPES = (WHOLE, NUMBER, FLAG, TEXT)
 
 
 def csv_schema(csv: CsvFiles, declared: StructType) -> StructType:
     """The `declared` columns, followed by the files' others in header order and in the narrowest type that fits."""
-    headers = csv.files.select(F.posexplode("header").alias("place", "column_name"))
-    places = headers.groupBy("column_name").agg(F.min("place").alias("place"))
-    found = _listed(places.join(infer_csv_types(csv), "column_name").select("place", "column_name", "inferred_type"))
-    return _widened(declared, (column[1:] for column in found), CSV_NAME)
-
-
-def record_schema(documents: DataFrame) -> StructType:
-    """A protein record and its metrics, each followed by its other members: numbers if all are, else text."""
-    is_numeric = F.bool_and(F.col("json_type").isin("number", "null"))
-    members = json_field_usage(documents).groupBy("field_name").agg(F.when(is_numeric, "double").otherwise("string"))
-    prefix, own, nested = f"{NESTED_METRICS}.", [], []
-    for name, type_name in _listed(members.where(F.col("field_name") != NESTED_METRICS)):
-        (nested if name.startswith(prefix) else own).append((name.removeprefix(prefix), type_name))
-    metrics = _widened(schemas.DELIVERED_METRICS, nested, JSON_NAME)
-    return schemas.struct_of(_widened(schemas.PROTEIN, own, JSON_NAME), developability_metrics=metrics)
-
-
-def _listed(columns: DataFrame) -> Sequence[Row]:
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The delivery has more than {MAX_COLUMNS} different column names")
-    return sorted(found)
-
-
-def _widened(declared: StructType, found: Iterable[tuple[str, str]], allowed: re.Pattern) -> StructType:
-    """`declared` plus those `found` whose name is `allowed` and, as stores ignore case, unlike all others."""
-    fields, taken = list(declared), {name.lower() for name in declared.names}
-    for name, type_name in found:
-        if allowed.fullmatch(name) and name.lower() not in taken:
-            fields.append(StructField(name, TYPES[type_name]))
-            taken.add(name.lower())
-        elif name not in declared.names:
-            log.warning("The delivered column %r cannot be kept under its name", name)
-    return StructType(fields)
+    value = F.col("value")
+    fit = _fit(value.rlike(WHOLE_NUMBER), value.rlike(DECIMAL_NUMBER), value.rlike(TRUTH_VALUE), value.isNotNull())
+    # Of a repeated name only the first field is loaded, so only that one has a say in the type.
+    header = F.transform("header", lambda name, place: F.when(F.array_position("header", name) == place + 1, name))
+    cells = csv.only(csv.files.withColumn("header", header)).cells().dropna(subset="column_name")
+    columns = cells.groupBy("column_name").agg(F.min("column_no").alias("place"), F.bit_and(fit).alias("fit"))
+    found = sorted(columns.select("place", "column_name", "fit").collect())
+    return _widened(declared, {column.column_name: column.fit for column in found}, reserved=["index", "run_id"])
+
+
+def record_schema(documents: DataFrame, declared: StructType) -> StructType:
+    """The `declared` record and its metrics, each followed by the other members that accepted documents have."""
+    kind = F.col("json_type")
+    fit = _fit(F.col("is_whole"), kind == "number", kind == "boolean", kind != "null")
+    members = record_members(documents).where(is_accepted()).groupBy("in_metrics", "member").agg(F.bit_and(fit))
+    own, nested = {}, {}
+    for in_metrics, name, of_member in sorted(members.collect()):
+        (nested if in_metrics else own)[name] = of_member
+    own.pop(NESTED_METRICS, None)
+    flat = StructType([column for column in declared if column.name != NESTED_METRICS])
+    if "protein_id" not in flat.names:
+        own = {"protein_id": None, **own}
+    metrics = _widened(declared[NESTED_METRICS].dataType, nested, reserved=["protein_id", "run_id"])
+    # Parquet cannot hold a struct without fields. The run tag fills this one later.
+    metrics = metrics or struct_of(run_id=TEXT)
+    return struct_of(_widened(flat, own, reserved=[NESTED_METRICS, "run_id"]), developability_metrics=metrics)
+
+
+def _fit(is_whole: Column, is_number: Column, is_flag: Column, is_value: Column) -> Column:
+    whole, number, flag, text = (1 << place for place in range(len(TYPES)))
+    numeric = F.when(is_whole, whole | number | text).when(is_number, number | text)
+    return numeric.when(is_flag, flag | text).when(is_value, text)
+
+
+def _widened(declared: StructType, found: Mapping[str, int | None], reserved: Collection[str]) -> StructType:
+    """`declared` plus all `found`. A name gets a suffix only if it is empty or, as stores ignore case, taken."""
+    columns, taken = list(declared), {"", *(name.lower() for name in (*declared.names, *reserved))}
+    delivered = {name.lower() for name in found}
+    for name, fit in found.items():
+        if name in declared.names:
+            continue
+        suffixed = (f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in delivered)
+        stored_as = next(choice for choice in chain([name], suffixed) if choice.lower() not in taken)
+        taken.add(stored_as.lower())
+        if stored_as != name:
+            log.warning("The delivered column %r is stored as %r", name, stored_as)
+        data_type = next((data_type for place, data_type in enumerate(TYPES) if (fit or 0) >> place & 1), TEXT)
+        columns.append(StructField(stored_as, data_type, metadata={DELIVERED_AS: name} if stored_as != name else None))
+    return StructType(columns)

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
-from assaylake.functions.json_values import json_members, json_type
 from assaylake.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from assaylake.jobs import job
 from assaylake.operators.frames import union_all
 from assaylake.schemas import NESTED_METRICS
 from assaylake.sources.csv_files import CsvFiles, csv_from_table
-from assaylake.sources.json_files import parse_documents
+from assaylake.sources.json_files import record_members
 from assaylake.sources.tables import read_table
 
 # From narrowest to widest: a column has the widest type of any of its values.
@@ -51,21 +50,10 @@ def infer_csv_types(csv: CsvFiles) -> DataFrame:
 
 def json_field_usage(documents: DataFrame) -> DataFrame:
     """Every record member and nested metric by JSON type: in how many records and files, and since when."""
-    files = ("file_id", "delivered_at")
-    records = F.explode(F.try_variant_get("proteins", "$", "array<map<string,variant>>")).alias("record")
-    members = parse_documents(documents).select(*files, records).select(*files, F.explode("record"))
-
-    nested = F.when(F.col("key") == NESTED_METRICS, F.map_entries(json_members(F.col("value"))))
-    itself_and_nested = F.concat(F.array(F.struct("key", "value")), F.coalesce(nested, F.array()))
-    fields = members.select(*files, F.posexplode(itself_and_nested).alias("place", "field"))
-    prefix = F.when(F.col("place") > 0, NESTED_METRICS)
+    field_name = F.concat_ws(".", F.when(F.col("in_metrics"), NESTED_METRICS), "member").alias("field_name")
+    per_file = record_members(documents).groupBy(field_name, "json_type", "file_id", "delivered_at")
     return (
-        fields.groupBy(
-            F.concat_ws(".", prefix, "field.key").alias("field_name"),
-            json_type(F.col("field.value")).alias("json_type"),
-            *files,
-        )
-        .count()
+        per_file.agg(F.sum("n_records").alias("count"))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("count").alias("n_records"), F.count("*").alias("n_files"), F.min("delivered_at").alias("first_seen")

@@ -8,7 +8,7 @@ decided per file, such as where a column sits, is worked out once and not on eve
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,29 @@ from assaylake.functions.csv_text import raw_fields, split_fields, split_lines,
 from assaylake.functions.numbers import parse_decimal
 from assaylake.functions.text import empty_to_null
 from assaylake.operators.frames import with_columns_once
-from assaylake.sources.deliveries import ACCEPTED, FILE_COLUMNS, folder_reader, list_files, read_texts
+from assaylake.schemas import delivered_name
+from assaylake.sources.deliveries import (
+    ACCEPTED,
+    FILE_COLUMNS,
+    UNREADABLE,
+    folder_reader,
+    is_accepted,
+    list_files,
+    read_texts,
+)
 from assaylake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files. The `body` column of `files` is what `_lines_of` finds a file's lines by."""
+    """A set of CSV files. The `body` column of `files` is what `_lines_of` finds a file's lines by.
+
+    `with_rejected_texts` makes sure that those of the `judged` files that are rejected have their `content`.
+    """
 
     files: DataFrame
     _lines_of: Callable[[DataFrame], DataFrame]
+    with_rejected_texts: Callable[[DataFrame], DataFrame]
 
     def judged(self, required: Sequence[str]) -> DataFrame:
         """`files` with the `missing_columns` of each header and a `status`.
@@ -36,7 +49,8 @@ class CsvFiles:
         """
         missing = F.array_join(F.array_except(F.lit(sorted(required)), "header"), ",")
         status = (
-            F.when(F.size("header") == 0, "no_data")
+            F.when(F.col("header").isNull(), UNREADABLE)
+            .when(F.size("header") == 0, "no_data")
             .when(F.col("n_rows") == 0, "no_rows")
             .when(F.col("missing_columns") != "", "missing_columns")
             .otherwise(ACCEPTED)
@@ -45,7 +59,7 @@ class CsvFiles:
 
     def only(self, files: DataFrame) -> CsvFiles:
         """The same source, narrowed to some rows of `files`."""
-        return CsvFiles(files, self._lines_of)
+        return replace(self, files=files)
 
     def lines(self, files: DataFrame) -> DataFrame:
         """One row per data line of `files`: their columns, `row_no` from 0 and the line's still quoted `fields`."""
@@ -57,10 +71,13 @@ class CsvFiles:
 
         Empty and missing fields are null, and so are numbers that are not written as decimals.
         """
-        places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+        places = F.array(*(F.array_position("header", delivered_name(column)).cast("int") - 1 for column in schema))
         lines = self.lines(with_columns_once(files, places=places))
         texts = {f"text_{number}": _text_at(F.col("places")[number]) for number in range(len(schema))}
-        values = (_typed(F.col(text), column.dataType).alias(column.name) for text, column in zip(texts, schema))
+        values = (
+            _typed(F.col(text), column.dataType).alias(column.name, metadata=column.metadata)
+            for text, column in zip(texts, schema)
+        )
         return lines.withColumns(texts).withColumn("record", F.struct(*values)).drop("fields", "places", *texts)
 
     def cells(self) -> DataFrame:
@@ -88,7 +105,7 @@ def csv_from_table(delivered: DataFrame, multi_line: bool = False) -> CsvFiles:
     split = delivered.withColumn("lines", (split_records if multi_line else split_lines)(F.col("content")))
     files = with_columns_once(
         split,
-        header=F.coalesce(split_fields(F.get("lines", 0)), F.array()),
+        header=F.when(F.col("content").isNotNull(), F.coalesce(split_fields(F.get("lines", 0)), F.array())),
         n_rows=F.greatest(F.size("lines") - 1, F.lit(0)).cast("long"),
         body=F.slice("lines", 2, F.size("lines")),
     )
@@ -97,7 +114,7 @@ def csv_from_table(delivered: DataFrame, multi_line: bool = False) -> CsvFiles:
         lines = chosen.select("*", F.posexplode("body").alias("row_no", "line")).drop("body")
         return lines.withColumn("row_no", F.col("row_no").cast("long"))
 
-    return CsvFiles(files.drop("lines"), lines_of)
+    return CsvFiles(files.drop("lines"), lines_of, lambda judged: judged)
 
 
 def csv_from_folder(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFiles:
@@ -115,9 +132,13 @@ def csv_from_folder(spark: SparkSession, path: str, multi_line: bool = False) ->
         F.input_file_name().alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("value").endswith("\r").alias("had_return"),
     )
     # Stored once, because Spark may cut the files differently the next time it scans them.
-    lines = materialize(read.where(F.col("line") != "").withColumn("serial", F.monotonically_increasing_id())).frame
+    # `place` counts all lines, and `serial` those that are not empty.
+    serial = F.when(F.col("line") != "", F.monotonically_increasing_id())
+    stored = materialize(read.withColumns({"place": F.monotonically_increasing_id(), "serial": serial})).frame
+    lines = stored.where(F.col("serial").isNotNull()).drop("had_return", "place")
 
     splits = lines.groupBy("uri", "split").agg(
         F.count("*").alias("n_lines"),
@@ -137,7 +158,7 @@ def csv_from_folder(spark: SparkSession, path: str, multi_line: bool = False) ->
     files = listing.join(layouts, "uri", "left").select(
         *FILE_COLUMNS,
         F.lit(None).cast("string").alias("content"),
-        F.coalesce(split_fields(F.col("header_line")), F.array()).alias("header"),
+        F.when(F.col("n_bytes").isNotNull(), F.coalesce(split_fields(F.col("header_line")), F.array())).alias("header"),
         F.coalesce(F.col("n_lines") - 1, F.lit(0)).alias("n_rows"),
         "body",
     )
@@ -147,4 +168,23 @@ def csv_from_folder(spark: SparkSession, path: str, multi_line: bool = False) ->
         numbered = placed.withColumn("row_no", F.col("serial") + F.col("shift"))
         return numbered.where(F.col("row_no") >= 0).drop("uri", "split", "serial", "shift")
 
-    return CsvFiles(materialize(files).frame, lines_of)
+    def with_rejected_texts(judged: DataFrame) -> DataFrame:
+        rejected = materialize(listing.join(judged.where(~is_accepted()), "file_id", "left_semi")).frame
+        return judged.drop("content").join(_whole_texts(rejected, stored), "file_id", "left")
+
+    return CsvFiles(materialize(files).frame, lines_of, with_rejected_texts)
+
+
+def _whole_texts(listed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Put the `listed` files together again from their `lines`, so that no other file is ever read whole.
+
+    The line reader drops a byte order mark of three bytes and the last line feed. The missing bytes tell which.
+    """
+    line = F.concat("line", F.when(F.col("had_return"), "\r").otherwise("")).alias("line")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", line)))["line"]
+    texts = lines.join(listed, "uri", "left_semi").groupBy("uri").agg(F.array_join(in_order, "\n").alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    missing = F.col("n_bytes") - F.octet_length(text)
+    mark = F.when(missing >= 3, "\N{BYTE ORDER MARK}").otherwise("")
+    content = F.concat(mark, text, F.repeat(F.lit("\n"), (missing % 3).cast("int")))
+    return listed.join(texts, "uri", "left").select("file_id", content.alias("content"))

@@ -1,25 +1,32 @@
 """Delivered JSON documents of the form `{"proteins": [record, ...]}`.
 
-Documents are parsed into VARIANT, which keeps what a fixed schema loses: whether a member is
-absent or null, and whether a number was really written as one. A VARIANT holds 128 MiB, so
-larger files are first taken apart into their records.
+Every document is taken apart into its records in the task that scans it, and judged by them. Spark's own parsers
+refuse long strings, long numbers, deep nesting and large documents, and cannot tell that from a broken file.
+So this is done in Arrow batches, by one path for all sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from assaylake import schemas
-from assaylake.functions.json_values import json_number
-from assaylake.operators.frames import with_columns_once
-from assaylake.schemas import NESTED_METRICS
-from assaylake.session import temporary_settings
-from assaylake.sources.deliveries import ACCEPTED, read_texts
+from assaylake.functions.json_values import JSON_TYPES, Verbatim, json_text, parse_json
+from assaylake.schemas import FLAG, NESTED_METRICS, NUMBER, TEXT, WHOLE, delivered_name, struct_of
+from assaylake.sources.deliveries import ACCEPTED, FILE_COLUMNS, UNREADABLE, read_texts
+
+RECORD = struct_of(schemas.PROTEIN, developability_metrics=schemas.DELIVERED_METRICS)
+VERDICT = struct_of(status=TEXT, n_records=WHOLE, n_without_metrics=WHOLE, content=TEXT)
 
-RECORD = schemas.struct_of(schemas.PROTEIN, developability_metrics=schemas.DELIVERED_METRICS)
-MAX_DOCUMENT_BYTES = 128 * 2**20
+# About this much of a document's text goes into one row, and into one batch of rows.
+PORTION_CHARS = 2**22
 
 
 def json_from_folder(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
@@ -30,87 +37,102 @@ def json_from_folder(spark: SparkSession, path: str, json_lines: bool = False) -
     read by one task and has to fit into its memory.
     """
     texts = read_texts(spark, path, by_line=json_lines)
-    return texts.withColumn("content", _as_document(F.col("content"))) if json_lines else split_large_documents(texts)
+    as_document = F.concat(F.lit('{"proteins": ['), "content", F.lit("]}"))
+    return texts.withColumn("content", as_document) if json_lines else texts
 
 
-def split_large_documents(files: DataFrame) -> DataFrame:
-    """Replace each sound document that may not fit a VARIANT by one document per record.
+def judge_documents(files: DataFrame) -> DataFrame:
+    """Each file with `n_records`, `n_without_metrics`, a `status`, and its `content` if it is rejected.
 
-    An unsound one stays in one piece, so a file is still accepted or rejected as a whole.
+    The status is the first that applies of `invalid_json`, `missing_key`, `empty`, `missing_metrics` and `ok`.
     """
-    standard = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    outline = F.from_json(_sealed(), "array<struct<proteins:array<string>,seal:string>>", standard)
-    # A VARIANT can be somewhat larger than its text.
-    outlined = with_columns_once(files, outline=F.when(F.octet_length("content") > MAX_DOCUMENT_BYTES // 2, outline))
-
-    records, seal = F.get("outline", 0)["proteins"], F.get("outline", 1)["seal"]
-    metrics = F.transform(records, lambda record: F.from_json(record, f"{NESTED_METRICS} struct<>")[NESTED_METRICS])
-    is_sound = (seal == _checksum()) & (F.size(records) > 0) & F.forall(metrics, F.isnotnull)
-    documents = F.when(is_sound, F.transform(records, _as_document)).otherwise(F.array("content"))
-    return outlined.withColumn("content", F.explode(documents)).drop("outline")
-
+    return _describe_documents(files, lambda content: [_taken_apart(content)[0]], VERDICT)
 
-def _as_document(record: Column) -> Column:
-    return F.concat(F.lit('{"proteins": ['), record, F.lit("]}"))
 
+def split_documents(files: DataFrame, schema: StructType = RECORD) -> DataFrame:
+    """The rows of `judge_documents`, with the `records` of accepted files as `schema`, matched by exact name.
 
-def _checksum() -> Column:
-    return F.xxhash64("content").cast("string")
-
-
-def _sealed() -> Column:
-    """`[content, {"seal": checksum}]`.
-
-    Spark stops reading after the first JSON value. Finding the seal in second place proves that nothing followed it.
+    The records of a long document go on in further rows, which have no status.
     """
-    return F.concat(F.lit("["), "content", F.lit(', {"seal": "'), _checksum(), F.lit('"}]'))
+    typed = _converter(schema)
 
+    def portions(content: str | None) -> Iterator[dict]:
+        verdict, records = _taken_apart(content)
+        if verdict["status"] != ACCEPTED:
+            yield verdict
+            return
+        size = max(len(records) * PORTION_CHARS // len(content), 1)
+        for start in range(0, len(records), size):
+            yield {**({} if start else verdict), "records": list(map(typed, records[start : start + size]))}
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """`files` with `is_json`, and with the VARIANT `proteins` where a valid document has that member."""
-    with temporary_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = with_columns_once(files, sealed=F.try_parse_json(_sealed()))
-    checked = parsed.withColumn("is_json", F.try_variant_get("sealed", "$[1].seal", "string").eqNullSafe(_checksum()))
-    proteins = F.when(F.col("is_json"), F.try_variant_get("sealed", "$[0].proteins", "variant"))
-    return checked.withColumn("proteins", proteins).drop("sealed")
+    return _describe_documents(files, portions, struct_of(VERDICT, records=ArrayType(schema)))
 
 
-def judge_documents(files: DataFrame) -> DataFrame:
-    """Parsed `files` with `n_records`, `n_without_metrics` and a `status`.
+def record_members(files: DataFrame) -> DataFrame:
+    """Per file, how many records have each `member`, or have it `in_metrics`, with each `json_type`.
 
-    The status is the first that applies of `invalid_json`, `missing_key`, `empty`,
-    `missing_metrics` and `ok`. A text that cannot be parsed and exceeds the size limit is `too_large`.
+    `is_whole` marks numbers of up to 18 digits and nothing else, and `status` is the file's.
     """
-    outlines = F.try_variant_get("proteins", "$", f"array<struct<{NESTED_METRICS}:struct<>>>")
-    parsed = parse_documents(files).withColumn("metrics", outlines[NESTED_METRICS])
-    counted = with_columns_once(
-        parsed,
-        n_records=F.coalesce(F.array_size("metrics"), F.lit(0)).cast("long"),
-        n_without_metrics=F.coalesce(F.array_size(F.filter("metrics", F.isnull)), F.lit(0)).cast("long"),
-    )
-    status = (
-        F.when(~F.col("is_json") & (F.octet_length("content") > MAX_DOCUMENT_BYTES), "too_large")
-        .when(~F.col("is_json"), "invalid_json")
-        .when(F.col("proteins").isNull(), "missing_key")
-        .when(F.col("n_records") == 0, "empty")
-        .when(F.col("n_without_metrics") > 0, "missing_metrics")
-        .otherwise(ACCEPTED)
-    )
-    return counted.drop("metrics").withColumn("status", status)
-
-
-def typed_records(proteins: Column, schema: StructType = RECORD) -> Column:
-    """A VARIANT array as an array of `schema`. Names are matched exactly and others ignored."""
-    loose = F.try_variant_get(proteins, "$", f"array<{_with_numbers_as_variant(schema)}>")
-    return F.transform(loose, lambda record: _with_strict_numbers(record, schema))
-
-
-def _with_numbers_as_variant(schema: StructType) -> str:
-    return schema.simpleString().replace(":double", ":variant")
-
-
-def _with_strict_numbers(value: Column, data_type: DataType) -> Column:
+    keys = struct_of(in_metrics=FLAG, member=TEXT, json_type=TEXT, is_whole=FLAG)
+
+    def members(values: Any, in_metrics: bool = False) -> Iterator[tuple]:
+        for name, value in values.items() if isinstance(values, dict) else ():
+            is_whole = isinstance(value, Verbatim) and (digits := value.lstrip("-")).isdigit() and len(digits) <= 18
+            yield in_metrics, name, JSON_TYPES[type(value)], is_whole
+            if name == NESTED_METRICS and not in_metrics:
+                yield from members(value, in_metrics=True)
+
+    def counted(content: str | None) -> Iterator[dict]:
+        verdict, records = _taken_apart(content)
+        for key, count in Counter(member for record in records for member in members(record)).items():
+            yield dict(zip(keys.names, key), member=json_text(key[1]), status=verdict["status"], n_records=count)
+
+    return _describe_documents(files, counted, struct_of(keys, status=TEXT, n_records=WHOLE))
+
+
+def _taken_apart(content: str | None) -> tuple[dict, list]:
+    """The `VERDICT` on a document, and the elements of its `proteins` array."""
+    try:
+        document = parse_json(content or "")
+    except ValueError:
+        status, records = UNREADABLE if content is None else "invalid_json", []
+    else:
+        has_key = isinstance(document, dict) and "proteins" in document
+        records = document["proteins"] if has_key and isinstance(document["proteins"], list) else []
+        status = ACCEPTED if records else "empty" if has_key else "missing_key"
+    n_lacking = sum(not (isinstance(one, dict) and isinstance(one.get(NESTED_METRICS), dict)) for one in records)
+    status = "missing_metrics" if n_lacking else status
+    return dict(zip(VERDICT.names, (status, len(records), n_lacking, None if status == ACCEPTED else content))), records
+
+
+def _converter(data_type: DataType) -> Callable[[Any], Any]:
+    """Numbers and truth values must be written as such, or they are null. A text column takes any value."""
     if isinstance(data_type, StructType):
-        fields = (_with_strict_numbers(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.struct(*fields)
-    return json_number(value) if data_type == DoubleType() else value
+        fields = [(delivered_name(field), _converter(field.dataType)) for field in data_type]
+        return lambda members: tuple([convert(members.get(name)) for name, convert in fields])
+    if data_type == TEXT:
+        return lambda value: None if value is None else json_text(value)
+    written_as, convert = {NUMBER: (Verbatim, float), WHOLE: (Verbatim, int), FLAG: (bool, bool)}[data_type]
+    return lambda value: convert(value) if isinstance(value, written_as) else None
+
+
+def _describe_documents(
+    files: DataFrame, describe: Callable[[str | None], Iterator[dict]], columns: StructType
+) -> DataFrame:
+    """The rows of `columns` that `describe` makes of each file's content, behind the `FILE_COLUMNS`."""
+    files, arrow_columns = files.select(*FILE_COLUMNS, "content"), to_arrow_schema(columns)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, rows, n_chars = [], [], 0
+            for number, content in enumerate(text.as_py() for text in batch["content"]):
+                rows.extend(describe(content))
+                owners += [number] * (len(rows) - len(owners))
+                n_chars += len(content or "")
+                if rows and (n_chars >= PORTION_CHARS or number == batch.num_rows - 1):
+                    found = pa.RecordBatch.from_pylist(rows, arrow_columns)
+                    known = batch.select(FILE_COLUMNS).take(owners)
+                    yield pa.record_batch([*known.columns, *found.columns], [*FILE_COLUMNS, *columns.names])
+                    owners, rows, n_chars = [], [], 0
+
+    return files.mapInArrow(described, struct_of(files.schema[: len(FILE_COLUMNS)], columns))

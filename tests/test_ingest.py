@@ -65,7 +65,7 @@ def test_a_folder_of_csv_files_loads_like_a_table_of_them(spark, warehouse, tmp_
     outcomes = []
     for files in (from_table, from_folder):
         load_binding(warehouse, files, 1)
-        rejected = warehouse.read(REJECTED_BINDING_FILES).select("file_id", "reason")
+        rejected = warehouse.read(REJECTED_BINDING_FILES).select("file_id", "reason", "content")
         outcomes.append((warehouse.read("protein_binding"), rejected, files.cells()))
     for expected, found in zip(*outcomes):
         assert_same_rows(found, expected)
@@ -135,12 +135,13 @@ def test_new_csv_columns_can_be_kept_with_inferred_types(spark, warehouse, caplo
     rejected = "kd_nm,other\nn.d.,1\n"
     load_binding(warehouse, binding_files(spark, SOUND_CSV, wider, rejected), 1, keep_new_columns=True)
     loaded = warehouse.read("protein_binding")
-    assert loaded.dtypes[9:] == [("row_no", "bigint"), ("kd_nm", "double"), ("note", "string"), ("run_id", "int")]
+    assert loaded.columns[9:] == ["row_no", "kd_nm", "note", "Batch_2", "odd.name", "Run_ID_2", "run_id"]
+    assert [kind for _, kind in loaded.dtypes[9:]] == ["bigint", "double", *["string"] * 3, "bigint", "int"]
     assert_same_rows(
         loaded.select("index", "batch", "kd_nm", "note", "row_no"),
         [(0, "B1", None, None, None), (1, "B2", 1.5, "x", 12), (2, "B3", 2.0, "7", None)],
     )
-    assert all(repr(name) in caplog.text for name in ("Batch", "odd.name", "Run_ID"))
+    assert all(repr(name) in caplog.text for name in ("Batch", "Run_ID"))
 
 
 def test_new_json_members_can_be_kept_in_the_table_they_belong_to(spark, warehouse):
@@ -150,7 +151,7 @@ def test_new_json_members_can_be_kept_in_the_table_they_belong_to(spark, warehou
     ]
     load_proteins(warehouse, protein_files(spark, json.dumps({"proteins": records})), 1, keep_new_columns=True)
     catalog, metrics = warehouse.read("protein_info"), warehouse.read("protein_developability_metrics")
-    assert_same_rows(catalog.select(catalog.columns[6:]), [("7", '["a"]', 1), ("L8", None, 1)])
+    assert_same_rows(catalog.select(catalog.columns[6:]), [("7", 9, '["a"]', 1), ("L8", None, None, 1)])
     assert_same_rows(metrics.select(metrics.columns[3:]), [(71.5, "P1", 1), (None, "P2", 1)])
 
 
@@ -161,26 +162,15 @@ def test_json_lines_are_judged_one_by_one(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read(REJECTED_PROTEIN_FILES).select("reason"), [("invalid_json",)])
 
 
-def test_documents_taken_apart_for_their_size_load_like_whole_ones(spark, warehouse, tmp_path, monkeypatch):
+def test_records_load_alike_in_portions_of_any_size(spark, warehouse, monkeypatch):
     def load():
-        documents = json_from_folder(spark, folder)
-        load_proteins(warehouse, documents, 1)
-        rejected = warehouse.read(REJECTED_PROTEIN_FILES).select("file_id", "content")
-        return documents.count(), [rejected, *map(warehouse.read, ("protein_info", "protein_developability_metrics"))]
-
-    folder = folder_of(tmp_path, JSON_FILES)
-    n_whole, expected = load()
-    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 0)
-    n_apart, found = load()
-    assert n_apart == n_whole + 2
-    for tables in zip(found, expected):
-        assert_same_rows(*tables)
+        load_proteins(warehouse, protein_files(spark, *JSON_FILES), 1)
+        return list(map(warehouse.read, (REJECTED_PROTEIN_FILES, "protein_info", "protein_developability_metrics")))
 
-
-def test_an_unreadable_document_above_the_size_limit_is_told_apart(spark, monkeypatch):
-    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 10)
-    judged = judge_documents(protein_files(spark, SOUND_DOCUMENT, SOUND_DOCUMENT[:10], SOUND_DOCUMENT[:11]))
-    assert_same_rows(judged.select("file_id", "status"), [(1, "ok"), (2, "invalid_json"), (3, "too_large")])
+    expected = load()
+    monkeypatch.setattr(json_files, "PORTION_CHARS", 1)
+    for tables in zip(load(), expected):
+        assert_same_rows(*tables)
 
 
 def test_json_validity_follows_the_standard(spark):
