@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +12,27 @@ from assaylake.functions.numbers import is_positive
 from assaylake.functions.text import uniform_tissue
 from assaylake.jobs import job
 from assaylake.kinetics.curves import timed_readings
-from assaylake.models.features import PROPERTIES, commonest, examples, protein_properties, standardized, structure_types
+from assaylake.models.features import PROPERTIES, examples, protein_properties, standardized, structure_types
+from assaylake.models.group_effects import Term, with_term
 from assaylake.operators.frames import spread
 from assaylake.schemas import CONCENTRATION
-from assaylake.session import run_together
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_tables
 
 TRAITS = (*PROPERTIES, "log_affinity")
 HOURS_PER_WEEK = 168
 
-# How many values of each category get terms of their own. Rarer ones share the model's baseline.
-CATEGORY_SIZES = {"format": 20, "organ": 40, "phase": 1_000}
+# A constant and two scales of time, by which a trait or a format can bend the decline.
+COURSE = ("one", "weeks", "log_hours")
+
+# From general to particular, each fitted to what those before it leave. Every format, tissue and band has its own.
+TERMS = (
+    Term(["organ"], ["one"], penalty=1),
+    Term(["format"], COURSE, penalty=10),
+    Term(["organ", "band"], ["one"], penalty=2),
+    Term(["organ"], TRAITS, penalty=100),
+    Term(["organ", "format"], ["one"], penalty=10),
+)
 
 
 def concentration_predictions(
@@ -33,54 +40,44 @@ def concentration_predictions(
 ) -> DataFrame:
     """The observed and the predicted mean log concentration per catalog protein, tissue and timepoint.
 
-    The model is a ridge regression with three kinds of term: a typical level for each tissue and band
-    of time; how each trait shifts uptake by each tissue; and how each trait bends the decline over time.
+    One ridge regression says how each trait bends the decline over time. The `TERMS` then add a typical level
+    for each tissue and band of time, and how formats and traits shift uptake by each tissue.
     """
     observed = (
         timed_readings(measurements.where(is_positive(CONCENTRATION)), ["protein_id", "tissue"])
         .groupBy("protein_id", "tissue", "timepoint")
         .agg(F.avg(F.log(CONCENTRATION)).alias("observed_log"))
     )
-    organ = F.concat(F.lit("in "), uniform_tissue("tissue"))
     described = observed.join(_traits(catalog, metrics, experiments), "protein_id").withColumns(
         {
-            "organ": organ,
-            "phase": F.concat_ws(" at ", organ, F.floor(4 * F.log1p("timepoint"))),
+            "organ": uniform_tissue("tissue"),
+            "band": F.floor(4 * F.log1p("timepoint")),
+            "one": F.lit(1.0),
             "weeks": F.col("timepoint") / HOURS_PER_WEEK,
             "log_hours": F.log1p("timepoint"),
         }
     )
-    everyone, training = examples(spread(described, "protein_id"), "observed_log", "a positive concentration")
-    predicted = _pipeline(training).fit(training).transform(everyone)
-    return predicted.select("protein_id", "tissue", "timepoint", "held_out", "observed_log", "predicted_log")
+    features = array_to_vector(F.array(*(F.col(trait) * F.col(time) for trait in ("one", *TRAITS) for time in COURSE)))
+    everyone, training = (
+        rows.withColumn("features", features)
+        for rows in examples(spread(described, "protein_id"), "observed_log", "a positive concentration")
+    )
+    rows = LinearRegression(labelCol="observed_log", regParam=0.001).fit(training).transform(everyone)
+    stored = materialize(rows.drop("features"))
+    for term in TERMS:
+        with stored as rows:
+            stored = materialize(with_term(rows, term, "observed_log", ~F.col("held_out")))
+    predicted = F.col("prediction").alias("predicted_log")
+    return stored.frame.select("protein_id", "tissue", "timepoint", "held_out", "observed_log", predicted)
 
 
 def _traits(catalog: DataFrame, metrics: DataFrame, experiments: DataFrame) -> DataFrame:
     affinities = with_affinity(experiments).groupBy("protein_id").agg(F.avg(F.log("affinity")).alias("log_affinity"))
-    # Categories get a prefix, here and for organs, because the encoder refuses an empty name.
-    label = F.concat_ws(" ", F.lit("as"), "structure_type")
-    formats = structure_types(catalog).select("protein_id", label.alias("format"))
+    formats = structure_types(catalog).withColumnRenamed("structure_type", "format")
     traits = protein_properties(catalog, metrics).join(formats, "protein_id").join(affinities, "protein_id", "left")
     return standardized(traits.withColumn("molecular_weight_da", F.log("molecular_weight_da")), TRAITS, limit=3.0)
 
 
-def _pipeline(training: DataFrame) -> Pipeline:
-    searches = (partial(commonest, training, name, size) for name, size in CATEGORY_SIZES.items())
-    values = run_together(training.sparkSession, *searches)
-    numbers, flags = ([f"{name}_{suffix}" for name in CATEGORY_SIZES] for suffix in ("number", "flags"))
-    return Pipeline(
-        stages=[
-            *map(partial(StringIndexerModel.from_labels, handleInvalid="keep"), values, CATEGORY_SIZES, numbers),
-            OneHotEncoder(inputCols=numbers, outputCols=flags),
-            VectorAssembler(inputCols=[*TRAITS, "format_flags"], outputCol="traits"),
-            VectorAssembler(inputCols=["organ_flags", "weeks", "log_hours"], outputCol="setting"),
-            Interaction(inputCols=["traits", "setting"], outputCol="traits_by_setting"),
-            VectorAssembler(inputCols=["phase_flags", "traits_by_setting"], outputCol="features"),
-            LinearRegression(labelCol="observed_log", predictionCol="predicted_log", regParam=0.01),
-        ]
-    )
-
-
 @job
 def predict_tissue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict tissue concentration over time from a protein's laboratory properties."""

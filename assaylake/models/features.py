@@ -30,11 +30,6 @@ def examples(rows: DataFrame, label: str, subject: str) -> tuple[DataFrame, Data
     return stored.frame, stored.frame.where(can_teach)
 
 
-def commonest(rows: DataFrame, column: str, limit: int) -> list:
-    """Up to `limit` values of a column, the most frequent first. This bounds the size of a model built on them."""
-    return [row[0] for row in rows.groupBy(column).count().orderBy(F.desc("count"), column).take(limit)]
-
-
 def protein_properties(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per catalog protein with the mean of the valid values of each of its `PROPERTIES`."""
 

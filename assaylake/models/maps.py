@@ -44,7 +44,8 @@ def biodistribution_clusters(
 
     points = proteins.frame.withColumn("point", F.array(*map(F.log, ratios)))
     points = points.withColumn("features", array_to_vector("point"))
-    kmeans = partial(KMeans, k=n_clusters, tol=0.005, maxIter=50, predictionCol="cluster")
+    # Every step lowers the cost, so k-means always comes to rest and needs no limit on its steps.
+    kmeans = partial(KMeans, k=n_clusters, tol=0.005, maxIter=2**31 - 1, predictionCol="cluster")
     fits = (partial(kmeans(seed=seed).fit, points) for seed in range(n_starts))
     best = min(run_together(measurements.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return _with_all_clusters_used(best.transform(points), n_clusters).drop("point", "features")

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from assaylake.functions.properties import AMINO_ACIDS, if_valid, residue_count
 from assaylake.jobs import job
-from assaylake.models.features import clamp, commonest, examples, structure_types
-from assaylake.operators.frames import spread
-from assaylake.schemas import struct_of
+from assaylake.models.features import clamp, examples, structure_types
+from assaylake.operators.frames import spread, union_all
 from assaylake.sequences.variants import protein_sequences
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_table, read_tables
 
 RESULT = ("protein_id", "held_out", "observed", "predicted")
 N_TRIPLES = len(AMINO_ACIDS) ** 3
+SMOOTHING = 0.05
 
-# The classifier holds one weight per type and triple, and travels to every task: 64 MB at most.
-MAX_STRUCTURE_TYPES = 1_000
+# Stands beside the triples for the protein itself, so that one table also counts the proteins of each type.
+ONE_PROTEIN = N_TRIPLES
+
+# The weights of about this many types, 16 MB, travel to the tasks at once.
+TYPES_PER_BLOCK = 256
 
 
 def aggregation_predictions(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -52,42 +54,60 @@ def structure_predictions(catalog: DataFrame) -> DataFrame:
     """Each protein's declared structure type beside one predicted from its sequence.
 
     Proteins of one format share framework stretches, which naive Bayes on all overlapping triples of
-    residues picks up. Training is a single count, however large the catalog.
+    residues picks up. Training is a single count, kept as a table. Its types, however many, compete block by block.
     """
     types = structure_types(catalog).withColumnRenamed("structure_type", "observed")
     proteins = spread(protein_sequences(catalog).join(types, "protein_id"))
     everyone, training = examples(proteins, "observed", "a structure type")
-    known_types = commonest(training, "observed", MAX_STRUCTURE_TYPES + 1)
-    if len(known_types) > MAX_STRUCTURE_TYPES:
-        raise ValueError(f"The catalog names more than {MAX_STRUCTURE_TYPES} structure types")
-    labels = StringIndexerModel.from_labels(known_types, "observed", "label")
-    model = NaiveBayes(smoothing=0.05).fit(labels.transform(with_triple_counts(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=known_types)
-    return names.transform(model.transform(with_triple_counts(everyone))).select(*RESULT)
-
+    counts = materialize(triple_counts(training), n_types=F.count_if(F.col("triple") == ONE_PROTEIN))
+    n_blocks = math.ceil(counts.totals["n_types"] / TYPES_PER_BLOCK)
+    with counts as table:
+        blocks = (table.where(F.pmod(F.xxhash64("observed"), F.lit(n_blocks)) == block) for block in range(n_blocks))
+        winners = union_all([materialize(_likeliest(everyone, block.toArrow())).frame for block in blocks])
+    return winners.groupBy(*RESULT[:-1]).agg(F.max(F.struct("score", "predicted"))["predicted"].alias("predicted"))
 
-def with_triple_counts(proteins: DataFrame) -> DataFrame:
-    """Replace a valid `sequence` by `features`, a sparse vector of how often each triple of residues occurs in it.
 
-    Counting triples as numbers is several times quicker than making a text of each and hashing it.
-    """
+def triple_counts(proteins: DataFrame) -> DataFrame:
+    """The `count` of each numbered `triple` of residues, and of `ONE_PROTEIN`, in each `observed` type's sequences."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = _triple_counts(batch["sequence"].to_pylist())
-            yield batch.drop_columns("sequence").append_column("features", features)
+            (owners, triples), types = _triples(batch["sequence"]), batch["observed"].dictionary_encode()
+            cells = types.indices.to_numpy().astype(np.int64)[owners] * (N_TRIPLES + 1) + triples
+            cells, counts = np.unique(cells, return_counts=True)
+            numbers, triples = np.divmod(cells, N_TRIPLES + 1)
+            yield pa.record_batch({"observed": types.dictionary.take(numbers), "triple": triples, "count": counts})
+
+    by_batch = proteins.select("observed", "sequence").mapInArrow(counted, "observed string, triple long, count long")
+    return by_batch.groupBy("observed", "triple").agg(F.sum("count").alias("count"))
+
+
+def _likeliest(proteins: DataFrame, counts: pa.Table) -> DataFrame:
+    """Each protein's `predicted` type among those in `counts`, and the logarithm of their joint weight as `score`."""
+    types = pc.unique(counts["observed"]).sort()
+    seen = np.zeros((len(types), N_TRIPLES + 1))
+    seen[pc.index_in(counts["observed"], types).to_numpy(), counts["triple"].to_numpy()] = counts["count"].to_numpy()
+    shares = seen[:, :ONE_PROTEIN] + SMOOTHING
+    weights = np.log(np.hstack([shares / shares.sum(axis=1, keepdims=True), seen[:, ONE_PROTEIN:]]))
+
+    @F.arrow_udf("struct<score: double, predicted: string>")
+    def best(sequences: pa.Array) -> pa.Array:
+        owners, triples = _triples(sequences)
+        scores = np.array([np.bincount(owners, of_type[triples]) for of_type in weights])
+        predicted = types.take(scores.argmax(axis=0))
+        return pa.StructArray.from_arrays([scores.max(axis=0), predicted], ["score", "predicted"])
 
-    return proteins.mapInArrow(counted, struct_of(proteins.drop("sequence").schema, features=VectorUDT()))
+    return proteins.select(*RESULT[:-1], best("sequence").alias("best")).select(*RESULT[:-1], "best.*")
 
 
-def _triple_counts(sequences: list[str]) -> pa.Array:
+def _triples(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of every overlapping triple in valid `sequences`, and of each row's `ONE_PROTEIN`."""
     to_digits, base = bytes.maketrans(AMINO_ACIDS.encode(), bytes(range(len(AMINO_ACIDS)))), len(AMINO_ACIDS)
-    vectors = []
-    for sequence in sequences:
-        digits = np.frombuffer(sequence.encode().translate(to_digits), np.uint8).astype(np.int32)
-        triples, counts = np.unique((digits[:-2] * base + digits[1:-1]) * base + digits[2:], return_counts=True)
-        vectors.append({"type": 0, "size": N_TRIPLES, "indices": triples, "values": counts.astype(float)})
-    return pa.array(vectors, to_arrow_type(VectorUDT.sqlType()))
+    letters = pc.binary_join(pa.ListArray.from_arrays([0, len(sequences)], sequences.cast(pa.binary())), b"")[0].as_py()
+    digits, rows = np.frombuffer(letters.translate(to_digits), np.uint8).astype(np.int32), np.arange(len(sequences))
+    owners = np.repeat(rows, pc.binary_length(sequences).to_numpy())
+    triples, inside = (digits[:-2] * base + digits[1:-1]) * base + digits[2:], owners[:-2] == owners[2:]
+    return np.append(owners[2:][inside], rows), np.append(triples[inside], np.full(len(rows), ONE_PROTEIN))
 
 
 @job

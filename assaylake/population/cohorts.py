@@ -7,7 +7,6 @@ within cohorts says how much mice and single readings vary.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,16 +16,11 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import is_positive
 from assaylake.functions.text import uniform_tissue
 from assaylake.kinetics.curves import timed_readings
-from assaylake.models.features import PROPERTIES, commonest, protein_properties, standardized
+from assaylake.models.features import PROPERTIES, protein_properties, standardized
 from assaylake.operators.frames import spread, with_columns_once
-from assaylake.population.model import OTHER_TISSUES, modelled_as
 from assaylake.schemas import CONCENTRATION
-from assaylake.session import run_together
 from assaylake.sources.scratch import materialize
 
-# This many tissues, the most sampled ones, get parameters of their own.
-OWN_TISSUES = 12
-
 # Assumed where no cohort has both two mice and two tissues.
 UNKNOWN_READING_VARIANCE = 0.1
 
@@ -35,9 +29,8 @@ UNKNOWN_READING_VARIANCE = 0.1
 class Studies:
     """All studies, as one row of `proteins` for each dosed protein.
 
-    A row has the protein's `covariates`, a 1 and its standardized properties, and its `cohorts` in one
-    flat array. A cohort is its hours, its number of mice, and its mean log level in plasma and in each
-    of the `tissues`, NaN where nothing was measured.
+    A row has the protein's `covariates`, a 1 and its standardized properties, and its `cells`. A cell is the mean
+    log `level` of one `organ` in one numbered `cohort` of `n_mice`, at `hours`. `tissues` are all organs but plasma.
     """
 
     proteins: DataFrame
@@ -60,76 +53,62 @@ def log_readings(measurements: DataFrame) -> DataFrame:
 
 def reduce_studies(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame) -> Studies:
     """Reduce and store all studies, and split the scatter within cohorts by an analysis of variance."""
-    readings = log_readings(measurements)
     properties = protein_properties(catalog, metrics).withColumn("molecular_weight_da", F.log("molecular_weight_da"))
-    tissues, covariates = run_together(
-        measurements.sparkSession,
-        lambda: _modelled_tissues(readings),
-        lambda: standardized(properties, PROPERTIES, limit=3.0),
-    )
-
     spare_mice, n_organs = F.col("n_mice") - 1, F.col("n_organs")
+    # Each cell adds its part of its cohort's figures.
     sums = {
         "reading_squares": F.col("squares") - F.col("mouse_squares"),
-        "reading_freedom": spare_mice * (n_organs - 1),
+        "reading_freedom": spare_mice * (n_organs - 1) / n_organs,
         "mouse_squares": F.col("mouse_squares"),
-        "mouse_freedom": spare_mice,
-        "mouse_readings": spare_mice * n_organs,
+        "mouse_freedom": spare_mice / n_organs,
+        "mouse_readings": spare_mice,
     }
-    cohort = F.concat(F.array(F.col("timepoint").cast("double"), F.col("n_mice").cast("double")), "levels")
     proteins = (
-        spread(_cohorts(readings, tissues), "protein_id")
+        spread(_cells(log_readings(measurements)), "protein_id")
         .groupBy("protein_id")
         .agg(
-            F.flatten(F.collect_list(cohort)).alias("cohorts"),
-            F.avg(F.nanvl(F.col("levels")[0], F.lit(None))).alias("plasma_level"),
+            F.collect_list(F.struct("cohort", "hours", "n_mice", "organ", "level")).alias("cells"),
+            F.avg(F.when(F.col("organ") == "plasma", F.col("level"))).alias("plasma_level"),
             *(F.sum(value).alias(name) for name, value in sums.items()),
         )
-        .join(covariates, "protein_id", "left")
+        .join(standardized(properties, PROPERTIES, limit=3.0), "protein_id", "left")
         .withColumn("covariates", F.array(F.lit(1.0), *map(F.zeroifnull, PROPERTIES)))
     )
     stored = materialize(proteins, plasma_level=F.avg("plasma_level"), **{name: F.sum(name) for name in sums})
     if not stored.n_rows:
         raise ValueError("There is no positive concentration to fit a population model to")
+    organs = stored.frame.select(F.explode("cells.organ").alias("organ")).where("organ != 'plasma'").distinct()
     return Studies(
-        stored.frame.select("protein_id", "covariates", "cohorts"),
-        tissues,
+        stored.frame.select("protein_id", "covariates", "cells"),
+        sorted(row.organ for row in organs.collect()),
         stored.totals["plasma_level"] or 0.0,
         *_variances(**{name: stored.totals[name] for name in sums}),
     )
 
 
-def _modelled_tissues(readings: DataFrame) -> list[str]:
-    names = commonest(readings.where(F.col("organ") != "plasma"), "organ", OWN_TISSUES + 1)
-    return names if len(names) <= OWN_TISSUES else [*names[:OWN_TISSUES], OTHER_TISSUES]
-
-
-def _cohorts(readings: DataFrame, tissues: Sequence[str]) -> DataFrame:
-    """One row per cohort, with its mean `levels` and its sums of squares in all and between mice."""
-    organs = ["plasma", *tissues]
-    columns = [f"level_{number}" for number in range(len(organs))]
-    numbered = with_columns_once(readings, number=F.array_position(F.lit(organs), modelled_as(F.col("organ"), tissues)))
-    means = (F.avg(F.when(F.col("number") == number, F.col("level"))) for number in range(1, len(organs) + 1))
-    mice = numbered.groupBy("protein_id", "mouse_id", "timepoint").agg(
-        *(mean.alias(column) for mean, column in zip(means, columns))
+def _cells(readings: DataFrame) -> DataFrame:
+    """One row per cohort and organ, with its mean `level` and its sums of squares in all and between mice."""
+    mouse = ["protein_id", "mouse_id", "timepoint"]
+    levels = readings.groupBy(*mouse, "organ").agg(F.avg("level").alias("level"))
+    mice = levels.groupBy(*mouse).agg(
+        F.sort_array(F.collect_list(F.struct("organ", "level"))).alias("given"), F.avg("level").alias("mouse_level")
     )
-    given = sum(F.col(column).isNotNull().cast("int") * 2**number for number, column in enumerate(columns))
-    n_mice, n_organs = F.count("*"), F.bit_count("given")
+    cohort, n_organs = F.xxhash64("protein_id", "timepoint", "given.organ"), F.size("given")
     return (
-        mice.withColumn("given", given)
-        .groupBy("protein_id", "timepoint", "given")
+        mice.withColumns({"cohort": cohort, "n_organs": n_organs, "hours": F.col("timepoint")})
+        .select("protein_id", "cohort", "hours", "n_organs", "mouse_level", F.inline("given"))
+        .groupBy("protein_id", "cohort", "hours", "n_organs", "organ")
         .agg(
-            n_mice.alias("n_mice"),
-            n_organs.alias("n_organs"),
-            F.array(*(F.coalesce(F.avg(column), F.lit(math.nan)) for column in columns)).alias("levels"),
-            (n_mice * sum(F.zeroifnull(F.var_pop(column)) for column in columns)).alias("squares"),
-            (n_mice * F.var_pop(sum(F.zeroifnull(column) for column in columns)) / n_organs).alias("mouse_squares"),
+            F.count("*").alias("n_mice"),
+            F.avg("level").alias("level"),
+            (F.count("*") * F.var_pop("level")).alias("squares"),
+            (F.count("*") * F.var_pop("mouse_level")).alias("mouse_squares"),
         )
     )
 
 
 def _variances(
-    reading_squares: float, reading_freedom: int, mouse_squares: float, mouse_freedom: int, mouse_readings: int
+    reading_squares: float, reading_freedom: float, mouse_squares: float, mouse_freedom: float, mouse_readings: int
 ) -> tuple[float, float]:
     """The variance between mice and that between readings, on the log scale."""
     reading_variance = reading_squares / reading_freedom if reading_freedom else UNKNOWN_READING_VARIANCE

@@ -1,7 +1,8 @@
 """Fitting the population model by the alternating algorithm of Lindstrom and Bates (1990).
 
 Tasks find each protein's most probable parameters, and the sums of their scores and information
-give a Newton step for the population. Only those sums leave the cluster.
+give a Newton step for plasma and for each tissue. Only those sums leave the cluster. Information between
+tissues is left out, which changes the path but not its end, and keeps the sums in proportion to the tissues.
 """
 
 from __future__ import annotations
@@ -13,13 +14,29 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from assaylake.jobs import job
 from assaylake.models.features import PROPERTIES
+from assaylake.operators.joins import skew_safe_join
 from assaylake.population.cohorts import Studies, reduce_studies
-from assaylake.population.model import PLASMA_PARAMETERS, TISSUE_PARAMETERS, WITH_COVARIATES, PopulationModel
-from assaylake.population.protein_effects import PARAMETERS, SUMS, population_sums, protein_parameters
-from assaylake.schemas import NUMBER, TEXT, struct_of
+from assaylake.population.model import (
+    N_PLASMA,
+    N_TISSUE,
+    PLASMA_PARAMETERS,
+    TISSUE_PARAMETERS,
+    WITH_COVARIATES,
+    PopulationModel,
+)
+from assaylake.population.protein_effects import (
+    PARAMETERS,
+    SUMS,
+    next_pace,
+    population_sums,
+    protein_parameters,
+    sums_layout,
+)
+from assaylake.schemas import NUMBER, TEXT, WHOLE, struct_of
 from assaylake.session import bookkeeping_frame
 from assaylake.sources.tables import read_tables
 
@@ -30,9 +47,8 @@ INPUTS = ("in_vivo_measurements", "protein_info", "protein_developability_metric
 # A weak prior on the population values keeps the fit defined where the studies say nothing.
 PRIOR_PRECISION = 0.1
 SMALLEST_VARIANCE, STARTING_VARIANCE, LARGEST_VARIANCE = 1e-4, 0.25, 4.0
-MAX_ITERATIONS = 50
 
-# `log_std_error` is the standard error of the estimate's logarithm.
+# `log_std_error` is the standard error of the estimate's logarithm; in the population, given the other organs.
 ESTIMATE = struct_of(
     kind=TEXT, protein_id=TEXT, parameter=TEXT, tissue=TEXT, term=TEXT, estimate=NUMBER, log_std_error=NUMBER
 )
@@ -40,11 +56,12 @@ ESTIMATE = struct_of(
 
 @dataclass(frozen=True)
 class PopulationFit:
-    """A fitted model with the standard errors of its `effects`, and the proteins it was fitted to."""
+    """A fitted model with the standard errors of its `effects`, the proteins behind it, and whether it settled."""
 
     model: PopulationModel
     std_errors: np.ndarray
     proteins: DataFrame
+    converged: bool
 
     def population_estimates(self) -> DataFrame:
         """Typical values, the factor per deviation of each property, and the log-scale deviations."""
@@ -58,40 +75,56 @@ class PopulationFit:
             rows.append(("deviation", None, name, tissue, "between_proteins", variance**0.5, None))
             estimated = zip(terms if name in WITH_COVARIATES else terms[:1], np.exp(effects), errors)
             rows.extend(("population", None, name, tissue, *estimate) for estimate in estimated)
-        return bookkeeping_frame(self.proteins.sparkSession, rows, ESTIMATE)
+        estimates = bookkeeping_frame(self.proteins.sparkSession, rows, ESTIMATE)
+        return estimates.withColumn("converged", F.lit(self.converged))
+
+    def parameter_table(self) -> DataFrame:
+        """The `place`, name, `tissue` and `effects` of each of the model's parameters."""
+        rows = ((place, *labels, self.model.effects[place]) for place, labels in enumerate(self.model.parameters))
+        columns = struct_of(place=WHOLE, parameter=TEXT, tissue=TEXT, effects=ArrayType(NUMBER))
+        return bookkeeping_frame(self.proteins.sparkSession, rows, columns)
 
     def log_parameters(self) -> DataFrame:
-        """Per protein, the log parameters `expected` from its properties, its `own`, and their `std_errors`."""
-        return self.proteins.mapInArrow(partial(protein_parameters, self.model), PARAMETERS)
+        """Per protein and named parameter of plasma or its own tissues, the logarithm as `expected` and its `own`."""
+        found = self.proteins.mapInArrow(partial(protein_parameters, self.model), PARAMETERS)
+        return skew_safe_join(found, self.parameter_table().drop("effects"), ["place"])
 
     def protein_estimates(self) -> DataFrame:
         """Each protein's own parameters, drawn towards the population where its data is thin."""
-        names, tissues = (F.lit(list(labels))[F.col("place")] for labels in zip(*self.model.parameters))
-        each = F.posexplode(F.arrays_zip("own", "std_errors")).alias("place", "found")
-        estimates = self.log_parameters().select("protein_id", each)
-        return estimates.select(
-            F.lit("protein"), "protein_id", names, tissues, F.lit("own_value"), F.exp("found.own"), "found.std_errors"
-        ).toDF(*ESTIMATE.names)
+        columns = (F.lit("protein"), "protein_id", "parameter", "tissue", F.lit("own_value"), F.exp("own"), "std_error")
+        converged = F.col("converged") & self.converged
+        return self.log_parameters().select(*columns, converged).toDF(*ESTIMATE.names, "converged")
 
 
 def fit_population(
-    measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01
+    measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01, max_iterations: int = 200
 ) -> PopulationFit:
-    """Fit the model to all positive readings, until no log-scale estimate moves by more than `tolerance`."""
+    """Fit the model to all positive readings, until no full step would move a log-scale estimate by `tolerance`.
+
+    If the population or a protein is still moving after `max_iterations`, the result says that it has not `converged`.
+    """
     studies = reduce_studies(measurements, catalog, metrics)
     model = start = _starting_model(studies)
-    for _ in range(MAX_ITERATIONS):
-        previous, (model, std_errors) = model, _improved(model, start, studies.proteins)
-        moves = (model.effects - previous.effects, model.protein_variances**0.5 - previous.protein_variances**0.5)
-        if max(np.abs(move).max() for move in moves) < tolerance:
+    paces, last_steps = np.ones(start.effects.shape), 0
+    for _ in range(max_iterations):
+        sums = _summed(model, studies.proteins)
+        steps, std_errors = _newton_steps(model, start, sums)
+        # MacKay's form of the variance update: squared effects over the number that the data determined.
+        variances = (sums["squares"] + SMALLEST_VARIANCE) / (sums["learned"] + 1)
+        variances = np.clip(variances, SMALLEST_VARIANCE, LARGEST_VARIANCE)
+        longest = max(np.abs(steps).max(), np.abs(variances**0.5 - model.protein_variances**0.5).max())
+        paces, last_steps = next_pace(paces, steps * last_steps), steps
+        model = replace(model, effects=model.effects + paces * np.clip(steps, -2, 2), protein_variances=variances)
+        if longest < tolerance:
             break
-    else:
-        log.warning("The population model was still moving after %d iterations", MAX_ITERATIONS)
-    return PopulationFit(model, std_errors, studies.proteins)
+    converged = bool(longest < tolerance and not sums["n_moving"].any())
+    if not converged:
+        log.warning("The population model has not converged")
+    return PopulationFit(model, std_errors, studies.proteins, converged)
 
 
 def _starting_model(studies: Studies) -> PopulationModel:
-    values = [*PLASMA_PARAMETERS.values(), *np.repeat(list(TISSUE_PARAMETERS.values()), len(studies.tissues))]
+    values = [*PLASMA_PARAMETERS.values(), *np.tile(list(TISSUE_PARAMETERS.values()), len(studies.tissues))]
     effects = np.zeros((len(values), 1 + len(PROPERTIES)))
     effects[:, 0] = np.log(values)
     amounts = [place for place, name in enumerate(PLASMA_PARAMETERS) if name.endswith("amount")]
@@ -102,26 +135,28 @@ def _starting_model(studies: Studies) -> PopulationModel:
     )
 
 
-def _improved(
-    model: PopulationModel, start: PopulationModel, proteins: DataFrame
-) -> tuple[PopulationModel, np.ndarray]:
-    """One pass over the proteins, and the better model and standard errors that their sums lead to.
-
-    The number of sums depends on the model's parameters alone, and stays below twenty thousand.
-    """
+def _summed(model: PopulationModel, proteins: DataFrame) -> np.ndarray:
+    """One pass over the proteins, and its sums for each parameter."""
     by_task = proteins.mapInArrow(partial(population_sums, model), SUMS)
-    sums = by_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    free = model.free_effects
-    n_parameters, n_free = len(model.effects), free.sum()
-    squares, learned, score, information = np.split(sums, np.cumsum([n_parameters, n_parameters, n_free]))
-
-    covariance = np.linalg.inv(information.reshape(n_free, n_free) + PRIOR_PRECISION * np.eye(n_free))
-    effects, std_errors = model.effects.copy(), np.zeros(free.shape)
-    effects[free] += np.clip(covariance @ (score - PRIOR_PRECISION * (model.effects - start.effects)[free]), -2, 2)
-    std_errors[free] = np.sqrt(np.diag(covariance))
-    # MacKay's form of the variance update: squared effects over the number that the data determined.
-    variances = np.clip((squares + SMALLEST_VARIANCE) / (learned + 1), SMALLEST_VARIANCE, LARGEST_VARIANCE)
-    return replace(model, effects=effects, protein_variances=variances), std_errors
+    found = by_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(len(model.effects), sums_layout(model))
+    sums.view(float)[found["place"].to_numpy()] = found["value"].to_numpy()
+    return sums
+
+
+def _newton_steps(model: PopulationModel, start: PopulationModel, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps and standard errors of all effects, from one small system for plasma and one for each tissue."""
+    free, n_terms = model.free_effects, model.effects.shape[1]
+    scores = (sums["score"] - PRIOR_PRECISION * (model.effects - start.effects)) * free
+    steps, std_errors = np.zeros((2, *free.shape))
+    for rows, n_parameters in ((slice(N_PLASMA), N_PLASMA), (slice(N_PLASMA, None), N_TISSUE)):
+        size = n_parameters * n_terms
+        is_free = free[rows].reshape(-1, size, 1)
+        information = sums["information"][rows, :, :n_parameters].reshape(-1, size, size) * (is_free & is_free.mT)
+        covariances = np.linalg.inv(information + PRIOR_PRECISION * np.eye(size))
+        steps[rows] = (covariances @ scores[rows].reshape(-1, size, 1)).reshape(-1, n_terms)
+        std_errors[rows] = np.sqrt(np.einsum("nii->ni", covariances)).reshape(-1, n_terms)
+    return steps, std_errors
 
 
 @job

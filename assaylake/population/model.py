@@ -15,14 +15,15 @@ from assaylake.models.features import PROPERTIES
 PLASMA_PARAMETERS = {"fast_amount": 2.0, "fast_rate": 0.2, "slow_amount": 2.0, "slow_rate": 0.01}
 TISSUE_PARAMETERS = {"partition": 0.3, "uptake_rate": 0.2}
 WITH_COVARIATES = ("slow_rate", "partition")
-
-# Tissues without parameters of their own share those of this name.
-OTHER_TISSUES = "(other)"
+N_PLASMA, N_TISSUE = len(PLASMA_PARAMETERS), len(TISSUE_PARAMETERS)
 
 
 @dataclass(frozen=True)
 class PopulationModel:
-    """`effects` has one row per log parameter: its population value, then one slope per property."""
+    """`effects` has one row per log parameter: its population value, then one slope per property.
+
+    The rows of plasma come first, then those of each tissue, which so adds fourteen numbers to the model.
+    """
 
     tissues: Sequence[str]
     effects: np.ndarray
@@ -33,7 +34,7 @@ class PopulationModel:
     @property
     def parameters(self) -> list[tuple[str, str]]:
         """The name and tissue of each parameter."""
-        in_tissues = [(name, tissue) for name in TISSUE_PARAMETERS for tissue in self.tissues]
+        in_tissues = [(name, tissue) for tissue in self.tissues for name in TISSUE_PARAMETERS]
         return [(name, "plasma") for name in PLASMA_PARAMETERS] + in_tissues
 
     @property
@@ -41,20 +42,10 @@ class PopulationModel:
         """Which entries of `effects` are estimated. The others stay 0."""
         return np.array([[True, *[name in WITH_COVARIATES] * len(PROPERTIES)] for name, _ in self.parameters])
 
-    def log_concentration(self, log_values: Column, organ: Column, hours: Column) -> Column:
-        """What an array with the logarithm of each of the `parameters` predicts; null for an unknown organ."""
-        fast, slow = (log_values[place] - hours * F.exp(log_values[place + 1]) for place in (0, 2))
-        plasma = F.greatest(fast, slow) + F.log1p(F.exp(-F.abs(fast - slow)))
-
-        names = F.lit(list(self.tissues)).cast("array<string>")
-        number = F.nullif(F.array_position(names, modelled_as(organ, self.tissues)), F.lit(0)).cast("int")
-        partition, uptake_rate = (
-            F.element_at(log_values, len(PLASMA_PARAMETERS) + block * len(self.tissues) + number) for block in (0, 1)
-        )
-        taken_up = partition + F.log(-F.expm1(-hours * F.exp(uptake_rate)))
-        return F.when(organ == "plasma", plasma).otherwise(slow + taken_up)
-
 
-def modelled_as(organ: Column, tissues: Sequence[str]) -> Column:
-    """The name under which a model of plasma and `tissues` treats an organ."""
-    return F.when(organ.isin("plasma", *tissues), organ).otherwise(OTHER_TISSUES)
+def log_concentration(in_plasma: Column, in_tissue: Column, organ: Column, hours: Column) -> Column:
+    """What two arrays of log parameters, those of plasma and those of the `organ`, predict."""
+    fast, slow = (in_plasma[place] - hours * F.exp(in_plasma[place + 1]) for place in (0, 2))
+    plasma = F.greatest(fast, slow) + F.log1p(F.exp(-F.abs(fast - slow)))
+    taken_up = in_tissue[0] + F.log(-F.expm1(-hours * F.exp(in_tissue[1])))
+    return F.when(organ == "plasma", plasma).otherwise(slow + taken_up)

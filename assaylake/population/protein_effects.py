@@ -4,81 +4,156 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from assaylake.population.model import PLASMA_PARAMETERS, PopulationModel
+from assaylake.population.model import N_PLASMA, N_TISSUE, PopulationModel
 
-N_PLASMA = len(PLASMA_PARAMETERS)
-MAX_STEPS, SMALLEST_STEP = 20, 0.01
+# A protein that is still moving after this many steps is reported as not converged.
+MAX_STEPS, SMALLEST_STEP = 500, 0.002
 
-# Proteins that are fitted together, as rows of the same arrays.
-PROTEINS_AT_ONCE = 256
+# Proteins with the same number of tissues are fitted together, as rows of arrays of about this many numbers.
+NUMBERS_AT_ONCE = 2**18
 
-SUMS = "place int, value double"
-PARAMETERS = "protein_id string, expected array<double>, own array<double>, std_errors array<double>"
+SUMS = "place long, value double"
+PARAMETERS = """protein_id string, covariates array<double>, place long, expected double, own double, std_error double,
+    converged boolean"""
+
+
+class Fitted(NamedTuple):
+    """Some proteins. Each has the parameters of plasma and of its own tissues, at `places` among the model's."""
+
+    names: pa.Array
+    covariates: np.ndarray
+    places: np.ndarray
+    deviations: np.ndarray
+    covariances: np.ndarray
+    converged: np.ndarray
+
+
+def sums_layout(model: PopulationModel) -> np.dtype:
+    """What is summed per parameter. `information` is by its term, and by parameter and term of the same organ."""
+    n_terms = model.effects.shape[1]
+    shapes = {"squares": (), "learned": (), "n_moving": (), "score": (n_terms,)}
+    shapes["information"] = (n_terms, N_PLASMA, n_terms)
+    return np.dtype([(name, float, shape) for name, shape in shapes.items()])
 
 
 def population_sums(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """As `SUMS`: squared effects, how far the data determines them, and the score and information of the population."""
-    free, precisions, total = model.free_effects.ravel(), 1 / model.protein_variances, None
-    for _, covariates, deviations, covariances in _fitted(model, batches):
-        marginal = np.diag(precisions) - covariances * np.outer(precisions, precisions)
-        information = np.einsum("npq,na,nb->paqb", marginal, covariates, covariates, optimize=True)
-        sums = np.concatenate(
-            [
-                (deviations**2).sum(axis=0),
-                (1 - np.einsum("npp->np", covariances) * precisions).sum(axis=0),
-                ((deviations * precisions).T @ covariates).ravel()[free],
-                information.reshape(len(free), len(free))[np.ix_(free, free)].ravel(),
-            ]
-        )
-        total = sums if total is None else total + sums
-    if total is not None:
-        yield pa.record_batch({"place": np.arange(len(total), dtype=np.int32), "value": total})
+    sums = np.zeros(len(model.effects), sums_layout(model))
+    for _, covariates, places, deviations, covariances, converged in _fitted(model, batches):
+        precisions, own = 1 / model.protein_variances[places], np.arange(places.shape[1])
+        marginal = precisions[:, :, None] * (np.eye(len(own)) - covariances * precisions[:, None, :])
+        first_of_organ = np.where(own < N_PLASMA, 0, own - own % N_TISSUE)
+        fellows = np.minimum(first_of_organ[:, None] + np.arange(N_PLASMA), own[-1])
+        parts = {
+            "squares": deviations**2,
+            "learned": marginal[:, own, own] / precisions,
+            "n_moving": ~converged[:, None],
+            "score": (deviations * precisions)[:, :, None] * covariates[:, None],
+            "information": np.einsum("npq,na,nb->npaqb", marginal[:, own[:, None], fellows], covariates, covariates),
+        }
+        for name, part in parts.items():
+            np.add.at(sums[name], places, part)
+    values = sums.view(float)
+    yield pa.record_batch({"place": np.flatnonzero(values), "value": values[values != 0]})
 
 
 def protein_parameters(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """As `PARAMETERS`: log parameters as `expected` from the properties alone, and each protein's `own`."""
-    for names, covariates, deviations, covariances in _fitted(model, batches):
-        expected = covariates @ model.effects.T
-        std_errors = np.sqrt(np.einsum("npp->np", covariances))
-        columns = {"expected": expected, "own": expected + deviations, "std_errors": std_errors}
-        yield pa.record_batch({"protein_id": names, **{name: list(rows) for name, rows in columns.items()}})
+    """As `PARAMETERS`: each log parameter of a protein as `expected` from its properties alone, and its `own`."""
+    for names, covariates, places, deviations, covariances, converged in _fitted(model, batches):
+        expected = np.einsum("npa,na->np", model.effects[places], covariates)
+        owners = np.repeat(np.arange(len(names)), places.shape[1])
+        yield pa.record_batch(
+            {
+                "protein_id": names.take(owners),
+                "covariates": pa.array(list(covariates)).take(owners),
+                "place": places.ravel(),
+                "expected": expected.ravel(),
+                "own": (expected + deviations).ravel(),
+                "std_error": np.sqrt(np.einsum("npp->np", covariances)).ravel(),
+                "converged": converged[owners],
+            }
+        )
 
 
-def _fitted(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For some proteins at a time: their ids, covariates, random effects and the covariances of those."""
+def _fitted(model: PopulationModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Fitted]:
+    organs = pa.array(["plasma", *model.tissues])
     for batch in batches:
-        for start in range(0, batch.num_rows, PROTEINS_AT_ONCE):
-            proteins = batch.slice(start, PROTEINS_AT_ONCE)
-            covariates = proteins["covariates"].flatten().to_numpy().reshape(proteins.num_rows, -1)
-            cohorts = proteins["cohorts"].flatten().to_numpy().reshape(-1, 3 + len(model.tissues))
-            n_cohorts = proteins["cohorts"].value_lengths().to_numpy() // cohorts.shape[1]
-            yield proteins["protein_id"], covariates, *_most_probable(model, covariates, cohorts, n_cohorts)
+        pairs = _protein_organs(batch, organs)
+        n_tissues = np.bincount(np.unique(pairs[pairs % len(organs) > 0]) // len(organs), minlength=batch.num_rows)
+        for count in np.unique(n_tissues).tolist():
+            alike, at_once = batch.filter(n_tissues == count), NUMBERS_AT_ONCE // (N_PLASMA + N_TISSUE * count) ** 2 + 1
+            for proteins in pa.table(alike).to_batches(at_once):
+                covariates = proteins["covariates"].flatten().to_numpy().reshape(proteins.num_rows, -1)
+                places, cohorts, n_cohorts = _as_arrays(proteins, organs, count)
+                found = _most_probable(model, covariates, places, cohorts, n_cohorts)
+                yield Fitted(proteins["protein_id"], covariates, places, *found)
+
+
+def _protein_organs(proteins: pa.RecordBatch, organs: pa.Array) -> np.ndarray:
+    """For each cell, its protein's row and its organ's place in one number."""
+    rows = np.repeat(np.arange(proteins.num_rows), proteins["cells"].value_lengths().to_numpy())
+    return rows * len(organs) + pc.index_in(proteins["cells"].flatten().field("organ"), organs).to_numpy()
+
+
+def _as_arrays(proteins: pa.RecordBatch, organs: pa.Array, n_tissues: int) -> tuple[np.ndarray, ...]:
+    """The places of the proteins' parameters, their cohorts one protein after the other, and how many each has.
+
+    A cohort is its hours, its number of mice, and its mean log level in plasma and in each of its protein's tissues,
+    NaN where nothing was measured.
+    """
+    pairs, cells = _protein_organs(proteins, organs), proteins["cells"].flatten()
+    rows, numbers = np.divmod(pairs, len(organs))
+    sampled = np.unique(pairs[numbers > 0])
+    in_tissues = N_PLASMA + N_TISSUE * (sampled % len(organs) - 1)[:, None] + np.arange(N_TISSUE)
+    in_plasma = np.tile(np.arange(N_PLASMA), (proteins.num_rows, 1))
+
+    _, cohort_ranks = np.unique(cells.field("cohort").to_numpy(), return_inverse=True)
+    keys, of_cell = np.unique(rows * len(cells) + cohort_ranks, return_inverse=True)
+    cohorts = np.full((len(keys), 3 + n_tissues), np.nan)
+    column = np.where(numbers > 0, 3 + np.searchsorted(sampled, pairs) - rows * n_tissues, 2)
+    for place, name in ((0, "hours"), (1, "n_mice"), (column, "level")):
+        cohorts[of_cell, place] = cells.field(name).to_numpy()
+    places = np.hstack([in_plasma, in_tissues.reshape(proteins.num_rows, N_TISSUE * n_tissues)])
+    return places, cohorts, np.bincount(keys // len(cells))
 
 
 def _most_probable(
-    model: PopulationModel, covariates: np.ndarray, cohorts: np.ndarray, n_cohorts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Random effects and their covariances, by Gauss-Newton steps on the proteins that are still moving."""
-    expected = covariates @ model.effects.T
-    deviations, precisions = np.zeros_like(expected), np.empty((*expected.shape, expected.shape[1]))
+    model: PopulationModel, covariates: np.ndarray, places: np.ndarray, cohorts: np.ndarray, n_cohorts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Random effects, their covariances and whether they settled, by Gauss-Newton steps on the proteins still moving.
+
+    A protein whose step turns back on its last one goes on at half the pace, so that it cannot swing for ever.
+    """
+    expected, variances = np.einsum("npa,na->np", model.effects[places], covariates), model.protein_variances[places]
+    deviations, last_steps = np.zeros((2, *expected.shape))
+    precisions, paces = np.empty((*expected.shape, expected.shape[1])), np.ones(len(expected))
     owners, moving = np.repeat(np.arange(len(expected)), n_cohorts), np.ones(len(expected), bool)
     for _ in range(MAX_STEPS):
         rows = moving[owners]
         log_values = (expected + deviations)[owners[rows]]
         score, information = _score_and_information(model, log_values, cohorts[rows], n_cohorts[moving])
-        precisions[moving] = information + np.diag(1 / model.protein_variances)
-        score -= deviations[moving] / model.protein_variances
+        precisions[moving] = information + np.eye(expected.shape[1]) / variances[moving, None]
+        score -= (deviations / variances)[moving]
         steps = np.linalg.solve(precisions[moving], score[:, :, None])[:, :, 0]
         longest = np.abs(steps).max(axis=1)
-        deviations[moving] += steps / np.maximum(1.0, longest)[:, None]
+        paces[moving] = next_pace(paces[moving], (steps * last_steps[moving]).sum(axis=1))
+        deviations[moving] += steps * (paces[moving] / np.maximum(1.0, longest))[:, None]
+        last_steps[moving] = steps
         moving[moving] = longest >= SMALLEST_STEP
         if not moving.any():
             break
-    return deviations, np.linalg.inv(precisions)
+    return deviations, np.linalg.inv(precisions), ~moving
+
+
+def next_pace(pace: np.ndarray, agreement: np.ndarray) -> np.ndarray:
+    """The share of a step to take: halved where it opposes the last step, and otherwise growing back to 1."""
+    return np.minimum(pace * np.where(agreement < 0, 0.5, 1.5), 1)
 
 
 def _score_and_information(
@@ -105,7 +180,8 @@ def _score_and_information(
     def summed_slopes(amounts: np.ndarray) -> np.ndarray:
         """Per cohort and parameter, the derivatives of its means, each times its amount, added up."""
         common = in_plasma * amounts[:, :1] + in_tissue * amounts[:, 1:].sum(axis=1, keepdims=True)
-        return np.hstack([common, amounts[:, 1:], by_uptake * amounts[:, 1:]])
+        of_tissues = np.stack([amounts[:, 1:], by_uptake * amounts[:, 1:]], axis=2)
+        return np.hstack([common, of_tissues.reshape(len(amounts), -1)])
 
     errors, slopes = np.where(seen, levels - fitted, 0), summed_slopes(seen)
     score = per_protein(weight * summed_slopes(errors) - shared * errors.sum(axis=1, keepdims=True) * slopes)
@@ -116,8 +192,8 @@ def _score_and_information(
     beyond_tissue = weight * (in_plasma - in_tissue)
     information[:, :N_PLASMA, :N_PLASMA] += per_protein(beyond_tissue[:, :, None] * in_plasma[:, None])
     information[:, N_PLASMA:, :N_PLASMA] = information[:, :N_PLASMA, N_PLASMA:].mT
-    partition = N_PLASMA + np.arange(len(model.tissues))
-    own = ((partition, by_partition), (partition + len(model.tissues), by_uptake))
+    partition = np.arange(N_PLASMA, log_values.shape[1], N_TISSUE)
+    own = ((partition, by_partition), (partition + 1, by_uptake))
     for (row, of_row), (column, of_column) in product(own, own):
         information[:, row, column] += per_protein(weight * of_row * of_column)
     return score, information
@@ -129,7 +205,7 @@ def _log_curves(log_values: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray,
     They are those of plasma and of any tissue by the plasma parameters, and of each tissue by its uptake rate.
     """
     log_amounts, log_rates = log_values[:, 0:N_PLASMA:2], log_values[:, 1:N_PLASMA:2]
-    log_partitions, log_uptake_rates = np.hsplit(log_values[:, N_PLASMA:], 2)
+    log_partitions, log_uptake_rates = log_values[:, N_PLASMA::N_TISSUE], log_values[:, N_PLASMA + 1 :: N_TISSUE]
     decay = hours * np.exp(log_rates)
     fast, slow = np.hsplit(log_amounts - decay, 2)
     plasma = np.logaddexp(fast, slow)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from assaylake.jobs import job
 from assaylake.models.features import is_held_out
+from assaylake.operators.joins import skew_safe_join
 from assaylake.population.cohorts import log_readings
-from assaylake.population.fit import INPUTS, fit_population
+from assaylake.population.fit import INPUTS, PopulationFit, fit_population
+from assaylake.population.model import log_concentration
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_tables
 
 
@@ -19,6 +22,7 @@ def held_out_errors(measurements: DataFrame, catalog: DataFrame, metrics: DataFr
     parameters, and `bias` is how far readings lie above that prediction. `population_error` uses the
     protein's properties alone, as before any study. `spread` is the error of ignoring the protein.
     A protein or tissue that occurs in held-out mice only cannot be predicted, and is left out.
+    `converged` says whether the fit settled.
     """
     held_out = is_held_out("mouse_id")
     fit = fit_population(measurements.where(~held_out), catalog, metrics)
@@ -27,11 +31,12 @@ def held_out_errors(measurements: DataFrame, catalog: DataFrame, metrics: DataFr
         .groupBy("protein_id", "organ", "timepoint")
         .agg(F.count("*").alias("n"), F.avg("level").alias("level"), F.var_pop("level").alias("scatter"))
     )
+    organ, hours = F.col("organ"), F.col("timepoint")
     errors = {
-        name: F.col("level") - fit.model.log_concentration(F.col(name), F.col("organ"), F.col("timepoint"))
+        name: F.col("level") - log_concentration(F.col(f"plasma_{name}"), F.col(name), organ, hours)
         for name in ("own", "expected")
     }
-    compared = cells.join(fit.log_parameters(), "protein_id").withColumns(errors).where(F.col("own").isNotNull())
+    compared = _with_parameters(cells, fit).withColumns(errors)
 
     def mean(value: Column) -> Column:
         return F.sum(F.col("n") * value) / F.sum("n")
@@ -45,9 +50,31 @@ def held_out_errors(measurements: DataFrame, catalog: DataFrame, metrics: DataFr
         F.sqrt(mean_square("own")).alias("own_error"),
         F.sqrt(mean_square("expected")).alias("population_error"),
         F.sqrt(F.greatest(mean_square("level") - mean(F.col("level")) ** 2, F.lit(0.0))).alias("spread"),
+        F.lit(fit.converged).alias("converged"),
     )
 
 
+def _with_parameters(cells: DataFrame, fit: PopulationFit) -> DataFrame:
+    """Add the organ's log parameters as `own` and `expected`, and those of plasma. In a new organ both are the same."""
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("place", name)))[name].alias(name)
+
+    def expected(effects: Column) -> Column:
+        products = F.zip_with(effects, "covariates", lambda effect, covariate: effect * covariate)
+        return F.aggregate(products, F.lit(0.0), lambda total, part: total + part)
+
+    organ = F.col("tissue").alias("organ")
+    by_organ = fit.log_parameters().groupBy("protein_id", "covariates", organ)
+    own = materialize(by_organ.agg(in_order("own"), in_order("expected"))).frame
+    plasma = own.where("organ = 'plasma'").drop("organ")
+    plasma = plasma.withColumnsRenamed({"own": "plasma_own", "expected": "plasma_expected"})
+    cells = skew_safe_join(cells, fit.parameter_table().groupBy(organ).agg(in_order("effects")), ["organ"])
+    cells = skew_safe_join(cells, plasma, ["protein_id"]).withColumn("expected", F.transform("effects", expected))
+    cells = skew_safe_join(cells, own.select("protein_id", "organ", "own"), ["protein_id", "organ"], "left")
+    return cells.withColumn("own", F.coalesce("own", "expected"))
+
+
 @job
 def population_pk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which tissues and at which times the population model predicts unseen mice well."""

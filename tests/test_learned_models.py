@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.functions.properties import AMINO_ACIDS
-from assaylake.models import sequence_models
 from assaylake.models.exposure_model import concentration_predictions, predict_tissue_concentration
 from assaylake.models.features import is_held_out
 from assaylake.models.maps import biodistribution_clusters, cluster_biodistribution, developability_components
@@ -19,13 +18,14 @@ from assaylake.models.sequence_models import (
     classify_structure_type,
     predict_aggregation_score,
     structure_predictions,
-    with_triple_counts,
+    triple_counts,
 )
 from assaylake.sources.tables import read_table, read_tables
 from tests.brute_force import chosen_sequences, concentrations, rms
 from tests.helpers import assert_same_rows, frame, query, reading
 
 TISSUES = ("plasma", "tumor", "liver", "kidney", "spleen")
+EXPOSURE_INPUTS = ("in_vivo_measurements", "protein_info", "protein_developability_metrics", "protein_binding")
 
 
 def labelled_halves(predictions):
@@ -62,16 +62,23 @@ def test_structure_is_predicted_from_training_proteins_only(spark, lab):
 def test_every_overlapping_triple_is_counted(spark):
     triples = ["".join(letters) for letters in product(AMINO_ACIDS, repeat=3)]
     sequences = ["A", "AC", "YYY", "AAAAAC", AMINO_ACIDS * 300 + "WWW"]
-    proteins = spark.createDataFrame([(text, text) for text in sequences], "name string, sequence string")
-    for text, features in with_triple_counts(proteins).collect():
-        counted = {triples[place]: count for place, count in zip(features.indices, features.values)}
-        assert counted == Counter(text[start : start + 3] for start in range(len(text) - 2))
+    proteins = spark.createDataFrame([(text, text) for text in sequences], "observed string, sequence string")
+    counts = triple_counts(proteins.coalesce(1)).collect()
+    for text in sequences:
+        counted = {[*triples, "protein"][triple]: count for observed, triple, count in counts if observed == text}
+        assert counted == Counter((text[start : start + 3] for start in range(len(text) - 2)), protein=1)
 
 
-def test_a_classifier_of_unbounded_size_is_refused(spark, awkward_lab, monkeypatch):
-    monkeypatch.setattr(sequence_models, "MAX_STRUCTURE_TYPES", 1)
-    with pytest.raises(ValueError, match="more than 1 structure types"):
-        classify_structure_type(spark, awkward_lab)
+def test_more_than_a_thousand_structure_types_are_told_apart(spark):
+    rng = np.random.default_rng(0)
+    frameworks = ["".join(rng.choice(list(AMINO_ACIDS), 40)) for _ in range(1_200)]
+    catalog = [
+        {"protein_id": f"P{number}-{last}", "sequence": framework + "ACD"[last], "structure_type": f"type {number}"}
+        for number, framework in enumerate(frameworks)
+        for last in range(3)
+    ]
+    predictions = structure_predictions(frame(spark, "protein_info", catalog)).collect()
+    assert len(predictions) == 3_600 and all(row.predicted == row.observed for row in predictions)
 
 
 def test_every_protein_with_a_sound_sequence_gets_a_prediction(spark, awkward_lab):
@@ -88,19 +95,30 @@ def test_every_protein_with_a_sound_sequence_gets_a_prediction(spark, awkward_la
     assert {row.predicted for row in by_type.collect()} <= {row.observed for row in training}
 
 
-def test_concentrations_are_predicted_from_training_proteins_only(spark, lab):
-    predictions = predict_tissue_concentration(spark, lab)
+def error_against_baseline(predictions):
     training, held_out = labelled_halves(predictions.collect())
-    cells, everything = defaultdict(list), [row.observed_log for row in training]
+    cells, overall = defaultdict(list), statistics.fmean(row.observed_log for row in training)
     for row in training:
         cells[row.tissue, row.timepoint].append(row.observed_log)
     baseline = rms(
-        statistics.fmean(cells[row.tissue, row.timepoint] or everything) - row.observed_log for row in held_out
+        statistics.fmean(cells[row.tissue, row.timepoint] or [overall]) - row.observed_log for row in held_out
     )
-    assert rms(row.predicted_log - row.observed_log for row in held_out) <= 0.7 * baseline
+    return rms(row.predicted_log - row.observed_log for row in held_out) / baseline
+
+
+def test_concentrations_are_predicted_in_hundreds_of_tissues(spark, lab):
+    measurements, *others = read_tables(spark, lab, *EXPOSURE_INPUTS)
+    site = F.concat("tissue", F.lit(" site "), F.pmod(F.xxhash64("mouse_id"), F.lit(30)))
+    predictions = concentration_predictions(measurements.withColumn("tissue", site), *others)
+    assert predictions.select("tissue").distinct().count() > 300
+    assert error_against_baseline(predictions) <= 0.7
+
+
+def test_concentrations_are_predicted_from_training_proteins_only(spark, lab):
+    predictions = predict_tissue_concentration(spark, lab)
+    assert error_against_baseline(predictions) <= 0.7
 
-    names = ("in_vivo_measurements", "protein_info", "protein_developability_metrics", "protein_binding")
-    measurements, *others = read_tables(spark, lab, *names)
+    measurements, *others = read_tables(spark, lab, *EXPOSURE_INPUTS)
     tenfold = falsified(measurements, "concentration_ug_ml", F.col("concentration_ug_ml") * 10)
     assert_same_rows(concentration_predictions(tenfold, *others).drop("observed_log"), predictions.drop("observed_log"))
 

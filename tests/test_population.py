@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from assaylake.population.fit import population_pk_model
+from assaylake.population.fit import INPUTS, fit_population, population_pk_model
 from assaylake.population.model import PopulationModel
 from assaylake.population.protein_effects import protein_parameters
 from assaylake.population.validation import population_pk_validation
+from assaylake.sources.tables import read_tables
 from tests.helpers import INF, NAN, reading, write_tables
 
 MOUSE_DEVIATION, READING_DEVIATION = 0.15, 0.1
@@ -61,6 +62,28 @@ def test_known_parameters_are_recovered(spark, known_lab):
     assert spreads == pytest.approx([0.2, 0.3, 0], abs=0.06)
     own = {row.protein_id: row.estimate for row in estimates if (row.kind, row.parameter) == ("protein", "slow_rate")}
     assert own == pytest.approx(slow_rates, rel=0.2)
+    assert all(row.converged for row in estimates)
+
+
+def test_each_of_twenty_tissues_gets_its_own_partition(spark, tmp_path):
+    rng, rows = np.random.default_rng(2), []
+    partitions = {f"tissue {number}": 0.05 * 1.2**number for number in range(20)}
+    for protein in range(60):
+        tissues = rng.choice(list(partitions), 8).tolist()
+        sampled = {tissue: partitions[tissue] * rng.lognormal(0, 0.1) for tissue in tissues}
+        for hour in np.repeat([1, 4, 8, 24, 72, 168], 2).tolist():
+            slow, mouse = 40 * np.exp(-0.02 * hour), {"protein_id": f"P{protein}", "mouse_id": f"M{len(rows)}"}
+            levels = {tissue: slow * partition * -np.expm1(-0.1 * hour) for tissue, partition in sampled.items()}
+            for tissue, level in {"plasma": 60 * np.exp(-0.3 * hour) + slow, **levels}.items():
+                rows.append(reading(level * rng.lognormal(0, 0.1), tissue=tissue, timepoint=hour, **mouse))
+    estimates = population_pk_model(spark, write_tables(tmp_path, in_vivo_measurements=rows))
+    typical = estimates.where("parameter = 'partition' AND term = 'typical_value' AND converged")
+    assert dict(typical.select("tissue", "estimate").collect()) == pytest.approx(partitions, rel=0.1)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, known_lab):
+    fit = fit_population(*read_tables(spark, known_lab[0], *INPUTS), max_iterations=1)
+    assert {row.converged for row in fit.population_estimates().union(fit.protein_estimates()).collect()} == {False}
 
 
 def test_estimates_stay_finite_on_any_data(spark, any_lab):
@@ -88,13 +111,13 @@ def test_the_model_beats_ignoring_the_protein_on_the_sample_tables(spark, lab):
 
 def test_own_parameters_maximize_the_likelihood_with_full_covariances():
     rng, hours, n_mice = np.random.default_rng(1), np.array([1.0, 4, 24, 72, 168]), np.array([3.0, 1, 2, 5, 3])
-    typical = np.log([60, 0.3, 40, 0.02, 0.5, 0.2, 0.1, 0.4])
+    typical = np.log([60, 0.3, 40, 0.02, 0.5, 0.1, 0.2, 0.4])
     model = PopulationModel(["liver", "tumor"], typical[:, None], np.linspace(0.05, 0.2, 8), 0.04, 0.01)
 
     def curves(log_values):
         fast, fast_rate, slow, slow_rate, *tissues = np.exp(log_values)
         terminal = slow * np.exp(-slow_rate * hours)
-        in_tissues = (terminal * tissues[i] * (1 - np.exp(-tissues[i + 2] * hours)) for i in range(2))
+        in_tissues = (terminal * tissues[i] * (1 - np.exp(-tissues[i + 1] * hours)) for i in (0, 2))
         return np.log([fast * np.exp(-fast_rate * hours) + terminal, *in_tissues]).T
 
     def cost(log_values, levels):
@@ -106,8 +129,15 @@ def test_own_parameters_maximize_the_likelihood_with_full_covariances():
         return total
 
     studies = [curves(typical + rng.normal(0, 0.3, 8)) + rng.choice([NAN, -0.05, 0, 0.1], (5, 3)) for _ in range(6)]
-    cohorts = [np.column_stack([hours, n_mice, levels]).ravel() for levels in studies]
-    proteins = pa.record_batch({"protein_id": list("ABCDEF"), "covariates": [[1.0]] * 6, "cohorts": cohorts})
+    cells = [
+        [
+            {"cohort": row, "hours": hours[row], "n_mice": n_mice[row], "organ": organ, "level": levels[row, column]}
+            for row, (column, organ) in product(range(5), enumerate(["plasma", *model.tissues]))
+            if not np.isnan(levels[row, column])
+        ]
+        for levels in studies
+    ]
+    proteins = pa.record_batch({"protein_id": list("ABCDEF"), "covariates": [[1.0]] * 6, "cells": cells})
     [fitted] = protein_parameters(model, [proteins])
-    for own, levels in zip(np.array(fitted["own"].to_pylist()), studies):
+    for own, levels in zip(fitted["own"].to_numpy().reshape(6, 8), studies):
         assert all(cost(own, levels) < cost(own + step, levels) for step in 0.02 * np.vstack([np.eye(8), -np.eye(8)]))
