@@ -7,8 +7,9 @@ A tissue is a peripheral compartment: it fills at a rate of its own and then fal
 
 The logarithm of every parameter is a population value plus a random effect of the protein. For the
 slow rate and the partitions it also depends linearly on the protein's standardized properties. Each
-mouse scales all its readings by a random factor, and each reading has a log-normal error.
+mouse scales all its readings by its dose per body weight and a random factor, and each reading has a
+log-normal error. A reading below the assay's limit counts by the probability of lying there.
 
-`model` names the parameters, `cohorts` reduces the readings, `protein_effects` is the arithmetic
-inside a task, `fit` repeats it until the population settles, and `validation` tries the result on unseen mice.
+`model` names the parameters, `records` and `cohorts` prepare and reduce the readings, `protein_effects` is the
+arithmetic inside a task, `fit` repeats it until the population settles, and `validation` tries it on unseen mice.
 """

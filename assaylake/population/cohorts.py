@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.numbers import is_positive
-from assaylake.functions.text import uniform_tissue
-from assaylake.kinetics.curves import timed_readings
 from assaylake.models.features import PROPERTIES, protein_properties, standardized
-from assaylake.operators.frames import spread, with_columns_once
-from assaylake.schemas import CONCENTRATION
+from assaylake.operators.frames import spread
 from assaylake.sources.scratch import materialize
 
+# Censored readings share a cohort only if their log limits, scaled by dose, agree to within this much.
+LIMIT_STEP = 0.25
+
 # Assumed where no cohort has both two mice and two tissues.
 UNKNOWN_READING_VARIANCE = 0.1
 
@@ -30,7 +29,8 @@ class Studies:
     """All studies, as one row of `proteins` for each dosed protein.
 
     A row has the protein's `covariates`, a 1 and its standardized properties, and its `cells`. A cell is the mean
-    log `level` of one `organ` in one numbered `cohort` of `n_mice`, at `hours`. `tissues` are all organs but plasma.
+    log `level` of one `organ` in one numbered `cohort` of `n_mice`, at `hours`. If it is `censored`, the cohort has
+    no other cell, and its readings lie below that level. `tissues` are all organs but plasma.
     """
 
     proteins: DataFrame
@@ -40,19 +40,8 @@ class Studies:
     reading_variance: float
 
 
-def log_readings(measurements: DataFrame) -> DataFrame:
-    """The readings that the model describes, with a uniformly spelled `organ` and the logarithm as `level`.
-
-    Readings below the assay's limit have no logarithm and are left out, as are tissue readings at
-    the moment of the dose, for which the model says 0.
-    """
-    readings = timed_readings(measurements.where(is_positive(CONCENTRATION)), ["protein_id", "mouse_id", "tissue"])
-    readings = with_columns_once(readings, organ=uniform_tissue("tissue")).withColumn("level", F.log(CONCENTRATION))
-    return readings.where((F.col("organ") == "plasma") | (F.col("timepoint") > 0))
-
-
-def reduce_studies(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame) -> Studies:
-    """Reduce and store all studies, and split the scatter within cohorts by an analysis of variance."""
+def reduce_studies(readings: DataFrame, catalog: DataFrame, metrics: DataFrame) -> Studies:
+    """Reduce and store all `log_readings`, and split the scatter within cohorts by an analysis of variance."""
     properties = protein_properties(catalog, metrics).withColumn("molecular_weight_da", F.log("molecular_weight_da"))
     spare_mice, n_organs = F.col("n_mice") - 1, F.col("n_organs")
     # Each cell adds its part of its cohort's figures.
@@ -64,12 +53,12 @@ def reduce_studies(measurements: DataFrame, catalog: DataFrame, metrics: DataFra
         "mouse_readings": spare_mice,
     }
     proteins = (
-        spread(_cells(log_readings(measurements)), "protein_id")
+        spread(_cells(readings), "protein_id")
         .groupBy("protein_id")
         .agg(
-            F.collect_list(F.struct("cohort", "hours", "n_mice", "organ", "level")).alias("cells"),
+            F.collect_list(F.struct("cohort", "hours", "n_mice", "censored", "organ", "level")).alias("cells"),
             F.avg(F.when(F.col("organ") == "plasma", F.col("level"))).alias("plasma_level"),
-            *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.sum(F.when(F.col("censored"), 0).otherwise(value)).alias(name) for name, value in sums.items()),
         )
         .join(standardized(properties, PROPERTIES, limit=3.0), "protein_id", "left")
         .withColumn("covariates", F.array(F.lit(1.0), *map(F.zeroifnull, PROPERTIES)))
@@ -89,15 +78,17 @@ def reduce_studies(measurements: DataFrame, catalog: DataFrame, metrics: DataFra
 def _cells(readings: DataFrame) -> DataFrame:
     """One row per cohort and organ, with its mean `level` and its sums of squares in all and between mice."""
     mouse = ["protein_id", "mouse_id", "timepoint"]
-    levels = readings.groupBy(*mouse, "organ").agg(F.avg("level").alias("level"))
-    mice = levels.groupBy(*mouse).agg(
+    samples = readings.groupBy(*mouse, "organ")
+    levels = samples.agg(F.avg("level").alias("level"), F.bool_and("censored").alias("censored"))
+    mice = levels.groupBy(*mouse, "censored", F.when(F.col("censored"), F.col("organ"))).agg(
         F.sort_array(F.collect_list(F.struct("organ", "level"))).alias("given"), F.avg("level").alias("mouse_level")
     )
-    cohort, n_organs = F.xxhash64("protein_id", "timepoint", "given.organ"), F.size("given")
+    limit = F.when(F.col("censored"), F.floor(F.col("mouse_level") / LIMIT_STEP))
+    cohort, n_organs = F.xxhash64("protein_id", "timepoint", "censored", limit, "given.organ"), F.size("given")
     return (
         mice.withColumns({"cohort": cohort, "n_organs": n_organs, "hours": F.col("timepoint")})
-        .select("protein_id", "cohort", "hours", "n_organs", "mouse_level", F.inline("given"))
-        .groupBy("protein_id", "cohort", "hours", "n_organs", "organ")
+        .select("protein_id", "cohort", "hours", "censored", "n_organs", "mouse_level", F.inline("given"))
+        .groupBy("protein_id", "cohort", "hours", "censored", "n_organs", "organ")
         .agg(
             F.count("*").alias("n_mice"),
             F.avg("level").alias("level"),

@@ -36,6 +36,7 @@ from assaylake.population.protein_effects import (
     protein_parameters,
     sums_layout,
 )
+from assaylake.population.records import LabRecords
 from assaylake.schemas import NUMBER, TEXT, WHOLE, struct_of
 from assaylake.session import bookkeeping_frame
 from assaylake.sources.tables import read_tables
@@ -97,13 +98,13 @@ class PopulationFit:
 
 
 def fit_population(
-    measurements: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01, max_iterations: int = 200
+    readings: DataFrame, catalog: DataFrame, metrics: DataFrame, tolerance: float = 0.01, max_iterations: int = 200
 ) -> PopulationFit:
-    """Fit the model to all positive readings, until no full step would move a log-scale estimate by `tolerance`.
+    """Fit the model to all `log_readings`, until no full step would move a log-scale estimate by `tolerance`.
 
     If the population or a protein is still moving after `max_iterations`, the result says that it has not `converged`.
     """
-    studies = reduce_studies(measurements, catalog, metrics)
+    studies = reduce_studies(readings, catalog, metrics)
     model = start = _starting_model(studies)
     paces, last_steps = np.ones(start.effects.shape), 0
     for _ in range(max_iterations):
@@ -162,5 +163,6 @@ def _newton_steps(model: PopulationModel, start: PopulationModel, sums: np.ndarr
 @job
 def population_pk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one mixed-effects model of plasma and tissue kinetics, and return population and protein estimates."""
-    fit = fit_population(*read_tables(spark, data_dir, *INPUTS))
+    measurements, catalog, metrics = read_tables(spark, data_dir, *INPUTS)
+    fit = fit_population(LabRecords.read(spark, data_dir).log_readings(measurements), catalog, metrics)
     return fit.population_estimates().unionByName(fit.protein_estimates())

@@ -18,6 +18,9 @@ MAX_STEPS, SMALLEST_STEP = 500, 0.002
 # Proteins with the same number of tissues are fitted together, as rows of arrays of about this many numbers.
 NUMBERS_AT_ONCE = 2**18
 
+# With this factor the logistic curve is within 0.01 of the normal distribution function.
+LOGISTIC_SCALE = 1.702
+
 SUMS = "place long, value double"
 PARAMETERS = """protein_id string, covariates array<double>, place long, expected double, own double, std_error double,
     converged boolean"""
@@ -104,8 +107,8 @@ def _protein_organs(proteins: pa.RecordBatch, organs: pa.Array) -> np.ndarray:
 def _as_arrays(proteins: pa.RecordBatch, organs: pa.Array, n_tissues: int) -> tuple[np.ndarray, ...]:
     """The places of the proteins' parameters, their cohorts one protein after the other, and how many each has.
 
-    A cohort is its hours, its number of mice, and its mean log level in plasma and in each of its protein's tissues,
-    NaN where nothing was measured.
+    A cohort is its hours, its number of mice, whether it is censored, and its mean log level in plasma and in each
+    of its protein's tissues, NaN where nothing was measured.
     """
     pairs, cells = _protein_organs(proteins, organs), proteins["cells"].flatten()
     rows, numbers = np.divmod(pairs, len(organs))
@@ -115,10 +118,10 @@ def _as_arrays(proteins: pa.RecordBatch, organs: pa.Array, n_tissues: int) -> tu
 
     _, cohort_ranks = np.unique(cells.field("cohort").to_numpy(), return_inverse=True)
     keys, of_cell = np.unique(rows * len(cells) + cohort_ranks, return_inverse=True)
-    cohorts = np.full((len(keys), 3 + n_tissues), np.nan)
-    column = np.where(numbers > 0, 3 + np.searchsorted(sampled, pairs) - rows * n_tissues, 2)
-    for place, name in ((0, "hours"), (1, "n_mice"), (column, "level")):
-        cohorts[of_cell, place] = cells.field(name).to_numpy()
+    cohorts = np.full((len(keys), 4 + n_tissues), np.nan)
+    column = np.where(numbers > 0, 4 + np.searchsorted(sampled, pairs) - rows * n_tissues, 3)
+    for place, name in ((0, "hours"), (1, "n_mice"), (2, "censored"), (column, "level")):
+        cohorts[of_cell, place] = np.asarray(cells.field(name))
     places = np.hstack([in_plasma, in_tissues.reshape(proteins.num_rows, N_TISSUE * n_tissues)])
     return places, cohorts, np.bincount(keys // len(cells))
 
@@ -165,7 +168,7 @@ def _score_and_information(
     comes from the mouse factor. A tissue's parameters act on its own mean alone, so most of the first
     part is zero and only its other entries are computed.
     """
-    hours, n_mice, levels = cohorts[:, :1], cohorts[:, 1:2], cohorts[:, 2:]
+    hours, n_mice, censored, levels = np.hsplit(cohorts, [1, 2, 3])
     seen = ~np.isnan(levels)
     weight, n_seen = n_mice / model.reading_variance, seen.sum(axis=1, keepdims=True)
     shared = weight * model.mouse_variance / (model.reading_variance + n_seen * model.mouse_variance)
@@ -184,6 +187,9 @@ def _score_and_information(
         return np.hstack([common, of_tissues.reshape(len(amounts), -1)])
 
     errors, slopes = np.where(seen, levels - fitted, 0), summed_slopes(seen)
+    below = censored[:, 0] > 0
+    certainty, pull = _below_limit(model, errors[below].sum(axis=1, keepdims=True))
+    weight[below], shared[below], errors[below] = n_mice[below] * certainty, 0, pull * seen[below]
     score = per_protein(weight * summed_slopes(errors) - shared * errors.sum(axis=1, keepdims=True) * slopes)
 
     weighted = -shared * slopes
@@ -199,6 +205,13 @@ def _score_and_information(
     return score, information
 
 
+def _below_limit(model: PopulationModel, headroom: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight and error with which a reading acts like one below a limit that is `headroom` above the fit."""
+    steepness = LOGISTIC_SCALE / np.sqrt(model.reading_variance + model.mouse_variance)
+    chance = 1 / (1 + np.exp(-np.clip(steepness * headroom, -20, 20)))
+    return steepness**2 * chance * (1 - chance), -1 / (steepness * chance)
+
+
 def _log_curves(log_values: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per cohort, the log levels, plasma first, and three kinds of derivative.
 

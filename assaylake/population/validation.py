@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from assaylake.jobs import job
 from assaylake.models.features import is_held_out
 from assaylake.operators.joins import skew_safe_join
-from assaylake.population.cohorts import log_readings
 from assaylake.population.fit import INPUTS, PopulationFit, fit_population
 from assaylake.population.model import log_concentration
+from assaylake.population.records import LabRecords
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_tables
 
 
-def held_out_errors(measurements: DataFrame, catalog: DataFrame, metrics: DataFrame) -> DataFrame:
+def held_out_errors(readings: DataFrame, catalog: DataFrame, metrics: DataFrame) -> DataFrame:
     """Fit the model to four mice in five, and give its errors on the others per tissue and timepoint.
 
     All figures are on the log scale. `own_error` is the root mean squared error with each protein's own
     parameters, and `bias` is how far readings lie above that prediction. `population_error` uses the
     protein's properties alone, as before any study. `spread` is the error of ignoring the protein.
     A protein or tissue that occurs in held-out mice only cannot be predicted, and is left out.
+    `n_censored` readings lay below their assay's limit and have no error; `n_censored_right` of them were predicted to.
     `converged` says whether the fit settled.
     """
     held_out = is_held_out("mouse_id")
-    fit = fit_population(measurements.where(~held_out), catalog, metrics)
+    fit = fit_population(readings.where(~held_out), catalog, metrics)
     cells = (
-        log_readings(measurements.where(held_out))
-        .groupBy("protein_id", "organ", "timepoint")
+        readings.where(held_out)
+        .groupBy("protein_id", "organ", "timepoint", "censored")
         .agg(F.count("*").alias("n"), F.avg("level").alias("level"), F.var_pop("level").alias("scatter"))
     )
     organ, hours = F.col("organ"), F.col("timepoint")
@@ -37,19 +38,23 @@ def held_out_errors(measurements: DataFrame, catalog: DataFrame, metrics: DataFr
         for name in ("own", "expected")
     }
     compared = _with_parameters(cells, fit).withColumns(errors)
+    n_censored = F.col("n") * F.col("censored").cast("long")
+    n_measured = F.col("n") - n_censored
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col("n") * value) / F.sum("n")
+        return F.try_divide(F.sum(n_measured * value), F.sum(n_measured))
 
     def mean_square(name: str) -> Column:
         return mean(F.col(name) ** 2 + F.col("scatter"))
 
     return compared.groupBy(F.col("organ").alias("tissue"), "timepoint").agg(
-        F.sum("n").alias("n_readings"),
+        F.sum(n_measured).alias("n_readings"),
         mean(F.col("own")).alias("bias"),
         F.sqrt(mean_square("own")).alias("own_error"),
         F.sqrt(mean_square("expected")).alias("population_error"),
-        F.sqrt(F.greatest(mean_square("level") - mean(F.col("level")) ** 2, F.lit(0.0))).alias("spread"),
+        F.sqrt(F.abs(mean_square("level") - mean(F.col("level")) ** 2)).alias("spread"),
+        F.sum(n_censored).alias("n_censored"),
+        F.sum(n_censored * (F.col("own") > 0).cast("long")).alias("n_censored_right"),
         F.lit(fit.converged).alias("converged"),
     )
 
@@ -78,4 +83,5 @@ def _with_parameters(cells: DataFrame, fit: PopulationFit) -> DataFrame:
 @job
 def population_pk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which tissues and at which times the population model predicts unseen mice well."""
-    return held_out_errors(*read_tables(spark, data_dir, *INPUTS))
+    measurements, catalog, metrics = read_tables(spark, data_dir, *INPUTS)
+    return held_out_errors(LabRecords.read(spark, data_dir).log_readings(measurements), catalog, metrics)

@@ -82,6 +82,8 @@ TABLES = {
     "binding_files": DELIVERED_FILE,
     "protein_files": DELIVERED_FILE,
     "protein_updates": struct_of(struct_of(update_id=WHOLE, changed_at=TIME), PROTEIN, developability_metrics=METRICS),
+    "mouse_dosing": struct_of(dosing_id=WHOLE, mouse_id=TEXT, dose_ug=NUMBER, body_weight_g=NUMBER),
+    "assay_limits": struct_of(assay_id=WHOLE, protein_id=TEXT, tissue=TEXT, lloq_ug_ml=NUMBER),
 }
 
 STAGED_TABLES = ("protein_binding", "protein_info", "protein_developability_metrics", "in_vivo_measurements")

@@ -9,6 +9,7 @@ import pytest
 from assaylake.population.fit import INPUTS, fit_population, population_pk_model
 from assaylake.population.model import PopulationModel
 from assaylake.population.protein_effects import protein_parameters
+from assaylake.population.records import LabRecords
 from assaylake.population.validation import population_pk_validation
 from assaylake.sources.tables import read_tables
 from tests.helpers import INF, NAN, reading, write_tables
@@ -81,8 +82,26 @@ def test_each_of_twenty_tissues_gets_its_own_partition(spark, tmp_path):
     assert dict(typical.select("tissue", "estimate").collect()) == pytest.approx(partitions, rel=0.1)
 
 
-def test_a_fit_that_is_cut_short_says_so(spark, known_lab):
-    fit = fit_population(*read_tables(spark, known_lab[0], *INPUTS), max_iterations=1)
+def test_doses_and_readings_below_the_limit_are_taken_into_account(spark, tmp_path):
+    rng, rows, dosing = np.random.default_rng(3), [], []
+    for number, hour in enumerate([1, 4, 8, 24, 168] * 3_000):
+        dose, weight = rng.choice([100.0, 400.0]), rng.choice([16.0, 25.0])
+        level = (60 * np.exp(-0.3 * hour) + 40 * np.exp(-0.02 * hour)) * dose / weight / 10 * rng.lognormal(0, 0.5)
+        mouse = {"protein_id": f"P{number // 1_000}", "mouse_id": f"M{number}"}
+        rows.append(reading(level * (level >= 3), tissue="plasma", timepoint=hour, **mouse))
+        for recorded in (10 * dose * (number % 3), dose):
+            record = {"mouse_id": f"m{number}", "dose_ug": recorded, "body_weight_g": weight}
+            dosing.append({"dosing_id": len(dosing), **record})
+    limits = [{"protein_id": f"P{number}", "tissue": "Plasma", "lloq_ug_ml": 3.0} for number in range(10)]
+    data_dir = write_tables(tmp_path, in_vivo_measurements=rows, mouse_dosing=dosing, assay_limits=limits)
+    typical = population_pk_model(spark, data_dir).where("term = 'typical_value' AND parameter LIKE 'slow%'")
+    found = dict(typical.select("parameter", "estimate").collect())
+    assert found == pytest.approx({"slow_amount": 40, "slow_rate": 0.02}, rel=0.06)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, known_lab, tmp_path):
+    measurements, *proteins = read_tables(spark, known_lab[0], *INPUTS)
+    fit = fit_population(LabRecords.read(spark, tmp_path).log_readings(measurements), *proteins, max_iterations=1)
     assert {row.converged for row in fit.population_estimates().union(fit.protein_estimates()).collect()} == {False}
 
 
@@ -92,6 +111,7 @@ def test_estimates_stay_finite_on_any_data(spark, any_lab):
 
 
 def overall(cells, name):
+    cells = [cell for cell in cells if cell.n_readings]
     return np.sqrt(np.average([cell[name] ** 2 for cell in cells], weights=[cell.n_readings for cell in cells]))
 
 
@@ -107,6 +127,8 @@ def test_the_model_beats_ignoring_the_protein_on_the_sample_tables(spark, lab):
     cells = population_pk_validation(spark, lab).collect()
     assert overall(cells, "own_error") < 0.5 * overall(cells, "spread")
     assert overall(cells, "population_error") < overall(cells, "spread")
+    assert sum(cell.n_censored_right for cell in cells) > 0.8 * sum(cell.n_censored for cell in cells)
+    assert all(cell.converged for cell in cells)
 
 
 def test_own_parameters_maximize_the_likelihood_with_full_covariances():
@@ -131,7 +153,8 @@ def test_own_parameters_maximize_the_likelihood_with_full_covariances():
     studies = [curves(typical + rng.normal(0, 0.3, 8)) + rng.choice([NAN, -0.05, 0, 0.1], (5, 3)) for _ in range(6)]
     cells = [
         [
-            {"cohort": row, "hours": hours[row], "n_mice": n_mice[row], "organ": organ, "level": levels[row, column]}
+            {"cohort": row, "hours": hours[row], "n_mice": n_mice[row], "censored": False}
+            | {"organ": organ, "level": levels[row, column]}
             for row, (column, organ) in product(range(5), enumerate(["plasma", *model.tissues]))
             if not np.isnan(levels[row, column])
         ]
