@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: drop poor, toxic and repeated texts, then pack the rest.
 
-A stage takes `(spark, docs, sf_dir)` and works on `docs` alone; only toxicity reads more, the labels in `sf_dir`.
+A stage takes `(spark, docs, sf_dir)` and judges all of `docs`; only toxicity reads more, its examples in `sf_dir`.
 The four filters return rows of `docs` with all their columns, whatever those are called. A null text counts as empty,
 a row without an id is judged like any other, one of repeated rows passes the duplicate stages, and no rows give none.
 """
@@ -25,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic texts, by a model of the labelled rows of `docs`. Without toxic examples, all rows stay."""
-    model = train_toxicity_model(docs, queries.read_corpus(spark, sf_dir, "labels"))
+    """Drop toxic texts, by a model of the labelled documents in `sf_dir`. Without toxic examples, all rows stay."""
+    model = train_toxicity_model(queries.read_corpus(spark, sf_dir), queries.read_corpus(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
 
