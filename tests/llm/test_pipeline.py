@@ -15,6 +15,7 @@ from tests.llm.test_toxicity import LABELLED, LABELS, insulting, labels_of
 @pytest.fixture(scope="module")
 def labels_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    corpus(spark, LABELLED).write.parquet(str(folder / "documents.parquet"))
     labels_of(spark, LABELS).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
