@@ -17,6 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.session import tune
+from assaylake.sources.scratch import tidy
 
 Job = Callable[..., DataFrame]
 
@@ -38,8 +39,9 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer `function` on the command line under its own name, and `tune` whichever session it is given."""
+    """Offer `function` on the command line under its own name, `tune` its session, and `tidy` up after it."""
 
+    @tidy
     @wraps(function)
     def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
         tune(spark)

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,9 @@ from assaylake.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The results that the innermost running `tidy` function has stored and not yet discarded, by folder name.
+_STORED: ContextVar[dict[str, Materialized]] = ContextVar("stored")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, not yet existing folder under `spark.checkpoint.dir`."""
@@ -46,6 +52,7 @@ class Materialized:
 
     def discard(self) -> None:
         """Free the space early. `frame` must not be used afterwards."""
+        _STORED.get({}).pop(self._folder.name, None)
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
     def __enter__(self) -> DataFrame:
@@ -68,4 +75,33 @@ def materialize(rows: DataFrame, **totals: Column) -> Materialized:
     rows.observe(observed, F.count("*").alias("n_rows"), *named).write.parquet(folder.path)
     folder.file_system.deleteOnExit(folder.hadoop_path)
     values = observed.get
-    return Materialized(spark.read.schema(rows.schema).parquet(folder.path), values.pop("n_rows"), values, folder)
+    stored = Materialized(spark.read.schema(rows.schema).parquet(folder.path), values.pop("n_rows"), values, folder)
+    _STORED.get({})[folder.name] = stored
+    return stored
+
+
+def tidy(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """When `function` returns, discard whatever it has materialized that its result does not read."""
+
+    @wraps(function)
+    def tidied(*arguments, **options) -> DataFrame:
+        stored = {}
+        outer = _STORED.set(stored)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _STORED.reset(outer)
+        needed = _input_files(result) if stored else ""
+        for name, step in stored.items():
+            if name in needed:
+                _STORED.get({})[name] = step
+            else:
+                step.discard()
+        return result
+
+    return tidied
+
+
+def _input_files(rows: DataFrame) -> str:
+    """The paths of all files that `rows` read, fetched as one text."""
+    return getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).mkString(" ")

@@ -4,12 +4,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from assaylake.session import run_together
 from assaylake.sources.locations import numbered
-from assaylake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from assaylake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, tidy
 from assaylake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, settings
 
 
+def scratch_in(spark, folder):
+    allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    return settings(spark, allowed | {CHECKPOINT_SETTING: str(folder)})
+
+
 def test_replacing_may_change_the_columns_and_read_the_old_rows(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     written = warehouse.replace("numbers", warehouse.read("numbers").select((F.col("id") * 2).alias("double")))
@@ -79,10 +85,24 @@ def test_a_missing_table_is_reported(warehouse):
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark, tmp_path):
-    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)}
-    with settings(spark, named):
+    with scratch_in(spark, tmp_path):
         assert Path(scratch_folder(spark, "test").path).parent == tmp_path
         stored = materialize(spark.range(5), total=F.sum("id"))
     assert (stored.n_rows, stored.totals, stored.frame.count()) == (5, {"total": 10}, 5)
     stored.discard()
     assert not list(tmp_path.iterdir())
+
+
+def test_a_tidy_function_leaves_only_the_steps_that_its_result_reads(spark, tmp_path):
+    @tidy
+    def inner():
+        first, _ = run_together(spark, lambda: materialize(spark.range(3)), lambda: materialize(spark.range(9)))
+        return first.frame
+
+    @tidy
+    def outer():
+        return materialize(inner()).frame.union(materialize(spark.range(0)).frame)
+
+    with scratch_in(spark, tmp_path):
+        earlier, result = materialize(spark.range(5)), outer()
+    assert (earlier.frame.count(), result.count(), len(list(tmp_path.iterdir()))) == (5, 3, 3)
