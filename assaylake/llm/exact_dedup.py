@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.frames import ORIGIN, let, pick, salted_lookup, survivors, text_hash, text_or_empty, with_origin
+from assaylake.sources.scratch import tidy
 
 Keep = Literal["smallest", "largest"]
 
@@ -48,6 +49,7 @@ def exact_duplicates(documents: DataFrame, keep: Keep = "smallest", fan_in: int
     )
 
 
+@tidy
 def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row for each different text, with all its columns. Of rows equal in id and text, any one stays."""
     return survivors(documents, exact_duplicates(documents, keep))
@@ -123,9 +125,11 @@ def _stretches(values: Column, key: Callable[[Column], Column]) -> Column:
         def is_edge(at: Column) -> Column:
             return F.when(at.between(1, F.size(items) - 1), key(items[at]) != key(items[at - 1])).otherwise(True)
 
+        def stretch(start: Column, end: Column) -> Column:
+            return F.transform(F.sequence(start, end - 1), lambda at: items[at])
+
         def between(edges: Column) -> Column:
-            starts = F.slice(edges, 1, F.size(edges) - 1)
-            return F.transform(starts, lambda start, number: F.slice(items, start + 1, edges[number + 1] - start))
+            return F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges)), stretch)
 
         return let(F.filter(F.sequence(F.lit(0), F.size(items)), is_edge), between)
 

@@ -185,7 +185,9 @@ def _count_repeat_words(words: Column, sorted_windows: Column) -> Column:
 
     def spelled(number: Column) -> Column:
         at = number.bitwiseAND(POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS)).alias("window"), at.alias("at"))
+        # Not a slice: inside a lambda, that copies all the words each time.
+        window = F.concat_ws(" ", *(words[at + step] for step in range(WINDOW_WORDS)))
+        return F.struct(window.alias("window"), at.alias("at"))
 
     suspects = _tied(sorted_windows, lambda number: number.bitwiseOR(POSITION_MASK))
     starts = let(F.sort_array(F.transform(suspects, spelled)), lambda found: _tied(found, lambda one: one["window"]))

@@ -25,7 +25,7 @@ from assaylake.llm.arrays import ranges
 from assaylake.llm.frames import checked_join, pick, salted_lookup, survivors, text_hash, text_or_empty, with_origin
 from assaylake.operators.components import connected_components, lowest_reachable
 from assaylake.operators.frames import spread
-from assaylake.sources.scratch import materialize
+from assaylake.sources.scratch import materialize, tidy
 
 BITS = 64
 SEED = 42
@@ -35,6 +35,7 @@ SHINGLES_AT_ONCE = 2**16
 VARIANTS_PER_ROUTE = 1_000_000
 
 
+@tidy
 def simhash_groups(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, variants_per_route: int = VARIANTS_PER_ROUTE
 ) -> DataFrame:
@@ -64,6 +65,7 @@ def simhash_groups(
     )
 
 
+@tidy
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row with the smallest id of each of the `simhash_groups`, with all its columns; exactly one on a tie."""
     return survivors(documents, simhash_groups(documents, shingle_words, max_distance))

@@ -46,7 +46,7 @@ def test_a_passage_gets_a_span_and_a_loan_word_only_in_another_script(spark, mod
 
 
 def test_odd_rows(spark, model):
-    rows = [*odd_rows()[:10], odd_rows()[-1], (8, "12 + 3 ́"), (9, "th" * 100_000)]
+    rows = [*odd_rows()[:10], odd_rows()[-1], (8, "12 + 3 ́"), (9, "th" * 100_000 + "1" * 200_000)]
     rows.append((10, prose(0, 12_000, "south") + prose(0, 30_000, "east")))
     found = identify_languages(corpus(spark, rows), model).collect()
     expected = zip((doc_id for doc_id, _ in rows), ["north"] * 7 + ["und"] * 3 + ["north", "und", "north", "east"])

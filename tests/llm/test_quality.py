@@ -44,6 +44,7 @@ def test_counts_at_the_edges(spark):
         *(" ".join(distinct[:size] + distinct[:15]) for size in (44, 45)),
         "a a a",
         "a a a a",
+        "a " * 300_000,
         "x\nx\r\nx\n \n \nx",
     ]
     rows = [*odd_rows(), *enumerate(texts)]
