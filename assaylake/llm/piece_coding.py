@@ -15,13 +15,15 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from assaylake.llm.arrays import code_points, joined_lists, portions, ranges
 from assaylake.llm.frames import pick, text_or_empty
 from assaylake.llm.lattice import segment_words
 from assaylake.llm.pieces import SPACE, PieceModel
 from assaylake.operators.frames import spread
+from assaylake.schemas import struct_of
+from assaylake.session import temporary_settings
 from assaylake.sources.scratch import materialize
 
 Splitter = Callable[[pa.Array], tuple[pa.DictionaryArray, np.ndarray]]
@@ -30,51 +32,61 @@ COMMON_WORDS = 250_000
 MAX_WORD_CHARS = 256
 BLOCK_BYTES = 2 * 2**20
 
+# Frees a step's shuffle files as soon as its result is stored, instead of at some later garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 PAIR_BITS = 20
 PAIR_MIXER = np.uint32(0x9E3779B1)
 
 
 def encode_documents(
-    documents: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), common_words: int = COMMON_WORDS
+    documents: DataFrame,
+    model: PieceModel,
+    carry: Sequence[str] = ("doc_id",),
+    with_decoded: bool = False,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
-    """Per row: the columns `carry`, and the `ids` of its whole `text`, without start or end marks.
+    """Per row: the columns `carry`, the `ids` of its whole `text`, and if asked the text `decoded` from them.
 
-    They are the ids that the SentencePiece library gives, with one exception: a run of over `MAX_WORD_CHARS` characters
-    that pieces could span throughout is split in parts of that length. It still decodes to the same text.
-    A null or empty text has no ids. Every row is encoded by itself, also if it is repeated or has no id.
+    They are the ids that the SentencePiece library gives, without start or end marks, with one exception: a run of over
+    `MAX_WORD_CHARS` characters that pieces could span throughout is split in parts of that length. It still decodes to
+    the same text. A null or empty text has no ids. Every row is encoded by itself, also if it is repeated or has no id.
     `common_words` bounds what is broadcast, and has no effect on the result.
     """
     spark = documents.sparkSession
     rows = pick(documents, *carry, "text").select(F.struct(*carry).alias("row"), text_or_empty().alias("text"))
-    pieces, split = materialize(spark.createDataFrame(model.table()).coalesce(1)).frame, _word_splitter(model)
-    common = materialize(_commonest_words(rows, split, common_words))
-    known = segment_words(common.frame, pieces, model).toArrow()
-    common.discard()
-
-    blocks = materialize(_blocks(rows, split, known["word"].combine_chunks())).frame
-    rare = blocks.select("block", F.posexplode("rare_words").alias("slot", "word"))
-    answers = spread(rare, "word").join(segment_words(rare, pieces, model), "word").groupBy("block")
-    answers = materialize(answers.agg(F.sort_array(F.collect_list(F.struct("slot", "ids")))["ids"].alias("rare_ids")))
+    split = _word_splitter(model)
+    with temporary_settings(spark, FREE_SHUFFLES), materialize(spark.createDataFrame(model.table())) as pieces:
+        with materialize(_commonest_words(rows, split, common_words)) as common:
+            known = segment_words(spread(common, "word"), pieces, model).join(common, "word").toArrow()
+        known = known.sort_by([("count", "descending")])
+
+        blocks = materialize(_blocks(rows, split, known["word"].combine_chunks())).frame
+        rare = spread(blocks.select("block", F.posexplode("rare_words").alias("slot", "word")), "word")
+        # The filter always holds. It keeps every column of `rare` in use, so that both sides share its shuffle.
+        words = rare.groupBy("word").agg(F.min(F.col("block") + F.col("slot")).alias("first")).where("first >= 0")
+        in_order = F.sort_array(F.collect_list(F.struct("slot", "ids")))["ids"].alias("rare_ids")
+        answers = materialize(rare.join(segment_words(words, pieces, model), "word").groupBy("block").agg(in_order))
     answered = spread(blocks.drop("rare_words"), "block").join(answers.frame, "block", "left")
-    encoded = _assembled(answered, known["ids"].combine_chunks())
-    return encoded.select("row.*", "ids" if model.byte_ids else _single_unknowns(F.col("ids"), model).alias("ids"))
+    return _assembled(answered, known["ids"].combine_chunks(), model, with_decoded)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text that `ids` spell. Null is empty, null and foreign ids are skipped, and broken UTF-8 becomes U+FFFD."""
+    return F.arrow_udf(_decoder(model), "string")(ids.cast("array<int>"))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces = pa.array([*model.surfaces, b""], pa.binary())
     added_prefix = b" " if model.normalize("a").startswith(SPACE) else b""
 
-    @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        texts = []
-        for row in lists.fill_null([]):
-            numbers = np.minimum(row.values.drop_null().to_numpy().view(np.uint32), len(surfaces) - 1)
-            spelled = pa.ListArray.from_arrays([0, len(numbers)], surfaces.take(numbers))
-            texts.append(pc.binary_join(spelled, b"")[0].as_py().removeprefix(added_prefix).decode(errors="replace"))
-        return pa.array(texts, pa.string())
+        numbers = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
+        offsets = np.concatenate([[0], lists.value_lengths().fill_null(0)]).cumsum()
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(numbers)), b"").to_pylist()
+        return pa.array([text.removeprefix(added_prefix).decode(errors="replace") for text in texts], pa.string())
 
-    return decoded(ids.cast("array<int>"))
+    return decoded
 
 
 def _word_splitter(model: PieceModel) -> Splitter:
@@ -120,14 +132,14 @@ def _commonest_words(rows: DataFrame, split: Splitter, n_words: int) -> DataFram
             counts = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary, "count": counts}).filter(counts > 1)
 
-    counts = rows.select("text").mapInArrow(repeated, "word string, count long").groupBy("word").sum("count")
-    return counts.orderBy(F.desc("sum(count)"), "word").limit(n_words).select("word")
+    words = rows.select("text").mapInArrow(repeated, "word string, count long").groupBy("word")
+    return words.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(n_words)
 
 
 def _blocks(rows: DataFrame, split: Splitter, known_words: pa.Array) -> DataFrame:
     """Per `block`: its `rows`, their `n_words`, its `rare_words`, and the `numbers` of all its words.
 
-    The known words are numbered first. Numbers are stored byte plane by byte plane, which compresses well.
+    Known words are numbered first, from the commonest. Numbers are stored by byte plane, which compresses well.
     """
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +156,13 @@ def _blocks(rows: DataFrame, split: Splitter, known_words: pa.Array) -> DataFram
             yield pa.record_batch({**columns, "numbers": [zstandard.compress(planes.tobytes(), 1)]})
 
     others = StructType.fromDDL("n_words array<long>, rare_words array<string>, numbers binary")
-    schema = StructType([*StructType().add("rows", ArrayType(rows.schema["row"].dataType)), *others])
+    schema = struct_of(struct_of(rows=ArrayType(rows.schema["row"].dataType)), others)
     return rows.mapInArrow(numbered, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _assembled(blocks: DataFrame, known_ids: pa.ListArray) -> DataFrame:
-    """Each `row` of the blocks, with the `ids` of its words one after the other."""
+def _assembled(blocks: DataFrame, known_ids: pa.ListArray, model: PieceModel, with_decoded: bool) -> DataFrame:
+    """The blocks' rows, each with the `ids` of its words one after the other."""
+    decoded, unknown_id = _decoder(model), None if model.byte_ids else model.unknown_id
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
@@ -157,12 +170,19 @@ def _assembled(blocks: DataFrame, known_ids: pa.ListArray) -> DataFrame:
             rare_ids = [block["rare_ids"].values.cast(known_ids.type)] if block["rare_ids"].is_valid else []
             of_words = pa.concat_arrays([known_ids, *rare_ids]).take(planes.T.ravel().view(np.int32))
             ids = joined_lists(of_words, pa.array(np.cumsum([0, *block["n_words"].as_py()])))
-            yield pa.record_batch({"row": block["rows"].values, "ids": ids})
+            ids = ids if unknown_id is None else _with_single(unknown_id, ids)
+            texts = {"decoded": decoded(ids)} if with_decoded else {}
+            yield pa.record_batch({"row": block["rows"].values, "ids": ids, **texts})
 
-    schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
-    return blocks.mapInArrow(documents, schema)
+    added = StructType.fromDDL("ids array<int>" + (", decoded string" if with_decoded else ""))
+    schema = struct_of(struct_of(row=blocks.schema["rows"].dataType.elementType), added)
+    return blocks.mapInArrow(documents, schema).select("row.*", *added.names)
 
 
-def _single_unknowns(ids: Column, model: PieceModel) -> Column:
+def _with_single(unknown_id: int, lists: pa.ListArray) -> pa.ListArray:
     """A run of unknown characters is one unknown piece."""
-    return F.filter(ids, lambda number, at: (number != model.unknown_id) | ~F.get(ids, at - 1).eqNullSafe(number))
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    stays = np.ones(len(ids) + 1, bool)
+    stays[1:-1] = (ids[1:] != unknown_id) | (ids[:-1] != unknown_id)
+    stays[offsets] = True
+    return pa.ListArray.from_arrays(stays.cumsum()[offsets] - 1, ids[stays[:-1]])

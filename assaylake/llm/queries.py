@@ -12,7 +12,7 @@ from assaylake.llm.exact_dedup import exact_duplicates
 from assaylake.llm.frames import pick, text_or_empty
 from assaylake.llm.language import identify_languages, train_language_model
 from assaylake.llm.packing import pack_documents
-from assaylake.llm.piece_coding import decode, encode_documents
+from assaylake.llm.piece_coding import encode_documents
 from assaylake.llm.pieces import PieceModel
 from assaylake.llm.quality import assess_quality
 from assaylake.llm.sharding import shard_documents
@@ -51,8 +51,8 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Encode each document as SentencePiece ids, and say whether decoding them gives its text back."""
     model = PieceModel.load(vocabulary_file(PIECE_MODEL, tokenizer_dir))
     documents = pick(read_corpus(spark, data_dir), "doc_id", "text").withColumn("text_md5", F.md5(text_or_empty()))
-    encoded = encode_documents(documents, model, carry=("doc_id", "text_md5"))
-    round_trip = F.md5(decode(F.col("ids"), model)) == F.col("text_md5")
+    encoded = encode_documents(documents, model, carry=("doc_id", "text_md5"), with_decoded=True)
+    round_trip = F.md5("decoded") == F.col("text_md5")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
 
@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count documents by their length in tokens, with the quantile and the tokens left if each length were the limit."""
+    """Count documents by their length in tokens, with the quantile and the tokens left if that were the limit."""
     histogram = length_histogram(read_corpus(spark, data_dir), vocabulary_file(TOKENIZER, tokenizer_dir))
     return context_limits(histogram, USUAL_CONTEXTS)
 
