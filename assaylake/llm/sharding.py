@@ -69,26 +69,27 @@ def partition_graph(
     capacity = (1 + slack) * total / n_shards
 
     labels = materialize(_poured(stored.frame.where("linked"), [linked_total / n_shards] * n_shards))
-    loads, cuts = _loads(labels.frame, n_shards), []
+    loads, cuts, has_moved = _loads(labels.frame, n_shards), [], True
     for number in range(max_passes):
-        wishes = _wishes(edges.frame, labels.frame, follow_lower=number % 2 == 0)
+        wishes = _wishes(edges.frame, labels.frame, [capacity - load for load in loads], follow_lower=number % 2 == 0)
         cuts.append(wishes.totals["cut"] or 0)
-        settled = not cuts[-1] or (number >= 2 and cuts[-1] > (1 - min_gain) * cuts[-3])
-        if not settled and wishes.totals["n_wishes"]:
-            labels.discard()
-            labels, loads = _moved_within_quotas(wishes.frame, loads, capacity, largest)
-        wishes.discard()
-        if settled:
-            break
+        has_stalled = number >= 2 and cuts[-1] > (1 - min_gain) * cuts[-3]
+        with wishes as wished:
+            if not cuts[-1] or has_stalled or not (has_moved or wishes.totals["can_move"]):
+                break
+            if has_moved := wishes.totals["can_move"]:
+                labels.discard()
+                labels, loads = _moved_within_quotas(wished, loads, capacity, largest)
     edges.discard()
     return labels.frame.union(_poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total)))
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> Materialized:
+def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float], follow_lower: bool) -> Materialized:
     """`labels` with the `target` that each node would gain from, if any, and that `gain` in uncut links.
 
     Two neighbours that followed each other would only trade places. So a node moves only towards
     neighbours with a lower number in one pass, and only towards those with a higher one in the next.
+    The totals count the `cut` links, and say whether the shards' `rooms` or a swap mean that any node `can_move`.
     """
     homes = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     leads = (F.col("neighbour") < F.col("node")) == follow_lower
@@ -106,7 +107,9 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> Material
     gain = F.col("best.votes") - F.col("at_home")
     target = F.when(gain > 0, F.col("best.target"))
     wishes = tallies.select("node", "size", "shard", "cut", gain.alias("gain"), target.alias("target"))
-    return materialize(wishes, cut=F.sum("cut"), n_wishes=F.count("target"))
+    has_room = F.count_if(F.col("size") <= F.get(F.lit(list(rooms)), "target")) > 0
+    can_swap = F.arrays_overlap(F.collect_set("target"), F.collect_set(F.when(F.col("gain") > 0, F.col("shard"))))
+    return materialize(wishes, cut=F.sum("cut"), can_move=has_room | can_swap)
 
 
 def _moved_within_quotas(
@@ -130,7 +133,8 @@ def _granted(wishes: DataFrame, rooms: Sequence[float], swap: bool) -> DataFrame
     pair = Window.partitionBy(F.least(*route), F.greatest(*route))
     swapped = F.when(F.lit(swap) & (F.count("*").over(pair) == 2), F.min("demand").over(pair)).otherwise(0)
     # An overfull shard has negative room, and so takes in less than it gives away.
-    room = F.lit(list(rooms))[F.col("target")] * F.try_divide("demand", F.sum("demand").over(Window.partitionBy("target")))
+    share_of_room = F.try_divide("demand", F.sum("demand").over(Window.partitionBy("target")))
+    room = F.lit(list(rooms))[F.col("target")] * share_of_room
     quotas = flows.select(*route, (swapped + F.coalesce(room, F.lit(0))).alias("quota"))
 
     queued = _sliced(movers, len(rooms), priority=F.floor(F.log2("gain")))
