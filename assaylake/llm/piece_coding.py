@@ -32,8 +32,12 @@ COMMON_WORDS = 250_000
 MAX_WORD_CHARS = 256
 BLOCK_BYTES = 2 * 2**20
 
-# Frees a step's shuffle files as soon as its result is stored, instead of at some later garbage collection.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For the stored steps: free each one's shuffle files at once, store it tightly, and hand Python a few blocks at a time.
+FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES),
+}
 
 PAIR_BITS = 20
 PAIR_MIXER = np.uint32(0x9E3779B1)
@@ -56,7 +60,7 @@ def encode_documents(
     spark = documents.sparkSession
     rows = pick(documents, *carry, "text").select(F.struct(*carry).alias("row"), text_or_empty().alias("text"))
     split = _word_splitter(model)
-    with temporary_settings(spark, FREE_SHUFFLES), materialize(spark.createDataFrame(model.table())) as pieces:
+    with temporary_settings(spark, FRUGAL), materialize(spark.createDataFrame(model.table())) as pieces:
         with materialize(_commonest_words(rows, split, common_words)) as common:
             known = segment_words(spread(common, "word"), pieces, model).join(common, "word").toArrow()
         known = known.sort_by([("count", "descending")])
@@ -67,7 +71,10 @@ def encode_documents(
         words = rare.groupBy("word").agg(F.min(F.col("block") + F.col("slot")).alias("first")).where("first >= 0")
         in_order = F.sort_array(F.collect_list(F.struct("slot", "ids")))["ids"].alias("rare_ids")
         answers = materialize(rare.join(segment_words(words, pieces, model), "word").groupBy("block").agg(in_order))
-    answered = spread(blocks.drop("rare_words"), "block").join(answers.frame, "block", "left")
+    # Two flat arrays take about half the room of many short ones in a shuffle.
+    counts = F.transform("rare_ids", lambda ids: F.size(ids).cast("short")).alias("n_rare_ids")
+    flat = answers.frame.select("block", F.flatten("rare_ids").alias("rare_ids"), counts)
+    answered = spread(blocks.drop("rare_words"), "block").join(flat, "block", "left")
     return _assembled(answered, known["ids"].combine_chunks(), model, with_decoded)
 
 
@@ -167,8 +174,12 @@ def _assembled(blocks: DataFrame, known_ids: pa.ListArray, model: PieceModel, wi
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
             planes = np.frombuffer(zstandard.decompress(block["numbers"].as_py()), np.uint8).reshape(4, -1)
-            rare_ids = [block["rare_ids"].values.cast(known_ids.type)] if block["rare_ids"].is_valid else []
-            of_words = pa.concat_arrays([known_ids, *rare_ids]).take(planes.T.ravel().view(np.int32))
+            vocabulary = known_ids
+            if block["rare_ids"].is_valid:
+                offsets = np.append(0, block["n_rare_ids"].values).cumsum()
+                rare_ids = pa.ListArray.from_arrays(offsets, block["rare_ids"].values, known_ids.type)
+                vocabulary = pa.concat_arrays([known_ids, rare_ids])
+            of_words = vocabulary.take(planes.T.ravel().view(np.int32))
             ids = joined_lists(of_words, pa.array(np.cumsum([0, *block["n_words"].as_py()])))
             ids = ids if unknown_id is None else _with_single(unknown_id, ids)
             texts = {"decoded": decoded(ids)} if with_decoded else {}
