@@ -1,7 +1,10 @@
 """Deliveries with unforeseen columns and names: nothing is lost, and stored tables come to no harm. All are made up."""
 
+import csv
 import json
+import re
 import shutil
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +22,7 @@ from assaylake.sources.warehouse import Table
 from assaylake.updates.rerun import replace_run, store_by_run
 from assaylake.updates.samples import merge_delivery
 from tests.awkward_lab import SOUND_DOCUMENT
-from tests.helpers import assert_same_rows, delivered, frame, reading, write_tables
+from tests.helpers import assert_same_rows, delivered, frame, read_rows, reading, write_tables
 from tests.test_ingest import SOUND_CSV, folder_of, protein_files
 
 
@@ -55,6 +58,35 @@ def test_every_delivered_column_is_stored_under_its_name_and_type(spark, warehou
     assert_same_rows(warehouse.read("protein_developability_metrics").select("tags"), [("[1.0]",), (None,)])
 
 
+def described_columns(table, records):
+    """Records are dicts of values as they were written, or of None."""
+    patterns = {"bigint": r"[+-]?\d{1,18}", "double": r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", "boolean": "true|false"}
+    for name in {name for record in records for name in record}:
+        values = [record[name].strip(" ").lower() for record in records if record.get(name)]
+        fitting = (kind for kind in patterns if values and all(re.fullmatch(patterns[kind], value) for value in values))
+        kind = next(fitting, "string")
+        total = sum(map(float, values)) if kind in ("bigint", "double") else None
+        yield table, name, kind, len(records), len(values), total
+
+
+def test_the_sample_deliveries_load_as_plain_readers_see_them(spark, lab):
+    def written(members):
+        return {name: None if value is None else json.dumps(value) for name, value in members.items()}
+
+    lines, catalog, metrics = [], [], []
+    for file in read_rows(lab, "binding_files"):
+        rows = [next(csv.reader([line])) for line in re.split(r"\r?\n", file["content"]) if line]
+        lines += [dict(zip(rows[0], row + [None] * len(rows[0]))) for row in rows[1:]]
+    for file in read_rows(lab, "protein_files"):
+        with suppress(ValueError, KeyError, TypeError):
+            records = json.loads(file["content"])["proteins"]
+            metrics += [written(one.pop(NESTED_METRICS) | {"protein_id": one.get("protein_id")}) for one in records]
+            catalog += map(written, records)
+    tables = {"protein_binding": lines, "protein_info": catalog, "protein_developability_metrics": metrics}
+    expected = [column for table in tables.items() for column in described_columns(*table)]
+    assert_same_rows(ingest_evolving_schema(spark, lab), expected)
+
+
 def test_records_with_nothing_but_empty_metrics_still_load(spark, tmp_path):
     document = json.dumps({"proteins": [{NESTED_METRICS: {}}]})
     files = {"binding_files": delivered("a\n1"), "protein_files": delivered(document)}
