@@ -15,14 +15,21 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.frames import pick, salted_lookup, text_or_empty, with_origin
+from assaylake.llm.frames import MAX_BROADCAST_ROWS, pick, salted_lookup, text_or_empty, with_origin
+from assaylake.operators.joins import skew_safe_join
 from assaylake.operators.ordering import SLICE, with_running_total
 from assaylake.session import task_count
-from assaylake.sources.scratch import Materialized, materialize
+from assaylake.sources.scratch import Materialized, materialize, tidy
 
 ID_BYTES = 8
+LABEL = ("node", "size", "shard")
 
+# Two neighbours that followed each other would only trade places. So in each pass nodes move one of two ways, if
+# possible in turn: only towards neighbours with a lower number, or only towards those with a higher one.
+WAYS = ("downwards", "upwards")
 
+
+@tidy
 def shard_documents(documents: DataFrame, n_shards: int, slack: float = 0.0) -> DataFrame:
     """Per row: doc_id, `size` in bytes, `text_crc32`, `shard`, and its `slot` there, gapless from 0.
 
@@ -52,8 +59,8 @@ def partition_graph(
 ) -> DataFrame:
     """Give each of the `nodes` (a unique bigint `node`, and its `size`) a `shard`, cutting few `links` `a` - `b`.
 
-    No shard exceeds its even share by more than the part `slack` of it plus one node. Passes end when no link is cut
-    or two in a row mend less than the part `min_gain` of the cut links; any number of them gives valid shards.
+    No shard exceeds its even share by more than the part `slack` of it plus one node. Passes end when no node can
+    gain, or two in a row mend less than the part `min_gain` of the cut links; any number of them gives valid shards.
     Links count once and in both directions. Those to the node itself, to null or to an unknown node are ignored.
     """
     if n_shards < 1:
@@ -69,47 +76,47 @@ def partition_graph(
     capacity = (1 + slack) * total / n_shards
 
     labels = materialize(_poured(stored.frame.where("linked"), [linked_total / n_shards] * n_shards))
-    loads, cuts, has_moved = _loads(labels.frame, n_shards), [], True
-    for number in range(max_passes):
-        wishes = _wishes(edges.frame, labels.frame, [capacity - load for load in loads], follow_lower=number % 2 == 0)
+    loads, cuts, last_way = _loads(labels.frame, n_shards), [], None
+    for _ in range(max_passes):
+        wishes = _wishes(edges.frame, labels.frame, [capacity - load for load in loads])
         cuts.append(wishes.totals["cut"] or 0)
-        has_stalled = number >= 2 and cuts[-1] > (1 - min_gain) * cuts[-3]
+        open_ways = sorted((way for way in WAYS if wishes.totals[way]), key=lambda way: way == last_way)
         with wishes as wished:
-            if not cuts[-1] or has_stalled or not (has_moved or wishes.totals["can_move"]):
+            if not open_ways or (len(cuts) > 2 and cuts[-1] > (1 - min_gain) * cuts[-3]):
                 break
-            if has_moved := wishes.totals["can_move"]:
-                labels.discard()
-                labels, loads = _moved_within_quotas(wished, loads, capacity, largest)
+            last_way = open_ways[0]
+            labels.discard()
+            labels, loads = _moved_within_quotas(wished.select(*LABEL, f"{last_way}.*"), loads, capacity, largest)
     edges.discard()
     return labels.frame.union(_poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total)))
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float], follow_lower: bool) -> Materialized:
-    """`labels` with the `target` that each node would gain from, if any, and that `gain` in uncut links.
+def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float]) -> Materialized:
+    """`labels` with, for each of the `WAYS`, the `target` that a node would gain from and that `gain` in uncut links.
 
-    Two neighbours that followed each other would only trade places. So a node moves only towards
-    neighbours with a lower number in one pass, and only towards those with a higher one in the next.
-    The totals count the `cut` links, and say whether the shards' `rooms` or a swap mean that any node `can_move`.
+    The totals count the `cut` links, and say for each way whether the shards' `rooms` or a swap let any node move.
     """
     homes = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
-    leads = (F.col("neighbour") < F.col("node")) == follow_lower
-    votes = salted_lookup(edges, homes, ["neighbour"]).groupBy("node", "target")
-    votes = votes.agg(F.count("*").alias("votes"), F.bool_or(leads).alias("leads"))
-
+    is_lower = F.col("neighbour") < F.col("node")
+    leads = (F.bool_or(is_ahead).alias(way) for way, is_ahead in zip(WAYS, (is_lower, ~is_lower)))
+    ballots = salted_lookup(edges, homes, ["neighbour"])
+    votes = ballots.groupBy("node", "target").agg(F.count("*").alias("votes"), *leads)
     away = F.col("target") != F.col("shard")
-    choice = F.struct("votes", F.xxhash64("node", "target").alias("lot"), "target")
-    tallies = labels.join(votes, "node").groupBy("node", "size", "shard")
-    tallies = tallies.agg(
-        F.sum(F.when(~away, F.col("votes")).otherwise(0)).alias("at_home"),
-        F.sum(F.when(away, F.col("votes")).otherwise(0)).alias("cut"),
-        F.max(F.when(away & F.col("leads"), choice)).alias("best"),
-    )
-    gain = F.col("best.votes") - F.col("at_home")
-    target = F.when(gain > 0, F.col("best.target"))
-    wishes = tallies.select("node", "size", "shard", "cut", gain.alias("gain"), target.alias("target"))
-    has_room = F.count_if(F.col("size") <= F.get(F.lit(list(rooms)), "target")) > 0
-    can_swap = F.arrays_overlap(F.collect_set("target"), F.collect_set(F.when(F.col("gain") > 0, F.col("shard"))))
-    return materialize(wishes, cut=F.sum("cut"), can_move=has_room | can_swap)
+
+    def wish(way: str) -> Column:
+        best = F.max(F.when(away & F.col(way), F.struct("votes", F.xxhash64("node", "target").alias("lot"), "target")))
+        gain = best["votes"] - F.sum(F.when(~away, F.col("votes")).otherwise(0))
+        return F.when(gain > 0, F.struct(best["target"].alias("target"), gain.alias("gain"))).alias(way)
+
+    def is_open(way: str) -> Column:
+        target = F.col(way)["target"]
+        has_room = F.count_if(F.col("size") <= F.get(F.lit(list(rooms)), target)) > 0
+        sources = F.collect_set(F.when(target.isNotNull(), F.col("shard")))
+        return has_room | F.arrays_overlap(F.collect_set(target), sources)
+
+    cut = F.sum(F.when(away, F.col("votes"))).alias("cut")
+    wishes = labels.join(votes, "node").groupBy(*LABEL).agg(cut, *map(wish, WAYS))
+    return materialize(wishes, cut=F.sum("cut"), **{way: is_open(way) for way in WAYS})
 
 
 def _moved_within_quotas(
@@ -138,8 +145,8 @@ def _granted(wishes: DataFrame, rooms: Sequence[float], swap: bool) -> DataFrame
     quotas = flows.select(*route, (swapped + F.coalesce(room, F.lit(0))).alias("quota"))
 
     queued = _sliced(movers, len(rooms), priority=F.floor(F.log2("gain")))
-    per_slice = queued.select(*route, SLICE).distinct().join(quotas, route)
-    in_line = with_running_total(queued, route, "node", "size").join(per_slice, [*route, SLICE])
+    bounded = F.broadcast(quotas) if len(rooms) ** 2 <= MAX_BROADCAST_ROWS else quotas
+    in_line = skew_safe_join(with_running_total(queued, route, "node", "size"), bounded, route)
     fits = F.col("total_before") + F.col("size") <= F.col("quota")
     decided = in_line.select("node", "size", F.when(fits, F.col("target")).otherwise(F.col("shard")).alias("shard"))
     return decided.union(wishes.where(F.col("target").isNull()).select(*decided.columns))
