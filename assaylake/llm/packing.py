@@ -51,16 +51,17 @@ def pack_documents(
         lambda batch, ids: _cut(batch["doc_id"], ids, capacity, end_id).select(schema.names),
         schema,
     )
-    stored = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    stored = materialize(pieces.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
     n_pools = max(math.ceil(stored.n_rows / pool_pieces), 1)
 
     def packed(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("serial", "ascending")])
+        pool = pool.sort_by("lot")
+        pool = pool.take(placing_order(pool["length"].to_numpy(), capacity))
         bins, offsets = sum_of_squares(pool["length"].to_numpy(), capacity)
         sequences = pa.array(bins * n_pools + pool["pool"].to_numpy())
         return pool.select(schema.names).append_column("sequence_id", sequences).append_column("offset", [offsets])
 
-    pools = spread(stored.frame.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(n_pools))), "pool")
+    pools = spread(stored.frame.withColumn("pool", F.pmod("lot", F.lit(n_pools))), "pool")
     return pools.groupBy("pool").applyInArrow(packed, struct_of(schema, sequence_id=WHOLE, offset=WHOLE))
 
 
@@ -76,6 +77,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def placing_order(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The order in which shuffled items waste least.
+
+    Those that need a bin each come first. The rule then works best on a mix of sizes, but leaves its stock
+    of gaps unused. So the last items come from long to short, and use that stock up.
+    """
+    order = np.argsort(2 * lengths <= capacity, kind="stable")
+    last = order[-capacity // 2 :]
+    last[:] = last[np.argsort(-lengths[last], kind="stable")]
+    return order
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it of each item, placed in the given order. Of equally good gaps the tightest wins."""
     # What the sum gains when a bin leaves a gap, or enters it. Empty and full bins are not counted.

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from assaylake.llm.packing import assemble_sequences, pack_documents, sum_of_squares
+from assaylake.llm.packing import assemble_sequences, pack_documents, placing_order, sum_of_squares
 from assaylake.llm.queries import packed_sequences
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpora import corpus, odd_rows
@@ -63,5 +63,11 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     assert fills.max() == 12
 
 
+def test_a_full_pool_without_tiny_pieces_wastes_next_to_nothing():
+    lengths = np.random.default_rng(0).lognormal(5.8, 0.7, 50_000).astype(int).clip(128, 4096)
+    bins, _ = sum_of_squares(lengths[placing_order(lengths, 4096)], 4096)
+    assert len(set(bins)) <= 1.003 * lengths.sum() / 4096
+
+
 def test_no_rows_give_no_rows(spark, tokenizer_file):
     assert not pack_documents(corpus(spark, []), tokenizer_file, 64, 1).collect()
