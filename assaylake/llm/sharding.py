@@ -60,7 +60,7 @@ def partition_graph(
     """Give each of the `nodes` (a unique bigint `node`, and its `size`) a `shard`, cutting few `links` `a` - `b`.
 
     No shard exceeds its even share by more than the part `slack` of it plus one node. Passes end when no node can
-    gain, or two in a row mend less than the part `min_gain` of the cut links; any number of them gives valid shards.
+    gain, or two in a row mend less than the part `min_gain` of all links; any number of them gives valid shards.
     Links count once and in both directions. Those to the node itself, to null or to an unknown node are ignored.
     """
     if n_shards < 1:
@@ -76,25 +76,26 @@ def partition_graph(
     capacity = (1 + slack) * total / n_shards
 
     labels = materialize(_poured(stored.frame.where("linked"), [linked_total / n_shards] * n_shards))
-    loads, cuts, last_way = _loads(labels.frame, n_shards), [], None
+    loads, ways = _loads(labels.frame, n_shards), WAYS
     for _ in range(max_passes):
         wishes = _wishes(edges.frame, labels.frame, [capacity - load for load in loads])
-        cuts.append(wishes.totals["cut"] or 0)
-        open_ways = sorted((way for way in WAYS if wishes.totals[way]), key=lambda way: way == last_way)
         with wishes as wished:
-            if not open_ways or (len(cuts) > 2 and cuts[-1] > (1 - min_gain) * cuts[-3]):
+            if not (way := next(filter(wishes.totals.get, ways), None)):
                 break
-            last_way = open_ways[0]
             labels.discard()
-            labels, loads = _moved_within_quotas(wished.select(*LABEL, f"{last_way}.*"), loads, capacity, largest)
+            labels, loads = _moved_within_quotas(wished.select(*LABEL, f"{way}.*"), loads, capacity, largest)
+        if labels.totals["gain"] >= min_gain * edges.n_rows / 2:
+            ways = sorted(WAYS, key=lambda other: other == way)
+        elif not (ways := [other for other in ways if other != way]):
+            break
     edges.discard()
-    return labels.frame.union(_poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total)))
+    return labels.frame.select(*LABEL).union(_poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total)))
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float]) -> Materialized:
     """`labels` with, for each of the `WAYS`, the `target` that a node would gain from and that `gain` in uncut links.
 
-    The totals count the `cut` links, and say for each way whether the shards' `rooms` or a swap let any node move.
+    The totals say for each way whether the shards' `rooms` or a swap let any node move.
     """
     homes = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     is_lower = F.col("neighbour") < F.col("node")
@@ -114,9 +115,8 @@ def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float]) -> Mate
         sources = F.collect_set(F.when(target.isNotNull(), F.col("shard")))
         return has_room | F.arrays_overlap(F.collect_set(target), sources)
 
-    cut = F.sum(F.when(away, F.col("votes"))).alias("cut")
-    wishes = labels.join(votes, "node").groupBy(*LABEL).agg(cut, *map(wish, WAYS))
-    return materialize(wishes, cut=F.sum("cut"), **{way: is_open(way) for way in WAYS})
+    wishes = labels.join(votes, "node").groupBy(*LABEL).agg(*map(wish, WAYS))
+    return materialize(wishes, **{way: is_open(way) for way in WAYS})
 
 
 def _moved_within_quotas(
@@ -124,12 +124,12 @@ def _moved_within_quotas(
 ) -> tuple[Materialized, list[int]]:
     """New labels and loads. Whole nodes do not swap evenly; if that overfills a shard, only free room is given out."""
     rooms = [capacity - load for load in loads]
-    labels = materialize(_granted(wishes, rooms, swap=True))
+    labels = materialize(_granted(wishes, rooms, swap=True), gain=F.sum("gain"))
     new_loads = _loads(labels.frame, len(loads))
     if max(new_loads) <= capacity + largest:
         return labels, new_loads
     labels.discard()
-    labels = materialize(_granted(wishes, rooms, swap=False))
+    labels = materialize(_granted(wishes, rooms, swap=False), gain=F.sum("gain"))
     return labels, _loads(labels.frame, len(loads))
 
 
@@ -148,8 +148,9 @@ def _granted(wishes: DataFrame, rooms: Sequence[float], swap: bool) -> DataFrame
     bounded = F.broadcast(quotas) if len(rooms) ** 2 <= MAX_BROADCAST_ROWS else quotas
     in_line = skew_safe_join(with_running_total(queued, route, "node", "size"), bounded, route)
     fits = F.col("total_before") + F.col("size") <= F.col("quota")
-    decided = in_line.select("node", "size", F.when(fits, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-    return decided.union(wishes.where(F.col("target").isNull()).select(*decided.columns))
+    new_shard, gain = F.when(fits, F.col("target")).otherwise(F.col("shard")), F.when(fits, F.col("gain")).otherwise(0)
+    decided = in_line.withColumns({"shard": new_shard, "gain": gain}).select(*LABEL, "gain")
+    return decided.union(wishes.where(F.col("target").isNull()).select(*LABEL, F.lit(0)))
 
 
 def _sliced(nodes: DataFrame, n_groups: int, priority: Column | None = None) -> DataFrame:
