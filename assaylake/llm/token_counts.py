@@ -19,7 +19,7 @@ from assaylake.llm.tokens import map_token_ids
 from assaylake.operators.ordering import SLICE, with_running_total
 from assaylake.sources.scratch import materialize
 
-LENGTHS_PER_SLICE = 1_024
+LENGTHS_PER_SLICE = 128
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str) -> DataFrame:
