@@ -89,7 +89,8 @@ def partition_graph(
         elif not (ways := [other for other in ways if other != way]):
             break
     edges.discard()
-    return labels.frame.select(*LABEL).union(_poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total)))
+    unlinked = _poured(stored.frame.where("NOT linked"), _levelling(loads, total - linked_total))
+    return labels.frame.select(*LABEL).union(unlinked)
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, rooms: Sequence[float]) -> Materialized:
