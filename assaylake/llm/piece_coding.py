@@ -8,6 +8,7 @@ rare words are shuffled to the lattice, and their ids come back to the block by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,20 @@ from assaylake.llm.arrays import code_points, joined_lists, portions, ranges
 from assaylake.llm.frames import pick, text_or_empty
 from assaylake.llm.lattice import segment_words
 from assaylake.llm.pieces import SPACE, PieceModel
+from assaylake.llm.seams import SeamMender
 from assaylake.operators.frames import spread
 from assaylake.schemas import struct_of
 from assaylake.session import temporary_settings
 from assaylake.sources.scratch import materialize
 
-Splitter = Callable[[pa.Array], tuple[pa.DictionaryArray, np.ndarray]]
+Splitter = Callable[[pa.Array], tuple[pa.DictionaryArray, np.ndarray, np.ndarray]]
 
 COMMON_WORDS = 250_000
-MAX_WORD_CHARS = 256
 BLOCK_BYTES = 2 * 2**20
 
+# A fold's work grows with the square of its length, so longer words enter the lattice in parts of this length.
+FOLD_CHARS = 256
+
 # For the stored steps: free each one's shuffle files at once, store it tightly, and hand Python a few blocks at a time.
 FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,9 +56,8 @@ def encode_documents(
 ) -> DataFrame:
     """Per row: the columns `carry`, the `ids` of its whole `text`, and if asked the text `decoded` from them.
 
-    They are the ids that the SentencePiece library gives, without start or end marks, with one exception: a run of over
-    `MAX_WORD_CHARS` characters that pieces could span throughout is split in parts of that length. It still decodes to
-    the same text. A null or empty text has no ids. Every row is encoded by itself, also if it is repeated or has no id.
+    They are the ids that the SentencePiece library gives, without start or end marks, for words of any length.
+    A null or empty text has no ids. Every row is encoded by itself, also if it is repeated or has no id.
     `common_words` bounds what is broadcast, and has no effect on the result.
     """
     spark = documents.sparkSession
@@ -97,7 +100,7 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 
 
 def _word_splitter(model: PieceModel) -> Splitter:
-    """A function from texts to all their words and each text's number of them.
+    """A function from texts to all their words, each text's number of them, and the words that continue a long one.
 
     It cuts between any two characters that no piece has side by side. Pairs are looked up by a hash,
     whose collisions only leave a word longer than it need be.
@@ -110,22 +113,22 @@ def _word_splitter(model: PieceModel) -> Splitter:
     pairs = "".join({piece[at : at + 2] for piece in model.ids for at in range(len(piece) - 1)})
     apart[pair_numbers(code_points(pairs))[::2]] = False
 
-    def split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
         normalized = [normalize(text) for text in texts.to_pylist()]
         whole, text_edges = "".join(normalized), np.cumsum([0, *map(len, normalized)])
         is_edge = np.ones(len(whole) + 1, bool)
         is_edge[1:-1] = apart.take(pair_numbers(code_points(whole)))
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
-        long = np.flatnonzero(np.diff(edges) > MAX_WORD_CHARS)
-        n_cuts = (edges[long + 1] - edges[long] - 1) // MAX_WORD_CHARS
-        cuts = np.repeat(edges[long], n_cuts) + MAX_WORD_CHARS * ranges(np.ones_like(long), n_cuts)
+        long = np.flatnonzero(np.diff(edges) > FOLD_CHARS)
+        n_cuts = (edges[long + 1] - edges[long] - 1) // FOLD_CHARS
+        cuts = np.repeat(edges[long], n_cuts) + FOLD_CHARS * ranges(np.ones_like(long), n_cuts)
         edges = np.insert(edges, np.repeat(long + 1, n_cuts), cuts)
 
         utf8 = np.frombuffer(f"{whole} ".encode(), np.uint8)
         offsets = np.flatnonzero(utf8 & 0xC0 != 0x80).take(edges).astype(np.int32)
         words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(offsets), pa.py_buffer(utf8))
-        return words.dictionary_encode(), np.diff(np.searchsorted(edges, text_edges))
+        return words.dictionary_encode(), np.diff(np.searchsorted(edges, text_edges)), np.searchsorted(edges, cuts)
 
     return split
 
@@ -135,7 +138,7 @@ def _commonest_words(rows: DataFrame, split: Splitter, n_words: int) -> DataFram
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in portions(batches, BLOCK_BYTES):
-            words, _ = split(block["text"])
+            words, _, _ = split(block["text"])
             counts = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary, "count": counts}).filter(counts > 1)
 
@@ -144,25 +147,25 @@ def _commonest_words(rows: DataFrame, split: Splitter, n_words: int) -> DataFram
 
 
 def _blocks(rows: DataFrame, split: Splitter, known_words: pa.Array) -> DataFrame:
-    """Per `block`: its `rows`, their `n_words`, its `rare_words`, and the `numbers` of all its words.
+    """Per `block`: its `rows`, their `n_words`, its `seams` and `rare_words`, and the `numbers` of all its words.
 
     Known words are numbered first, from the commonest. Numbers are stored by byte plane, which compresses well.
     """
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in portions(batches, BLOCK_BYTES):
-            words, n_words = split(block["text"])
+            words, n_words, seams = split(block["text"])
             used_as = pc.index_in(known_words, words.dictionary).fill_null(-1).to_numpy()
             numbers = np.full(len(words.dictionary), -1, np.int32)
             numbers[used_as[used_as >= 0]] = np.flatnonzero(used_as >= 0)
             rare_words = words.dictionary.filter(numbers < 0)
             numbers[numbers < 0] = len(known_words) + np.arange(len(rare_words))
             planes = numbers.take(words.indices.to_numpy()).view(np.uint8).reshape(-1, 4).T
-            lists = {"rows": block["row"], "n_words": pa.array(n_words), "rare_words": rare_words}
+            lists = dict(rows=block["row"], n_words=pa.array(n_words), seams=pa.array(seams), rare_words=rare_words)
             columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
             yield pa.record_batch({**columns, "numbers": [zstandard.compress(planes.tobytes(), 1)]})
 
-    others = StructType.fromDDL("n_words array<long>, rare_words array<string>, numbers binary")
+    others = StructType.fromDDL("n_words array<long>, seams array<long>, rare_words array<string>, numbers binary")
     schema = struct_of(struct_of(rows=ArrayType(rows.schema["row"].dataType)), others)
     return rows.mapInArrow(numbered, schema).withColumn("block", F.monotonically_increasing_id())
 
@@ -170,8 +173,10 @@ def _blocks(rows: DataFrame, split: Splitter, known_words: pa.Array) -> DataFram
 def _assembled(blocks: DataFrame, known_ids: pa.ListArray, model: PieceModel, with_decoded: bool) -> DataFrame:
     """The blocks' rows, each with the `ids` of its words one after the other."""
     decoded, unknown_id = _decoder(model), None if model.byte_ids else model.unknown_id
+    new_mender = partial(SeamMender, model.scores, model.ids, model.is_bpe)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mender = new_mender()
         for block in (block for batch in batches for block in batch.to_struct_array()):
             planes = np.frombuffer(zstandard.decompress(block["numbers"].as_py()), np.uint8).reshape(4, -1)
             vocabulary = known_ids
@@ -179,7 +184,8 @@ def _assembled(blocks: DataFrame, known_ids: pa.ListArray, model: PieceModel, wi
                 offsets = np.append(0, block["n_rare_ids"].values).cumsum()
                 rare_ids = pa.ListArray.from_arrays(offsets, block["rare_ids"].values, known_ids.type)
                 vocabulary = pa.concat_arrays([known_ids, rare_ids])
-            of_words = vocabulary.take(planes.T.ravel().view(np.int32))
+            numbers, seams = planes.T.ravel().view(np.int32), block["seams"].values.to_numpy()
+            of_words = _mended(vocabulary, numbers, seams, mender) if len(seams) else vocabulary.take(numbers)
             ids = joined_lists(of_words, pa.array(np.cumsum([0, *block["n_words"].as_py()])))
             ids = ids if unknown_id is None else _with_single(unknown_id, ids)
             texts = {"decoded": decoded(ids)} if with_decoded else {}
@@ -190,6 +196,18 @@ def _assembled(blocks: DataFrame, known_ids: pa.ListArray, model: PieceModel, wi
     return blocks.mapInArrow(documents, schema).select("row.*", *added.names)
 
 
+def _mended(vocabulary: pa.ListArray, numbers: np.ndarray, seams: np.ndarray, mender: SeamMender) -> pa.ListArray:
+    """The ids of the words with these `numbers`. A long word's go to its first part; those at `seams` get none."""
+    numbers, added = numbers.copy(), [[]]
+    for later_parts in np.split(seams, np.flatnonzero(np.diff(seams) > 1) + 1):
+        first = later_parts[0] - 1
+        whole = mender.joined(vocabulary.take(numbers[first : later_parts[-1] + 1]).to_pylist())
+        numbers[first] = len(vocabulary) + len(added)
+        added.append(whole)
+    numbers[seams] = len(vocabulary)
+    return pa.concat_arrays([vocabulary, pa.array(added, vocabulary.type)]).take(numbers)
+
+
 def _with_single(unknown_id: int, lists: pa.ListArray) -> pa.ListArray:
     """A run of unknown characters is one unknown piece."""
     ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()

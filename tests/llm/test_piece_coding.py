@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from assaylake.llm.piece_coding import decode, encode_documents
 from assaylake.llm.pieces import PieceModel
 from assaylake.llm.queries import PIECE_MODEL, piece_encodings
+from assaylake.llm.seams import SeamMender
 from assaylake.llm.tokens import vocabulary_file
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpora import corpus, odd_rows
@@ -41,10 +42,29 @@ def test_ties_spaces_and_unknown_characters_are_split_as_the_library_does(spark,
     assert_same_rows(found, [(doc_id, library.encode(text or "")) for doc_id, text in rows])
 
 
-def test_an_endless_word_survives_the_round_trip(spark, model):
-    texts = ["a" * 100_000, "".join(random.Random(0).choices("aeinst", k=3_000)), " " * 1_025]
+def test_endless_words_get_the_librarys_ids_and_survive_the_round_trip(spark, model, library):
+    rng = random.Random(0)
+    texts = [
+        "a" * 100_000,
+        *(symbol * size for symbol in (" ", "=", "ab", "the", "🧬") for size in (255, 256, 257, 1_025)),
+        *("".join(rng.choices(letters, k=3_000)) for letters in ("aeinst", "ACGT", "-=", "ab")),
+        f"two {'-' * 700} rules {'e' * 300}🧬{'s' * 513}",
+    ]
     encoded = encode_documents(corpus(spark, list(enumerate(texts))), model, common_words=0)
-    assert_same_rows(encoded.select("doc_id", decode(F.col("ids"), model)), enumerate(texts))
+    expected = [(number, library.encode(text), text) for number, text in enumerate(texts)]
+    assert_same_rows(encoded.select("doc_id", "ids", decode(F.col("ids"), model)), expected)
+
+
+def test_a_cut_at_any_place_is_mended(model, library):
+    rng, mender = random.Random(0), SeamMender(model.scores, model.ids, model.is_bpe)
+
+    def inside_a_text(part):
+        return library.encode(f"\n{part}")[2:]
+
+    for _ in range(3_000):
+        letters = rng.choice(["a", "ab", "aeinst", " -", "the 🧬"])
+        parts = ["".join(rng.choices(letters, k=rng.randint(1, 20))) for _ in range(4)]
+        assert mender.joined(list(map(inside_a_text, parts))) == inside_a_text("".join(parts))
 
 
 def test_a_unigram_model_takes_the_most_probable_split(spark):
@@ -54,10 +74,12 @@ def test_a_unigram_model_takes_the_most_probable_split(spark):
     model = PieceModel(scores, ids, [b"?", *map(str.encode, names)], [], 0, is_bpe=False, normalize=str)
 
     def best_score(word):
-        splits = (score + best_score(word[len(name) :]) for name, score in scores.items() if word.startswith(name))
-        return max(splits, default=0.0)
+        best = {"": 0.0}
+        for tail in (word[at:] for at in reversed(range(len(word)))):
+            best[tail] = max(score + best[tail[len(name) :]] for name, score in scores.items() if tail.startswith(name))
+        return best[word]
 
-    words = ["".join(rng.choices("ab", k=size % 12)) for size in range(100)]
+    words = ["".join(rng.choices("ab", k=size)) for size in (*(size % 12 for size in range(100)), 257, 2_000)]
     found = dict(encode_documents(corpus(spark, [*enumerate(words), (-1, "axyzb")]), model).collect())
     assert found.pop(-1) == [ids["a"], 0, ids["b"]]
     for number, word in enumerate(words):
