@@ -4,20 +4,26 @@ Log affinity is modelled as the overall mean plus one effect per protein plus on
 penalty of 1 on every squared effect. Given the batch effects, each protein's effect is a shrunken
 mean, so it can be eliminated. That leaves a linear system in the batch effects, which conjugate
 gradients solve in a few steps. Every vector is a DataFrame; only three numbers per step leave Spark.
+The matrix is stored in buckets, once by batch and once by protein, so each step brings the vectors to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.binding.affinity import with_affinity
 from assaylake.functions.nulls import all_present
 from assaylake.jobs import job
 from assaylake.operators.joins import skew_safe_join
-from assaylake.sources.scratch import materialize
+from assaylake.sources.scratch import bucketed, materialize
 from assaylake.sources.tables import read_table
 
+# A batch or protein with more cells than this, such as the control, is stored in parts that go to different buckets.
+CELLS_PER_PART = 10_000
+
 
 def batch_corrected(experiments: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """One row per protein with its corrected affinity, and one per batch with its bias factor.
@@ -33,7 +39,8 @@ def batch_corrected(experiments: DataFrame, tolerance: float = 0.002) -> DataFra
     mean = stored.totals["mean"] or 0.0
     cells = stored.frame.withColumn("logs", logs - n * mean)
 
-    batches = _solve_batches(cells, tolerance)
+    with _laid_out(cells, "batch") as by_batch, _laid_out(cells, "protein_id") as by_protein:
+        batches = _solve_batches(by_batch, by_protein, tolerance)
     shrunken_mean = F.sum(logs - n * F.col("effect")) / (F.sum(n) + 1)
     proteins = (
         skew_safe_join(cells, batches.select("batch", "effect"), ["batch"])
@@ -49,17 +56,34 @@ def batch_corrected(experiments: DataFrame, tolerance: float = 0.002) -> DataFra
     return estimates(proteins, "protein", "protein_id").unionByName(estimates(batches, "batch", "batch"))
 
 
-def _solve_batches(cells: DataFrame, tolerance: float) -> DataFrame:
+def _n_parts() -> Column:
+    return F.ceil(F.count("*") / CELLS_PER_PART).alias("n_parts")
+
+
+def _laid_out(cells: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """The `cells` in buckets by `key` and `part`."""
+    sized = skew_safe_join(cells, cells.groupBy(key).agg(_n_parts()).where("n_parts > 1"), [key], "left")
+    part = F.zeroifnull(F.pmod(F.xxhash64("protein_id", "batch"), "n_parts"))
+    return bucketed(sized.withColumn("part", part).drop("n_parts"), key, "part")
+
+
+def _matched(laid_out: DataFrame, vector: DataFrame, key: str) -> DataFrame:
+    """Give each cell its key's row of `vector`, which is copied to all that key's `n_parts`."""
+    copies = vector.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    return laid_out.join(copies.drop("n_parts"), [key, "part"])
+
+
+def _solve_batches(by_batch: DataFrame, by_protein: DataFrame, tolerance: float) -> DataFrame:
     """Preconditioned conjugate gradients in the form of Chronopoulos and Gear: one write per step.
 
     The system is diagonally dominant, each row by its `margin`, so no effect is further from the
     solution than the largest residual divided by its margin. That bound decides when to stop.
     """
     residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
-    batches, previous, previous_fit, step = _first_state(cells), None, None, None
+    batches, previous, previous_fit, step = _first_state(by_protein), None, None, None
     while True:
         state = materialize(
-            _with_image(cells, batches.withColumn("guess", residual / F.col("diagonal"))),
+            _with_image(by_batch, by_protein, batches.withColumn("guess", residual / F.col("diagonal"))),
             fit=F.sum(residual * guess),
             curvature=F.sum(image * guess),
             error=F.max(F.abs(residual) / F.col("margin")),
@@ -85,15 +109,18 @@ def _solve_batches(cells: DataFrame, tolerance: float) -> DataFrame:
         previous, previous_fit = state, fit
 
 
-def _first_state(cells: DataFrame) -> DataFrame:
+def _first_state(by_protein: DataFrame) -> DataFrame:
     """One row per batch: its row of the reduced system, and the residual of effects that are all 0."""
     n = F.col("n")
-    proteins = cells.groupBy("protein_id").agg((F.sum(n) + 1).alias("weight"), F.sum("logs").alias("protein_logs"))
+    proteins = by_protein.groupBy("protein_id").agg(
+        _n_parts(), (F.sum(n) + 1).alias("weight"), F.sum("logs").alias("protein_logs")
+    )
     share = n / F.col("weight")
     batches = (
-        skew_safe_join(cells, proteins, ["protein_id"])
+        _matched(by_protein, proteins, "protein_id")
         .groupBy("batch")
         .agg(
+            _n_parts(),
             F.sum(n).alias("n_experiments"),
             (1 + F.sum(n - n * share)).alias("diagonal"),
             (1 + F.sum(share)).alias("margin"),
@@ -103,16 +130,16 @@ def _first_state(cells: DataFrame) -> DataFrame:
     return materialize(batches.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))).frame
 
 
-def _with_image(cells: DataFrame, batches: DataFrame) -> DataFrame:
+def _with_image(by_batch: DataFrame, by_protein: DataFrame, batches: DataFrame) -> DataFrame:
     """Add `image`, the reduced system's matrix times the `guess` column."""
     n = F.col("n")
     absorbed = (
-        skew_safe_join(cells, batches.select("batch", "guess"), ["batch"])
+        _matched(by_batch, batches.select("batch", "n_parts", "guess"), "batch")
         .groupBy("protein_id")
-        .agg((F.sum(n * F.col("guess")) / (F.sum(n) + 1)).alias("absorbed"))
+        .agg(_n_parts(), (F.sum(n * F.col("guess")) / (F.sum(n) + 1)).alias("absorbed"))
     )
     returned = (
-        skew_safe_join(cells, absorbed, ["protein_id"])
+        _matched(by_protein, absorbed, "protein_id")
         .groupBy("batch")
         .agg(F.sum(n * F.col("absorbed")).alias("returned"))
     )

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
@@ -17,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.session import is_local
+from assaylake.session import is_local, task_count
 from assaylake.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,6 +81,26 @@ def materialize(rows: DataFrame, **totals: Column) -> Materialized:
     return stored
 
 
+@contextmanager
+def bucketed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """For the length of a block, `rows` stored in buckets by `keys`, so that no join on them shuffles the rows again.
+
+    Spark learns of buckets only through the catalog. The entry there is dropped as soon as it has been read.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "buckets")
+    table = folder.name.replace("-", "_")
+    n_buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    try:
+        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+        writer.saveAsTable(table, "parquet", path=folder.file_system.makeQualified(folder.hadoop_path).toString())
+        stored = spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+        yield stored
+    finally:
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
 def tidy(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """When `function` returns, discard whatever it has materialized that its result does not read."""
 

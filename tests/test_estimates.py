@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assaylake.binding import batch_effects
 from assaylake.binding.batch_effects import binding_batch_effects
 from assaylake.summaries.exposure import (
     PERCENTILES,
@@ -64,7 +65,9 @@ def test_clipped_exposure_equals_step_by_step_removal(spark, any_lab):
     assert_same_rows(robust_tissue_exposure(spark, any_lab), expected)
 
 
-def test_batch_effects_match_a_direct_solution(spark, any_lab):
+@pytest.mark.parametrize("cells_per_part", [2, batch_effects.CELLS_PER_PART])
+def test_batch_effects_match_a_direct_solution(spark, any_lab, monkeypatch, cells_per_part):
+    monkeypatch.setattr(batch_effects, "CELLS_PER_PART", cells_per_part)
     used = "protein_id NOT NULL AND batch NOT NULL AND isfinite(affinity) AND affinity > 0"
     experiments = query(any_lab, f"SELECT protein_id, batch, ln(affinity) FROM protein_binding WHERE {used}")[1]
     terms = [(("protein", protein), ("batch", batch)) for protein, batch, _ in experiments]

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from assaylake.binding import batch_effects
 from assaylake.jobs import equivalent_sql
 from assaylake.operators import joins
 from assaylake.operators.joins import skew_safe_join
@@ -126,6 +127,25 @@ def test_the_master_table_splits_a_hot_catalog_id(spark, small_lab, hot_id):
     assert tasks.total() == n_rows and max(tasks.values()) < n_rows / 10
 
 
+def test_batch_effects_spread_the_control_and_join_their_cells_in_place(spark, monkeypatch):
+    def recorded(rows, **totals):
+        if "curvature" in totals:
+            plans.append(executed_plan(rows))
+            files = [path for path in rows.inputFiles() if "-buckets-" in path]
+            sizes.extend(row[1] for row in spark.read.parquet(*files).groupBy("_metadata.file_path").count().collect())
+        return materialize(rows, **totals)
+
+    n_rows, plans, sizes = 9_000, [], []
+    monkeypatch.setattr(batch_effects, "CELLS_PER_PART", 50)
+    monkeypatch.setattr(batch_effects, "materialize", recorded)
+    columns = ("if(id % 3 = 0, 'control', string(id)) AS protein_id", "if(id % 3 = 1, 'large', string(id)) AS batch")
+    with settings(spark, AS_IF_LARGE):
+        batch_effects.batch_corrected(spark.range(n_rows).selectExpr(*columns, "2D AS affinity"))
+    assert plans and all(plan.count("Bucketed: true") == 2 for plan in plans)
+    assert max(sizes) < n_rows / 10
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 @pytest.mark.parametrize("max_hashes", [0, joins.MAX_BROADCAST_HASHES])
 @pytest.mark.parametrize("job", [upsert_in_vivo_delivery, upsert_protein_catalog])
 def test_large_upserts_give_the_same_rows(spark, awkward_lab, monkeypatch, job, max_hashes):
