@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.text import quoted
 from assaylake.operators.frames import scanned_bytes, spread, union_all
 from assaylake.session import task_count
-from assaylake.sources.scratch import Materialized, materialize
+from assaylake.sources.scratch import materialize
 
 # From about this size of its files, Spark no longer broadcasts the keys of an upsert.
 LARGE_UPSERT_BYTES = 32 * 2**20
@@ -36,9 +36,9 @@ def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(other_keys), matches, how).drop(*other_keys.values())
 
 
-def broadcast_if_few(numbers: Materialized) -> DataFrame:
-    """A table of a few numbers per row, marked for broadcast only if its rows were counted and are few enough."""
-    return F.broadcast(numbers.frame) if numbers.n_rows <= MAX_BROADCAST_HASHES else numbers.frame
+def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """A table of a few numbers per row, marked for broadcast only if its counted `n_rows` are few enough."""
+    return F.broadcast(numbers) if n_rows <= MAX_BROADCAST_HASHES else numbers
 
 
 def many_to_many_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

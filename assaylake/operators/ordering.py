@@ -32,9 +32,11 @@ EXACT_LIMIT = 2**53
 def cut_points(rows: DataFrame, number: Column, max_slices: int = MAX_SLICES) -> list[float]:
     """Values that cut `number` into even slices. They affect balance, never results.
 
-    This scans `rows`, so store them first. The tasks' sketches are merged in a tree.
+    Unless one slice is enough, this scans `rows`, so store them first. The tasks' sketches are merged in a tree.
     """
     n_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), max_slices)
+    if n_slices <= 1:
+        return []
     shares = [step / n_slices for step in range(n_slices)]
     return rows.select(number.cast("double").alias("number")).approxQuantile("number", shares, 1 / (4 * n_slices))
 

@@ -6,6 +6,7 @@ A file is accepted or rejected as a whole. Columns beyond the declared ones are
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.operators.joins import broadcast_if_few
-from assaylake.operators.ordering import cut_points, with_running_total, with_slice
+from assaylake.operators.ordering import MAX_SLICES, cut_points, with_running_total, with_slice
 from assaylake.quality.new_columns import csv_schema, record_schema
 from assaylake.quality.validation import rejection_error
 from assaylake.sources.csv_files import CsvFiles, csv_from_folder
@@ -21,6 +22,9 @@ from assaylake.sources.deliveries import FILE_COLUMNS, is_accepted, rejected_fil
 from assaylake.sources.json_files import RECORD, json_from_folder, split_documents
 from assaylake.sources.scratch import Materialized, materialize
 
+# One task adds up the line counts of this many files in a moment.
+FILES_PER_SLICE = 100_000
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -56,8 +60,10 @@ def parse_csv(csv: CsvFiles, declared: StructType, keep_new_columns: bool = Fals
     judged = csv.judged(declared.names)
     verdicts = _verdicts(csv.with_rejected_texts(judged), "n_rows")
     sizes, file_id = verdicts.frame.where(is_accepted()).select("file_id", "n_rows"), F.col("file_id")
-    totals = with_running_total(with_slice(sizes, file_id, cut_points(sizes, file_id)), [], "file_id", "n_rows")
-    starts = broadcast_if_few(materialize(totals.select("file_id", "total_before")))
+    n_files = verdicts.totals["n_accepted"]
+    cuts = cut_points(sizes, file_id, min(math.ceil(n_files / FILES_PER_SLICE), MAX_SLICES))
+    totals = with_running_total(with_slice(sizes, file_id, cuts), [], "file_id", "n_rows")
+    starts = broadcast_if_few(totals.select("file_id", "total_before"), n_files)
 
     accepted = judged.where(is_accepted())
     schema = csv_schema(csv.only(accepted), declared) if keep_new_columns else declared

@@ -9,6 +9,7 @@ import pytest
 
 from assaylake import schemas
 from assaylake.operators.nested import split_nested
+from assaylake.plans import parsing
 from assaylake.plans.ingest import (
     REJECTED_BINDING_FILES,
     REJECTED_PROTEIN_FILES,
@@ -44,7 +45,9 @@ def protein_files(spark, *contents):
     return frame(spark, "protein_files", delivered(*contents))
 
 
-def test_csv_fields_are_matched_by_name_and_rows_numbered_across_files(spark, warehouse):
+@pytest.mark.parametrize("per_slice", [1, parsing.FILES_PER_SLICE])
+def test_csv_fields_are_matched_by_name_and_rows_numbered_across_files(spark, warehouse, monkeypatch, per_slice):
+    monkeypatch.setattr(parsing, "FILES_PER_SLICE", per_slice)
     reordered = 'note,batch,' + BINDING_HEADER + '\r\nx,B2,P2,,n.d.,"1,5", 7 ,,"a ""b""",ignored\r\n\r\nx,B3\r\n'
     [written] = load_binding(warehouse, binding_files(spark, SOUND_CSV, "a,b\n1,2", reordered), 9)
     assert written.row_count == 3
