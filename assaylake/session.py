@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,9 @@ TUNING = {
 
 SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
+# One sort or hash table over this many readings takes about 100 MB.
+ROWS_PER_TASK = 500_000
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -86,6 +90,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(n_rows: int, at_least: int = 1) -> int:
+    """How many tasks a stage that holds its rows in memory needs, so that each has `ROWS_PER_TASK` at most."""
+    return max(at_least, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once and return their results in order.
 

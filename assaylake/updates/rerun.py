@@ -11,7 +11,8 @@ from assaylake.jobs import job
 from assaylake.operators.lineage import tag_run
 from assaylake.plans.runs import REGISTRY, latest_run
 from assaylake.quality.validation import conformed, require_columns
-from assaylake.schemas import CONCENTRATION
+from assaylake.schemas import CONCENTRATION, SAMPLE_KEY
+from assaylake.session import tasks_for
 from assaylake.sources.store import Written
 from assaylake.sources.tables import read_as_stored, read_table
 from assaylake.sources.warehouse import Table, output_warehouse
@@ -22,9 +23,12 @@ MEASUREMENTS_BY_RUN = "in_vivo_measurements_by_run"
 def store_by_run(table: Table, measurements: DataFrame) -> Written:
     """Make `measurements` the content of a table with one folder per run.
 
-    Ranges of run and input task gather a small run into one file and still spread a large one evenly.
+    Ranges of run, input task and sample keep a small run together and still spread a large one evenly, also where
+    it comes from one input task. A task sorts its range before it writes, so the ranges grow in number, not in size.
     """
-    ranged = measurements.withColumn("task", F.spark_partition_id()).repartitionByRange("run_id", "task")
+    order = ["run_id", "task", *(name for name in SAMPLE_KEY if name in measurements.columns)]
+    ranged = measurements.withColumn("task", F.spark_partition_id())
+    ranged = ranged.repartitionByRange(tasks_for(measurements.count()), *order)
     return table.replace(ranged.drop("task"), partition_by="run_id")
 
 
