@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import skew_safe_join
+from assaylake.operators.joins import broadcast_if_few, skew_safe_join
+from assaylake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,11 @@ class Term:
 
 
 def with_term(rows: DataFrame, term: Term, label: str, is_training: Column) -> DataFrame:
-    """Fit `term` to what `prediction` leaves of `label` in the training rows, and add it. Unseen groups get nothing."""
+    """Fit `term` to what `prediction` leaves of `label` in the training rows, and add it. Unseen groups get nothing.
+
+    The weights are stored and counted first. Spark would take them to be as many as the rows, and shuffle the
+    rows by keys of which there may be only a handful.
+    """
     n_features = len(term.features)
 
     @F.arrow_udf("array<double>")
@@ -38,7 +43,7 @@ def with_term(rows: DataFrame, term: Term, label: str, is_training: Column) -> D
     pairs = combinations_with_replacement([*term.features, "residual"], 2)
     sums = F.array(*(F.sum(F.col(left) * F.col(right)) for left, right in pairs)).alias("sums")
     training = rows.where(is_training).withColumn("residual", F.col(label) - F.col("prediction"))
-    fits = training.groupBy(*term.keys).agg(sums).select(*term.keys, solved("sums").alias("weights"))
+    fits = materialize(training.groupBy(*term.keys).agg(sums).select(*term.keys, solved("sums").alias("weights")))
     explained = sum(F.col("weights")[place] * F.col(name) for place, name in enumerate(term.features))
-    weighted = skew_safe_join(rows, fits, term.keys, "left")
+    weighted = skew_safe_join(rows, broadcast_if_few(fits.frame, fits.n_rows * n_features), term.keys, "left")
     return weighted.withColumn("prediction", F.col("prediction") + F.zeroifnull(explained)).drop("weights")
