@@ -38,7 +38,8 @@ from assaylake.population.protein_effects import (
 )
 from assaylake.population.records import LabRecords
 from assaylake.schemas import NUMBER, TEXT, WHOLE, struct_of
-from assaylake.session import bookkeeping_frame
+from assaylake.session import bookkeeping_frame, temporary_settings
+from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,10 @@ INPUTS = ("in_vivo_measurements", "protein_info", "protein_developability_metric
 PRIOR_PRECISION = 0.1
 SMALLEST_VARIANCE, STARTING_VARIANCE, LARGEST_VARIANCE = 1e-4, 0.25, 4.0
 
+# A protein's row holds all its cells, and a worker unpacks a batch to several times its size. Spark's usual
+# 10,000 rows are too many for that.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # `log_std_error` is the standard error of the estimate's logarithm; in the population, given the other organs.
 ESTIMATE = struct_of(
     kind=TEXT, protein_id=TEXT, parameter=TEXT, tissue=TEXT, term=TEXT, estimate=NUMBER, log_std_error=NUMBER
@@ -87,7 +92,8 @@ class PopulationFit:
 
     def log_parameters(self) -> DataFrame:
         """Per protein and named parameter of plasma or its own tissues, the logarithm as `expected` and its `own`."""
-        found = self.proteins.mapInArrow(partial(protein_parameters, self.model), PARAMETERS)
+        with temporary_settings(self.proteins.sparkSession, SMALL_BATCHES):
+            found = materialize(self.proteins.mapInArrow(partial(protein_parameters, self.model), PARAMETERS)).frame
         return skew_safe_join(found, self.parameter_table().drop("effects"), ["place"])
 
     def protein_estimates(self) -> DataFrame:
@@ -139,7 +145,8 @@ def _starting_model(studies: Studies) -> PopulationModel:
 def _summed(model: PopulationModel, proteins: DataFrame) -> np.ndarray:
     """One pass over the proteins, and its sums for each parameter."""
     by_task = proteins.mapInArrow(partial(population_sums, model), SUMS)
-    found = by_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    with temporary_settings(proteins.sparkSession, SMALL_BATCHES):
+        found = by_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(len(model.effects), sums_layout(model))
     sums.view(float)[found["place"].to_numpy()] = found["value"].to_numpy()
     return sums
