@@ -13,7 +13,7 @@ from assaylake.operators.joins import replace_matching, skew_safe_join
 from assaylake.operators.lineage import tag_run
 from assaylake.quality.validation import conformed
 from assaylake.schemas import AD_HOC_RUN_ID, CONCENTRATION, SAMPLE_KEY
-from assaylake.session import run_together
+from assaylake.session import run_together, task_count, tasks_for
 from assaylake.sources.store import Written
 from assaylake.sources.tables import adopt_table, read_as_stored, read_table, read_tables
 from assaylake.sources.warehouse import Table, Warehouse, output_warehouse
@@ -78,20 +78,25 @@ def current_samples(measurements: DataFrame) -> DataFrame:
     """One value per sample: the mean of the distinct usable readings in the latest run that has one.
 
     Nearly all samples have a single value, and one aggregate settles those. Only the readings of the
-    others are looked up again.
+    others are looked up again. Rows are dealt out by their number before they are grouped: an aggregate
+    ahead of the shuffle would fold next to nothing, and hold all the rows of an input split in memory.
     """
+    n_tasks = tasks_for(measurements.count(), task_count(measurements.sparkSession))
     usable = measurements.where(all_present(*SAMPLE_KEY) & is_non_negative(CONCENTRATION))
-    samples = usable.groupBy(*SAMPLE_KEY).agg(
+    by_sample = usable.repartition(n_tasks, *SAMPLE_KEY).groupBy(*SAMPLE_KEY)
+    samples = by_sample.agg(
         F.max("run_id").alias("run_id"),
         F.max(CONCENTRATION).alias(CONCENTRATION),
         F.count("*").alias("n_rows"),
         (F.min(CONCENTRATION) < F.max(CONCENTRATION)).alias("conflicting"),
     )
-    in_run = [*SAMPLE_KEY, "run_id"]
-    readings = usable.select(*in_run, F.col(CONCENTRATION).alias("reading"))
+    # Inside an array, a missing run id matches another.
+    in_run, run = [*SAMPLE_KEY, "run"], F.array("run_id").alias("run")
+    readings = usable.select(*SAMPLE_KEY, run, F.col(CONCENTRATION).alias("reading")).repartition(n_tasks, *in_run)
     # Both branches keep every column of `samples`, so that Spark lets them share its shuffle.
-    latest = skew_safe_join(readings, samples.where("conflicting"), in_run).distinct()
-    resolved = latest.groupBy(*samples.columns).agg(F.avg("reading").alias("mean"))
+    conflicts = samples.where("conflicting").select("*", run).repartition(n_tasks, *in_run)
+    latest = readings.join(conflicts.hint("shuffle_hash"), in_run).distinct()
+    resolved = latest.groupBy(*conflicts.columns).agg(F.avg("reading").alias("mean")).drop("run")
     return samples.where(~F.col("conflicting")).union(resolved.withColumn(CONCENTRATION, F.col("mean")).drop("mean"))
 
 
