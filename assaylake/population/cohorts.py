@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.models.features import PROPERTIES, protein_properties, standardized
@@ -23,6 +23,8 @@ LIMIT_STEP = 0.25
 # Assumed where no cohort has both two mice and two tissues.
 UNKNOWN_READING_VARIANCE = 0.1
 
+CELL_KEY = ("protein_id", "cohort", "hours", "censored", "n_organs", "organ")
+
 
 @dataclass(frozen=True)
 class Studies:
@@ -53,7 +55,7 @@ def reduce_studies(readings: DataFrame, catalog: DataFrame, metrics: DataFrame)
         "mouse_readings": spare_mice,
     }
     proteins = (
-        spread(_cells(readings), "protein_id")
+        _pooled(spread(_cells(readings), "protein_id"))
         .groupBy("protein_id")
         .agg(
             F.collect_list(F.struct("cohort", "hours", "n_mice", "censored", "organ", "level")).alias("cells"),
@@ -76,8 +78,8 @@ def reduce_studies(readings: DataFrame, catalog: DataFrame, metrics: DataFrame)
 
 
 def _cells(readings: DataFrame) -> DataFrame:
-    """One row per cohort and organ, with its mean `level` and its sums of squares in all and between mice."""
-    mouse = ["protein_id", "mouse_id", "timepoint"]
+    """One row per cohort, organ and part, with its mean `level` and its sums of squares in all and between mice."""
+    mouse = ["protein_id", "part", "mouse_id", "timepoint"]
     samples = readings.groupBy(*mouse, "organ")
     levels = samples.agg(F.avg("level").alias("level"), F.bool_and("censored").alias("censored"))
     mice = levels.groupBy(*mouse, "censored", F.when(F.col("censored"), F.col("organ"))).agg(
@@ -87,17 +89,36 @@ def _cells(readings: DataFrame) -> DataFrame:
     cohort, n_organs = F.xxhash64("protein_id", "timepoint", "censored", limit, "given.organ"), F.size("given")
     return (
         mice.withColumns({"cohort": cohort, "n_organs": n_organs, "hours": F.col("timepoint")})
-        .select("protein_id", "cohort", "hours", "censored", "n_organs", "mouse_level", F.inline("given"))
-        .groupBy("protein_id", "cohort", "hours", "censored", "n_organs", "organ")
+        .select("protein_id", "part", "cohort", "hours", "censored", "n_organs", "mouse_level", F.inline("given"))
+        .groupBy(*CELL_KEY, "part")
         .agg(
             F.count("*").alias("n_mice"),
             F.avg("level").alias("level"),
+            F.avg("mouse_level").alias("mouse_level"),
             (F.count("*") * F.var_pop("level")).alias("squares"),
             (F.count("*") * F.var_pop("mouse_level")).alias("mouse_squares"),
         )
     )
 
 
+def _pooled(cells: DataFrame) -> DataFrame:
+    """One row per cohort and organ. Where it has several parts, the scatter between them adds to that within."""
+    n_mice = F.col("n_mice")
+
+    def mean(value: Column) -> Column:
+        return F.sum(n_mice * value) / F.sum(n_mice)
+
+    def between_parts(value: Column) -> Column:
+        return F.when(F.count("*") > 1, F.sum(n_mice) * (mean(value * value) - mean(value) ** 2)).otherwise(0.0)
+
+    return cells.groupBy(*CELL_KEY).agg(
+        F.sum(n_mice).alias("n_mice"),
+        mean(F.col("level")).alias("level"),
+        (F.sum("squares") + between_parts(F.col("level"))).alias("squares"),
+        (F.sum("mouse_squares") + between_parts(F.col("mouse_level"))).alias("mouse_squares"),
+    )
+
+
 def _variances(
     reading_squares: float, reading_freedom: float, mouse_squares: float, mouse_freedom: float, mouse_readings: int
 ) -> tuple[float, float]:

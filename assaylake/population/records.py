@@ -11,13 +11,16 @@ from assaylake import schemas
 from assaylake.functions.numbers import is_non_negative, is_positive
 from assaylake.functions.text import uniform_id, uniform_tissue
 from assaylake.kinetics.curves import timed_readings
-from assaylake.operators.frames import with_columns_once
-from assaylake.operators.joins import skew_safe_join
+from assaylake.operators.frames import union_all, with_columns_once
+from assaylake.operators.joins import broadcast_if_few, skew_safe_join
 from assaylake.schemas import CONCENTRATION
-from assaylake.session import bookkeeping_frame, run_together
+from assaylake.session import bookkeeping_frame, run_together, task_count, tasks_for
 from assaylake.sources.scratch import Materialized, materialize
 from assaylake.sources.tables import read_table
 
+# The mice of a protein with more readings than this, such as the control, are divided into parts of about this many.
+READINGS_PER_PART = 50_000
+
 
 @dataclass(frozen=True)
 class LabRecords:
@@ -61,17 +64,39 @@ class LabRecords:
         A reading below its assay's limit is `censored`, and has that limit as its level. A 0 from an unknown assay
         lies below the highest limit of any. Left out are a 0 if no limit is known at all, and tissue readings at the
         moment of the dose, for which the model says 0.
+
+        Only a reading below the highest limit needs to look up its own. The result is partitioned by protein and
+        `part` of its mice, so that readings are reduced to mice, and mice to cohorts, without a further shuffle.
         """
         readings = with_columns_once(
             timed_readings(measurements.where(is_non_negative(CONCENTRATION)), ["protein_id", "mouse_id", "tissue"]),
             organ=uniform_tissue("tissue"),
-            protein=uniform_id("protein_id"),
-            mouse=uniform_id("mouse_id"),
         ).where((F.col("organ") == "plasma") | (F.col("timepoint") > 0))
-        readings = skew_safe_join(readings, self.limits.frame, ["protein", "organ"], "left")
-        readings = skew_safe_join(readings, self.doses.frame, ["mouse"], "left")
+        value, highest = F.col(CONCENTRATION), self.limits.totals["highest"] or 0.0
+        low = readings.where(value < highest).withColumn("protein", uniform_id("protein_id"))
+        low = skew_safe_join(low, self.limits.frame, ["protein", "organ"], "left")
+        limit = F.coalesce("limit", F.when(value == 0, highest), F.lit(0.0))
+        sample = ("protein_id", "mouse_id", "timepoint", "organ")
+        readings = union_all([low, readings.where(value >= highest)]).select(
+            *sample,
+            uniform_id("mouse_id").alias("mouse"),
+            (value < limit).alias("censored"),
+            F.greatest(value, limit).alias(CONCENTRATION),
+        )
+
+        dosed = skew_safe_join(readings.where(value > 0), self.doses.frame, ["mouse"], "left")
+        level = F.log(value) - F.zeroifnull(F.col("log_dose") - F.lit(self.doses.totals["typical"]))
+        return _in_parts(dosed.select(*sample, "censored", level.alias("level")), measurements)
+
 
-        value = F.col(CONCENTRATION)
-        limit = F.coalesce("limit", F.when(value == 0, F.lit(self.limits.totals["highest"])), F.lit(0.0))
-        level = F.log(F.greatest(value, limit)) - F.zeroifnull(F.col("log_dose") - F.lit(self.doses.totals["typical"]))
-        return readings.withColumns({"censored": value < limit, "level": level}).where(F.col("level").isNotNull())
+def _in_parts(readings: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Give each mouse a `part` of its protein, and deal the parts out over tasks of a bounded size."""
+    sizes = materialize(measurements.groupBy("protein_id").count(), n_readings=F.zeroifnull(F.sum("count")))
+    n_readings, n_parts = sizes.totals["n_readings"], F.ceil(F.col("count") / READINGS_PER_PART)
+    large = sizes.frame.where(n_parts > 1).select("protein_id", n_parts.alias("n_parts"))
+    return (
+        readings.join(broadcast_if_few(large, n_readings // READINGS_PER_PART), "protein_id", "left")
+        .withColumn("part", F.pmod(F.xxhash64("mouse_id"), F.coalesce("n_parts", F.lit(1))))
+        .drop("n_parts")
+        .repartition(tasks_for(n_readings, task_count(readings.sparkSession)), "protein_id", "part")
+    )
