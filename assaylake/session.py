@@ -73,6 +73,23 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
 
 
+@contextmanager
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `temporary_settings`, but also in place of the caller's choices, which are then put back."""
+    with _SETTINGS_LOCK:
+        chosen = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in chosen.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unchosen:

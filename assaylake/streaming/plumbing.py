@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from assaylake import schemas
 from assaylake.functions.text import without_byte_order_mark
-from assaylake.session import temporary_settings
+from assaylake.session import overridden_settings, tasks_for, temporary_settings
 from assaylake.sources.locations import Location
 from assaylake.sources.tables import table_path
 from assaylake.sources.warehouse import LOAD, Table, Warehouse
@@ -97,10 +97,12 @@ def start_upsert(
     keys: Sequence[str],
     interval: str | None,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+    n_keys: int = 0,
 ) -> StreamingQuery:
     """Pass each batch of a stream and its id through `prepare`, and `store_batch` the result.
 
-    A batch that is delivered again after a failure is recognized by its id and skipped.
+    A batch that is delivered again after a failure is recognized by its id and skipped. `n_keys` is how many
+    keys the state is expected to hold. Spark divides the state once, when a checkpoint is first used.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +113,7 @@ def start_upsert(
         else:
             store_batch(table, prepare(batch, batch_id), batch_id, keys)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name, interval)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name, interval, n_keys)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -170,7 +172,22 @@ def _current(table: Table) -> DataFrame:
     return rows.drop(BATCH)
 
 
-def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
+def _settings_for(spark: SparkSession, n_keys: int) -> dict[str, str]:
+    """More state stores, where the session's would give a task too many of `n_keys`."""
+    n_tasks = tasks_for(n_keys)
+    if n_tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        # An open store keeps its write buffers, so only those in use may stay open.
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+
+
+def _start(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None, n_keys: int = 0
+) -> StreamingQuery:
+    spark = warehouse.spark
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with temporary_settings(warehouse.spark, STATE_SETTINGS):
+    with temporary_settings(spark, STATE_SETTINGS), overridden_settings(spark, _settings_for(spark, n_keys)):
         return writer.option("checkpointLocation", (warehouse.root / name / "_checkpoint").path).start()

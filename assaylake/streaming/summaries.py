@@ -28,11 +28,15 @@ CURRENT_METRICS = "live_developability_metrics"
 UNKNOWN_PROTEINS = "live_unknown_proteins"
 
 
-def start_pk_summary(measurements: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_pk_summary(
+    measurements: DataFrame, warehouse: Warehouse, interval: str | None = None, expected_rows: int = 0
+) -> StreamingQuery:
     """Keep the moments of concentration per protein, tissue and timepoint, counting a re-sent row once.
 
     The state holds each different row with the first and last batch that brought it; it is new while those are one.
-    Unlike `dropDuplicates`, such an aggregate folds copies before the shuffle. See `read_pk_summary` for the result.
+    It is as large as the input, so it is divided by `expected_rows` where the session's partitions are too few.
+    Rows go to their part of it before they are grouped, or a task would hold a whole input split in memory.
+    See `read_pk_summary` for the result.
     """
 
     def updated(sightings: DataFrame, _: int) -> DataFrame:
@@ -43,9 +47,10 @@ def start_pk_summary(measurements: DataFrame, warehouse: Warehouse, interval: st
 
     # State keys are compared by their bytes; adding 0 turns -0.0 into 0.0.
     usable = measurements.where(is_non_negative(CONCENTRATION)).withColumn(CONCENTRATION, F.col(CONCENTRATION) + 0.0)
-    rows = usable.withColumn("batch_time", F.current_timestamp()).groupBy(*schemas.MEASUREMENT.names)
+    dealt = usable.select(*schemas.MEASUREMENT.names).repartition(*schemas.MEASUREMENT.names)
+    rows = dealt.withColumn("batch_time", F.current_timestamp()).groupBy(*schemas.MEASUREMENT.names)
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return start_upsert(rows.agg(is_new), warehouse, PK_SUMMARY, PK_KEYS, interval, updated)
+    return start_upsert(rows.agg(is_new), warehouse, PK_SUMMARY, PK_KEYS, interval, updated, expected_rows)
 
 
 def read_pk_summary(warehouse: Warehouse) -> DataFrame:
@@ -117,7 +122,9 @@ def start_unknown_protein_alerts(
 def stream_pk_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the concentration summary up to date with arriving measurements, and return it."""
     warehouse = output_warehouse(spark, output_dir)
-    await_all(start_pk_summary(arriving_table(spark, data_dir, "in_vivo_measurements"), warehouse))
+    measurements = arriving_table(spark, data_dir, "in_vivo_measurements")
+    n_arrived = read_table(spark, data_dir, "in_vivo_measurements").count()
+    await_all(start_pk_summary(measurements, warehouse, expected_rows=n_arrived))
     return read_pk_summary(warehouse)
 
 
